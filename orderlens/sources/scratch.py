@@ -1,0 +1,63 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def unique_name(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex[:16]}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a single machine may go without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
+    return context.getCheckpointDir()
+
+
+def hadoop_path(spark: SparkSession, location: str):
+    """The JVM's file system and path for a location, on whatever storage Spark is set up for."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+class Scratch:
+    """A new folder under the shared one.
+
+    As a context manager it removes that folder on exit. Otherwise the folder stays, because the
+    DataFrames that ``keep`` returned read from it whenever they are used.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = f"{shared_folder(spark)}/{unique_name('orderlens')}"
+
+    def new_path(self, prefix: str) -> str:
+        return f"{self._folder}/{unique_name(prefix)}"
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and read them back.
+
+        Besides cutting the lineage, this tells the planner their true size. A later join
+        broadcasts them if they are under the session's broadcast threshold and shuffles if not.
+        """
+        path = self.new_path("rows")
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, path = hadoop_path(self._spark, self._folder)
+        file_system.delete(path, True)
