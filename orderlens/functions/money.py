@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from orderlens.schema import AMOUNT
+from orderlens.schema import AMOUNT, LINE_AMOUNT
 
 # Discount bands: label, lowest and highest percent. All else, null too, is in the open band.
 DISCOUNT_BANDS = (("0%", 0, 0), ("1-2%", 1, 2), ("3-4%", 3, 4))
@@ -15,7 +15,7 @@ OPEN_BAND = "5%+"
 
 def exact_amounts() -> dict[str, Column]:
     """A line's discount, sale price and profit per unit, unrounded; null if an input is."""
-    discount = F.col("list_price") * F.col("discount_percent") * F.lit(Decimal("0.01"))
+    discount = F.col("list_price") * (F.col("discount_percent") * F.lit(Decimal("0.01")))
     sale_price = F.col("list_price") - discount
     return {
         "discount": discount,
@@ -29,7 +29,7 @@ def rounded_amounts() -> dict[str, Column]:
 
     Discount plus sale price can therefore miss the list price by a cent.
     """
-    return {name: F.bround(exact, 2).cast(AMOUNT) for name, exact in exact_amounts().items()}
+    return {name: F.bround(exact, 2).cast(LINE_AMOUNT) for name, exact in exact_amounts().items()}
 
 
 def fits(amount: Column, data_type: DecimalType) -> Column:

@@ -63,11 +63,11 @@ def loss_risk(lines: DataFrame) -> DataFrame:
         for _ in range(_NEWTON_STEPS):
             gradient, hessian = gradient_and_hessian(weights)
             step = np.linalg.solve(hessian, gradient)
-            if gradient @ step < 1e-20:
-                break
             # The objective is convex, so it has fallen as long as its slope has not turned.
             while gradient_and_hessian(weights - step)[0] @ step < 0:
                 step /= 2
+            if np.allclose(weights - step, weights, rtol=1e-14, atol=0):
+                break
             weights -= step
         return pd.DataFrame(
             {

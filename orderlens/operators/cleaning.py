@@ -2,14 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from orderlens.functions import dates
 from orderlens.functions.cells import null_if_any, parse_date, parse_rounded_integer
 from orderlens.functions.money import exact_amounts, rounded_amounts
-from orderlens.schema import CLEAN_NAMES, COLUMN_NAMES, HEADER_MAP, PLACEHOLDERS, WIDE_AMOUNT
+from orderlens.schema import (
+    CLEAN_NAMES,
+    COLUMN_NAMES,
+    DERIVED_NAMES,
+    HEADER_MAP,
+    PLACEHOLDERS,
+    WIDE_AMOUNT,
+)
 
 # The columns that the dashboard's own CSV cleaning reads as whole numbers.
 WHOLE_NUMBER_COLUMNS = (
@@ -43,7 +50,7 @@ def null_placeholders(
     rows: DataFrame, columns: Sequence[str], spellings: Sequence[str] = PLACEHOLDERS
 ) -> DataFrame:
     """Turn cells of ``columns`` that equal one of ``spellings`` into null."""
-    return rows.withColumns({name: null_if_any(F.col(name), spellings) for name in columns})
+    return rows.withColumns({name: null_if_any(name, spellings) for name in columns})
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -68,21 +75,24 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return cleaned.select(*other_columns(lines), *CLEAN_NAMES)
 
 
+def with_amounts_as(lines: DataFrame, data_type: DecimalType) -> DataFrame:
+    """Give the three derived amounts another precision."""
+    return lines.withColumns({name: F.col(name).cast(data_type) for name in DERIVED_NAMES})
+
+
 def clean_as_dashboard(raw: DataFrame) -> DataFrame:
     """Text rows cleaned the way the dashboard does when it reads exports without a database.
 
     Placeholders count only in ``ship_mode``, every number is rounded to a whole one, whatever
     does not convert becomes null, and the money columns are neither rounded nor limited.
     """
-    typed = null_placeholders(raw, ["ship_mode"]).withColumns(
-        {
-            "order_date": parse_date(F.col("order_date")),
-            **{name: parse_rounded_integer(F.col(name)) for name in WHOLE_NUMBER_COLUMNS},
-        }
+    numbers = F.transform(F.array(*WHOLE_NUMBER_COLUMNS), parse_rounded_integer)
+    typed = (
+        null_placeholders(raw, ["ship_mode"])
+        .withColumns({"order_date": parse_date(F.col("order_date")), "numbers": numbers})
+        .withColumns({name: F.get("numbers", i) for i, name in enumerate(WHOLE_NUMBER_COLUMNS)})
     )
-    amounts: list[Column] = [
-        exact.cast(WIDE_AMOUNT).alias(name) for name, exact in exact_amounts().items()
-    ]
+    amounts = [exact.cast(WIDE_AMOUNT).alias(name) for name, exact in exact_amounts().items()]
     return typed.select(*other_columns(raw), *COLUMN_NAMES, *amounts)
 
 

@@ -5,16 +5,28 @@ if it has a bad cell, or if an amount derived from it does not fit the clean tab
 make any of this fail, and none of it shuffles.
 """
 
-from functools import reduce
-from operator import add, and_
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.cells import cell_problem, is_missing, parse_cell
+from orderlens.functions.cells import cell_problem, parse_cell
 from orderlens.functions.money import fits
-from orderlens.operators.cleaning import other_columns, with_pricing
-from orderlens.schema import CLEAN_NAMES, COLUMN_NAMES, DERIVED_NAMES, ORDER_COLUMNS, PRICE
+from orderlens.operators.cleaning import (
+    null_placeholders,
+    other_columns,
+    with_amounts_as,
+    with_pricing,
+)
+from orderlens.schema import (
+    CLEAN_NAMES,
+    COLUMN_NAMES,
+    DERIVED_NAMES,
+    MISSING_TEXTS,
+    ORDER_COLUMNS,
+    PRICE,
+)
 
 
 def cast_cells(raw: DataFrame) -> DataFrame:
@@ -23,7 +35,7 @@ def cast_cells(raw: DataFrame) -> DataFrame:
 
 
 def check_rows(raw: DataFrame) -> DataFrame:
-    """Every row, typed and priced, with ``is_valid`` and each cell's text as ``raw_<name>``."""
+    """Every row, typed and priced, with ``is_valid`` and its cells as they came in ``raw``."""
     amounts_fit = reduce(and_, [fits(F.col(name), PRICE) for name in DERIVED_NAMES])
     is_valid = (F.col("bad_cells") == 0) & amounts_fit
     # A filter cannot move below a generator. On a plain column it would be pushed down to the
@@ -33,75 +45,61 @@ def check_rows(raw: DataFrame) -> DataFrame:
 
 def valid_rows(raw: DataFrame) -> DataFrame:
     """The valid rows in the nineteen columns of the clean table, after any other columns."""
-    stored = [F.col(n).cast(PRICE) if n in DERIVED_NAMES else F.col(n) for n in CLEAN_NAMES]
-    return check_rows(raw).where("is_valid").select(*other_columns(raw), *stored)
+    valid = check_rows(raw).where("is_valid").select(*other_columns(raw), *CLEAN_NAMES)
+    return with_amounts_as(valid, PRICE)
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
     """The invalid rows as they came, with a ``reason`` that names each column at fault."""
-    reasons = [
-        F.when(problem["problem"].isNotNull(), F.concat_ws(": ", *_name_and_problem(problem)))
-        for problem in _problems()
-    ]
-    return (
-        check_rows(raw)
-        .where(~F.col("is_valid"))
-        .select(
-            *other_columns(raw),
-            *(_raw(name).alias(name) for name in COLUMN_NAMES),
-            F.concat_ws("; ", *reasons).alias("reason"),
-        )
-    )
+    reasons = F.transform("problems", lambda p: F.concat_ws(": ", p["column_name"], p["problem"]))
+    reason = F.array_join(reasons, "; ").alias("reason")
+    return _with_problems(raw).select(*other_columns(raw), "raw.*", reason)
 
 
 def row_problems(raw: DataFrame) -> DataFrame:
     """One row per value that makes a row invalid: ``column_name``, ``cell`` and ``problem``."""
+    return _with_problems(raw).select(*other_columns(raw), F.inline_outer("problems"))
+
+
+def _typed(raw: DataFrame) -> DataFrame:
+    """Parsing makes a bad cell null, so the cells that were lost to it are the bad ones.
+
+    ``array_compact`` also keeps the parsing out of whole-stage code generation. That would put
+    all sixteen columns into one method, too large for the JVM to compile and three times slower.
+    """
+    cells = F.struct(*COLUMN_NAMES)
+    filled = F.array_size(F.array_compact(F.array(*COLUMN_NAMES)))
+    parsed = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in COLUMN_NAMES))
     return (
-        check_rows(raw)
-        .where(~F.col("is_valid"))
-        .select(*other_columns(raw), F.inline(F.array(*_problems())))
-        .where(F.col("problem").isNotNull())
+        null_placeholders(raw.withColumn("raw", cells), COLUMN_NAMES, MISSING_TEXTS)
+        .withColumns({**_parsed_cells(), "present": cells, "filled": filled})
+        .withColumn("bad_cells", F.col("filled") - parsed)
     )
 
 
-def _raw(name: str) -> Column:
-    return F.col(f"raw_{name}")
+def _with_problems(raw: DataFrame) -> DataFrame:
+    return check_rows(raw).where("NOT is_valid").withColumn("problems", _problems())
 
 
-def _is_bad(name: str) -> Column:
-    return F.col(name).isNull() & ~is_missing(_raw(name))
+@cache
+def _parsed_cells() -> dict[str, Column]:
+    return {column.name: parse_cell(F.col(column.name), column) for column in ORDER_COLUMNS}
 
 
-def _typed(raw: DataFrame) -> DataFrame:
-    texts = raw.select(*other_columns(raw), *(F.col(n).alias(f"raw_{n}") for n in COLUMN_NAMES))
-    values = {
-        column.name: F.when(~is_missing(_raw(column.name)), parse_cell(_raw(column.name), column))
-        for column in ORDER_COLUMNS
-    }
-    bad_cells = reduce(add, [_is_bad(name).cast("int") for name in COLUMN_NAMES])
-    return texts.withColumns(values).withColumn("bad_cells", bad_cells)
-
-
-def _problems() -> list[Column]:
-    """A struct for each stored column, whose ``problem`` is null where there is none."""
-
-    def entry(name: str, cell: Column, problem: Column) -> Column:
-        return F.struct(F.lit(name).alias("column_name"), cell.alias("cell"), problem.alias("problem"))
-
-    in_cells = [
-        entry(c.name, _raw(c.name), F.when(_is_bad(c.name), cell_problem(_raw(c.name), c)))
-        for c in ORDER_COLUMNS
-    ]
-    in_amounts = [
-        entry(
-            name,
-            F.lit(None).cast("string"),
-            F.when((F.col("bad_cells") == 0) & ~fits(F.col(name), PRICE), "does_not_fit"),
-        )
-        for name in DERIVED_NAMES
-    ]
-    return [*in_cells, *in_amounts]
-
-
-def _name_and_problem(entry: Column) -> tuple[Column, Column]:
-    return entry["column_name"], entry["problem"]
+@cache
+def _problems() -> Column:
+    """A row's faults. Its amounts are judged only if all its cells are sound."""
+
+    def fault(name: str, is_at_fault: Column, cell: Column, problem: Column) -> Column:
+        fields = [F.lit(name).alias("column_name"), cell.alias("cell"), problem.alias("problem")]
+        return F.when(is_at_fault, F.struct(*fields))
+
+    faults = []
+    for column in ORDER_COLUMNS:
+        cell = F.col(f"present.{column.name}")
+        is_bad = cell.isNotNull() & F.isnull(column.name)
+        faults.append(fault(column.name, is_bad, cell, cell_problem(cell, column)))
+    for name in DERIVED_NAMES:
+        overflows = (F.col("bad_cells") == 0) & ~fits(F.col(name), PRICE)
+        faults.append(fault(name, overflows, F.lit(None).cast("string"), F.lit("does_not_fit")))
+    return F.array_compact(F.array(*faults))

@@ -84,9 +84,8 @@ def ship_mode_performance(lines: DataFrame) -> DataFrame:
 
 def discount_profit_points(lines: DataFrame) -> DataFrame:
     """The distinct points of discount amount against profit, with the lines behind each."""
-    return lines.groupBy(
-        "category", *(F.col(name).cast(AMOUNT).alias(name) for name in ("discount", "profit"))
-    ).agg(F.count("*").alias("order_lines"))
+    points = lines.groupBy("category", "discount", "profit").agg(F.count("*").alias("order_lines"))
+    return points.withColumns({name: F.col(name).cast(AMOUNT) for name in ("discount", "profit")})
 
 
 def discount_profit_by_category(lines: DataFrame) -> DataFrame:

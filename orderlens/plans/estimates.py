@@ -1,6 +1,7 @@
 """Approximate answers from summaries of bounded size, for where exact ones cost too much."""
 
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,10 @@ from orderlens.sources.scratch import Scratch
 # orders, and beyond with a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
+# A quantile sketch of this size takes about 100 KB and is off by less than 0.1 percent in rank.
+_QUANTILE_ITEMS = 4096
+_MERGE_TASKS = 64
+
 
 def order_sketches(lines: DataFrame) -> DataFrame:
     """Per region and month, the exact ``line_count`` and a mergeable ``sketch`` of the order ids.
@@ -49,21 +54,29 @@ def roll_up_orders(sketches: DataFrame) -> DataFrame:
     )
 
 
-def profit_quantiles(
-    lines: DataFrame, percents: Sequence[int] = (5, 50, 95), accuracy: int = 1000
-) -> DataFrame:
-    """Percentiles of profit per category and discount band, off by at most 1/``accuracy`` in rank."""
-    estimates = F.percentile_approx("profit", [percent / 100 for percent in percents], accuracy)
+def profit_quantiles(lines: DataFrame, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
+    """Percentiles of profit per category and discount band, each one of the group's own profits.
+
+    A KLL sketch of whole cents keeps values exact, where ``percentile_approx`` would pass them
+    through floating point. It is randomised, so runs differ within its error. A group's sketches
+    are merged in two steps, so that no task has to merge one from every task of the scan.
+    """
+    group = ["category", "discount_band"]
+    cents = (F.col("profit") * 100).cast("bigint")
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_ITEMS)
+
+    def quantile(percent: int) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        return (found * F.lit(Decimal("0.01"))).cast(AMOUNT).alias(f"p{percent:02d}")
+
     return (
         lines.where(F.col("profit").isNotNull())
-        .groupBy("category", discount_band())
-        .agg(F.count("*").alias("line_count"), estimates.alias("estimates"))
-        .select(
-            "category",
-            "discount_band",
-            "line_count",
-            *(F.col("estimates")[i].cast(AMOUNT).alias(f"p{p:02d}") for i, p in enumerate(percents)),
-        )
+        .select("*", discount_band(), (F.spark_partition_id() % _MERGE_TASKS).alias("salt"))
+        .groupBy(*group, "salt")
+        .agg(F.kll_sketch_agg_bigint(cents, _QUANTILE_ITEMS).alias("sketch"))
+        .groupBy(*group)
+        .agg(merged.alias("sketch"))
+        .select(*group, F.kll_sketch_get_n_bigint("sketch").alias("line_count"), *map(quantile, percents))
     )
 
 

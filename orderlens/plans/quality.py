@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.cells import is_missing
+from orderlens.functions.cells import is_missing, null_if_any
 from orderlens.schema import COLUMN_NAMES, PLACEHOLDERS
 
 
@@ -21,7 +21,7 @@ def placeholder_census(raw: DataFrame) -> DataFrame:
     )
     return (
         raw.unpivot([], list(COLUMN_NAMES), "column_name", "placeholder")
-        .where(is_missing(placeholder))
+        .where(is_missing("placeholder"))
         .groupBy("column_name", "placeholder")
         .agg(F.count("*").alias("cells"))
         .withColumn("nulled_when_scoped", nulled_when_scoped)
@@ -34,7 +34,7 @@ def load_profile(raw: DataFrame, delivery: str = "batch_id") -> DataFrame:
     Equal cells are counted before the shuffle, and a delivery is spread over tasks by its values,
     so neither a huge delivery nor a frequent value gathers in one task.
     """
-    present = F.when(~is_missing(F.col("cell")), F.col("cell"))
+    present = null_if_any("cell")
     return (
         raw.unpivot([delivery], list(COLUMN_NAMES), "column_name", "cell")
         .groupBy(delivery, "column_name", "cell")

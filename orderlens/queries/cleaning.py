@@ -7,7 +7,7 @@ from orderlens.functions.money import discount_band
 from orderlens.operators import cleaning, validation
 from orderlens.plans import quality
 from orderlens.queries.inputs import landed_rows
-from orderlens.schema import COLUMN_NAMES, DERIVED_NAMES, MISSING_TEXTS
+from orderlens.schema import AMOUNT, COLUMN_NAMES, DERIVED_NAMES, MISSING_TEXTS
 from orderlens.sources.datasets import read_dataset
 
 
@@ -44,6 +44,7 @@ def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's discount, sale price, profit and discount band, beside their inputs."""
     priced = cleaning.with_pricing(read_dataset(spark, data_dir, "order_lines"))
+    priced = cleaning.with_amounts_as(priced, AMOUNT)
     inputs = ["cost_price", "list_price", "discount_percent"]
     return priced.select("order_id", "product_id", *inputs, *DERIVED_NAMES, discount_band())
 

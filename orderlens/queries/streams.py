@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.jobs.load import store_lines
+from orderlens.operators.cleaning import with_amounts_as
+from orderlens.schema import AMOUNT
 from orderlens.sources import tables
 from orderlens.sources.datasets import SCHEMAS, dataset_path, read_dataset
 from orderlens.sources.scratch import Scratch
@@ -15,7 +17,7 @@ from orderlens.streaming.common import await_all, read_parquet_stream
 
 def stream_load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table that the feed fills, with one line per message."""
-    return _catch_up(spark, data_dir, feed.load_feed)
+    return with_amounts_as(_catch_up(spark, data_dir, feed.load_feed), AMOUNT)
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,13 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+# A price, and the amounts of a validated line.
 PRICE = DecimalType(10, 2)
+# Holds what any price and percent can give, and is still a plain 64-bit value to Spark and Parquet.
+LINE_AMOUNT = DecimalType(18, 2)
+# An amount in a result.
 AMOUNT = DecimalType(20, 2)
+# An amount where prices or weights have no limit.
 WIDE_AMOUNT = DecimalType(38, 2)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlens.functions.sql_text import quoted_name, string_literal
 from orderlens.sources.scratch import Scratch, hadoop_path, unique_name
 
 PARTITION = "partition_key"
@@ -38,12 +39,12 @@ class Staged:
     partitions: tuple[str, ...]
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder).select(self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.folder).drop(PARTITION)
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists."""
-    where = f" LOCATION {_literal(location)}" if location else ""
+    where = f" LOCATION {string_literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{where}")
 
 
@@ -98,11 +99,11 @@ def require_count(what: str, found: int, expected: int) -> None:
 def publish(staged: Staged) -> None:
     """Make unpartitioned staged rows the whole content of their table, creating it if need be."""
     spark, name = staged.spark, _identifier(staged.table)
-    if spark.catalog.tableExists(staged.table):
+    if _is_external(spark, staged.table):
         if spark.table(staged.table).schema.simpleString() == staged.schema.simpleString():
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(staged.folder)}")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {string_literal(staged.folder)}")
             return
-        _drop_entry(spark, staged.table)
+        spark.sql(f"DROP TABLE {name}")
     _create(spark, staged.table, staged.schema, staged.folder)
 
 
@@ -136,14 +137,15 @@ def publish_partitions(staged: Staged, replacing: Collection[str] | None = None)
         partitions |= kept
 
     suffix = "__green" if live == f"{table}__blue" else "__blue"
-    _drop_entry(spark, table + suffix)
+    if _is_external(spark, table + suffix):
+        spark.sql(f"DROP TABLE {_identifier(table + suffix)}")
     root = _root(spark, table)
     _create_partitioned(spark, table + suffix, staged.schema, root)
     _add_partitions(spark, table + suffix, root, partitions)
-    columns = ", ".join(map(_quoted, staged.schema.names))
+    columns = ", ".join(map(quoted_name, staged.schema.names))
     spark.sql(
         f"CREATE OR REPLACE VIEW {_identifier(table)} "
-        f"TBLPROPERTIES ({_literal(_BACKING_PROPERTY)} = {_literal(suffix)}) "
+        f"TBLPROPERTIES ({string_literal(_BACKING_PROPERTY)} = {string_literal(suffix)}) "
         f"AS SELECT {columns} FROM {_identifier(table + suffix)}"
     )
 
@@ -208,7 +210,7 @@ def _partitions(spark: SparkSession, table: str) -> dict[str, str]:
 def _create(spark: SparkSession, table: str, schema: StructType, folder: str) -> None:
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({_column_list(schema)}) "
-        f"USING parquet LOCATION {_literal(folder)}"
+        f"USING parquet LOCATION {string_literal(folder)}"
     )
 
 
@@ -217,7 +219,7 @@ def _create_partitioned(spark: SparkSession, table: str, schema: StructType, roo
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_identifier(table)} "
         f"({_column_list(schema)}, {PARTITION} STRING, {_WRITE} STRING) USING parquet "
-        f"PARTITIONED BY ({PARTITION}, {_WRITE}) LOCATION {_literal(f'{root}/{_EMPTY}')}"
+        f"PARTITIONED BY ({PARTITION}, {_WRITE}) LOCATION {string_literal(f'{root}/{_EMPTY}')}"
     )
 
 
@@ -227,34 +229,27 @@ def _add_partitions(spark: SparkSession, table: str, root: str, writes: dict[str
         raise ValueError(f"These partition labels cannot name a folder: {unsafe}")
     clauses = [
         f"PARTITION ({PARTITION} = '{key}', {_WRITE} = '{write}') "
-        f"LOCATION {_literal(f'{root}/{write}/{PARTITION}={key}')}"
+        f"LOCATION {string_literal(f'{root}/{write}/{PARTITION}={key}')}"
         for key, write in writes.items()
     ]
     if clauses:
         spark.sql(f"ALTER TABLE {_identifier(table)} ADD {' '.join(clauses)}")
 
 
-def _drop_entry(spark: SparkSession, table: str) -> None:
-    """Forget an external table. A managed one is not ours, and dropping it would delete files."""
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and was not made by this library.")
-        spark.sql(f"DROP TABLE {_identifier(table)}")
+def _is_external(spark: SparkSession, table: str) -> bool:
+    """Whether the table exists. Dropping an external one deletes no file; any other is not ours."""
+    if not spark.catalog.tableExists(table):
+        return False
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and was not made by this library.")
+    return True
 
 
 def _column_list(schema: StructType) -> str:
-    return ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    return ", ".join(f"{quoted_name(field.name)} {field.dataType.simpleString()}" for field in schema)
 
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
         raise ValueError(f"{name!r} is not a database or table name.")
-    return ".".join(map(_quoted, name.split(".")))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return ".".join(map(quoted_name, name.split(".")))

@@ -36,7 +36,8 @@ def ingest_exports(
     tables.create_appendable(spark, table, stored)
 
     def load(arrivals: DataFrame, batch_id: int) -> None:
-        paths = [row.path for row in arrivals.collect()]
+        # Spark lists the files of a batch twice if one has a wildcard character in its name.
+        paths = sorted({row.path for row in arrivals.collect()})
         if not paths:
             return
         with Scratch(spark) as scratch:
