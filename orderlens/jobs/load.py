@@ -5,19 +5,20 @@ They differ in what an invalid row costs: its file (``load_exports``), only itse
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import order_year_month
 from orderlens.functions.money import total_profit, total_sales
-from orderlens.operators.binding import bind_by_name
+from orderlens.operators.cleaning import with_amounts_as
 from orderlens.operators.validation import check_rows, invalid_rows, valid_rows
-from orderlens.plans.export_checks import judge_files
+from orderlens.plans.export_checks import check_records, judge_files
+from orderlens.schema import PRICE
 from orderlens.sources import tables
-from orderlens.sources.exports import Exports, read_exports
+from orderlens.sources.exports import read_exports
 from orderlens.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,15 @@ class ExportLoad:
     missing_ship_modes: int
 
 
+@dataclass(frozen=True)
+class CheckedExports:
+    """A verdict for each file, and the clean lines, with ``file_name``, of the accepted ones."""
+
+    verdicts: DataFrame
+    lines: DataFrame
+    summary: ExportLoad
+
+
 @dataclass(frozen=True)
 class RowLoad:
     """What a load of landed rows read and stored."""
@@ -79,30 +89,37 @@ def load_exports(
     tables.create_database(spark, database)
     table = f"{database}.{table}"
     with Scratch(spark) as scratch:
-        exports = read_exports(spark, folder, scratch=scratch)
-        verdicts = tables.stage(judge_files(exports), files_table(table))
-        result = summarise_verdicts(verdicts.read())
-        lines = accepted_lines(exports, verdicts.read())
-        store_lines(lines if keep_file_name else lines.drop("file_name"), table, result.rows_loaded)
+        checked = check_exports(spark, folder, scratch)
+        verdicts = tables.stage(checked.verdicts, files_table(table))
+        lines = checked.lines if keep_file_name else checked.lines.drop("file_name")
+        store_lines(lines, table, expected_rows=checked.summary.rows_loaded)
     tables.publish(verdicts)
-    log.info("Loaded %s: %s", table, result)
-    if result.files_refused:
-        log.warning("Refused %d file(s); see %s.", result.files_refused, files_table(table))
-    return result
-
-
-def accepted_lines(exports: Exports, verdicts: DataFrame) -> DataFrame:
-    """The clean lines, with ``file_name``, of the files that ``judge_files`` accepted."""
-    accepted = verdicts.where(F.col("status") == "loaded")
-    files = exports.files.join(accepted, "file_name", "left_semi")
-    return valid_rows(bind_by_name(Exports(files, exports.records)))
-
-
-def summarise_verdicts(verdicts: DataFrame) -> ExportLoad:
-    loaded = F.col("status") == "loaded"
-    sums = [F.sum(name) for name in ("data_records", "accepted_rows", "missing_ship_modes")]
-    figures = verdicts.agg(F.count_if(loaded), F.count_if(~loaded), *sums).first()
-    return ExportLoad(*(figure or 0 for figure in figures))
+    log.info("Loaded %s: %s", table, checked.summary)
+    if refused := checked.summary.files_refused:
+        log.warning("Refused %d file(s); the reasons are in %s.", refused, files_table(table))
+    return checked.summary
+
+
+def check_exports(
+    spark: SparkSession, source: str | Sequence[str], scratch: Scratch
+) -> CheckedExports:
+    """Parse and judge CSV exports. The typed rows are kept, so what is stored is what was judged."""
+    exports = read_exports(spark, source, scratch=scratch)
+    rows = scratch.keep(check_records(exports))
+    loaded, figures = F.col("status") == "loaded", Observation()
+    verdicts = scratch.keep(
+        judge_files(exports.files, rows).observe(
+            figures,
+            F.count_if(loaded).alias("files_loaded"),
+            F.count_if(~loaded).alias("files_refused"),
+            F.sum("data_records").alias("rows_read"),
+            F.sum("accepted_rows").alias("rows_loaded"),
+            F.sum("missing_ship_modes").alias("missing_ship_modes"),
+        )
+    )
+    accepted = rows.join(verdicts.where(loaded), "file_name", "left_semi").drop("is_valid")
+    summary = ExportLoad(**{name: figure or 0 for name, figure in figures.get.items()})
+    return CheckedExports(verdicts, with_amounts_as(accepted, PRICE), summary)
 
 
 def audit_files(spark: SparkSession, table: str) -> DataFrame:
@@ -127,7 +144,9 @@ def load_with_quarantine(raw: DataFrame, table: str, quarantine: str) -> RowLoad
     clean = tables.stage(valid_rows(raw), table, month_partition())
     set_aside = tables.stage(invalid_rows(raw), quarantine)
     rows_read = raw.count()
-    tables.require_count("stored or quarantined rows", clean.row_count + set_aside.row_count, rows_read)
+    tables.require_count(
+        "stored or quarantined rows", clean.row_count + set_aside.row_count, rows_read
+    )
     tables.publish(set_aside)
     tables.publish_partitions(clean)
     result = RowLoad(rows_read, set_aside.row_count, clean.row_count, replaced=True)

@@ -66,7 +66,9 @@ def dashboard_from_exports(
     with Scratch(spark) as scratch:
         exports = read_exports(spark, folder, multiline=False, scratch=scratch)
         lines = clean_as_dashboard(bind_by_map(exports)).drop("file_name")
-        write_all(spark, {"model": with_calendar(lines), "skipped_files": skipped_files(exports)}, output)
+        write_all(
+            spark, {"model": with_calendar(lines), "skipped_files": skipped_files(exports)}, output
+        )
     model = tables.read_table(spark, f"{output}.model")
     model = model.withColumn("quantity", F.col("quantity").cast("decimal(38,0)"))
     return measures.evaluate(model, years=years, money=WIDE_AMOUNT)
@@ -124,7 +126,9 @@ def dashboard_tables(
         "top_products_ties": dashboard.top_products_ties(totals.by_product),
         **calculated_tables(totals, years),
         "profit_by_subcategory": dashboard.profit_by_subcategory(months),
-        "month_year_matrix": dashboard.month_year_matrix(months, range(min(years) - 1, max(years) + 2)),
+        "month_year_matrix": dashboard.month_year_matrix(
+            months, range(min(years) - 1, max(years) + 2)
+        ),
         "ship_mode_performance": dashboard.ship_mode_performance(months),
         "discount_profit_points": dashboard.discount_profit_points(lines),
         "segment_ship_mode_matrix": dashboard.segment_ship_mode_matrix(months),
@@ -164,7 +168,9 @@ def control_totals(spark: SparkSession, output: str, names: list[str], years: Ye
         written = tables.read_table(spark, f"{output}.{name}")
         amount = next(column for column in preferred if column in written.columns)
         return written.agg(
-            F.lit(name).alias("name"), F.count("*").alias("row_count"), total(amount).alias("control_total")
+            F.lit(name).alias("name"), F.count("*").alias("row_count"), total(amount).alias(
+                "control_total"
+            )
         )
 
     return reduce(DataFrame.unionByName, map(controls, names))

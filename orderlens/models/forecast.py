@@ -35,7 +35,9 @@ def forecast_sales(
 
     start = F.lit(forecast_start)
     offset = F.months_between("month_start", start).cast("int")
-    in_window = (F.col("order_date") >= history_start) & (F.col("order_date") < F.add_months(start, months))
+    in_window = (F.col("order_date") >= history_start) & (
+        F.col("order_date") < F.add_months(start, months)
+    )
     series = (
         lines.where(in_window)
         .groupBy("category", dates.month_start())

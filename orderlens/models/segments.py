@@ -51,7 +51,10 @@ def _standardised(products: DataFrame) -> DataFrame:
     """Add ``x`` and ``y``: the features with mean 0 and deviation 1, or all 0 if constant."""
     features = {"x": F.col("log_sales"), "y": F.col("margin")}
     statistics = products.agg(
-        *(F.array(F.avg(c), F.when(F.min(c) < F.max(c), F.stddev_pop(c))) for c in features.values())
+        *(
+            F.array(F.avg(c), F.when(F.min(c) < F.max(c), F.stddev_pop(c)))
+            for c in features.values()
+        )
     ).first()
     return products.withColumns(
         {

@@ -24,11 +24,15 @@ def impute_ship_modes(lines: DataFrame, holdout_start: datetime.date = HOLDOUT_S
     a segment never seen gets the most frequent mode of all. Ties go to the lower text.
     """
     scratch = Scratch(lines.sparkSession)
-    trains = (F.col("ship_mode").isNotNull() & (F.col("order_date") < holdout_start)).eqNullSafe(True)
+    trains = (
+        F.col("ship_mode").isNotNull() & (F.col("order_date") < holdout_start)
+    ).eqNullSafe(True)
     counts = scratch.keep(lines.where(trains).groupBy("segment", "state", "ship_mode").count())
 
     overall = top_n(_votes(counts, []), "count", 1, ["ship_mode"]).select("ship_mode").scalar()
-    by_segment = _favourites(counts, ["segment"]).select("segment", F.col("ship_mode").alias("segment_mode"))
+    by_segment = _favourites(counts, ["segment"]).select(
+        "segment", F.col("ship_mode").alias("segment_mode")
+    )
     by_state = scratch.keep(_state_exceptions(counts, by_segment))
 
     others = lines.where(~trains)

@@ -72,7 +72,8 @@ def with_running_total(rows: DataFrame, value: str, tiebreak: Sequence[str]) ->
 
     within = Window.partitionBy("range_no").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(offsets, "range_no").select(
+    # The offsets are one row per shuffle partition, whatever the size of the data.
+    return ranged.join(F.broadcast(offsets), "range_no").select(
         *rows.columns,
         (F.col("rows_before") + F.row_number().over(within)).alias("rn"),
         (F.col("total_before") + F.sum(value).over(so_far)).alias("running_total"),

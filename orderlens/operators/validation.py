@@ -5,7 +5,7 @@ if it has a bad cell, or if an amount derived from it does not fit the clean tab
 make any of this fail, and none of it shuffles.
 """
 
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -69,10 +69,11 @@ def _typed(raw: DataFrame) -> DataFrame:
     """
     cells = F.struct(*COLUMN_NAMES)
     filled = F.array_size(F.array_compact(F.array(*COLUMN_NAMES)))
+    values = {column.name: parse_cell(F.col(column.name), column) for column in ORDER_COLUMNS}
     parsed = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in COLUMN_NAMES))
     return (
         null_placeholders(raw.withColumn("raw", cells), COLUMN_NAMES, MISSING_TEXTS)
-        .withColumns({**_parsed_cells(), "present": cells, "filled": filled})
+        .withColumns({**values, "present": cells, "filled": filled})
         .withColumn("bad_cells", F.col("filled") - parsed)
     )
 
@@ -81,12 +82,6 @@ def _with_problems(raw: DataFrame) -> DataFrame:
     return check_rows(raw).where("NOT is_valid").withColumn("problems", _problems())
 
 
-@cache
-def _parsed_cells() -> dict[str, Column]:
-    return {column.name: parse_cell(F.col(column.name), column) for column in ORDER_COLUMNS}
-
-
-@cache
 def _problems() -> Column:
     """A row's faults. Its amounts are judged only if all its cells are sound."""
 

@@ -76,7 +76,11 @@ def profit_quantiles(lines: DataFrame, percents: Sequence[int] = (5, 50, 95)) ->
         .agg(F.kll_sketch_agg_bigint(cents, _QUANTILE_ITEMS).alias("sketch"))
         .groupBy(*group)
         .agg(merged.alias("sketch"))
-        .select(*group, F.kll_sketch_get_n_bigint("sketch").alias("line_count"), *map(quantile, percents))
+        .select(
+            *group,
+            F.kll_sketch_get_n_bigint("sketch").alias("line_count"),
+            *map(quantile, percents),
+        )
     )
 
 
@@ -90,7 +94,9 @@ def heavy_products(lines: DataFrame, share: float = 0.002) -> DataFrame:
     counters = int(np.ceil(4 / share))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = pa.table({"product_id": pa.array([], pa.string()), "sales": pa.array([], pa.float64())})
+        summary = pa.table(
+            {"product_id": pa.array([], pa.string()), "sales": pa.array([], pa.float64())}
+        )
         gross = 0.0
         for batch in batches:
             arrived = pa.Table.from_batches([batch]).cast(summary.schema)
@@ -100,7 +106,9 @@ def heavy_products(lines: DataFrame, share: float = 0.002) -> DataFrame:
             sales = totals["sales_sum"].to_numpy()
             if len(sales) > counters:
                 sales = sales - np.partition(sales, -counters - 1)[-counters - 1]
-            summary = pa.table({"product_id": totals["product_id"], "sales": sales}).filter(sales > 0)
+            summary = pa.table(
+                {"product_id": totals["product_id"], "sales": sales}
+            ).filter(sales > 0)
         yield from summary.to_batches()
         yield pa.record_batch({"product_id": [None], "sales": [gross]}, summary.schema)
 
@@ -108,7 +116,9 @@ def heavy_products(lines: DataFrame, share: float = 0.002) -> DataFrame:
         "product_id", F.col("sale_price").cast("double").alias("sales")
     )
     summaries = sold.mapInArrow(summarise, "product_id STRING, sales DOUBLE")
-    totals = Scratch(lines.sparkSession).keep(summaries.groupBy("product_id").agg(F.sum("sales").alias("sales")))
+    totals = Scratch(lines.sparkSession).keep(
+        summaries.groupBy("product_id").agg(F.sum("sales").alias("sales"))
+    )
     gross = totals.where(F.col("product_id").isNull()).select("sales").scalar()
     return totals.where(
         F.col("product_id").isNotNull() & (F.col("sales") >= gross * (0.625 * share))

@@ -22,7 +22,9 @@ def top_products_per_state_month(lines: DataFrame, n: int = 5) -> DataFrame:
 
 def product_growth(lines: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
     """Each product's year-over-year growth, and its best month of any year, the earliest on ties."""
-    months = lines.groupBy("product_id", dates.month_start()).agg(total("sale_price").alias("sales"))
+    months = lines.groupBy("product_id", dates.month_start()).agg(
+        total("sale_price").alias("sales")
+    )
     month, sales = F.col("month_start"), F.col("sales")
     competing = F.when(month.isNotNull() & sales.isNotNull(), F.struct(-sales, month))
     yearly = [sales_column(year) for year in years]

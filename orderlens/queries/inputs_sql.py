@@ -71,8 +71,12 @@ def is_number(cell: str) -> str:
     return rf"regexp_full_match({cell}, ' *[+-]?[0-9]+(\.[0-9]+)? *')"
 
 
-_PRESENT = ", ".join(f"CASE WHEN {n} NOT IN ({MISSING_LIST}) THEN {n} END AS raw_{n}" for n in COLUMN_NAMES)
-_TYPED = ", ".join(f"{_typed_cell(c.name, c.data_type.simpleString())} AS {c.name}" for c in ORDER_COLUMNS)
+_PRESENT = ", ".join(
+    f"CASE WHEN {n} NOT IN ({MISSING_LIST}) THEN {n} END AS raw_{n}" for n in COLUMN_NAMES
+)
+_TYPED = ", ".join(
+    f"{_typed_cell(c.name, c.data_type.simpleString())} AS {c.name}" for c in ORDER_COLUMNS
+)
 _BAD_CELLS = " + ".join(f"(raw_{n} IS NOT NULL AND {n} IS NULL)::INT" for n in COLUMN_NAMES)
 
 WITH_LINES = with_lines()

@@ -133,7 +133,9 @@ def publish_partitions(staged: Staged, replacing: Collection[str] | None = None)
     if replacing is not None:
         if not partitions.keys() <= set(replacing):
             raise ValueError(f"Rows staged for {table} lie outside the partitions they replace.")
-        kept = {key: write for key, write in _partitions(spark, live).items() if key not in replacing}
+        kept = {
+            key: write for key, write in _partitions(spark, live).items() if key not in replacing
+        }
         partitions |= kept
 
     suffix = "__green" if live == f"{table}__blue" else "__blue"
@@ -163,7 +165,9 @@ def create_appendable(spark: SparkSession, table: str, schema: StructType) -> No
     _create_partitioned(spark, table, schema, _root(spark, table))
 
 
-def append_once(rows: DataFrame, table: str, batch_id: int, expected_rows: int | None = None) -> None:
+def append_once(
+    rows: DataFrame, table: str, batch_id: int, expected_rows: int | None = None
+) -> None:
     """Add a numbered batch to a table unless it is there already, as after a restart."""
     spark = rows.sparkSession
     create_appendable(spark, table, rows.schema)
@@ -246,7 +250,9 @@ def _is_external(spark: SparkSession, table: str) -> bool:
 
 
 def _column_list(schema: StructType) -> str:
-    return ", ".join(f"{quoted_name(field.name)} {field.dataType.simpleString()}" for field in schema)
+    return ", ".join(
+        f"{quoted_name(field.name)} {field.dataType.simpleString()}" for field in schema
+    )
 
 
 def _identifier(name: str) -> str:

@@ -6,11 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.functions.money import total_profit, total_sales
-from orderlens.jobs.load import accepted_lines, files_table, summarise_verdicts
-from orderlens.plans.export_checks import judge_files
+from orderlens.jobs.load import check_exports, files_table
 from orderlens.schema import CLEAN_SCHEMA
 from orderlens.sources import tables
-from orderlens.sources.exports import read_exports
 from orderlens.sources.scratch import Scratch
 from orderlens.streaming.common import ANY_FILE_AGE, start
 
@@ -41,11 +39,9 @@ def ingest_exports(
         if not paths:
             return
         with Scratch(spark) as scratch:
-            exports = read_exports(spark, paths, scratch=scratch)
-            verdicts = scratch.keep(judge_files(exports))
-            accepted_rows = summarise_verdicts(verdicts).rows_loaded
-            tables.append_once(accepted_lines(exports, verdicts), table, batch_id, accepted_rows)
-            tables.append_once(verdicts, files_table(table), batch_id)
+            checked = check_exports(spark, paths, scratch)
+            tables.append_once(checked.lines, table, batch_id, checked.summary.rows_loaded)
+            tables.append_once(checked.verdicts, files_table(table), batch_id)
 
     arrivals = (
         spark.readStream.format("binaryFile")
@@ -59,4 +55,6 @@ def ingest_exports(
 
 def totals_by_file(lines: DataFrame) -> DataFrame:
     """Rows, sales and profit that the table holds from each file."""
-    return lines.groupBy("file_name").agg(F.count("*").alias("rows_loaded"), total_sales(), total_profit())
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("rows_loaded"), total_sales(), total_profit()
+    )

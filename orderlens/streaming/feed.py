@@ -127,4 +127,6 @@ def _keep_current(
     def replace(batch: DataFrame, batch_id: int) -> None:
         tables.replace_table(finish(batch), table)
 
-    return start(spark, totals.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, every)
+    return start(
+        spark, totals.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, every
+    )

@@ -9,11 +9,40 @@ from orderlens.schema import COLUMN_NAMES, MISSING_TEXTS, TEXT_LIMITS
 from orderlens.sources.datasets import SCHEMAS
 from tests.support import arrow_table, line, text_row
 
-_DAYS = [f"{year}-{month}" for year in (2022, 2023) for month in ("01-01", "02-28", "09-30", "12-31")]
+_DAYS = [
+    f"{year}-{month}" for year in (2022, 2023) for month in ("01-01", "02-28", "09-30", "12-31")
+]
 _VALUES = {
-    "order_id": [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1, *range(4_000_000_000, 4_000_000_090)],
-    "order_date": [*_DAYS, *_DAYS, "2021-12-31", "2023-10-01", "2024-01-01", "1999-07-04", "0001-01-01"],
-    "ship_mode": ["Ground", "Express", "Pickup", "ground", "Unknown", "unknown", "Not Available", ""],
+    "order_id": [
+        -(2**63),
+        -65,
+        -64,
+        -1,
+        0,
+        63,
+        64,
+        2**63 - 1,
+        *range(4_000_000_000, 4_000_000_090),
+    ],
+    "order_date": [
+        *_DAYS,
+        *_DAYS,
+        "2021-12-31",
+        "2023-10-01",
+        "2024-01-01",
+        "1999-07-04",
+        "0001-01-01",
+    ],
+    "ship_mode": [
+        "Ground",
+        "Express",
+        "Pickup",
+        "ground",
+        "Unknown",
+        "unknown",
+        "Not Available",
+        "",
+    ],
     "segment": ["Trade", "trade", "Household"],
     "city": ["Alder", "Café", "Café", 'The "Port", Upper'],
     "state": ["North", "NORTH ", " north", "Øst", "øst  ", *"ABCDEFGHIJ"],
@@ -29,16 +58,48 @@ _VALUES = {
 
 # Deliberately damaged or borderline cells.
 NUMBER_TEXTS = [
-    *("0", "-0", "+3", " 5 ", "2.0", "2.5", "3.5", "-2.5", "18.500", "12.345", "007", "0" * 50 + "1"),
-    *("2." + "0" * 60, "2.5" + "0" * 60 + "1", "2.4" + "9" * 60, "9" * 60, "99999999.99", "100000000"),
+    *(
+        "0",
+        "-0",
+        "+3",
+        " 5 ",
+        "2.0",
+        "2.5",
+        "3.5",
+        "-2.5",
+        "18.500",
+        "12.345",
+        "007",
+        "0" * 50 + "1",
+    ),
+    *(
+        "2." + "0" * 60,
+        "2.5" + "0" * 60 + "1",
+        "2.4" + "9" * 60,
+        "9" * 60,
+        "99999999.99",
+        "100000000",
+    ),
     *("-99999999.99", "2147483647", "2147483648", "-2147483648", "9223372036854775807"),
-    *("9223372036854775808", "-9223372036854775808", "9223372036854775807.4", "9223372036854775807.5"),
+    *(
+        "9223372036854775808",
+        "-9223372036854775808",
+        "9223372036854775807.4",
+        "9223372036854775807.5",
+    ),
     *("5.", ".5", "1e3", "1,299", "5%", "$4", "inf", "two", "３", "\t5", "5\n", "- 5", " ", "0x10"),
 ]
 DATE_TEXTS = [
     *("2023-3-1", "2024-02-29", "2023-02-29", "0001-1-1", "0000-01-01", "9999-12-31", "1582-10-04"),
     *("23-1-5", "2023-13-01", "2023-00-10", "2023-01-001", "2023-01", "2023", "14/03/2022"),
-    *(" 2023-01-05", "2023-01-05 ", "2023-01-05\n", "2023-01-05T00:00", "+2023-01-05", "12023-01-05"),
+    *(
+        " 2023-01-05",
+        "2023-01-05 ",
+        "2023-01-05\n",
+        "2023-01-05T00:00",
+        "+2023-01-05",
+        "12023-01-05",
+    ),
 ]
 
 
@@ -53,10 +114,14 @@ def random_text_row(rng, damage=0.06):
             return rng.choice([None, *MISSING_TEXTS])
         if name in TEXT_LIMITS:
             limit = TEXT_LIMITS[name]
-            return rng.choice(["\U0001f600" * limit, "x" * (limit + 1), "x" * limit + " ", " unknown", "NONE"])
+            return rng.choice(
+                ["\U0001f600" * limit, "x" * (limit + 1), "x" * limit + " ", " unknown", "NONE"]
+            )
         return rng.choice(DATE_TEXTS if name == "order_date" else NUMBER_TEXTS)
 
-    usual = {name: None if value is None else str(value) for name, value in random_line(rng).items()}
+    usual = {
+        name: None if value is None else str(value) for name, value in random_line(rng).items()
+    }
     return usual | {name: odd_cell(name) for name in COLUMN_NAMES if rng.random() < damage}
 
 
@@ -112,12 +177,27 @@ def _special_lines():
     """Groups that add up to zero or null, tie at the top, or hold the largest possible amounts."""
     tied = {"region": "Tied", "category": "Tied", "list_price": "5000"}
     return [
-        line(category="Zero", sub_category="Zero", region="Zero", product_id="zero", list_price="7"),
-        line(category="Zero", sub_category="Zero", region="Zero", product_id="zero", list_price="-7"),
-        line(category="Zero", order_date="2022-05-05", region="Zero", product_id="void", list_price=None),
+        line(
+            category="Zero", sub_category="Zero", region="Zero", product_id="zero", list_price="7"
+        ),
+        line(
+            category="Zero", sub_category="Zero", region="Zero", product_id="zero", list_price="-7"
+        ),
+        line(
+            category="Zero",
+            order_date="2022-05-05",
+            region="Zero",
+            product_id="void",
+            list_price=None,
+        ),
         line(category="Void", sub_category="Void", region="Void", state="Void", list_price=None),
         *(line(product_id=f"T{n}", order_date=f"2022-{n:02}-09", **tied) for n in range(1, 13)),
-        line(sub_category="Huge", category="Huge", list_price="99999999.99", discount_percent=-(2**31)),
+        line(
+            sub_category="Huge",
+            category="Huge",
+            list_price="99999999.99",
+            discount_percent=-(2**31),
+        ),
     ]
 
 

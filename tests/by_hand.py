@@ -60,7 +60,9 @@ def bound_by_name(content):
     """A file's records as dictionaries of text, or None if the file is broken."""
     header, data = header_and_data(content)
     names = normalised(header)
-    if any(names.count(name) != 1 for name in COLUMN_NAMES) or any(len(r) > len(names) for r in data):
+    if any(names.count(name) != 1 for name in COLUMN_NAMES) or any(
+        len(r) > len(names) for r in data
+    ):
         return None
     return [_pick(dict(zip(names, cells))) for cells in data]
 
@@ -163,12 +165,17 @@ def nine_measures(rows):
     sales, profit = total(rows, "sale_price"), total(rows, "profit")
     orders = len({row["order_id"] for row in rows}) or None
     base, later = (
-        total([row for row in rows if row["order_date"] and row["order_date"].year == year], "sale_price")
+        total(
+            [row for row in rows if row["order_date"] and row["order_date"].year == year],
+            "sale_price",
+        )
         for year in (2022, 2023)
     )
     growth = ratio(Fraction(later or 0) - Fraction(base or 0), base)
     quantity = total(rows, "quantity")
-    return sales, profit, orders, quantity, ratio(profit, sales), ratio(sales, orders), base, later, growth
+    return sales, profit, orders, quantity, ratio(profit, sales), ratio(
+        sales, orders
+    ), base, later, growth
 
 
 def header_check(content):

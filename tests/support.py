@@ -78,7 +78,9 @@ def landed_frame(spark, rows):
 def write_files(folder, files):
     Path(folder).mkdir(exist_ok=True)
     for name, content in files.items():
-        (Path(folder) / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+        (Path(folder) / name).write_bytes(
+            content if isinstance(content, bytes) else content.encode()
+        )
     return str(folder)
 
 
@@ -90,7 +92,9 @@ def tuples(table):
 
 def assert_rows(actual, expected, ordered=False):
     """Equal rows, repeats included. Only floating-point values get a tolerance."""
-    actual, expected = (rows if isinstance(rows, list) else tuples(rows) for rows in (actual, expected))
+    actual, expected = (
+        rows if isinstance(rows, list) else tuples(rows) for rows in (actual, expected)
+    )
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     assert len(actual) == len(expected)

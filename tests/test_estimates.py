@@ -26,7 +26,9 @@ def test_order_estimates_roll_up(spark, data_dir):
 
 
 def test_large_order_estimates_are_close_and_ignore_repeats(spark):
-    lines = spark.range(200_000).selectExpr("id AS order_id", "string(id % 2) AS region", "date'2023-01-01' AS order_date")
+    lines = spark.range(200_000).selectExpr(
+        "id AS order_id", "string(id % 2) AS region", "date'2023-01-01' AS order_date"
+    )
 
     def estimated(rows):
         return estimates.roll_up_orders(estimates.order_sketches(rows)).drop("line_count")
@@ -81,7 +83,10 @@ def test_heavy_products_with_far_more_products_than_counters(spark):
 
 @every_folder
 def test_the_sample_is_fair_and_repeatable(spark, data_dir):
-    eligible = select_from_lines(data_dir, "SELECT category, order_id, product_id, discount, profit FROM lines WHERE profit NOTNULL")
+    eligible = select_from_lines(
+        data_dir,
+        "SELECT category, order_id, product_id, discount, profit FROM lines WHERE profit NOTNULL",
+    )
     sample = tuples(queries.scatter_sample(spark, data_dir))
     assert not Counter(row[:5] for row in sample) - Counter(eligible)
 
@@ -93,8 +98,13 @@ def test_the_sample_is_fair_and_repeatable(spark, data_dir):
         assert len(drawn[category]) == min(1000, len(population))
         assert {row[5] for row in drawn[category]} == {len(population)}
         for column in (3, 4):
-            every, some = (sorted(row[column] for row in rows) for rows in (population, drawn[category]))
-            gaps = (bisect_right(every, v) / len(every) - bisect_right(some, v) / len(some) for v in every)
+            every, some = (
+                sorted(row[column] for row in rows) for rows in (population, drawn[category])
+            )
+            gaps = (
+                bisect_right(every, v) / len(every) - bisect_right(some, v) / len(some)
+                for v in every
+            )
             assert max(map(abs, gaps)) < 0.07
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):

@@ -36,7 +36,9 @@ def test_files_load_whole_or_not_at_all(spark, database, tmp_path):
     explained = spark.table(load.files_table(table)).where("reason IS NOT NULL")
     assert {row.file_name for row in explained.collect()} == refused
     records, null_modes = (sum(row[index] for row in audit) for index in (2, 5))
-    assert result == load.ExportLoad(len(FILES) - len(refused), len(refused), records, len(rows), null_modes)
+    assert result == load.ExportLoad(
+        len(FILES) - len(refused), len(refused), records, len(rows), null_modes
+    )
 
 
 def test_a_stopped_load_keeps_the_table_and_a_rerun_adds_nothing(spark, tmp_path, monkeypatch):
@@ -93,7 +95,9 @@ def test_the_dashboard_can_do_without_a_load(spark, database, tmp_path):
     measures = publish.dashboard_from_exports(spark, write_files(tmp_path, FILES), database)
     rows = [row for content in FILES.values() for row in by_hand.dashboard_rows(content)]
     assert_rows(measures, [by_hand.nine_measures(rows)])
-    assert {"order_year", "order_month", "month_name"} < set(spark.table(f"{database}.model").columns)
+    assert {"order_year", "order_month", "month_name"} < set(
+        spark.table(f"{database}.model").columns
+    )
     skipped = sum(by_hand.bound_by_map(content) is None for content in FILES.values())
     assert spark.table(f"{database}.skipped_files").count() == skipped
 

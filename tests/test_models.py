@@ -53,7 +53,11 @@ def test_loss_risk_stays_finite_on_separable_and_extreme_data(spark):
         "separable": [39, 41] * 400,
         "extreme": [0, 5, 50, 2**31 - 1, -(2**31)],
     }
-    rows = [line(sub_category=name, discount_percent=p) for name, group in percents.items() for p in group]
+    rows = [
+        line(sub_category=name, discount_percent=p)
+        for name, group in percents.items()
+        for p in group
+    ]
     for fit in tuples(discounts.loss_risk(clean_frame(spark, rows))):
         assert_at_the_minimum(fit, percents[fit[0]], [percent > 40 for percent in percents[fit[0]]])
 
@@ -61,7 +65,9 @@ def test_loss_risk_stays_finite_on_separable_and_extreme_data(spark):
 def assert_well_clustered(rows):
     values, labels = np.array([row[1:3] for row in rows]), np.array([row[3] for row in rows])
     varies = values.min(axis=0) < values.max(axis=0)
-    points = np.where(varies, (values - values.mean(axis=0)) / np.where(varies, values.std(axis=0), 1), 0)
+    points = np.where(
+        varies, (values - values.mean(axis=0)) / np.where(varies, values.std(axis=0), 1), 0
+    )
 
     def distances(groups):
         names, own = np.unique(groups, return_inverse=True)
@@ -92,7 +98,9 @@ def test_product_segments(spark, data_dir):
     ids=["one point", "two points", "on a line", "within one grid cell"],
 )
 def test_segments_use_as_many_clusters_as_there_are_points(spark, prices):
-    rows = [line(product_id=str(n), list_price=price, cost_price=0) for n, price in enumerate(prices)]
+    rows = [
+        line(product_id=str(n), list_price=price, cost_price=0) for n, price in enumerate(prices)
+    ]
     assert_well_clustered(tuples(segments.product_segments(clean_frame(spark, rows))))
 
 
@@ -102,12 +110,16 @@ def test_ship_modes_are_predicted_for_every_line_not_trained_on(spark, data_dir)
     others = f"SELECT order_id, order_date, segment, product_id, ship_mode FROM lines WHERE NOT {trains}"
     found = tuples(queries.ship_mode_imputation(spark, data_dir))
     assert_rows([row[:5] for row in found], select_from_lines(data_dir, others))
-    seen = {row[0] for row in select_from_lines(data_dir, f"SELECT ship_mode FROM lines WHERE {trains}")}
+    seen = {
+        row[0] for row in select_from_lines(data_dir, f"SELECT ship_mode FROM lines WHERE {trains}")
+    }
     assert {row[5] for row in found} <= seen
 
 
 def test_ship_modes_beat_the_segments_favourite_on_held_out_months(spark, sample_dir):
-    known = select_from_lines(sample_dir, "SELECT segment, ship_mode, order_date FROM lines WHERE ship_mode NOTNULL")
+    known = select_from_lines(
+        sample_dir, "SELECT segment, ship_mode, order_date FROM lines WHERE ship_mode NOTNULL"
+    )
     votes, held_out = defaultdict(Counter), []
     for segment, mode, day in known:
         if day and day < ship_modes.HOLDOUT_START:
@@ -130,7 +142,13 @@ def test_ship_mode_rules_and_that_held_out_modes_teach_nothing(spark):
     ]
     asked = [("Trade", "A"), ("Trade", None), ("Trade", "C"), (None, "A"), ("New", "A")]
     held_out = [
-        line(order_id=number, segment=segment, state=state, order_date="2023-10-01", ship_mode="Drone")
+        line(
+            order_id=number,
+            segment=segment,
+            state=state,
+            order_date="2023-10-01",
+            ship_mode="Drone",
+        )
         for number, (segment, state) in enumerate(asked)
     ]
     predicted = ship_modes.impute_ship_modes(clean_frame(spark, training + held_out * 50))
@@ -168,6 +186,8 @@ def test_steady_growth_is_carried_forward(spark):
         for month in range(1, 13)
     ]
     lines = clean_frame(spark, rows)
-    assert_rows(forecast.forecast_sales(lines).select("forecast_sales"), [(150.0,), (165.0,), (180.0,)])
+    assert_rows(
+        forecast.forecast_sales(lines).select("forecast_sales"), [(150.0,), (165.0,), (180.0,)]
+    )
     with pytest.raises(ValueError, match="a year"):
         forecast.forecast_sales(lines, history_start=datetime.date(2023, 1, 1))

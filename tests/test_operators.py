@@ -30,18 +30,28 @@ def test_ties_are_cut_or_kept(scores, n):
 
     cut = [(*row, rank(row, lambda a, b: (-a[2], a[1]) < (-b[2], b[1]))) for row in SCORES]
     kept = [(*row, rank(row, lambda a, b: a[2] > b[2])) for row in SCORES]
-    assert_rows(top_n_per_group(scores, ["team"], "points", n, ["name"]), [r for r in cut if r[3] <= n])
-    assert_rows(top_n_with_ties(scores, F.col("points"), n, ["team"]), [r for r in kept if r[3] <= n])
+    assert_rows(
+        top_n_per_group(scores, ["team"], "points", n, ["name"]), [r for r in cut if r[3] <= n]
+    )
+    assert_rows(
+        top_n_with_ties(scores, F.col("points"), n, ["team"]), [r for r in kept if r[3] <= n]
+    )
 
 
 def test_running_totals_carry_across_ranges(spark, scores):
     ranked = sorted(SCORES, key=lambda row: (-row[2], row[1]))
     running = list(accumulate(row[2] for row in ranked))
-    many_ranges = {"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    many_ranges = {
+        "spark.sql.shuffle.partitions": 13,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
     with settings(spark, many_ranges):
         assert_rows(
             with_running_total(scores, "points", ["name"]),
-            [(*row, rn, total, running[-1]) for rn, (row, total) in enumerate(zip(ranked, running), 1)],
+            [
+                (*row, rn, total, running[-1])
+                for rn, (row, total) in enumerate(zip(ranked, running), 1)
+            ],
         )
 
 
@@ -77,12 +87,16 @@ def test_slicing_lines_and_matching_selections_agree(spark, selection):
     lines = frame(spark, rows)
     assert expected
     assert_rows(slice_lines(lines, selection), expected)
-    matched = match_selections(lines.withColumn("order_year", F.year("order_date")), selection_table(spark, selection))
+    matched = match_selections(
+        lines.withColumn("order_year", F.year("order_date")), selection_table(spark, selection)
+    )
     assert_rows(matched.where("year_selected").select(lines.columns), expected)
 
 
 def test_matrix_headings_are_a_parameter(spark):
-    lines = clean_frame(spark, [line(ship_mode=mode) for mode in ("Same Day", "Ground", None, "unknown")])
+    lines = clean_frame(
+        spark, [line(ship_mode=mode) for mode in ("Same Day", "Ground", None, "unknown")]
+    )
     matrix = segment_ship_mode_matrix(lines, ["Same Day", "Rail"])
     assert matrix.columns == ["segment", "same_day", "rail", "other_mode", "no_mode"]
     assert_rows(matrix, [("Trade", 10, None, 10, 20)])

@@ -9,7 +9,7 @@ from orderlens.operators.binding import bind_by_map, bind_by_name
 from orderlens.operators.cleaning import clean_as_dashboard
 from orderlens.operators.slicers import Selection, slice_lines
 from orderlens.operators.validation import valid_rows
-from orderlens.plans.export_checks import judge_files
+from orderlens.plans.export_checks import check_records, judge_files
 from orderlens.queries import analyses, cleaning, dashboard, inputs, reports
 from orderlens.sources.exports import read_exports
 from tests.support import HEADER, csv_line, settings, write_files
@@ -47,7 +47,9 @@ def test_a_top_list_reads_three_columns_and_never_sorts_all_products(spark, samp
 
 
 def test_a_top_list_per_group_is_cut_before_the_shuffle(spark, sample_dir, plan):
-    assert re.search("WindowGroupLimit .* Partial", plan(reports.top_products_per_region(spark, sample_dir)))
+    assert re.search(
+        "WindowGroupLimit .* Partial", plan(reports.top_products_per_region(spark, sample_dir))
+    )
 
 
 def test_slicers_reach_the_scan(spark, sample_dir, plan):
@@ -64,10 +66,12 @@ def test_cleaning_parses_each_cell_once_and_does_not_shuffle(spark, sample_dir,
 
 
 def test_plain_exports_are_not_shuffled_and_their_code_gets_compiled(spark, tmp_path, plan):
-    exports = read_exports(spark, write_files(tmp_path, {"a.csv": f"{HEADER}\n" + f"{csv_line()}\n" * 500}))
+    exports = read_exports(
+        spark, write_files(tmp_path, {"a.csv": f"{HEADER}\n" + f"{csv_line()}\n" * 500})
+    )
     main, mapped = valid_rows(bind_by_name(exports)), clean_as_dashboard(bind_by_map(exports))
     assert "Exchange hashpartitioning" not in plan(main)
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        for rows in (main.select("*"), mapped, judge_files(exports)):
+        for rows in (main.select("*"), mapped, judge_files(exports.files, check_records(exports))):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
             assert max(map(int, sizes)) < JIT_LIMIT

@@ -50,7 +50,9 @@ def fail_once_after(monkeypatch, name):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_batches_and_restarts_do_not_matter(spark, database, tmp_path, awkward_dir, monkeypatch, job, sql):
+def test_batches_and_restarts_do_not_matter(
+    spark, database, tmp_path, awkward_dir, monkeypatch, job, sql
+):
     folder, table = tmp_path / "feed", f"{database}.result"
 
     def catch_up():
@@ -75,16 +77,22 @@ def test_a_refund_pushes_a_product_out_of_the_top(spark, database, tmp_path):
     sent_at = TABLES["order_feed"][0]["sent_at"]
     for number, (sales, leader) in enumerate([({"A": 9, "B": 5}, "A"), ({"A": -9}, "B")]):
         rows = [
-            {"message_id": 10 * number + n, "sent_at": sent_at} | line(product_id=product, list_price=price)
+            {"message_id": 10 * number + n, "sent_at": sent_at} | line(
+                product_id=product, list_price=price
+            )
             for n, (product, price) in enumerate(sales.items())
         ]
         deliver(folder, number, rows, MESSAGE_SCHEMA)
         messages = read_parquet_stream(spark, str(folder), MESSAGE_SCHEMA)
-        feed.top_products_per_region(messages, table, str(tmp_path / "checkpoint"), n=1).awaitTermination()
+        feed.top_products_per_region(
+            messages, table, str(tmp_path / "checkpoint"), n=1
+        ).awaitTermination()
         assert tuples(tables.read_table(spark, table).select("product_id")) == [(leader,)]
 
 
-def test_an_older_change_never_undoes_a_newer_one(spark, database, tmp_path, awkward_dir, monkeypatch):
+def test_an_older_change_never_undoes_a_newer_one(
+    spark, database, tmp_path, awkward_dir, monkeypatch
+):
     table, rejects, summary = (f"{database}.{name}" for name in ("lines", "rejects", "summary"))
     lines = clean_lines(read_dataset(spark, awkward_dir, "order_lines"))
     store_lines(lines, table)
@@ -92,7 +100,9 @@ def test_an_older_change_never_undoes_a_newer_one(spark, database, tmp_path, awk
     newest_first = sorted(TABLES["order_changes"], key=lambda row: row["changed_at"], reverse=True)
 
     def catch_up():
-        changes = read_parquet_stream(spark, str(tmp_path / "changes"), CHANGE_SCHEMA, files_per_batch=1)
+        changes = read_parquet_stream(
+            spark, str(tmp_path / "changes"), CHANGE_SCHEMA, files_per_batch=1
+        )
         checkpoint = str(tmp_path / "checkpoint")
         await_all(corrections.merge_changes(changes, table, rejects, checkpoint, summary=summary))
 
@@ -104,8 +114,12 @@ def test_an_older_change_never_undoes_a_newer_one(spark, database, tmp_path, awk
     catch_up()
 
     assert_rows(tables.read_table(spark, table), run_sql(awkward_dir, jobs_sql.MERGE_ORDER_CHANGES))
-    assert_rows(tables.read_table(spark, summary), run_sql(awkward_dir, jobs_sql.REFRESH_MONTHLY_SUMMARY))
-    keyless = [(row["change_id"],) for row in newest_first if None in (row["order_id"], row["product_id"])]
+    assert_rows(
+        tables.read_table(spark, summary), run_sql(awkward_dir, jobs_sql.REFRESH_MONTHLY_SUMMARY)
+    )
+    keyless = [
+        (row["change_id"],) for row in newest_first if None in (row["order_id"], row["product_id"])
+    ]
     assert keyless
     assert_rows(tables.read_table(spark, rejects).select("change_id"), keyless)
 

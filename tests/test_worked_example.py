@@ -110,7 +110,9 @@ def test_yearly_measures_override_a_grouping_by_year(lines):
 
 
 def test_any_analysis_can_be_sliced(lines):
-    sliced = slice_lines(lines, Selection(order_years=[2023, None], categories=["Office", "Furniture"]))
+    sliced = slice_lines(
+        lines, Selection(order_years=[2023, None], categories=["Office", "Furniture"])
+    )
     assert sorted(shown(dashboard.profit_by_subcategory(sliced))) == ["Chairs,42", "Paper,40"]
 
 
