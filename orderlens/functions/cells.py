@@ -49,7 +49,7 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_exact_number(text: Column, data_type: DataType) -> Column:
-    """The value of number text if ``data_type`` holds it exactly: ``2.0`` is an int, ``2.5`` not."""
+    """Number text that ``data_type`` holds exactly: ``2.0`` is an int, ``2.5`` is not."""
     if isinstance(data_type, DecimalType):
         pattern = rf"\A *+([+-]?[0-9]++(?:\.[0-9]{{1,{data_type.scale}}}+)?)0*+ *+\z"
     else:

@@ -62,8 +62,9 @@ def correct_months(lines: DataFrame, winners: DataFrame) -> tuple[list[str], Dat
     ``lines`` carry their month as ``partition_key``. The list is bounded by the calendar.
     Corrections are mostly to recent orders, so their range of ids lets Parquet skip old months.
     """
-    in_range = F.col("order_id").between(*winners.agg(F.min("order_id"), F.max("order_id")).first())
-    removed_in = removed_lines(lines.where(in_range), winners).select(tables.PARTITION)
+    lowest, highest = winners.agg(F.min("order_id"), F.max("order_id")).first()
+    in_range = lines.where(F.col("order_id").between(lowest, highest))
+    removed_in = removed_lines(in_range, winners).select(tables.PARTITION)
     added_in = added_lines(winners).select(month_partition())
     months = sorted(row[0] for row in removed_in.union(added_in).distinct().collect())
     touched = lines.where(F.col(tables.PARTITION).isin(months)).drop(tables.PARTITION)
@@ -82,9 +83,8 @@ def refresh_summary(lines: DataFrame, changes: DataFrame, summary: str) -> list[
     """
     with Scratch(lines.sparkSession) as scratch:
         winners = clean_lines(scratch.keep(winning_changes(changes)))
-        months, corrected = correct_months(
-            lines.withColumn(tables.PARTITION, month_partition()), winners
-        )
+        by_month = lines.withColumn(tables.PARTITION, month_partition())
+        months, corrected = correct_months(by_month, winners)
         _replace_summary_months(corrected, summary, months)
     return months
 

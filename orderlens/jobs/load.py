@@ -15,9 +15,10 @@ from orderlens.functions.dates import order_year_month
 from orderlens.functions.money import total_profit, total_sales
 from orderlens.operators.cleaning import with_amounts_as
 from orderlens.operators.validation import check_rows, invalid_rows, valid_rows
-from orderlens.plans.export_checks import check_records, judge_files
+from orderlens.plans.export_checks import check_records, file_statuses
 from orderlens.schema import PRICE
 from orderlens.sources import tables
+from orderlens.sources.datasets import small_table
 from orderlens.sources.exports import read_exports
 from orderlens.sources.scratch import Scratch
 
@@ -44,9 +45,9 @@ class ExportLoad:
 
 @dataclass(frozen=True)
 class CheckedExports:
-    """A verdict for each file, and the clean lines, with ``file_name``, of the accepted ones."""
+    """The status of each file, and the clean lines, with ``file_name``, of the accepted ones."""
 
-    verdicts: DataFrame
+    statuses: DataFrame
     lines: DataFrame
     summary: ExportLoad
 
@@ -90,10 +91,10 @@ def load_exports(
     table = f"{database}.{table}"
     with Scratch(spark) as scratch:
         checked = check_exports(spark, folder, scratch)
-        verdicts = tables.stage(checked.verdicts, files_table(table))
+        statuses = tables.stage(checked.statuses, files_table(table))
         lines = checked.lines if keep_file_name else checked.lines.drop("file_name")
         store_lines(lines, table, expected_rows=checked.summary.rows_loaded)
-    tables.publish(verdicts)
+    tables.publish(statuses)
     log.info("Loaded %s: %s", table, checked.summary)
     if refused := checked.summary.files_refused:
         log.warning("Refused %d file(s); the reasons are in %s.", refused, files_table(table))
@@ -103,12 +104,12 @@ def load_exports(
 def check_exports(
     spark: SparkSession, source: str | Sequence[str], scratch: Scratch
 ) -> CheckedExports:
-    """Parse and judge CSV exports. The typed rows are kept, so what is stored is what was judged."""
+    """Parse CSV exports once and check them, so that what is stored is what was checked."""
     exports = read_exports(spark, source, scratch=scratch)
     rows = scratch.keep(check_records(exports))
     loaded, figures = F.col("status") == "loaded", Observation()
-    verdicts = scratch.keep(
-        judge_files(exports.files, rows).observe(
+    statuses = scratch.keep(
+        file_statuses(exports.files, rows).observe(
             figures,
             F.count_if(loaded).alias("files_loaded"),
             F.count_if(~loaded).alias("files_refused"),
@@ -117,14 +118,15 @@ def check_exports(
             F.sum("missing_ship_modes").alias("missing_ship_modes"),
         )
     )
-    accepted = rows.join(verdicts.where(loaded), "file_name", "left_semi").drop("is_valid")
+    accepted = rows.join(statuses.where(loaded), "file_name", "left_semi").drop("is_valid")
     summary = ExportLoad(**{name: figure or 0 for name, figure in figures.get.items()})
-    return CheckedExports(verdicts, with_amounts_as(accepted, PRICE), summary)
+    return CheckedExports(statuses, with_amounts_as(accepted, PRICE), summary)
 
 
 def audit_files(spark: SparkSession, table: str) -> DataFrame:
     """Set each file of a load with ``keep_file_name`` beside what the table holds from it."""
-    stored = tables.read_table(spark, table).groupBy("file_name").agg(
+    lines = tables.read_table(spark, table)
+    stored = lines.groupBy("file_name").agg(
         F.count("*").alias("rows_in_table"),
         F.count_if(F.col("ship_mode").isNull()).alias("missing_ship_modes"),
     )
@@ -144,9 +146,8 @@ def load_with_quarantine(raw: DataFrame, table: str, quarantine: str) -> RowLoad
     clean = tables.stage(valid_rows(raw), table, month_partition())
     set_aside = tables.stage(invalid_rows(raw), quarantine)
     rows_read = raw.count()
-    tables.require_count(
-        "stored or quarantined rows", clean.row_count + set_aside.row_count, rows_read
-    )
+    accounted_for = clean.row_count + set_aside.row_count
+    tables.require_count("stored or quarantined rows", accounted_for, rows_read)
     tables.publish(set_aside)
     tables.publish_partitions(clean)
     result = RowLoad(rows_read, set_aside.row_count, clean.row_count, replaced=True)
@@ -173,4 +174,4 @@ def reload_in_turn(spark: SparkSession, offers: Iterable[DataFrame], table: str)
             stored = tables.read_table(spark, table)
             held = stored.agg(F.count("*"), total_sales(), total_profit()).first()
         runs.append((run_no, "loaded" if result.replaced else "refused", result.rows_read, *held))
-    return spark.createDataFrame(runs, _RUN_SCHEMA)
+    return small_table(spark, runs, _RUN_SCHEMA)

@@ -66,9 +66,8 @@ def dashboard_from_exports(
     with Scratch(spark) as scratch:
         exports = read_exports(spark, folder, multiline=False, scratch=scratch)
         lines = clean_as_dashboard(bind_by_map(exports)).drop("file_name")
-        write_all(
-            spark, {"model": with_calendar(lines), "skipped_files": skipped_files(exports)}, output
-        )
+        results = {"model": with_calendar(lines), "skipped_files": skipped_files(exports)}
+        write_all(spark, results, output)
     model = tables.read_table(spark, f"{output}.model")
     model = model.withColumn("quantity", F.col("quantity").cast("decimal(38,0)"))
     return measures.evaluate(model, years=years, money=WIDE_AMOUNT)
@@ -90,6 +89,7 @@ class SharedTotals:
 
 
 def report_tables(lines: DataFrame, totals: SharedTotals, years: Years) -> dict[str, DataFrame]:
+    """The nine reports. Only two need more of the lines than the shared totals hold."""
     return {
         "top_products": reports.top_products(totals.by_product),
         "top_products_per_region": reports.top_products_per_region(totals.by_product),
@@ -115,7 +115,8 @@ def calculated_tables(totals: SharedTotals, years: Years) -> dict[str, DataFrame
 def dashboard_tables(
     lines: DataFrame, totals: SharedTotals, selections: DataFrame, years: Years
 ) -> dict[str, DataFrame]:
-    months = totals.by_month
+    """The datasets of the overview, product and operations pages, in that order."""
+    months, years_around = totals.by_month, range(min(years) - 1, max(years) + 2)
     return {
         "kpi_cards_sliced": overview.kpi_cards(lines, selections, years),
         "monthly_trend_sliced": overview.monthly_trend(months, selections),
@@ -126,9 +127,7 @@ def dashboard_tables(
         "top_products_ties": dashboard.top_products_ties(totals.by_product),
         **calculated_tables(totals, years),
         "profit_by_subcategory": dashboard.profit_by_subcategory(months),
-        "month_year_matrix": dashboard.month_year_matrix(
-            months, range(min(years) - 1, max(years) + 2)
-        ),
+        "month_year_matrix": dashboard.month_year_matrix(months, years_around),
         "ship_mode_performance": dashboard.ship_mode_performance(months),
         "discount_profit_points": dashboard.discount_profit_points(lines),
         "segment_ship_mode_matrix": dashboard.segment_ship_mode_matrix(months),
@@ -168,9 +167,9 @@ def control_totals(spark: SparkSession, output: str, names: list[str], years: Ye
         written = tables.read_table(spark, f"{output}.{name}")
         amount = next(column for column in preferred if column in written.columns)
         return written.agg(
-            F.lit(name).alias("name"), F.count("*").alias("row_count"), total(amount).alias(
-                "control_total"
-            )
+            F.lit(name).alias("name"),
+            F.count("*").alias("row_count"),
+            total(amount).alias("control_total"),
         )
 
     return reduce(DataFrame.unionByName, map(controls, names))

@@ -50,9 +50,9 @@ def loss_risk(lines: DataFrame) -> DataFrame:
 
     def fit(histogram: pd.DataFrame) -> pd.DataFrame:
         histogram = histogram.sort_values("discount_percent")
-        percent, count, losses = histogram[
-            ["discount_percent", "count", "losses"]
-        ].to_numpy(float).T
+        percent, count, losses = (
+            histogram[name].to_numpy(float) for name in ("discount_percent", "count", "losses")
+        )
         features = np.stack([np.ones_like(percent), percent], axis=1)
 
         def gradient_and_hessian(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

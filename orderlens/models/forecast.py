@@ -1,6 +1,7 @@
 """A seasonal forecast of each category's monthly sales."""
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +30,15 @@ def forecast_sales(
     shrunk towards none by how much those months disagree. Nothing from ``forecast_start`` on
     enters a forecast.
     """
-    first = _months_between(forecast_start, history_start)
+    first = _month_no(history_start) - _month_no(forecast_start)
     if history_start.day != 1 or forecast_start.day != 1 or first > -12 or not 1 <= months <= 12:
         raise ValueError("A forecast needs a year of whole months and reaches a year at most.")
 
     start = F.lit(forecast_start)
     offset = F.months_between("month_start", start).cast("int")
-    in_window = (F.col("order_date") >= history_start) & (
-        F.col("order_date") < F.add_months(start, months)
-    )
+    end = F.add_months(start, months)
     series = (
-        lines.where(in_window)
+        lines.where((F.col("order_date") >= history_start) & (F.col("order_date") < end))
         .groupBy("category", dates.month_start())
         .agg(total("sale_price").alias("sales"))
         .groupBy("category")
@@ -64,6 +63,7 @@ def forecast_sales(
 
 
 def _sales(offset: Column) -> Column:
+    """A category's sales ``offset`` months after the forecast's start; zero without any."""
     return F.coalesce(F.try_element_at("sales", offset), F.lit(0)).cast(AMOUNT)
 
 
@@ -72,7 +72,9 @@ def _with_growth(series: DataFrame, offsets: range) -> DataFrame:
     if len(offsets) < 2:
         return series.withColumn("growth", F.lit(0.0))
 
-    def summed(term) -> Column:
+    def summed(term: Callable[[Column, Column], Column]) -> Column:
+        """The sum of ``term(month, month a year before)``, always added up in the same order."""
+
         def add(so_far: Column, offset: Column) -> Column:
             return so_far + term(_sales(offset).cast("double"), _sales(offset - 12).cast("double"))
 
@@ -90,5 +92,5 @@ def _with_growth(series: DataFrame, offsets: range) -> DataFrame:
     )
 
 
-def _months_between(earlier: datetime.date, later: datetime.date) -> int:
-    return (later.year - earlier.year) * 12 + later.month - earlier.month
+def _month_no(day: datetime.date) -> int:
+    return day.year * 12 + day.month

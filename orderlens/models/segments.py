@@ -49,18 +49,17 @@ def _features(lines: DataFrame) -> DataFrame:
 
 def _standardised(products: DataFrame) -> DataFrame:
     """Add ``x`` and ``y``: the features with mean 0 and deviation 1, or all 0 if constant."""
-    features = {"x": F.col("log_sales"), "y": F.col("margin")}
-    statistics = products.agg(
-        *(
-            F.array(F.avg(c), F.when(F.min(c) < F.max(c), F.stddev_pop(c)))
-            for c in features.values()
-        )
-    ).first()
+
+    def mean_and_deviation(feature: str) -> Column:
+        varies = F.min(feature) < F.max(feature)
+        return F.array(F.avg(feature), F.when(varies, F.stddev_pop(feature)))
+
+    def standardised(feature: str, mean: float, deviation: float | None) -> Column:
+        return (F.col(feature) - mean) / deviation if deviation else F.lit(0.0)
+
+    of_x, of_y = products.agg(mean_and_deviation("log_sales"), mean_and_deviation("margin")).first()
     return products.withColumns(
-        {
-            name: (column - mean) / deviation if deviation else F.lit(0.0)
-            for (name, column), (mean, deviation) in zip(features.items(), statistics)
-        }
+        {"x": standardised("log_sales", *of_x), "y": standardised("margin", *of_y)}
     )
 
 

@@ -1,7 +1,6 @@
 """The likely ship mode of a line, learnt from its customer segment and state."""
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +23,13 @@ def impute_ship_modes(lines: DataFrame, holdout_start: datetime.date = HOLDOUT_S
     a segment never seen gets the most frequent mode of all. Ties go to the lower text.
     """
     scratch = Scratch(lines.sparkSession)
-    trains = (
-        F.col("ship_mode").isNotNull() & (F.col("order_date") < holdout_start)
-    ).eqNullSafe(True)
+    is_known = F.col("ship_mode").isNotNull() & (F.col("order_date") < holdout_start)
+    trains = F.coalesce(is_known, F.lit(False))
     counts = scratch.keep(lines.where(trains).groupBy("segment", "state", "ship_mode").count())
 
-    overall = top_n(_votes(counts, []), "count", 1, ["ship_mode"]).select("ship_mode").scalar()
-    by_segment = _favourites(counts, ["segment"]).select(
-        "segment", F.col("ship_mode").alias("segment_mode")
-    )
+    overall = top_n(_votes(counts), "count", 1, ["ship_mode"]).select("ship_mode").scalar()
+    favourites = top_n_per_group(_votes(counts, "segment"), ["segment"], "count", 1, ["ship_mode"])
+    by_segment = favourites.select("segment", F.col("ship_mode").alias("segment_mode"))
     by_state = scratch.keep(_state_exceptions(counts, by_segment))
 
     others = lines.where(~trains)
@@ -60,14 +57,10 @@ def holdout_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _votes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _votes(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys, "ship_mode").agg(F.sum("count").alias("count"))
 
 
-def _favourites(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return top_n_per_group(_votes(counts, keys), keys, "count", 1, ["ship_mode"])
-
-
 def _state_exceptions(counts: DataFrame, by_segment: DataFrame) -> DataFrame:
     """The states whose favourite beats their segment's mode in a sign test."""
     votes, mode = F.col("count"), F.col("ship_mode")

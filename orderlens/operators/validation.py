@@ -83,7 +83,7 @@ def _with_problems(raw: DataFrame) -> DataFrame:
 
 
 def _problems() -> Column:
-    """A row's faults. Its amounts are judged only if all its cells are sound."""
+    """A row's faults. Its amounts are checked only if all its cells are sound."""
 
     def fault(name: str, is_at_fault: Column, cell: Column, problem: Column) -> Column:
         fields = [F.lit(name).alias("column_name"), cell.alias("cell"), problem.alias("problem")]

@@ -84,9 +84,8 @@ def monthly_change_by_category(lines: DataFrame) -> DataFrame:
     The windows go by calendar distance, not by rows, so a month without lines is never skipped
     over. Undated lines are left out.
     """
-    by_month = Window.partitionBy("category").orderBy(
-        F.col("order_year") * 12 + F.col("order_month")
-    )
+    month_no = F.col("order_year") * 12 + F.col("order_month")
+    by_month = Window.partitionBy("category").orderBy(month_no)
     year_to_date = Window.partitionBy("category", "order_year").orderBy("order_month")
 
     def months_back(count: int) -> Column:

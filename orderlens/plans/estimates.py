@@ -1,6 +1,7 @@
 """Approximate answers from summaries of bounded size, for where exact ones cost too much."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
 
 import numpy as np
@@ -23,6 +24,8 @@ _SKETCH_BITS = 14
 _QUANTILE_ITEMS = 4096
 _MERGE_TASKS = 64
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 def order_sketches(lines: DataFrame) -> DataFrame:
     """Per region and month, the exact ``line_count`` and a mergeable ``sketch`` of the order ids.
@@ -69,6 +72,7 @@ def profit_quantiles(lines: DataFrame, percents: Sequence[int] = (5, 50, 95)) ->
         found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
         return (found * F.lit(Decimal("0.01"))).cast(AMOUNT).alias(f"p{percent:02d}")
 
+    line_count = F.kll_sketch_get_n_bigint("sketch").alias("line_count")
     return (
         lines.where(F.col("profit").isNotNull())
         .select("*", discount_band(), (F.spark_partition_id() % _MERGE_TASKS).alias("salt"))
@@ -76,11 +80,7 @@ def profit_quantiles(lines: DataFrame, percents: Sequence[int] = (5, 50, 95)) ->
         .agg(F.kll_sketch_agg_bigint(cents, _QUANTILE_ITEMS).alias("sketch"))
         .groupBy(*group)
         .agg(merged.alias("sketch"))
-        .select(
-            *group,
-            F.kll_sketch_get_n_bigint("sketch").alias("line_count"),
-            *map(quantile, percents),
-        )
+        .select(*group, line_count, *map(quantile, percents))
     )
 
 
@@ -91,54 +91,53 @@ def heavy_products(lines: DataFrame, share: float = 0.002) -> DataFrame:
     and the summaries add up (Agarwal et al., "Mergeable Summaries", 2012). ``est_sales`` is never
     too high, and too low by less than a quarter of ``share`` of the gross.
     """
-    counters = int(np.ceil(4 / share))
+    product, sales = F.col("product_id"), F.col("sales")
+    sold = lines.where((F.col("sale_price") > 0) & product.isNotNull())
+    summaries = sold.select(product, F.col("sale_price").cast("double").alias("sales")).mapInArrow(
+        _misra_gries(counters=math.ceil(4 / share)), "product_id STRING, sales DOUBLE"
+    )
+    totals = summaries.groupBy(product).agg(F.sum(sales).alias("sales"))
+    totals = Scratch(lines.sparkSession).keep(totals)
+    gross = totals.where(product.isNull()).select(sales).scalar()
+    # Halfway between what a heavy product is sure to reach and what a light one cannot.
+    is_heavy = product.isNotNull() & (sales >= gross * share * (0.75 + 0.5) / 2)
+    return totals.where(is_heavy).select(product, sales.cast(AMOUNT).alias("est_sales"))
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = pa.table(
-            {"product_id": pa.array([], pa.string()), "sales": pa.array([], pa.float64())}
-        )
-        gross = 0.0
+
+def _misra_gries(counters: int) -> Callable[[_Batches], _Batches]:
+    """A task's summary: its counters, and its exact gross under a null product."""
+    schema = pa.schema({"product_id": pa.string(), "sales": pa.float64()})
+
+    def summarise(batches: _Batches) -> _Batches:
+        summary, gross = schema.empty_table(), 0.0
         for batch in batches:
-            arrived = pa.Table.from_batches([batch]).cast(summary.schema)
-            gross += arrived["sales"].to_numpy().sum()
-            merged = pa.concat_tables([summary, arrived]).group_by("product_id", use_threads=False)
-            totals = merged.aggregate([("sales", "sum")])
+            gross += batch["sales"].to_numpy().sum()
+            both = pa.concat_tables([summary, pa.table(batch).cast(schema)])
+            totals = both.group_by("product_id", use_threads=False).aggregate([("sales", "sum")])
             sales = totals["sales_sum"].to_numpy()
             if len(sales) > counters:
                 sales = sales - np.partition(sales, -counters - 1)[-counters - 1]
-            summary = pa.table(
-                {"product_id": totals["product_id"], "sales": sales}
-            ).filter(sales > 0)
+            summary = pa.table([totals["product_id"], sales], schema=schema).filter(sales > 0)
         yield from summary.to_batches()
-        yield pa.record_batch({"product_id": [None], "sales": [gross]}, summary.schema)
+        yield pa.record_batch([[None], [gross]], schema)
 
-    sold = lines.where((F.col("sale_price") > 0) & F.col("product_id").isNotNull()).select(
-        "product_id", F.col("sale_price").cast("double").alias("sales")
-    )
-    summaries = sold.mapInArrow(summarise, "product_id STRING, sales DOUBLE")
-    totals = Scratch(lines.sparkSession).keep(
-        summaries.groupBy("product_id").agg(F.sum("sales").alias("sales"))
-    )
-    gross = totals.where(F.col("product_id").isNull()).select("sales").scalar()
-    return totals.where(
-        F.col("product_id").isNotNull() & (F.col("sales") >= gross * (0.625 * share))
-    ).select("product_id", F.col("sales").cast(AMOUNT).alias("est_sales"))
+    return summarise
 
 
 def scatter_sample(lines: DataFrame, line_id: Column, size: int = 1000, seed: int = 0) -> DataFrame:
     """A uniform sample of ``size`` lines with a profit from each category, or all if fewer.
 
-    ``line_id`` must differ even between repeated lines. Lines are drawn by its hash, so a retried
-    task or another partitioning draws the same ones. Only those whose draw is within twice the
-    sample's share, plus a margin, are ranked; the chance that fewer than ``size`` are is below
-    e^-100, and a category of any size sends only that many rows to its task.
+    ``line_id`` must differ even between repeated lines. The lines with its highest hashes are
+    drawn, so a retried task or another partitioning draws the same ones. A threshold first lets
+    about ``2 * size + 400`` lines of a category through, however large it is; the chance that
+    fewer than ``size`` pass is below e^-100.
     """
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), line_id), 11) / 2.0**53
     eligible = lines.withColumn("draw", uniform).where(F.col("profit").isNotNull())
     sizes = eligible.groupBy("category").agg(F.count("*").alias("category_lines"))
-    candidates = join_null_safe(eligible, Scratch(lines.sparkSession).keep(sizes), ["category"]).where(
-        (1 - F.col("draw")) * F.col("category_lines") <= 2 * size + 400
-    )
+    sizes = Scratch(lines.sparkSession).keep(sizes)
+    may_be_drawn = (1 - F.col("draw")) * F.col("category_lines") <= 2 * size + 400
+    candidates = join_null_safe(eligible, sizes, ["category"]).where(may_be_drawn)
     return top_n_per_group(candidates, ["category"], "draw", size).select(
         "category",
         "order_id",

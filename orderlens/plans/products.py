@@ -21,18 +21,16 @@ def top_products_per_state_month(lines: DataFrame, n: int = 5) -> DataFrame:
 
 
 def product_growth(lines: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
-    """Each product's year-over-year growth, and its best month of any year, the earliest on ties."""
-    months = lines.groupBy("product_id", dates.month_start()).agg(
-        total("sale_price").alias("sales")
-    )
-    month, sales = F.col("month_start"), F.col("sales")
-    competing = F.when(month.isNotNull() & sales.isNotNull(), F.struct(-sales, month))
-    yearly = [sales_column(year) for year in years]
+    """Each product's year-over-year growth, and its best month; the earliest wins a tie."""
+    month, sales = F.col("month_start"), F.col("total_sales")
+    months = lines.groupBy("product_id", dates.month_start()).agg(total_sales())
+    best_first = F.when(month.isNotNull() & sales.isNotNull(), F.struct(-sales, month))
+    yearly = {sales_column(year): F.when(F.year(month) == year, sales) for year in years}
     return (
         months.groupBy("product_id")
         .agg(
-            *(total(F.when(F.year(month) == y, sales)).alias(n) for y, n in zip(years, yearly)),
-            F.min_by(F.struct(month, sales), competing).alias("best"),
+            *(total(amount).alias(name) for name, amount in yearly.items()),
+            F.min_by(F.struct(month, sales), best_first).alias("best"),
         )
         .select(
             "product_id",
@@ -40,7 +38,7 @@ def product_growth(lines: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
             sales_growth(years).cast(AMOUNT).alias("growth"),
             yoy_growth(years),
             dates.order_year_month("best.month_start").alias("best_month"),
-            F.col("best.sales").alias("best_month_sales"),
+            F.col("best.total_sales").alias("best_month_sales"),
         )
     )
 

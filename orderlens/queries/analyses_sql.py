@@ -21,7 +21,8 @@ FROM (SELECT product_id, {YEARLY_SALES} FROM lines GROUP BY ALL)
 LEFT JOIN best ON product_id IS NOT DISTINCT FROM best_of"""
 
 PRODUCT_REVENUE_PARETO = f"""{WITH_LINES}
-SELECT *, row_number() OVER ranked AS rn, (sum(total_sales) OVER ranked)::DECIMAL(20,2) AS running_sales,
+SELECT *, row_number() OVER ranked AS rn,
+       (sum(total_sales) OVER ranked)::DECIMAL(20,2) AS running_sales,
        {ratio("sum(total_sales) OVER ranked", "sum(total_sales) OVER ()")} AS running_share
 FROM (SELECT product_id, {SALES} FROM lines GROUP BY ALL) WHERE total_sales IS NOT NULL
 WINDOW ranked AS (ORDER BY total_sales DESC, product_id NULLS FIRST)"""
@@ -70,7 +71,8 @@ FROM months m"""
 
 ORDER_TOTALS = f"""{WITH_LINES}
 SELECT order_id, min(order_date) AS order_date, count(*) AS line_count,
-       count(DISTINCT product_id) AS products, sum(quantity)::BIGINT AS total_quantity, {SALES}, {PROFIT}
+       count(DISTINCT product_id) AS products, sum(quantity)::BIGINT AS total_quantity,
+       {SALES}, {PROFIT}
 FROM lines GROUP BY order_id"""
 
 QUANTITY_WEIGHTED_SALES = f"""{WITH_LINES}

@@ -51,9 +51,8 @@ def derive_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's year, month number, month name and year-month label."""
-    lines = read_dataset(spark, data_dir, "order_lines").select(
-        "order_id", "product_id", "order_date"
-    )
+    lines = read_dataset(spark, data_dir, "order_lines")
+    lines = lines.select("order_id", "product_id", "order_date")
     return cleaning.with_calendar(lines).select("*", order_year_month())
 
 

@@ -11,7 +11,8 @@ from orderlens.schema import COLUMN_NAMES, DERIVED_NAMES, TEXT_LIMITS
 
 _IS_MISSING = f"(cell IS NULL OR cell IN ({MISSING_LIST}))"
 _CELLS = " UNION ALL ".join(
-    f"SELECT batch_id, '{name}' AS column_name, {name} AS cell FROM order_extract" for name in COLUMN_NAMES
+    f"SELECT batch_id, '{name}' AS column_name, {name} AS cell FROM order_extract"
+    for name in COLUMN_NAMES
 )
 
 
@@ -35,7 +36,8 @@ NULL_PLACEHOLDERS = f"""{WITH_CHECKED_EXTRACT}
 SELECT row_id, {", ".join(f"raw_{name} AS {name}" for name in COLUMN_NAMES)} FROM present"""
 
 NULL_PLACEHOLDERS_SCOPED = """
-SELECT * EXCLUDE (batch_id) REPLACE (nullif(nullif(ship_mode, 'Not Available'), 'unknown') AS ship_mode)
+SELECT * EXCLUDE (batch_id)
+         REPLACE (nullif(nullif(ship_mode, 'Not Available'), 'unknown') AS ship_mode)
 FROM order_extract"""
 
 CAST_SCHEMA = f"{WITH_CHECKED_EXTRACT} SELECT row_id, {LINE_COLUMNS}, bad_cells FROM typed"
@@ -45,12 +47,13 @@ VALIDATE_EXTRACT = f"""{WITH_CHECKED_EXTRACT}
 
 PLACEHOLDER_CENSUS = f"""
 SELECT column_name, cell AS placeholder, count(*) AS cells,
-       coalesce(cell, '') = '' OR (column_name = 'ship_mode' AND cell IN ('Not Available', 'unknown'))
-       AS nulled_when_scoped
+       coalesce(cell, '') = ''
+       OR (column_name = 'ship_mode' AND cell IN ('Not Available', 'unknown')) AS nulled_when_scoped
 FROM ({_CELLS}) WHERE {_IS_MISSING} GROUP BY column_name, cell"""
 
 LOAD_PROFILE = f"""
-SELECT batch_id, column_name, count(*) AS row_count, count(*) FILTER ({_IS_MISSING}) AS missing_cells,
+SELECT batch_id, column_name, count(*) AS row_count,
+       count(*) FILTER ({_IS_MISSING}) AS missing_cells,
        count(DISTINCT cell) FILTER (NOT {_IS_MISSING}) AS distinct_values,
        (max(length(cell)) FILTER (NOT {_IS_MISSING}))::INT AS max_length
 FROM ({_CELLS}) GROUP BY ALL"""
@@ -61,7 +64,8 @@ SELECT order_id, product_id, cost_price, list_price, discount_percent, discount,
 FROM lines"""
 
 CALENDAR_COLUMNS = f"""{WITH_LINES}
-SELECT order_id, product_id, order_date, order_year, order_month, month_name, order_year_month FROM lines"""
+SELECT order_id, product_id, order_date, order_year, order_month, month_name, order_year_month
+FROM lines"""
 
 REPEATED_LINES_AUDIT = f"""
 SELECT {LINE_COLUMNS}, count(*) AS copies FROM order_lines GROUP BY ALL HAVING count(*) > 1"""

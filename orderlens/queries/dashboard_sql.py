@@ -20,7 +20,8 @@ GROWTH = """CASE WHEN coalesce(sales_2022, sales_2023) IS NOT NULL
     THEN (coalesce(sales_2023, 0) - coalesce(sales_2022, 0))::DECIMAL(20,2) END AS growth"""
 
 MEASURES_OF_REGIONS = f"""
-SELECT *, {YOY_GROWTH} FROM (SELECT region, {_PLAIN_MEASURES}, {YEARLY_SALES} FROM lines GROUP BY region)"""
+SELECT *, {YOY_GROWTH}
+FROM (SELECT region, {_PLAIN_MEASURES}, {YEARLY_SALES} FROM lines GROUP BY region)"""
 
 MEASURES_OVERALL = f"""{WITH_LINES}
 SELECT *, {YOY_GROWTH} FROM (SELECT {_PLAIN_MEASURES}, {YEARLY_SALES} FROM lines)"""
@@ -54,8 +55,10 @@ selected AS (SELECT * FROM any_year WHERE {_allows("order_years", "order_year")}
 KPI_CARDS_SLICED = f"""{_WITH_SELECTED}
 SELECT selection_id, total_sales, total_profit, margin_ratio, total_orders, {YOY_GROWTH}
 FROM slicer_sets
-LEFT JOIN (SELECT selection_id, {_PLAIN_MEASURES} FROM selected GROUP BY selection_id) USING (selection_id)
-LEFT JOIN (SELECT selection_id, {YEARLY_SALES} FROM any_year GROUP BY selection_id) USING (selection_id)"""
+LEFT JOIN (SELECT selection_id, {_PLAIN_MEASURES} FROM selected GROUP BY selection_id)
+    USING (selection_id)
+LEFT JOIN (SELECT selection_id, {YEARLY_SALES} FROM any_year GROUP BY selection_id)
+    USING (selection_id)"""
 
 
 def _sliced_sales(axis: str) -> str:
@@ -82,7 +85,8 @@ QUALIFY rn <= 5"""
 
 BEST_MONTH_PER_CATEGORY_TIES = f"""{WITH_LINES},
 months AS (
-    SELECT category, order_year, month_name, {total("sale_price")} AS month_sales FROM lines GROUP BY ALL
+    SELECT category, order_year, month_name, {total("sale_price")} AS month_sales
+    FROM lines GROUP BY ALL
 )
 SELECT *, 1 AS rn FROM months m
 WHERE NOT EXISTS (SELECT 1 FROM months o WHERE o.category IS NOT DISTINCT FROM m.category
@@ -106,7 +110,8 @@ DISCOUNT_PROFIT_POINTS = f"""{WITH_LINES}
 SELECT category, discount, profit, count(*) AS order_lines FROM lines GROUP BY ALL"""
 
 DISCOUNT_PROFIT_BY_CATEGORY = f"""{WITH_LINES}
-SELECT category, {total("discount")} AS discount, {total("profit")} AS profit, count(*) AS order_lines
+SELECT category, {total("discount")} AS discount, {total("profit")} AS profit,
+       count(*) AS order_lines
 FROM lines GROUP BY category"""
 
 _MODES = ("Ground", "Express", "Overnight", "Pickup")

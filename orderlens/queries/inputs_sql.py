@@ -16,8 +16,8 @@ def half_even(hundredths: str) -> str:
 def half_away(numerator: str, denominator: str) -> str:
     """The quotient of two amounts to two places, rounded half away from zero."""
     top, bottom = f"(({numerator}) * 100)::HUGEINT", f"nullif((({denominator}) * 100)::HUGEINT, 0)"
-    hundredths = f"sign({top}) * sign({bottom}) * ((200 * abs({top}) + abs({bottom})) // (2 * abs({bottom})))"
-    return f"(({hundredths})::DECIMAL(30,0) * 0.01)::DECIMAL(20,2)"
+    size = f"(200 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))"
+    return f"((sign({top}) * sign({bottom}) * ({size}))::DECIMAL(30,0) * 0.01)::DECIMAL(20,2)"
 
 
 def total(amount: str) -> str:
@@ -30,11 +30,12 @@ def ratio(numerator: str, denominator: str) -> str:
 
 def priced(source: str) -> str:
     """The rows of ``source`` with their three derived amounts."""
+    sale = "list_cents * (100 - discount_percent::HUGEINT)"
     return f"""
     SELECT * EXCLUDE (list_cents, cost_cents),
            {half_even("list_cents * discount_percent")} AS discount,
-           {half_even("list_cents * (100 - discount_percent::HUGEINT)")} AS sale_price,
-           {half_even("list_cents * (100 - discount_percent::HUGEINT) - cost_cents * 100")} AS profit
+           {half_even(sale)} AS sale_price,
+           {half_even(f"{sale} - cost_cents * 100")} AS profit
     FROM (SELECT *, (list_price::DECIMAL(20,2) * 100)::HUGEINT AS list_cents,
                  (cost_price::DECIMAL(20,2) * 100)::HUGEINT AS cost_cents
           FROM {source})"""
@@ -49,8 +50,8 @@ WITH lines AS (
            month(order_date)::INT AS order_month,
            strftime(order_date, '%b') AS month_name,
            strftime(order_date, '%Y-%m') AS order_year_month,
-           CASE WHEN discount_percent IN (1, 2) THEN '1-2%' WHEN discount_percent IN (3, 4) THEN '3-4%'
-                WHEN discount_percent = 0 THEN '0%' ELSE '5%+' END AS discount_band
+           CASE WHEN discount_percent = 0 THEN '0%' WHEN discount_percent IN (1, 2) THEN '1-2%'
+                WHEN discount_percent IN (3, 4) THEN '3-4%' ELSE '5%+' END AS discount_band
     FROM ({priced(source)})
 )"""
 
@@ -60,11 +61,11 @@ def _typed_cell(name: str, type_name: str) -> str:
     if name in TEXT_LIMITS:
         return f"CASE WHEN length({cell}) <= {TEXT_LIMITS[name]} THEN {cell} END"
     if type_name == "date":
-        usable = f"regexp_full_match({cell}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND {cell} >= '0001'"
-        return f"CASE WHEN {usable} THEN try_strptime({cell}, '%Y-%m-%d')::DATE END"
-    places = 2 if type_name.startswith("decimal") else 0
-    exact = f"length(rtrim(split_part(trim({cell}, ' '), '.', 2), '0')) <= {places}"
-    return f"CASE WHEN {is_number(cell)} AND {exact} THEN try_cast(trim({cell}, ' ') AS {type_name}) END"
+        is_day = f"regexp_full_match({cell}, '[0-9]{{4}}(-[0-9][0-9]?){{2}}') AND {cell} >= '0001'"
+        return f"CASE WHEN {is_day} THEN try_strptime({cell}, '%Y-%m-%d')::DATE END"
+    digits, places = f"trim({cell}, ' ')", 2 if type_name.startswith("decimal") else 0
+    is_exact = f"length(rtrim(split_part({digits}, '.', 2), '0')) <= {places}"
+    return f"CASE WHEN {is_number(cell)} AND {is_exact} THEN try_cast({digits} AS {type_name}) END"
 
 
 def is_number(cell: str) -> str:
@@ -85,13 +86,14 @@ WITH_CHECKED_EXTRACT = f"""
 WITH present AS (SELECT row_id, {_PRESENT} FROM order_extract),
 typed AS (SELECT *, {_BAD_CELLS} AS bad_cells FROM (SELECT *, {_TYPED} FROM present)),
 checked AS (
-    SELECT *, bad_cells = 0
-              AND coalesce(greatest(abs(discount), abs(sale_price), abs(profit)), 0) < 100000000 AS is_valid
-    FROM ({priced("typed")})
+    SELECT *, bad_cells = 0 AND coalesce(largest, 0) < 100000000 AS is_valid
+    FROM (SELECT *, greatest(abs(discount), abs(sale_price), abs(profit)) AS largest
+          FROM ({priced("typed")}))
 )"""
 
 _INPUT_COLUMNS = """order_id, order_date, ship_mode, segment, country, city, state, postal_code,
-    region, category, sub_category, product_id, quantity, cost_price, list_price, discount_percent"""
+    region, category, sub_category, product_id,
+    quantity, cost_price, list_price, discount_percent"""
 CLEAN_COLUMNS = f"{_INPUT_COLUMNS}, discount, sale_price, profit"
 STORED_COLUMNS = f"""{_INPUT_COLUMNS}, discount::DECIMAL(10,2) AS discount,
     sale_price::DECIMAL(10,2) AS sale_price, profit::DECIMAL(10,2) AS profit"""

@@ -15,12 +15,14 @@ from orderlens.queries.reports_sql import PROFIT, SALES
 
 def _control_totals(label: str, results: dict[str, tuple[str, str]]) -> str:
     return " UNION ALL ".join(
-        f"SELECT '{name}' AS {label}, count(*) AS row_count, {total(amount)} AS control_total FROM ({sql})"
+        f"SELECT '{name}' AS {label}, count(*) AS row_count, "
+        f"{total(amount)} AS control_total FROM ({sql})"
         for name, (sql, amount) in results.items()
     )
 
 
-ETL_LOAD_QUARANTINE = f"{WITH_CHECKED_EXTRACT} SELECT row_id, {STORED_COLUMNS} FROM checked WHERE is_valid"
+ETL_LOAD_QUARANTINE = f"""{WITH_CHECKED_EXTRACT}
+SELECT row_id, {STORED_COLUMNS} FROM checked WHERE is_valid"""
 
 ETL_LOAD_DATABASE = f"{WITH_CHECKED_EXTRACT} SELECT {STORED_COLUMNS} FROM checked WHERE is_valid"
 
@@ -67,7 +69,7 @@ touched AS (
     SELECT order_date FROM order_lines SEMI JOIN {WINNING_CHANGES} USING (order_id, product_id)
     UNION SELECT order_date FROM {WINNING_CHANGES} WHERE change_kind IS DISTINCT FROM 'delete'
 )
-SELECT *, coalesce(order_year_month, '') IN (SELECT coalesce(strftime(order_date, '%Y-%m'), '') FROM touched)
-          AS refreshed
+SELECT *, coalesce(order_year_month, '')
+          IN (SELECT coalesce(strftime(order_date, '%Y-%m'), '') FROM touched) AS refreshed
 FROM (SELECT order_year_month, region, category, count(*) AS line_count, {SALES}, {PROFIT}
       FROM lines GROUP BY ALL)"""

@@ -14,8 +14,9 @@ def _sales_or_zero(year: int) -> str:
 def best_five_products(group: str) -> str:
     return f"""
 SELECT {group}, product_id, {SALES},
-       row_number() OVER (PARTITION BY {group}
-                          ORDER BY sum(sale_price) DESC NULLS LAST, product_id NULLS FIRST)::INT AS rn
+       row_number() OVER (
+           PARTITION BY {group} ORDER BY sum(sale_price) DESC NULLS LAST, product_id NULLS FIRST
+       )::INT AS rn
 FROM lines GROUP BY {group}, product_id QUALIFY rn <= 5"""
 
 

@@ -9,7 +9,8 @@ _WITH_MESSAGES = with_lines("(SELECT DISTINCT * FROM order_feed)")
 STREAM_LOAD_FEED = f"{_WITH_MESSAGES} SELECT message_id, {CLEAN_COLUMNS} FROM lines"
 
 STREAM_MONTHLY_TREND = f"""{_WITH_MESSAGES}
-SELECT order_year, order_month, month_name, count(*) AS line_count, {SALES} FROM lines GROUP BY ALL"""
+SELECT order_year, order_month, month_name, count(*) AS line_count, {SALES}
+FROM lines GROUP BY ALL"""
 
 STREAM_MEASURES_BY_REGION = _WITH_MESSAGES + MEASURES_OF_REGIONS
 

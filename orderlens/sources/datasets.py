@@ -1,6 +1,10 @@
-"""The input tables of a data folder, each ``<name>.parquet``, read with its declared schema."""
+"""Tables with a declared schema: ``<name>.parquet`` in a data folder, or rows from Python."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderlens import schema
 
@@ -19,3 +23,12 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+
+
+def small_table(
+    spark: SparkSession, rows: Sequence[Sequence], columns: str | StructType
+) -> DataFrame:
+    """A few rows from Python. Passed through Arrow, they have a size that the planner can see."""
+    fields = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    values = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(values), fields)

@@ -12,14 +12,14 @@ log = logging.getLogger(__name__)
 
 
 def scan_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and the sixteen cells as text, uncleaned. Broken files are logged and left out."""
+    """``file_name`` and the sixteen cells as raw text. Broken files are logged and left out."""
     exports = read_exports(spark, folder)
     _report("broken", broken_files(exports))
     return bind_by_name(exports)
 
 
 def scan_by_map(spark: SparkSession, folder: str) -> DataFrame:
-    """The same in the dashboard's fixed dialect: exact headers, sixteen cells, a record per line."""
+    """The same in the dashboard's dialect: exact headers, sixteen cells, a record per line."""
     exports = read_exports(spark, folder, multiline=False)
     _report("skipped", skipped_files(exports))
     return bind_by_map(exports)

@@ -7,7 +7,7 @@ job which ones it may take. A table can have any number of readers but one write
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,8 +18,8 @@ from orderlens.functions.sql_text import quoted_name, string_literal
 from orderlens.sources.scratch import Scratch, hadoop_path, unique_name
 
 PARTITION = "partition_key"
+BATCH = "stream_batch"
 _WRITE = "write_id"
-_EMPTY = "empty"
 _BACKING_PROPERTY = "orderlens.backing"
 
 
@@ -55,6 +55,16 @@ def trial_database(spark: SparkSession) -> str:
     return database
 
 
+def create_empty(spark: SparkSession, table: str, schema: StructType, *partitions: str) -> None:
+    """Create a table without rows unless it exists; ``partitions`` name further text columns.
+
+    Its own folder stays empty, so that Spark never lists the folders of other writes.
+    """
+    file_system, folder = hadoop_path(spark, f"{_root(spark, table)}/empty")
+    file_system.mkdirs(folder)
+    _create(spark, table, schema, folder.toString(), partitions)
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The table as it is now, even if another session has replaced it since the last read."""
     spark.catalog.refreshTable(table)
@@ -74,16 +84,15 @@ def stage(
     """
     spark, schema = rows.sparkSession, rows.schema
     folder = f"{_root(spark, table)}/{unique_name('write')}"
-    metrics = [F.count("*").alias("rows")]
-    partition_columns = []
-    if partition_by is not None:
+    written, row_count = Observation(), F.count("*").alias("rows")
+    if partition_by is None:
+        rows.observe(written, row_count).write.parquet(folder)
+    else:
         rows = rows.withColumn(PARTITION, partition_by).hint("rebalance", PARTITION)
-        metrics.append(F.collect_set(PARTITION).alias("partitions"))
-        partition_columns.append(PARTITION)
-    written = Observation()
-    rows.observe(written, *metrics).write.partitionBy(*partition_columns).parquet(folder)
+        rows = rows.observe(written, row_count, F.collect_set(PARTITION).alias("partitions"))
+        rows.write.partitionBy(PARTITION).parquet(folder)
 
-    partitions = tuple(sorted(written.get.get("partitions", ())))
+    partitions = tuple(written.get.get("partitions", ()))
     staged = Staged(spark, table, schema, folder, written.get["rows"], partitions)
     require_count(f"rows read back for {table}", staged.read().count(), staged.row_count)
     if expected_rows is not None:
@@ -99,7 +108,7 @@ def require_count(what: str, found: int, expected: int) -> None:
 def publish(staged: Staged) -> None:
     """Make unpartitioned staged rows the whole content of their table, creating it if need be."""
     spark, name = staged.spark, _identifier(staged.table)
-    if _is_external(spark, staged.table):
+    if _exists_as_ours(spark, staged.table):
         if spark.table(staged.table).schema.simpleString() == staged.schema.simpleString():
             spark.sql(f"ALTER TABLE {name} SET LOCATION {string_literal(staged.folder)}")
             return
@@ -107,13 +116,6 @@ def publish(staged: Staged) -> None:
     _create(spark, staged.table, staged.schema, staged.folder)
 
 
-def create_empty(spark: SparkSession, table: str, schema: StructType) -> None:
-    """Create a table that ``publish`` can fill later, unless it exists."""
-    file_system, path = hadoop_path(spark, f"{_root(spark, table)}/{_EMPTY}")
-    file_system.mkdirs(path)
-    _create(spark, table, schema, path.toString())
-
-
 def replace_table(rows: DataFrame, table: str) -> int:
     """Stage and publish ``rows`` as ``table``; gives their number."""
     staged = stage(rows, table)
@@ -128,120 +130,81 @@ def publish_partitions(staged: Staged, replacing: Collection[str] | None = None)
     tables: the idle one is set up with the kept and the new partitions, and the view is switched.
     """
     spark, table = staged.spark, staged.table
-    live = _backing_table(spark, table)
-    partitions = {key: staged.folder.rpartition("/")[2] for key in staged.partitions}
+    root, _, write = staged.folder.rpartition("/")
+    writes = dict.fromkeys(staged.partitions, write)
     if replacing is not None:
-        if not partitions.keys() <= set(replacing):
+        if not writes.keys() <= set(replacing):
             raise ValueError(f"Rows staged for {table} lie outside the partitions they replace.")
-        kept = {
-            key: write for key, write in _partitions(spark, live).items() if key not in replacing
-        }
-        partitions |= kept
-
-    suffix = "__green" if live == f"{table}__blue" else "__blue"
-    if _is_external(spark, table + suffix):
-        spark.sql(f"DROP TABLE {_identifier(table + suffix)}")
-    root = _root(spark, table)
-    _create_partitioned(spark, table + suffix, staged.schema, root)
-    _add_partitions(spark, table + suffix, root, partitions)
-    columns = ", ".join(map(quoted_name, staged.schema.names))
+        live = _partitions(spark, _backing_table(spark, table))
+        writes |= {p[PARTITION]: p[_WRITE] for p in live if p[PARTITION] not in replacing}
+
+    suffix = "__green" if _live_suffix(spark, table) == "__blue" else "__blue"
+    idle = table + suffix
+    if _exists_as_ours(spark, idle):
+        spark.sql(f"DROP TABLE {_identifier(idle)}")
+    create_empty(spark, idle, staged.schema, PARTITION, _WRITE)
+    clauses = [
+        _partition_clause({PARTITION: key, _WRITE: write}, f"{root}/{write}/{PARTITION}={key}")
+        for key, write in writes.items()
+    ]
+    if clauses:
+        spark.sql(f"ALTER TABLE {_identifier(idle)} ADD {' '.join(clauses)}")
     spark.sql(
         f"CREATE OR REPLACE VIEW {_identifier(table)} "
-        f"TBLPROPERTIES ({string_literal(_BACKING_PROPERTY)} = {string_literal(suffix)}) "
-        f"AS SELECT {columns} FROM {_identifier(table + suffix)}"
+        f"TBLPROPERTIES ('{_BACKING_PROPERTY}' = '{suffix}') "
+        f"AS SELECT {', '.join(map(quoted_name, staged.schema.names))} FROM {_identifier(idle)}"
     )
 
 
 def read_partitioned(spark: SparkSession, table: str) -> DataFrame:
     """A table made by ``publish_partitions``, with the ``partition_key`` that prunes its files."""
-    backing = _backing_table(spark, table)
-    if backing is None:
-        raise ValueError(f"{table} is not a table that was stored in partitions.")
-    return read_table(spark, backing).drop(_WRITE)
-
-
-def create_appendable(spark: SparkSession, table: str, schema: StructType) -> None:
-    """Create a table for ``append_once``, unless it exists."""
-    _create_partitioned(spark, table, schema, _root(spark, table))
+    return read_table(spark, _backing_table(spark, table)).drop(_WRITE)
 
 
 def append_once(
     rows: DataFrame, table: str, batch_id: int, expected_rows: int | None = None
 ) -> None:
-    """Add a numbered batch to a table unless it is there already, as after a restart."""
-    spark = rows.sparkSession
-    create_appendable(spark, table, rows.schema)
-    if str(batch_id) not in _partitions(spark, table):
-        staged = stage(rows, table, F.lit(str(batch_id)), expected_rows)
-        root, _, write = staged.folder.rpartition("/")
-        _add_partitions(spark, table, root, dict.fromkeys(staged.partitions, write))
+    """Add a stream's batch to a table as one partition, unless a replay finds it there already."""
+    spark, batch = rows.sparkSession, {BATCH: str(batch_id)}
+    create_empty(spark, table, rows.schema, BATCH)
+    if not _partitions(spark, table, f"PARTITION ({BATCH} = '{batch_id}')"):
+        staged = stage(rows, table, expected_rows=expected_rows)
+        spark.sql(f"ALTER TABLE {_identifier(table)} ADD {_partition_clause(batch, staged.folder)}")
 
 
 def unused_folders(spark: SparkSession, table: str) -> list[str]:
     """Folders of earlier, stopped or still running writes that the table does not read from."""
-    used = {_write_of(file) for file in read_table(spark, table).inputFiles()}
+    used = {part for file in read_table(spark, table).inputFiles() for part in file.split("/")}
     root = _root(spark, table)
     file_system, writes = hadoop_path(spark, f"{root}/write_*")
     names = sorted(status.getPath().getName() for status in file_system.globStatus(writes))
     return [f"{root}/{name}" for name in names if name not in used]
 
 
-def _write_of(file: str) -> str:
-    return next(part for part in reversed(file.split("/")) if part.startswith("write_"))
-
-
 def _root(spark: SparkSession, table: str) -> str:
-    database, _, name = table.rpartition(".")
-    _identifier(table)
+    """The folder, in its database's, that holds a table's writes."""
+    database, _, name = _checked(table).rpartition(".")
     location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     return f"{location}/{name.lower()}"
 
 
-def _backing_table(spark: SparkSession, table: str) -> str | None:
-    if not spark.catalog.tableExists(table):
-        return None
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(table)}").collect())
-    return table + properties[_BACKING_PROPERTY] if _BACKING_PROPERTY in properties else None
-
-
-def _partitions(spark: SparkSession, table: str) -> dict[str, str]:
-    """The write that holds each partition, from the catalog."""
-    listed = spark.sql(f"SHOW PARTITIONS {_identifier(table)}").collect()
-    specs = [dict(part.split("=") for part in row[0].split("/")) for row in listed]
-    return {spec[PARTITION]: spec[_WRITE] for spec in specs}
-
-
-def _create(spark: SparkSession, table: str, schema: StructType, folder: str) -> None:
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({_column_list(schema)}) "
-        f"USING parquet LOCATION {string_literal(folder)}"
-    )
-
-
-def _create_partitioned(spark: SparkSession, table: str, schema: StructType, root: str) -> None:
-    """Its own location stays empty, so that Spark never lists the folders of earlier writes."""
+def _create(
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    folder: str,
+    partitions: Collection[str] = (),
+) -> None:
+    columns = [f"{quoted_name(field.name)} {field.dataType.simpleString()}" for field in schema]
+    keys = ", ".join(f"{name} STRING" for name in partitions)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_identifier(table)} "
-        f"({_column_list(schema)}, {PARTITION} STRING, {_WRITE} STRING) USING parquet "
-        f"PARTITIONED BY ({PARTITION}, {_WRITE}) LOCATION {string_literal(f'{root}/{_EMPTY}')}"
+        f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({', '.join(columns)}) USING parquet "
+        f"{f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {string_literal(folder)}"
     )
 
 
-def _add_partitions(spark: SparkSession, table: str, root: str, writes: dict[str, str]) -> None:
-    unsafe = [key for key in writes if not re.fullmatch(r"[\w+-]+", key, re.ASCII)]
-    if unsafe:
-        raise ValueError(f"These partition labels cannot name a folder: {unsafe}")
-    clauses = [
-        f"PARTITION ({PARTITION} = '{key}', {_WRITE} = '{write}') "
-        f"LOCATION {string_literal(f'{root}/{write}/{PARTITION}={key}')}"
-        for key, write in writes.items()
-    ]
-    if clauses:
-        spark.sql(f"ALTER TABLE {_identifier(table)} ADD {' '.join(clauses)}")
-
-
-def _is_external(spark: SparkSession, table: str) -> bool:
-    """Whether the table exists. Dropping an external one deletes no file; any other is not ours."""
+def _exists_as_ours(spark: SparkSession, table: str) -> bool:
+    """Dropping an external table deletes no file. A table of any other kind is not touched."""
     if not spark.catalog.tableExists(table):
         return False
     if spark.catalog.getTable(table).tableType != "EXTERNAL":
@@ -249,13 +212,40 @@ def _is_external(spark: SparkSession, table: str) -> bool:
     return True
 
 
-def _column_list(schema: StructType) -> str:
-    return ", ".join(
-        f"{quoted_name(field.name)} {field.dataType.simpleString()}" for field in schema
-    )
+def _live_suffix(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(table)}").collect())
+    if _BACKING_PROPERTY not in properties:
+        raise ValueError(f"{table} exists and was not stored in partitions by this library.")
+    return properties[_BACKING_PROPERTY]
 
 
-def _identifier(name: str) -> str:
+def _backing_table(spark: SparkSession, table: str) -> str:
+    suffix = _live_suffix(spark, table)
+    if suffix is None:
+        raise ValueError(f"{table} does not exist.")
+    return table + suffix
+
+
+def _partitions(spark: SparkSession, table: str, only: str = "") -> list[dict[str, str]]:
+    """Each partition's labels by column, from the catalog."""
+    listed = spark.sql(f"SHOW PARTITIONS {_identifier(table)} {only}").collect()
+    return [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
+
+
+def _partition_clause(labels: Mapping[str, str], folder: str) -> str:
+    if not all(re.fullmatch(r"[\w+-]+", label, re.ASCII) for label in labels.values()):
+        raise ValueError(f"These labels cannot name a folder: {labels}")
+    values = ", ".join(f"{column} = '{label}'" for column, label in labels.items())
+    return f"PARTITION ({values}) LOCATION {string_literal(folder)}"
+
+
+def _checked(name: str) -> str:
     if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
         raise ValueError(f"{name!r} is not a database or table name.")
-    return ".".join(map(quoted_name, name.split(".")))
+    return name
+
+
+def _identifier(name: str) -> str:
+    return ".".join(map(quoted_name, _checked(name).split(".")))

@@ -31,7 +31,7 @@ def ingest_exports(
     are appended under their number, which ties the two tables to this ``checkpoint``.
     """
     stored = StructType([StructField("file_name", StringType()), *CLEAN_SCHEMA])
-    tables.create_appendable(spark, table, stored)
+    tables.create_empty(spark, table, stored, tables.BATCH)
 
     def load(arrivals: DataFrame, batch_id: int) -> None:
         # Spark lists the files of a batch twice if one has a wildcard character in its name.
@@ -41,7 +41,7 @@ def ingest_exports(
         with Scratch(spark) as scratch:
             checked = check_exports(spark, paths, scratch)
             tables.append_once(checked.lines, table, batch_id, checked.summary.rows_loaded)
-            tables.append_once(checked.verdicts, files_table(table), batch_id)
+            tables.append_once(checked.statuses, files_table(table), batch_id)
 
     arrivals = (
         spark.readStream.format("binaryFile")
@@ -55,6 +55,5 @@ def ingest_exports(
 
 def totals_by_file(lines: DataFrame) -> DataFrame:
     """Rows, sales and profit that the table holds from each file."""
-    return lines.groupBy("file_name").agg(
-        F.count("*").alias("rows_loaded"), total_sales(), total_profit()
-    )
+    rows_loaded = F.count("*").alias("rows_loaded")
+    return lines.groupBy("file_name").agg(rows_loaded, total_sales(), total_profit())

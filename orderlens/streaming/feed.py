@@ -127,6 +127,5 @@ def _keep_current(
     def replace(batch: DataFrame, batch_id: int) -> None:
         tables.replace_table(finish(batch), table)
 
-    return start(
-        spark, totals.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, every
-    )
+    writer = totals.writeStream.outputMode("complete").foreachBatch(replace)
+    return start(spark, writer, checkpoint, every)

@@ -44,62 +44,34 @@ _VALUES = {
         "",
     ],
     "segment": ["Trade", "trade", "Household"],
-    "city": ["Alder", "Café", "Café", 'The "Port", Upper'],
+    "city": ["Alder", "Café", "Cafe\u0301", 'The "Port", Upper'],
     "state": ["North", "NORTH ", " north", "Øst", "øst  ", *"ABCDEFGHIJ"],
     "region": ["East", "east", "West", ""],
     "category": ["Garden", "Kitchen", "Garden "],
     "sub_category": ["Hoses", "Jars", "Pans", "Rakes"],
-    "product_id": ["", "p1", "Ａ", "\U0001f600", *(f"P{number}" for number in range(40))],
+    "product_id": ["", "p1", "\uff21", "\U0001f600", *(f"P{number}" for number in range(40))],
     "cost_price": ["0", "6", "8", "10.01", "-6"],
     "list_price": ["0", "10", "10", "10", "10.25", "0.50", "-10", "-10.25"],
     "quantity": [-2, 0, 1, 3, 2**31 - 1, -(2**31)],
     "discount_percent": [0, 0, 0, 0, 1, 2, 3, 4, 5, 50, 100, 101, -5],
 }
 
-# Deliberately damaged or borderline cells.
+# Deliberately damaged or borderline cells, made up for the tests.
 NUMBER_TEXTS = [
-    *(
-        "0",
-        "-0",
-        "+3",
-        " 5 ",
-        "2.0",
-        "2.5",
-        "3.5",
-        "-2.5",
-        "18.500",
-        "12.345",
-        "007",
-        "0" * 50 + "1",
-    ),
-    *(
-        "2." + "0" * 60,
-        "2.5" + "0" * 60 + "1",
-        "2.4" + "9" * 60,
-        "9" * 60,
-        "99999999.99",
-        "100000000",
-    ),
-    *("-99999999.99", "2147483647", "2147483648", "-2147483648", "9223372036854775807"),
-    *(
-        "9223372036854775808",
-        "-9223372036854775808",
-        "9223372036854775807.4",
-        "9223372036854775807.5",
-    ),
-    *("5.", ".5", "1e3", "1,299", "5%", "$4", "inf", "two", "３", "\t5", "5\n", "- 5", " ", "0x10"),
+    *"0|-0|+3| 5 |2.0|2.5|3.5|-2.5|18.500|12.345|007".split("|"),
+    "0" * 50 + "1",
+    "2." + "0" * 60,
+    "2.5" + "0" * 60 + "1",
+    "2.4" + "9" * 60,
+    "9" * 60,
+    *"99999999.99|100000000|-99999999.99|2147483647|2147483648|-2147483648".split("|"),
+    *map(str, [2**63 - 1, 2**63, -(2**63), f"{2**63 - 1}.4", f"{2**63 - 1}.5"]),
+    *"5.|.5|1e3|1,299|5%|$4|inf|two|\uff13|\t5|5\n|- 5| |0x10".split("|"),
 ]
 DATE_TEXTS = [
-    *("2023-3-1", "2024-02-29", "2023-02-29", "0001-1-1", "0000-01-01", "9999-12-31", "1582-10-04"),
-    *("23-1-5", "2023-13-01", "2023-00-10", "2023-01-001", "2023-01", "2023", "14/03/2022"),
-    *(
-        " 2023-01-05",
-        "2023-01-05 ",
-        "2023-01-05\n",
-        "2023-01-05T00:00",
-        "+2023-01-05",
-        "12023-01-05",
-    ),
+    *"2023-3-1|2024-02-29|2023-02-29|0001-1-1|0000-01-01|9999-12-31|1582-10-04".split("|"),
+    *"23-1-5|2023-13-01|2023-00-10|2023-01-001|2023-01|2023|14/03/2022".split("|"),
+    *" 2023-01-05|2023-01-05 |2023-01-05\n|2023-01-05T00:00|+2023-01-05|12023-01-05".split("|"),
 ]
 
 

@@ -6,7 +6,7 @@ from orderlens.schema import COLUMN_NAMES, HEADER_MAP
 from tests.awkward import random_text_row
 from tests.support import HEADER, csv_line
 
-_PIECES = ['"', '""', ",", "\n", "\r\n", "\n\n", '\n"', '",', "\\", " ", "a", "é", "\r", "\0", " "]
+_PIECES = '"|""|,|\n|\r\n|\n\n|\n"|",|\\| |a|é|\r|\0|\u2028'.split("|")
 
 
 def odd_text(rng):
@@ -26,7 +26,7 @@ def encode(rng, cells, quote_chance):
 
 def random_file(rng, header, rows):
     end, quote_chance = rng.choice(["\n", "\r\n"]), rng.choice([0, 0.3, 1])
-    text = rng.choice(["", "﻿", "﻿" + end, end * 2])
+    text = rng.choice(["", "\ufeff", "\ufeff" + end, end * 2])
     for cells in [header, *rows]:
         text += encode(rng, cells, quote_chance) + end * rng.choice([1, 1, 1, 2])
     return text if rng.random() < 0.5 else text.removesuffix("\n")
@@ -51,7 +51,7 @@ def order_export(rng, damage, wrapped, exact_header):
 
 
 def order_exports(seed=11):
-    rng = random.Random(seed)
+    rng, huge = random.Random(seed), "9" * 18
     files = {
         f"random_{number}.csv": order_export(rng, 0.05 * (number % 3 == 0), number % 2, number % 5)
         for number in range(15)
@@ -67,5 +67,5 @@ def order_exports(seed=11):
         "lacks a column.csv": ",".join(COLUMN_NAMES[1:]) + "\n1,2\n",
         "repeats a column.csv": f"{HEADER},REGION ,,x,X\n{csv_line()}\n",
         "wrapped header.csv": f'"A\nB",{HEADER}\nnote,{csv_line(list_price="10.25")}\n',
-        "absurd.csv": f"{HEADER}\n{csv_line(list_price='9' * 18, discount_percent='-' + '9' * 18)}\n",
+        "absurd.csv": f"{HEADER}\n{csv_line(list_price=huge, discount_percent=f'-{huge}')}\n",
     }

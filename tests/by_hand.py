@@ -23,7 +23,7 @@ _BITS = {"order_id": 64, "quantity": 32, "discount_percent": 32}
 def records(content, multiline=True):
     """Every record of a file as a list of cells, the header first."""
     found, cells, cell, quoted = [], [], "", False
-    for text in content.removeprefix("﻿").split("\n"):
+    for text in content.removeprefix("\ufeff").split("\n"):
         if not quoted and text in ("", "\r"):
             continue
         body, at, cell_start = text.removesuffix("\r"), 0, not quoted
@@ -60,9 +60,8 @@ def bound_by_name(content):
     """A file's records as dictionaries of text, or None if the file is broken."""
     header, data = header_and_data(content)
     names = normalised(header)
-    if any(names.count(name) != 1 for name in COLUMN_NAMES) or any(
-        len(r) > len(names) for r in data
-    ):
+    binds = all(names.count(name) == 1 for name in COLUMN_NAMES)
+    if not binds or any(len(cells) > len(names) for cells in data):
         return None
     return [_pick(dict(zip(names, cells))) for cells in data]
 
@@ -162,20 +161,16 @@ def nine_measures(rows):
     def ratio(top, bottom):
         return None if top is None or not bottom else float(Fraction(top) / Fraction(bottom))
 
-    sales, profit = total(rows, "sale_price"), total(rows, "profit")
+    def sales_in(year):
+        dated = [row for row in rows if row["order_date"] and row["order_date"].year == year]
+        return total(dated, "sale_price")
+
+    sales, profit, quantity = (total(rows, name) for name in ("sale_price", "profit", "quantity"))
     orders = len({row["order_id"] for row in rows}) or None
-    base, later = (
-        total(
-            [row for row in rows if row["order_date"] and row["order_date"].year == year],
-            "sale_price",
-        )
-        for year in (2022, 2023)
-    )
+    margin, order_value = ratio(profit, sales), ratio(sales, orders)
+    base, later = sales_in(2022), sales_in(2023)
     growth = ratio(Fraction(later or 0) - Fraction(base or 0), base)
-    quantity = total(rows, "quantity")
-    return sales, profit, orders, quantity, ratio(profit, sales), ratio(
-        sales, orders
-    ), base, later, growth
+    return sales, profit, orders, quantity, margin, order_value, base, later, growth
 
 
 def header_check(content):

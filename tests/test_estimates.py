@@ -15,8 +15,8 @@ from tests.support import assert_rows, every_folder, select_from_lines, settings
 def test_order_estimates_roll_up(spark, data_dir):
     expected = select_from_lines(
         data_dir,
-        """SELECT ['cell', 'region', 'month', 'all'][grouping(region, order_year_month) + 1], region,
-                  order_year_month, count(*), count(DISTINCT order_id)
+        """SELECT ['cell', 'region', 'month', 'all'][grouping(region, order_year_month) + 1],
+                  region, order_year_month, count(*), count(DISTINCT order_id)
            FROM lines GROUP BY CUBE (region, order_year_month) HAVING count(*) > 0""",
     )
     found = {row[:4]: row[4] for row in tuples(queries.approx_orders_rollup(spark, data_dir))}
@@ -40,8 +40,9 @@ def test_large_order_estimates_are_close_and_ignore_repeats(spark):
 
 @every_folder
 def test_quantiles_are_profits_of_about_the_right_rank(spark, data_dir):
-    groups = "SELECT category, discount_band, list(profit ORDER BY profit) FROM lines WHERE profit NOTNULL"
-    profits = {row[:2]: row[2] for row in select_from_lines(data_dir, f"{groups} GROUP BY ALL")}
+    groups = """SELECT category, discount_band, list(profit ORDER BY profit)
+                FROM lines WHERE profit NOTNULL GROUP BY ALL"""
+    profits = {row[:2]: row[2] for row in select_from_lines(data_dir, groups)}
     found = tuples(queries.approx_profit_quantiles(spark, data_dir))
     assert sorted(map(str, profits)) == sorted(str(row[:2]) for row in found)
     for category, band, count, *quantiles in found:
@@ -71,7 +72,7 @@ def test_heavy_products(spark, data_dir):
 def test_heavy_products_with_far_more_products_than_counters(spark):
     """The slow sellers are never heavy within one batch, only over all of them."""
     lines = spark.range(60_000, numPartitions=3).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 20 < 4 THEN 'slow' || id % 20 ELSE id || '' END AS product_id",
+        "if(id % 3 = 0, 'hot', if(id % 20 < 4, 'slow' || id % 20, string(id))) AS product_id",
         "CAST(1 + id % 7 + if(id % 5000 = 1, 2000, 0) AS DECIMAL(10,2)) AS sale_price",
     )
     gross = dict(tuples(lines.groupBy("product_id").agg(F.sum("sale_price").cast("double"))))
@@ -113,7 +114,12 @@ def test_the_sample_is_fair_and_repeatable(spark, data_dir):
 
 def test_copies_of_one_line_are_drawn_one_by_one(spark):
     lines = spark.range(9000).selectExpr(
-        "id", "'c' AS category", "1L AS order_id", "'p' AS product_id", "0 AS discount", "int(id < 3000) AS profit"
+        "id",
+        "'c' AS category",
+        "1L AS order_id",
+        "'p' AS product_id",
+        "0 AS discount",
+        "int(id < 3000) AS profit",
     )
     samples = [estimates.scatter_sample(lines, F.col("id"), seed=seed) for seed in (1, 2)]
     copies = [sample.where("profit = 1").count() for sample in samples]

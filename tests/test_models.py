@@ -38,8 +38,9 @@ def assert_at_the_minimum(fit, percents, losses):
 
 @every_folder
 def test_loss_risk_is_the_penalised_minimum(spark, data_dir):
-    groups = "SELECT sub_category, list(discount_percent), list(profit < 0) FROM lines WHERE profit NOTNULL"
-    observed = {row[0]: row[1:] for row in select_from_lines(data_dir, f"{groups} GROUP BY ALL")}
+    groups = """SELECT sub_category, list(discount_percent), list(profit < 0)
+                FROM lines WHERE profit NOTNULL GROUP BY ALL"""
+    observed = {row[0]: row[1:] for row in select_from_lines(data_dir, groups)}
     fits = tuples(queries.loss_risk_by_discount(spark, data_dir))
     assert Counter(fit[0] for fit in fits) == Counter(observed.keys())
     for fit in fits:
@@ -107,7 +108,8 @@ def test_segments_use_as_many_clusters_as_there_are_points(spark, prices):
 @every_folder
 def test_ship_modes_are_predicted_for_every_line_not_trained_on(spark, data_dir):
     trains = "coalesce(ship_mode NOTNULL AND order_date < DATE '2023-10-01', false)"
-    others = f"SELECT order_id, order_date, segment, product_id, ship_mode FROM lines WHERE NOT {trains}"
+    others = f"""SELECT order_id, order_date, segment, product_id, ship_mode
+                 FROM lines WHERE NOT {trains}"""
     found = tuples(queries.ship_mode_imputation(spark, data_dir))
     assert_rows([row[:5] for row in found], select_from_lines(data_dir, others))
     seen = {

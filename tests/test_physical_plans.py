@@ -9,7 +9,7 @@ from orderlens.operators.binding import bind_by_map, bind_by_name
 from orderlens.operators.cleaning import clean_as_dashboard
 from orderlens.operators.slicers import Selection, slice_lines
 from orderlens.operators.validation import valid_rows
-from orderlens.plans.export_checks import check_records, judge_files
+from orderlens.plans.export_checks import check_records, file_statuses
 from orderlens.queries import analyses, cleaning, dashboard, inputs, reports
 from orderlens.sources.exports import read_exports
 from tests.support import HEADER, csv_line, settings, write_files
@@ -72,6 +72,6 @@ def test_plain_exports_are_not_shuffled_and_their_code_gets_compiled(spark, tmp_
     main, mapped = valid_rows(bind_by_name(exports)), clean_as_dashboard(bind_by_map(exports))
     assert "Exchange hashpartitioning" not in plan(main)
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        for rows in (main.select("*"), mapped, judge_files(exports.files, check_records(exports))):
+        for rows in (main.select("*"), mapped, file_statuses(exports.files, check_records(exports))):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
             assert max(map(int, sizes)) < JIT_LIMIT

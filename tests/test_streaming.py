@@ -77,19 +77,25 @@ def test_a_refund_pushes_a_product_out_of_the_top(spark, database, tmp_path):
     sent_at = TABLES["order_feed"][0]["sent_at"]
     for number, (sales, leader) in enumerate([({"A": 9, "B": 5}, "A"), ({"A": -9}, "B")]):
         rows = [
-            {"message_id": 10 * number + n, "sent_at": sent_at} | line(
-                product_id=product, list_price=price
-            )
+            line(message_id=10 * number + n, sent_at=sent_at, product_id=product, list_price=price)
             for n, (product, price) in enumerate(sales.items())
         ]
         deliver(folder, number, rows, MESSAGE_SCHEMA)
         messages = read_parquet_stream(spark, str(folder), MESSAGE_SCHEMA)
-        feed.top_products_per_region(
-            messages, table, str(tmp_path / "checkpoint"), n=1
-        ).awaitTermination()
+        query = feed.top_products_per_region(messages, table, str(tmp_path / "checkpoint"), n=1)
+        query.awaitTermination()
         assert tuples(tables.read_table(spark, table).select("product_id")) == [(leader,)]
 
 
+def test_state_is_on_disk_and_the_session_is_left_as_it_was(spark, database, tmp_path, awkward_dir):
+    before = spark.conf.getAll
+    messages = read_parquet_stream(spark, f"{awkward_dir}/order_feed.parquet", MESSAGE_SCHEMA)
+    query = feed.load_feed(messages, f"{database}.lines", str(tmp_path))
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_an_older_change_never_undoes_a_newer_one(
     spark, database, tmp_path, awkward_dir, monkeypatch
 ):

@@ -33,8 +33,9 @@ IN_ORDER = {
         "Copiers,0,900,900 Phones,400,594,194 Paper,0,190,190 Tables,291,0,-291 Chairs,490,192,-298"
     ),
     "profit_margin": (
-        "Technology,Copiers,900,200,22.22 Office,Paper,190,40,21.05 Technology,Phones,994,194,19.52 "
-        "Furniture,Chairs,682,132,19.35 Furniture,Tables,291,-4,-1.37"
+        "Technology,Copiers,900,200,22.22 Office,Paper,190,40,21.05 "
+        "Technology,Phones,994,194,19.52 Furniture,Chairs,682,132,19.35 "
+        "Furniture,Tables,291,-4,-1.37"
     ),
     "discount_band_profit": "0%,1,100,100 1-2%,2,92,184 3-4%,2,19,38 5%+,3,80,240",
     "top_states": "Nene,1494,294,2 Calder,1080,230,3 Wold,483,38,2",
@@ -51,7 +52,8 @@ IN_ANY_ORDER = {
     "best_month_per_category": "Furniture,2022-01,490 Office,2023-02,95 Technology,2023-12,900",
     "top_products_per_region_ties": IN_ORDER["top_products_per_region"] + " West,P6,95,5",
     "best_month_per_category_ties": (
-        "Furniture,2022,Jan,490,1 Office,2023,Feb,95,1 Office,2023,Mar,95,1 Technology,2023,Dec,900,1"
+        "Furniture,2022,Jan,490,1 Office,2023,Feb,95,1 Office,2023,Mar,95,1 "
+        "Technology,2023,Dec,900,1"
     ),
 }
 
