@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 
-from orderlens.functions.sql_text import quoted_name, string_literal
+from orderlens.functions.sql_text import is_one_of, quoted_name
 from orderlens.schema import MISSING_TEXTS, OrderColumn
 
 _NUMBER = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
@@ -21,12 +21,8 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def null_if_any(column: str, spellings: Sequence[str] = MISSING_TEXTS) -> Column:
-    """Null where the whole cell equals one of ``spellings``; case and spaces matter.
-
-    Written as SQL because ``isin`` makes several calls to the JVM for each value of each column.
-    """
-    cell, listed = quoted_name(column), ", ".join(map(string_literal, spellings))
-    return F.expr(f"CASE WHEN {cell} NOT IN ({listed}) THEN {cell} END")
+    """Null where the whole cell equals one of ``spellings``; case and spaces matter."""
+    return F.when(~is_one_of(column, spellings), F.expr(quoted_name(column)))
 
 
 def is_missing(column: str) -> Column:

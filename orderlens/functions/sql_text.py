@@ -1,4 +1,12 @@
-"""Names and strings as Spark SQL text."""
+"""Names, strings and lists of strings as Spark SQL text.
+
+``isin`` and ``lit`` make several calls to the JVM for each value; a list as text takes one call.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def quoted_name(name: str) -> str:
@@ -7,3 +15,12 @@ def quoted_name(name: str) -> str:
 
 def string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def is_one_of(column: str, texts: Iterable[str]) -> Column:
+    listed = ", ".join(map(string_literal, texts))
+    return F.expr(f"{quoted_name(column)} IN ({listed})") if listed else F.lit(False)
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(map(string_literal, texts))})")

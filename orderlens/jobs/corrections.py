@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.sql_text import is_one_of
 from orderlens.jobs.load import month_partition
 from orderlens.operators.changes import (
     added_lines,
@@ -31,7 +32,8 @@ def merge_changes(
     """Merge a batch of changes into the clean ``table``; gives the months it rewrote.
 
     The batch's changes without a key replace the table ``rejects``. If ``summary`` names a table
-    made by ``build_summary``, its touched months are refreshed too.
+    made by ``build_summary``, its touched months are refreshed too. Changes compete only within
+    the batch; where an older one can arrive in a later batch, use the streaming merge.
     """
     tables.replace_table(keyless_changes(changes), rejects)
     with Scratch(changes.sparkSession) as scratch:
@@ -67,7 +69,7 @@ def correct_months(lines: DataFrame, winners: DataFrame) -> tuple[list[str], Dat
     removed_in = removed_lines(in_range, winners).select(tables.PARTITION)
     added_in = added_lines(winners).select(month_partition())
     months = sorted(row[0] for row in removed_in.union(added_in).distinct().collect())
-    touched = lines.where(F.col(tables.PARTITION).isin(months)).drop(tables.PARTITION)
+    touched = lines.where(is_one_of(tables.PARTITION, months)).drop(tables.PARTITION)
     return months, apply_changes(touched, winners)
 
 

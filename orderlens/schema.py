@@ -58,12 +58,25 @@ TEXT_LIMITS = {column.name: column.max_length for column in ORDER_COLUMNS if col
 # The money columns that a load adds, and the nineteen columns of the clean table in stored order.
 DERIVED_NAMES = ("discount", "sale_price", "profit")
 CLEAN_NAMES = (
-    *COLUMN_NAMES[: COLUMN_NAMES.index("cost_price")],
+    "order_id",
+    "order_date",
+    "ship_mode",
+    "segment",
+    "country",
+    "city",
+    "state",
+    "postal_code",
+    "region",
+    "category",
+    "sub_category",
+    "product_id",
     "quantity",
     "cost_price",
     "list_price",
     "discount_percent",
-    *DERIVED_NAMES,
+    "discount",
+    "sale_price",
+    "profit",
 )
 
 # What the order system writes where it has no value.

@@ -20,7 +20,6 @@ from orderlens.sources.scratch import Scratch, hadoop_path, unique_name
 PARTITION = "partition_key"
 BATCH = "stream_batch"
 _WRITE = "write_id"
-_BACKING_PROPERTY = "orderlens.backing"
 
 
 class RowCountMismatch(RuntimeError):
@@ -106,7 +105,10 @@ def require_count(what: str, found: int, expected: int) -> None:
 
 
 def publish(staged: Staged) -> None:
-    """Make unpartitioned staged rows the whole content of their table, creating it if need be."""
+    """Make unpartitioned staged rows the whole content of their table, creating it if need be.
+
+    Only if the columns have changed does it take two statements, with no table in between.
+    """
     spark, name = staged.spark, _identifier(staged.table)
     if _exists_as_ours(spark, staged.table):
         if spark.table(staged.table).schema.simpleString() == staged.schema.simpleString():
@@ -138,8 +140,8 @@ def publish_partitions(staged: Staged, replacing: Collection[str] | None = None)
         live = _partitions(spark, _backing_table(spark, table))
         writes |= {p[PARTITION]: p[_WRITE] for p in live if p[PARTITION] not in replacing}
 
-    suffix = "__green" if _live_suffix(spark, table) == "__blue" else "__blue"
-    idle = table + suffix
+    live_suffix = _live_suffix(spark, table)
+    idle = table + ("__green" if live_suffix == "__blue" else "__blue")
     if _exists_as_ours(spark, idle):
         spark.sql(f"DROP TABLE {_identifier(idle)}")
     create_empty(spark, idle, staged.schema, PARTITION, _WRITE)
@@ -149,11 +151,10 @@ def publish_partitions(staged: Staged, replacing: Collection[str] | None = None)
     ]
     if clauses:
         spark.sql(f"ALTER TABLE {_identifier(idle)} ADD {' '.join(clauses)}")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {_identifier(table)} "
-        f"TBLPROPERTIES ('{_BACKING_PROPERTY}' = '{suffix}') "
-        f"AS SELECT {', '.join(map(quoted_name, staged.schema.names))} FROM {_identifier(idle)}"
-    )
+    # CREATE OR REPLACE would drop the view before it creates the new one.
+    switch = f"{'ALTER' if live_suffix else 'CREATE'} VIEW {_identifier(table)}"
+    columns = ", ".join(map(quoted_name, staged.schema.names))
+    spark.sql(f"{switch} AS SELECT {columns} FROM {_identifier(idle)}")
 
 
 def read_partitioned(spark: SparkSession, table: str) -> DataFrame:
@@ -215,10 +216,12 @@ def _exists_as_ours(spark: SparkSession, table: str) -> bool:
 def _live_suffix(spark: SparkSession, table: str) -> str | None:
     if not spark.catalog.tableExists(table):
         return None
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(table)}").collect())
-    if _BACKING_PROPERTY not in properties:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(table)}").collect()
+    view_text = next((row.data_type for row in described if row.col_name == "View Text"), "")
+    suffix = re.search(r"(__blue|__green)`$", view_text)
+    if suffix is None:
         raise ValueError(f"{table} exists and was not stored in partitions by this library.")
-    return properties[_BACKING_PROPERTY]
+    return suffix.group(1)
 
 
 def _backing_table(spark: SparkSession, table: str) -> str:

@@ -71,7 +71,8 @@ def test_plain_exports_are_not_shuffled_and_their_code_gets_compiled(spark, tmp_
     )
     main, mapped = valid_rows(bind_by_name(exports)), clean_as_dashboard(bind_by_map(exports))
     assert "Exchange hashpartitioning" not in plan(main)
+    statuses = file_statuses(exports.files, check_records(exports))
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        for rows in (main.select("*"), mapped, file_statuses(exports.files, check_records(exports))):
+        for rows in (main.select("*"), mapped, statuses):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
             assert max(map(int, sizes)) < JIT_LIMIT

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.sources import tables
 from orderlens.sources.scratch import Scratch, shared_folder
+from tests.support import assert_rows
 
 
 def ids(spark, table):
@@ -68,6 +69,18 @@ def test_only_the_named_partitions_are_replaced(spark, database):
         tables.publish_partitions(by_parity(spark.range(2), table), replacing=["0"])
 
 
+def test_a_partitioned_table_can_get_other_columns_but_not_take_over_another(spark, database):
+    table, theirs = f"{database}.numbers", f"{database}.theirs"
+    for rows in (spark.range(2), spark.range(3).withColumn("more", F.lit("x"))):
+        tables.publish_partitions(by_parity(rows, table))
+        assert_rows(tables.read_table(spark, table), rows)
+
+    spark.sql(f"CREATE VIEW {theirs} AS SELECT 7L AS id")
+    with pytest.raises(ValueError, match="not stored in partitions"):
+        tables.publish_partitions(by_parity(spark.range(2), theirs))
+    assert ids(spark, theirs) == [7]
+
+
 def test_a_stop_just_before_the_switch_changes_nothing(spark, database, monkeypatch):
     table = f"{database}.numbers"
     tables.publish_partitions(by_parity(spark.range(4), table))
