@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderlens.sources.scratch import is_single_process
+
 # Spark passes over files that are a week older than the newest it has seen. No file is too late.
 ANY_FILE_AGE = "36500d"
 
@@ -62,13 +64,17 @@ def start(
     """Start a query that resumes from ``checkpoint``, appending to ``table`` if one is named.
 
     It runs a batch ``every`` interval, such as ``"1 minute"``, or with ``None`` works off what
-    has arrived and stops. State settings that the session has made itself are respected.
+    has arrived and stops. Settings that the session has made itself are respected.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    wanted = dict(_STATE_SETTINGS)
+    if is_single_process(spark):
+        # A stream keeps a store per shuffle partition and cannot coalesce Spark's default of 200.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         return writer.toTable(table, format="parquet") if table else writer.start()
     finally:
