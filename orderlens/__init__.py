@@ -1,8 +1,8 @@
 """Sales and profit analytics over order lines, on Spark.
 
-``sources`` reads exports and stores tables, ``functions`` and ``operators`` are the building
-blocks, ``plans`` and ``models`` are the named analyses, and ``jobs`` and ``streaming`` run them
-and keep their results. ``queries`` offers each of them over a folder of Parquet tables.
+Each layer uses only those before it: ``functions`` (column expressions), ``operators`` (general
+DataFrame steps), ``sources`` (readers and writers), ``plans`` and ``models`` (the named analyses),
+``jobs`` and ``streaming`` (which store results), and ``queries`` and ``cli`` (the entry points).
 """
 
 __version__ = "0.1.0"

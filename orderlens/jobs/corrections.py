@@ -20,8 +20,8 @@ from orderlens.operators.changes import (
 )
 from orderlens.operators.cleaning import clean_lines
 from orderlens.plans.breakdowns import monthly_summary
+from orderlens.scratch import Scratch
 from orderlens.sources import tables
-from orderlens.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 

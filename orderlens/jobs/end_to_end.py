@@ -9,8 +9,8 @@ from orderlens.functions.dates import REPORT_YEARS, Years
 from orderlens.jobs.load import load_exports
 from orderlens.jobs.publish import SharedTotals, calculated_tables, report_tables, write_all
 from orderlens.plans import measures
+from orderlens.scratch import Scratch
 from orderlens.sources import tables
-from orderlens.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)

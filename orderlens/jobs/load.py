@@ -17,10 +17,10 @@ from orderlens.operators.cleaning import with_amounts_as
 from orderlens.operators.validation import check_rows, invalid_rows, valid_rows
 from orderlens.plans.export_checks import check_records, file_statuses
 from orderlens.schema import PRICE
+from orderlens.scratch import Scratch
 from orderlens.sources import tables
 from orderlens.sources.datasets import small_table
 from orderlens.sources.exports import read_exports
-from orderlens.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 

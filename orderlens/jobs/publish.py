@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from orderlens.functions import dates
 from orderlens.functions.dates import REPORT_YEARS, Years, sales_column
 from orderlens.functions.money import total
-from orderlens.operators.binding import bind_by_map, skipped_files
 from orderlens.operators.cleaning import clean_as_dashboard, with_calendar
 from orderlens.plans import dashboard, measures, overview, reports
 from orderlens.schema import WIDE_AMOUNT
+from orderlens.scratch import Scratch
 from orderlens.sources import tables
+from orderlens.sources.binding import bind_by_map, skipped_files
 from orderlens.sources.exports import read_exports
-from orderlens.sources.scratch import Scratch
 
 _CONCURRENT_WRITES = 8
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import ratio, total_profit, total_sales
-from orderlens.sources.scratch import Scratch
+from orderlens.scratch import Scratch
 
 log = logging.getLogger(__name__)
 

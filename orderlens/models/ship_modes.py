@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.joins import join_null_safe
 from orderlens.operators.ranking import top_n, top_n_per_group
-from orderlens.sources.scratch import Scratch
+from orderlens.scratch import Scratch
 
 HOLDOUT_START = datetime.date(2023, 10, 1)
 

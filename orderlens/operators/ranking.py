@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import join_null_safe
-from orderlens.sources.scratch import Scratch
+from orderlens.scratch import Scratch
 
 
 def highest_first(value: str, tiebreak: Sequence[str] = ()) -> list[Column]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.cells import cell_problem, parse_cell
 from orderlens.functions.money import fits
+from orderlens.functions.planning import computed_once
 from orderlens.operators.cleaning import (
     null_placeholders,
     other_columns,
@@ -38,9 +39,7 @@ def check_rows(raw: DataFrame) -> DataFrame:
     """Every row, typed and priced, with ``is_valid`` and its cells as they came in ``raw``."""
     amounts_fit = reduce(and_, [fits(F.col(name), PRICE) for name in DERIVED_NAMES])
     is_valid = (F.col("bad_cells") == 0) & amounts_fit
-    # A filter cannot move below a generator. On a plain column it would be pushed down to the
-    # scan and parse every cell again, prices several times.
-    return with_pricing(_typed(raw)).withColumn("is_valid", F.explode(F.array(is_valid)))
+    return with_pricing(_typed(raw)).withColumn("is_valid", computed_once(is_valid))
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:

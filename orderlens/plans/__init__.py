@@ -1 +1,5 @@
-"""Named analyses. Each takes DataFrames and gives a DataFrame; none stores a result."""
+"""Named analyses. Each takes DataFrames and gives a DataFrame, and changes no table.
+
+Nearly all are lazy. The few that use an intermediate result twice keep it in the scratch folder
+when they are called.
+"""

@@ -14,7 +14,7 @@ from orderlens.functions.money import discount_band
 from orderlens.operators.joins import join_null_safe
 from orderlens.operators.ranking import top_n_per_group
 from orderlens.schema import AMOUNT
-from orderlens.sources.scratch import Scratch
+from orderlens.scratch import Scratch
 
 # A sketch keeps the 2^14 smallest hashes of its order ids: at most 128 KB, exact up to that many
 # orders, and beyond with a standard error of 0.8 percent.

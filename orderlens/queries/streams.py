@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.jobs.load import store_lines
 from orderlens.operators.cleaning import with_amounts_as
 from orderlens.schema import AMOUNT
+from orderlens.scratch import Scratch
 from orderlens.sources import tables
 from orderlens.sources.datasets import SCHEMAS, dataset_path, read_dataset
-from orderlens.sources.scratch import Scratch
 from orderlens.streaming import corrections, feed
 from orderlens.streaming.common import await_all, read_parquet_stream
 

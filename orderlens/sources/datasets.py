@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlens import schema
+from orderlens.operators.slicers import Selection
 
 SCHEMAS = {
     "order_lines": schema.LINE_SCHEMA,
@@ -32,3 +33,12 @@ def small_table(
     fields = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     values = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(values), fields)
+
+
+def selection_table(spark: SparkSession, *selections: Selection) -> DataFrame:
+    """Selections as a table of saved selections, numbered from 1."""
+    rows = [
+        (number, list(chosen.order_years), list(chosen.regions), list(chosen.categories))
+        for number, chosen in enumerate(selections, start=1)
+    ]
+    return small_table(spark, rows, schema.SELECTION_SCHEMA)

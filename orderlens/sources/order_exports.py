@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators.binding import bind_by_map, bind_by_name, broken_files, skipped_files
 from orderlens.operators.cleaning import clean_as_dashboard
+from orderlens.sources.binding import bind_by_map, bind_by_name, broken_files, skipped_files
 from orderlens.sources.exports import read_exports
 
 log = logging.getLogger(__name__)

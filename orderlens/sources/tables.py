@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.functions.sql_text import quoted_name, string_literal
-from orderlens.sources.scratch import Scratch, hadoop_path, unique_name
+from orderlens.scratch import Scratch, hadoop_path, unique_name
 
 PARTITION = "partition_key"
 BATCH = "stream_batch"

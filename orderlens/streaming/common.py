@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderlens.sources.scratch import is_single_process
+from orderlens.scratch import is_single_process
 
 # Spark passes over files that are a week older than the newest it has seen. No file is too late.
 ANY_FILE_AGE = "36500d"

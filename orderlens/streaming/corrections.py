@@ -7,8 +7,8 @@ from orderlens.jobs.corrections import merge_winners
 from orderlens.operators.changes import keyless_changes, winning_changes
 from orderlens.operators.cleaning import clean_lines
 from orderlens.schema import DERIVED_NAMES
+from orderlens.scratch import Scratch
 from orderlens.sources import tables
-from orderlens.sources.scratch import Scratch
 from orderlens.streaming.common import start
 
 

@@ -8,8 +8,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from orderlens.functions.money import total_profit, total_sales
 from orderlens.jobs.load import check_exports, files_table
 from orderlens.schema import CLEAN_SCHEMA
+from orderlens.scratch import Scratch
 from orderlens.sources import tables
-from orderlens.sources.scratch import Scratch
 from orderlens.streaming.common import ANY_FILE_AGE, start
 
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"

@@ -60,7 +60,7 @@ def order_exports(seed=11):
         "resent.csv": files["random_1.csv"],
         "empty.csv": "",
         "blank lines.csv": "\n\r\n\n",
-        "header+only%20[1].csv": HEADER,
+        "header+only%20[1]#é?.csv": HEADER,
         "header twice.csv": f"{HEADER}\n{csv_line()}\n{HEADER}\n",
         "one cell too many.csv": f"{HEADER}\n{csv_line()}\n{csv_line()},\n",
         "spaces.csv": f"{HEADER}\n  \n{csv_line()}\n",

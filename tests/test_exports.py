@@ -6,9 +6,9 @@ import random
 
 import pytest
 
-from orderlens.operators.binding import bind_by_map, bind_by_name, broken_files
 from orderlens.plans import export_checks
 from orderlens.sources import order_exports
+from orderlens.sources.binding import bind_by_map, bind_by_name, broken_files
 from orderlens.sources.exports import read_exports, read_headers
 from tests import awkward_files, by_hand
 from tests.support import HEADER, assert_rows, csv_line, settings, tuples, write_files
@@ -139,6 +139,14 @@ def test_damaged_files_are_broken_and_compressed_ones_are_read(spark, tmp_path,
     ]
 
 
+def test_very_long_records_are_read_whole(spark, tmp_path):
+    note, cells = 'say ""hi"", ok\n' * 20_000, '"a,",' * 50_000
+    files = {"note.csv": f'Order Id\n"{note}"\n', "cells.csv": f'Order Id\n{cells}"{"x" * 10**6}"'}
+    found = dict(tuples(read_exports(spark, write_files(tmp_path, files)).records))
+    assert found["note.csv"] == [note.replace('""', '"')]
+    assert found["cells.csv"] == ["a,"] * 50_000 + ["x" * 10**6]
+
+
 def test_an_empty_folder_has_no_files(spark, tmp_path):
     exports = read_exports(spark, str(tmp_path))
     assert exports.files.isEmpty() and bind_by_name(exports).isEmpty()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from orderlens.operators.matrix import crosstab
 from orderlens.operators.order_counts import totals_with_orders
 from orderlens.operators.ranking import top_n_per_group, top_n_with_ties, with_running_total
-from orderlens.operators.slicers import Selection, match_selections, selection_table, slice_lines
+from orderlens.operators.slicers import Selection, match_selections, slice_lines
 from orderlens.plans.dashboard import segment_ship_mode_matrix
+from orderlens.sources.datasets import selection_table
 from tests import awkward
 from tests.support import assert_rows, clean_frame, frame, line, settings
 

@@ -5,12 +5,12 @@ from inspect import getmembers, isfunction
 
 import pytest
 
-from orderlens.operators.binding import bind_by_map, bind_by_name
 from orderlens.operators.cleaning import clean_as_dashboard
 from orderlens.operators.slicers import Selection, slice_lines
 from orderlens.operators.validation import valid_rows
 from orderlens.plans.export_checks import check_records, file_statuses
 from orderlens.queries import analyses, cleaning, dashboard, inputs, reports
+from orderlens.sources.binding import bind_by_map, bind_by_name
 from orderlens.sources.exports import read_exports
 from tests.support import HEADER, csv_line, settings, write_files
 

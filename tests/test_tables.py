@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderlens.scratch import Scratch, shared_folder
 from orderlens.sources import tables
-from orderlens.sources.scratch import Scratch, shared_folder
 from tests.support import assert_rows
 
 

@@ -5,9 +5,10 @@ from decimal import Decimal
 import pytest
 
 from orderlens.jobs import end_to_end
-from orderlens.operators.slicers import Selection, selection_table, slice_lines
+from orderlens.operators.slicers import Selection, slice_lines
 from orderlens.plans import dashboard, measures, overview
 from orderlens.sources import tables
+from orderlens.sources.datasets import selection_table
 from tests.support import HEADER, tuples, write_files
 
 EXPORT = f"""{HEADER}
