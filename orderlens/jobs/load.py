@@ -98,6 +98,8 @@ def load_exports(
     log.info("Loaded %s: %s", table, checked.summary)
     if refused := checked.summary.files_refused:
         log.warning("Refused %d file(s); the reasons are in %s.", refused, files_table(table))
+    if not checked.summary.rows_loaded:
+        log.warning("No row was loaded from %s, so %s is now empty.", folder, table)
     return checked.summary
 
 
@@ -141,11 +143,13 @@ def audit_files(spark: SparkSession, table: str) -> DataFrame:
 def load_with_quarantine(raw: DataFrame, table: str, quarantine: str) -> RowLoad:
     """Replace ``table`` with the valid text rows, and ``quarantine`` with the others, as they came.
 
-    Neither is replaced unless together they hold every row that was read.
+    Neither is replaced unless together they hold every row that was read. The rows are parsed a
+    second time only if some turn out to be invalid.
     """
     clean = tables.stage(valid_rows(raw), table, month_partition())
-    set_aside = tables.stage(invalid_rows(raw), quarantine)
     rows_read = raw.count()
+    suspects = raw if clean.row_count < rows_read else raw.limit(0)
+    set_aside = tables.stage(invalid_rows(suspects), quarantine)
     accounted_for = clean.row_count + set_aside.row_count
     tables.require_count("stored or quarantined rows", accounted_for, rows_read)
     tables.publish(set_aside)

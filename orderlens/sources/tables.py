@@ -174,12 +174,23 @@ def append_once(
 
 
 def unused_folders(spark: SparkSession, table: str) -> list[str]:
-    """Folders of earlier, stopped or still running writes that the table does not read from."""
-    used = {part for file in read_table(spark, table).inputFiles() for part in file.split("/")}
-    root = _root(spark, table)
-    file_system, writes = hadoop_path(spark, f"{root}/write_*")
-    names = sorted(status.getPath().getName() for status in file_system.globStatus(writes))
-    return [f"{root}/{name}" for name in names if name not in used]
+    """Folders of earlier, stopped or still running writes that the table does not read from.
+
+    Of a write that is still partly in use, its replaced partitions are listed.
+    """
+    root, files = _root(spark, table), read_table(spark, table).inputFiles()
+    used = {file[file.rfind("/write_") + 1 :].rpartition("/")[0] for file in files}
+    unused = []
+    for write in _names(spark, f"{root}/write_*"):
+        parts = [f"{write}/{name}" for name in _names(spark, f"{root}/{write}/{PARTITION}=*")]
+        is_in_use = not used.isdisjoint([write, *parts])
+        unused += [part for part in parts if part not in used] if is_in_use else [write]
+    return [f"{root}/{folder}" for folder in unused]
+
+
+def _names(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, path = hadoop_path(spark, pattern)
+    return sorted(status.getPath().getName() for status in file_system.globStatus(path))
 
 
 def _root(spark: SparkSession, table: str) -> str:

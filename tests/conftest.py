@@ -10,10 +10,10 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone far from UTC, on which no result may depend."""
+    """A session that retries a failed task, in a time zone on which no result may depend."""
     home = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Pacific/Kiritimati")

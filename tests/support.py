@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderlens.operators.cleaning import clean_lines
@@ -75,6 +76,17 @@ def landed_frame(spark, rows):
     return frame(spark, numbered, EXTRACT_SCHEMA).drop("batch_id")
 
 
+def failing_once(rows):
+    """The same rows, from tasks that die on their first attempt after they have sent them all."""
+
+    def send_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    return rows.mapInArrow(send_and_die, rows.schema)
+
+
 def write_files(folder, files):
     Path(folder).mkdir(exist_ok=True)
     for name, content in files.items():

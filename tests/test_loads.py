@@ -68,6 +68,14 @@ def test_invalid_rows_go_to_the_quarantine_only(spark, database):
         assert tuples(set_aside) == [(1, "N/A", "2.5", "quantity: does_not_fit")]
 
 
+def test_a_sound_delivery_empties_the_quarantine(spark, database):
+    table, quarantine = f"{database}.lines", f"{database}.quarantine"
+    load.load_with_quarantine(landed_frame(spark, [text_row(quantity="x")]), table, quarantine)
+    sound = landed_frame(spark, [text_row()] * 3)
+    assert load.load_with_quarantine(sound, table, quarantine) == load.RowLoad(3, 0, 3, True)
+    assert tables.read_table(spark, quarantine).isEmpty()
+
+
 def test_lost_rows_stop_a_load_before_anything_is_published(spark, database, monkeypatch):
     monkeypatch.setattr(load, "invalid_rows", lambda raw: raw.limit(0))
     with pytest.raises(tables.RowCountMismatch):

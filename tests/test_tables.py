@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.scratch import Scratch, shared_folder
 from orderlens.sources import tables
-from tests.support import assert_rows
+from tests.support import assert_rows, failing_once
 
 
 def ids(spark, table):
@@ -44,6 +44,15 @@ def test_a_write_that_fails_or_miscounts_leaves_the_table(spark, database):
     assert ids(spark, table) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_task_that_runs_again_is_counted_once(spark, database, partitioned):
+    rows = failing_once(spark.range(0, 40, numPartitions=4))
+    table = f"{database}.numbers"
+    staged = by_parity(rows, table) if partitioned else tables.stage(rows, table)
+    assert staged.row_count == 40
+    assert_rows(staged.read(), spark.range(40))
+
+
 def test_a_table_that_is_not_ours_is_never_dropped(spark, database):
     table = f"{database}.theirs"
     spark.range(2).write.saveAsTable(table)
@@ -61,7 +70,9 @@ def test_only_the_named_partitions_are_replaced(spark, database):
     tables.publish_partitions(by_parity(spark.range(10, 14, 2), table), replacing=["0"])
     assert ids(spark, table) == [1, 3, 10, 12]
     assert odd_files < set(spark.table(table).inputFiles())
-    assert tables.unused_folders(spark, table) == []
+    (unused,) = tables.unused_folders(spark, table)
+    assert unused.endswith("/partition_key=0")
+    assert sorted(row.id for row in spark.read.parquet(unused).collect()) == [0, 2]
 
     tables.publish_partitions(by_parity(spark.range(0), table), replacing=["1"])
     assert ids(spark, table) == [10, 12]
