@@ -79,7 +79,7 @@ def build_summary(lines: DataFrame, summary: str) -> None:
 
 
 def refresh_summary(lines: DataFrame, changes: DataFrame, summary: str) -> list[str]:
-    """Update ``summary`` to what the clean ``lines`` give after ``changes``, leaving them alone.
+    """Update a ``summary`` of the clean ``lines`` for ``changes``, and leave the lines alone.
 
     Rows of the rewritten months, which it gives, are marked ``refreshed`` until the next build.
     """

@@ -126,6 +126,8 @@ def _keep_current(
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         tables.replace_table(finish(batch), table)
+        # A batch runs in a session of its own; the caller's would go on reading the old rows.
+        spark.catalog.refreshTable(table)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(replace)
     return start(spark, writer, checkpoint, every)

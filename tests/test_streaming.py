@@ -84,7 +84,7 @@ def test_a_refund_pushes_a_product_out_of_the_top(spark, database, tmp_path):
         messages = read_parquet_stream(spark, str(folder), MESSAGE_SCHEMA)
         query = feed.top_products_per_region(messages, table, str(tmp_path / "checkpoint"), n=1)
         query.awaitTermination()
-        assert tuples(tables.read_table(spark, table).select("product_id")) == [(leader,)]
+        assert tuples(spark.table(table).select("product_id")) == [(leader,)]
 
 
 def test_state_is_on_disk_and_the_session_is_left_as_it_was(spark, database, tmp_path, awkward_dir):
