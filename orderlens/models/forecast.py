@@ -1,20 +1,19 @@
 """A seasonal forecast of each category's monthly sales."""
 
 import datetime
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import dates
-from orderlens.functions.money import total
+from orderlens.functions.money import ratio, total
 from orderlens.schema import AMOUNT
 
 HISTORY_START = datetime.date(2022, 1, 1)
 FORECAST_START = datetime.date(2023, 10, 1)
 
-# Growth within this many standard errors of none is taken for noise.
-_NOISE = 2.0
+# With fewer months to compare, no growth is assumed.
+_LEAST_MONTHS = 4
 
 
 def forecast_sales(
@@ -25,13 +24,14 @@ def forecast_sales(
 ) -> DataFrame:
     """Forecast ``months`` months for every category with a history, beside what happened.
 
-    A month is forecast as the same month a year earlier times the category's growth. Growth is
-    measured on the last year's months that also have a year-earlier month in the history, and is
-    shrunk towards none by how much those months disagree. Nothing from ``forecast_start`` on
+    A month is forecast as the same month a year earlier times the category's growth. That is the
+    least growth which most of its last year's months show over the months a year before them, so
+    neither noise nor one freak month is carried forward. Nothing from ``forecast_start`` on
     enters a forecast.
     """
-    first = _month_no(history_start) - _month_no(forecast_start)
-    if history_start.day != 1 or forecast_start.day != 1 or first > -12 or not 1 <= months <= 12:
+    history_months = _month_no(forecast_start) - _month_no(history_start)
+    are_whole_months = history_start.day == forecast_start.day == 1
+    if not (are_whole_months and history_months >= 12 and 1 <= months <= 12):
         raise ValueError("A forecast needs a year of whole months and reaches a year at most.")
 
     start = F.lit(forecast_start)
@@ -49,7 +49,8 @@ def forecast_sales(
         .where(F.col("first_offset") < 0)
     )
     return (
-        _with_growth(series, range(max(first + 12, -12), 0))
+        series.withColumn("ratios", _yearly_ratios())
+        .withColumn("growth", _growth(F.col("ratios")))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .withColumn("month_start", F.add_months(start, F.col("step")))
         .select(
@@ -57,7 +58,7 @@ def forecast_sales(
             dates.order_year_month("month_start"),
             _sales(F.col("step")).alias("actual_sales"),
             _sales(F.col("step") - 12).alias("prior_year_sales"),
-            (_sales(F.col("step") - 12) * (1 + F.col("growth"))).alias("forecast_sales"),
+            (_sales(F.col("step") - 12) * F.col("growth")).alias("forecast_sales"),
         )
     )
 
@@ -67,29 +68,23 @@ def _sales(offset: Column) -> Column:
     return F.coalesce(F.try_element_at("sales", offset), F.lit(0)).cast(AMOUNT)
 
 
-def _with_growth(series: DataFrame, offsets: range) -> DataFrame:
-    """Add ``growth``: a ratio of sums, less its noise, between a halving and a doubling."""
-    if len(offsets) < 2:
-        return series.withColumn("growth", F.lit(0.0))
+def _yearly_ratios() -> Column:
+    """Each of the last twelve months over the one a year before, if that had sales; ascending."""
 
-    def summed(term: Callable[[Column, Column], Column]) -> Column:
-        """The sum of ``term(month, month a year before)``, always added up in the same order."""
+    def against_year_before(offset: Column) -> Column:
+        return F.when(_sales(offset - 12) > 0, ratio(_sales(offset), _sales(offset - 12)))
 
-        def add(so_far: Column, offset: Column) -> Column:
-            return so_far + term(_sales(offset).cast("double"), _sales(offset - 12).cast("double"))
+    last_year = F.sequence(F.lit(-12), F.lit(-1))
+    return F.sort_array(F.array_compact(F.transform(last_year, against_year_before)))
 
-        return F.aggregate(F.lit(list(offsets)), F.lit(0.0), add)
 
-    base, factor = F.col("base"), F.col("factor")
-    squared_error = summed(lambda now, before: (now - factor * before) ** 2) / base**2
-    variance = squared_error * len(offsets) / (len(offsets) - 1)
-    trust = F.greatest(1 - F.try_divide(_NOISE**2 * variance, (factor - 1) ** 2), F.lit(0.0))
-    growth = F.greatest(F.least((factor - 1) * trust, F.lit(1.0)), F.lit(-0.5))
-    return (
-        series.withColumn("base", summed(lambda now, before: before))
-        .withColumn("factor", F.try_divide(summed(lambda now, before: now), base))
-        .withColumn("growth", F.when(base > 0, growth).otherwise(0.0))
-    )
+def _growth(ratios: Column) -> Column:
+    """The factor nearest to 1 within a standard error of the median, from a half to double."""
+    count = F.array_size(ratios)
+    rank = F.floor((count - F.sqrt(count)) / 2).cast("int")
+    low = F.least(F.get(ratios, rank), F.lit(2.0))
+    high = F.greatest(F.get(ratios, count - 1 - rank), F.lit(0.5))
+    return F.when(count >= _LEAST_MONTHS, F.greatest(low, F.least(high, F.lit(1.0)))).otherwise(1.0)
 
 
 def _month_no(day: datetime.date) -> int:

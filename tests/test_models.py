@@ -181,15 +181,19 @@ def test_the_forecast_beats_last_year_and_never_looks_ahead(spark, sample_dir):
     assert {row[:2]: row[4] for row in past} == {row[:2]: row[4] for row in found}
 
 
-def test_steady_growth_is_carried_forward(spark):
+def test_steady_growth_is_carried_forward_but_not_noise_or_a_freak_month(spark):
+    factors = {"steady": [15] * 12, "freak": [15] * 12, "noisy": [5, 30] * 6}
     rows = [
-        line(order_date=datetime.date(year, month, 3), list_price=month * factor)
-        for year, factor in ((2022, 10), (2023, 15))
+        line(category=category, order_date=datetime.date(year, month, 3), list_price=month * factor)
+        for category, later in factors.items()
         for month in range(1, 13)
+        for year, factor in ((2022, 10), (2023, later[month - 1]))
     ]
+    rows.append(line(category="freak", order_date="2022-03-09", list_price=10**6))
     lines = clean_frame(spark, rows)
     assert_rows(
-        forecast.forecast_sales(lines).select("forecast_sales"), [(150.0,), (165.0,), (180.0,)]
+        forecast.forecast_sales(lines, months=1).select("category", "forecast_sales"),
+        [("steady", 150.0), ("freak", 150.0), ("noisy", 100.0)],
     )
     with pytest.raises(ValueError, match="a year"):
         forecast.forecast_sales(lines, history_start=datetime.date(2023, 1, 1))
