@@ -148,7 +148,7 @@ def load_with_quarantine(raw: DataFrame, table: str, quarantine: str) -> RowLoad
     """
     clean = tables.stage(valid_rows(raw), table, month_partition())
     rows_read = raw.count()
-    suspects = raw if clean.row_count < rows_read else raw.limit(0)
+    suspects = raw.where(F.lit(clean.row_count < rows_read))
     set_aside = tables.stage(invalid_rows(suspects), quarantine)
     accounted_for = clean.row_count + set_aside.row_count
     tables.require_count("stored or quarantined rows", accounted_for, rows_read)

@@ -3,13 +3,17 @@
 import gzip
 import logging
 import random
+from collections import defaultdict
 
 import pytest
 
 from orderlens.plans import export_checks
+from orderlens.scratch import Scratch
 from orderlens.sources import order_exports
 from orderlens.sources.binding import bind_by_map, bind_by_name, broken_files
+from orderlens.sources.datasets import small_table
 from orderlens.sources.exports import read_exports, read_headers
+from orderlens.sources.wrapped_lines import join_wrapped_lines
 from tests import awkward_files, by_hand
 from tests.support import HEADER, assert_rows, csv_line, settings, tuples, write_files
 
@@ -41,21 +45,41 @@ def by_line(spark, folder):
     return read_exports(spark, folder, multiline=False)
 
 
-@pytest.mark.parametrize("split_bytes", [24, 200])
-def test_records_are_the_same_wherever_files_are_split(spark, tmp_path, split_bytes):
-    rng = random.Random(split_bytes)
+def odd_files(seed, count, records):
+    rng = random.Random(seed)
 
     def cells():
         return [awkward_files.odd_text(rng) for _ in range(rng.randint(1, 4))]
 
-    files = {
-        f"{number}.csv": awkward_files.random_file(
-            rng, cells(), [cells() for _ in range(split_bytes // 3)]
-        )
-        for number in range(6)
+    return {
+        f"{number}.csv": awkward_files.random_file(rng, cells(), [cells() for _ in range(records)])
+        for number in range(count)
     }
+
+
+@pytest.mark.parametrize("lines_per_split", [1, 2, 5])
+def test_lines_are_joined_across_any_split_boundary(spark, lines_per_split):
+    files = odd_files(lines_per_split, count=30, records=20)
+    files = {name: content.removeprefix("\ufeff") for name, content in files.items()}
+    lines = [
+        (name, number // lines_per_split, number, text)
+        for name, content in files.items()
+        for number, text in enumerate(content.split("\n"))
+    ]
+    lines = small_table(spark, lines, "file_key STRING, split LONG, position LONG, text STRING")
+    joined = join_wrapped_lines(lines, Scratch(spark)).orderBy("position")
+
+    found = defaultdict(list)
+    for name, text, unclosed in tuples(joined.select("file_key", "text", "unclosed")):
+        found[name].append(text)
+        assert len(by_hand.records(text)) <= 1 and not unclosed
+    assert {name: "\n".join(texts) for name, texts in found.items()} == files
+
+
+def test_records_are_the_same_wherever_files_are_split(spark, tmp_path):
+    files = odd_files(200, count=6, records=66)
     files["long.csv"] = 'Order Id,b\n1,"' + "no quote on this line\n" * 30 + '"\n2,3"\n4,5\n'
-    with split_every(spark, split_bytes):
+    with split_every(spark, 200):
         exports = read_exports(spark, write_files(tmp_path, files))
         found, outlines = tuples(exports.records), tuples(exports.files)
         headers = tuples(read_headers(spark, str(tmp_path)))
