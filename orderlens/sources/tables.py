@@ -164,13 +164,17 @@ def read_partitioned(spark: SparkSession, table: str) -> DataFrame:
 
 def append_once(
     rows: DataFrame, table: str, batch_id: int, expected_rows: int | None = None
-) -> None:
-    """Add a stream's batch to a table as one partition, unless a replay finds it there already."""
-    spark, batch = rows.sparkSession, {BATCH: str(batch_id)}
+) -> Staged:
+    """Add a stream's batch to a table as one partition, unless a replay finds it there already.
+
+    The rows are written either way, since a stateful stream needs each batch to be computed.
+    """
+    spark = rows.sparkSession
     create_empty(spark, table, rows.schema, BATCH)
-    if not _partitions(spark, table, f"PARTITION ({BATCH} = '{batch_id}')"):
-        staged = stage(rows, table, expected_rows=expected_rows)
-        spark.sql(f"ALTER TABLE {_identifier(table)} ADD {_partition_clause(batch, staged.folder)}")
+    staged = stage(rows, table, expected_rows=expected_rows)
+    partition = _partition_clause({BATCH: str(batch_id)}, staged.folder)
+    spark.sql(f"ALTER TABLE {_identifier(table)} ADD IF NOT EXISTS {partition}")
+    return staged
 
 
 def unused_folders(spark: SparkSession, table: str) -> list[str]:
@@ -242,9 +246,9 @@ def _backing_table(spark: SparkSession, table: str) -> str:
     return table + suffix
 
 
-def _partitions(spark: SparkSession, table: str, only: str = "") -> list[dict[str, str]]:
+def _partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
     """Each partition's labels by column, from the catalog."""
-    listed = spark.sql(f"SHOW PARTITIONS {_identifier(table)} {only}").collect()
+    listed = spark.sql(f"SHOW PARTITIONS {_identifier(table)}").collect()
     return [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
 
 

@@ -1,12 +1,10 @@
 """Tables kept current from the feed of new order lines, in which each message counts once.
 
-``messages`` is any stream with the message schema. A live table is a streaming aggregate whose
-result replaces the table after every batch, so a replayed batch changes nothing and a late line
-revises the month or day it belongs to. ``checkpoint`` and ``every`` are as in ``common.start``.
+``messages`` is any stream with the message schema. A live table is replaced after every batch by
+what the stream's state then says, so a replayed batch changes nothing and a late line revises the
+month or day it belongs to. ``checkpoint`` and ``every`` are as in ``common.start``.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +14,9 @@ from orderlens.functions.dates import REPORT_YEARS, Years
 from orderlens.functions.measures import all_measures, contributions
 from orderlens.functions.money import total_sales
 from orderlens.operators.cleaning import clean_lines
-from orderlens.operators.ranking import top_n_per_group
 from orderlens.sources import tables
 from orderlens.streaming.common import first_arrivals, start
+from orderlens.streaming.leaders import Leaderboard
 
 
 def load_feed(
@@ -96,18 +94,17 @@ def top_products_per_region(
 ) -> StreamingQuery:
     """Keep each region's ``n`` best-selling products.
 
-    Every product's total stays in the state, because a refund can push a leader back out.
+    Every product's total stays in the state, because a refund can push a leader back out, but a
+    batch passes on only those that it changed.
     """
+    spark = messages.sparkSession
     totals = (
         _distinct_lines(messages, "region", "product_id", "sale_price")
         .groupBy("region", "product_id")
         .agg(total_sales())
     )
-
-    def leaders(batch: DataFrame) -> DataFrame:
-        return top_n_per_group(batch, ["region"], "total_sales", n, ["product_id"])
-
-    return _keep_current(totals, table, checkpoint, every, leaders)
+    writer = totals.writeStream.outputMode("update")
+    return start(spark, writer.foreachBatch(Leaderboard(spark, table, n).update), checkpoint, every)
 
 
 def _distinct_lines(messages: DataFrame, *columns: str) -> DataFrame:
@@ -115,17 +112,14 @@ def _distinct_lines(messages: DataFrame, *columns: str) -> DataFrame:
 
 
 def _keep_current(
-    totals: DataFrame,
-    table: str,
-    checkpoint: str,
-    every: str | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    totals: DataFrame, table: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:
+    """Replace ``table`` with all of ``totals`` after each batch; for results with few rows."""
     spark = totals.sparkSession
-    tables.create_empty(spark, table, finish(totals).schema)
+    tables.create_empty(spark, table, totals.schema)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        tables.replace_table(finish(batch), table)
+        tables.replace_table(batch, table)
         # A batch runs in a session of its own; the caller's would go on reading the old rows.
         spark.catalog.refreshTable(table)
 

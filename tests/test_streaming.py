@@ -1,6 +1,7 @@
 """The streaming jobs over several batches, with stops and replays, against their SQL."""
 
 import random
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +13,11 @@ from orderlens.operators.cleaning import clean_lines
 from orderlens.queries import jobs_sql, streams_sql
 from orderlens.schema import CHANGE_SCHEMA, CLEAN_NAMES, MESSAGE_SCHEMA
 from orderlens.sources import tables
-from orderlens.sources.datasets import read_dataset
+from orderlens.sources.datasets import read_dataset, small_table
 from orderlens.streaming import corrections, feed
 from orderlens.streaming.common import await_all, read_parquet_stream
 from orderlens.streaming.exports import ingest_exports
+from orderlens.streaming.leaders import Leaderboard
 from tests import awkward, awkward_files, by_hand
 from tests.support import arrow_table, assert_rows, line, run_sql, tuples, write_files
 
@@ -87,6 +89,31 @@ def test_a_refund_pushes_a_product_out_of_the_top(spark, database, tmp_path):
         assert tuples(spark.table(table).select("product_id")) == [(leader,)]
 
 
+def test_leaders_stay_exact_when_refunds_use_up_the_reserve(spark, database, monkeypatch):
+    rng, totals, rebuilds = random.Random(2), {}, []
+    board = Leaderboard(spark, f"{database}.leaders", n=2, reserve=2)
+    all_totals = board._all_totals
+    monkeypatch.setattr(board, "_all_totals", lambda: rebuilds.append(1) or all_totals())
+
+    def leaders(region):
+        own = [(product, total) for (place, product), total in totals.items() if place == region]
+        own.sort(key=lambda row: (row[1] is None, -(row[1] or 0), row[0] is not None, row[0]))
+        return [(region, *row, rn) for rn, row in enumerate(own[:2], start=1)]
+
+    for batch_id in range(12):
+        keys = [(region, rng.choice([None, *"ABCDEFGH"])) for region in ["East", None] * 4]
+        changed = {key: rng.choice([None, *map(Decimal, range(-1, 5))]) for key in keys}
+        totals |= changed
+        rows = [(*key, total) for key, total in changed.items()]
+        batch = small_table(
+            spark, rows, "region STRING, product_id STRING, total_sales DECIMAL(20,2)"
+        )
+        for _ in range(2 if batch_id % 4 == 3 else 1):
+            board.update(batch, batch_id)
+        assert_rows(spark.table(f"{database}.leaders"), leaders("East") + leaders(None))
+    assert 0 < len(rebuilds) < 8
+
+
 def test_state_is_on_disk_and_the_session_is_left_as_it_was(spark, database, tmp_path, awkward_dir):
     before = spark.conf.getAll
     messages = read_parquet_stream(spark, f"{awkward_dir}/order_feed.parquet", MESSAGE_SCHEMA)
