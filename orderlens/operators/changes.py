@@ -43,7 +43,11 @@ def removed_lines(lines: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def apply_changes(lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each winner removes all lines with its key and adds its own, so twice equals once."""
+    """Each winner removes all lines with its key and adds its own, so twice equals once.
+
+    Columns that say where a line was loaded from, such as its row id or file, are null in new ones.
+    """
     kept = lines.join(winners, CHANGE_KEY, "left_anti").select(lines.columns)
-    added = added_lines(winners).select(*(F.col(f.name).cast(f.dataType) for f in lines.schema))
-    return kept.unionByName(added)
+    brought = [field for field in lines.schema if field.name in winners.columns]
+    added = added_lines(winners).select(*(F.col(f.name).cast(f.dataType) for f in brought))
+    return kept.unionByName(added, allowMissingColumns=True)

@@ -65,9 +65,17 @@ def create_empty(spark: SparkSession, table: str, schema: StructType, *partition
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table as it is now, even if another session has replaced it since the last read."""
+    """The table as it is now, whichever session replaced it last and however often it is later.
+
+    A backing table is reused, so a partitioned table is read from its present folders instead.
+    """
     spark.catalog.refreshTable(table)
-    return spark.table(table)
+    rows, suffix = spark.table(table), _view_suffix(spark, table)
+    if suffix is None:
+        return rows
+    root, partitions = _root(spark, table), _partitions(spark, table + suffix)
+    folders = [_partition_folder(root, labels) for labels in partitions]
+    return spark.read.schema(rows.schema).parquet(*folders) if folders else rows.where("false")
 
 
 def stage(
@@ -133,22 +141,19 @@ def publish_partitions(staged: Staged, replacing: Collection[str] | None = None)
     """
     spark, table = staged.spark, staged.table
     root, _, write = staged.folder.rpartition("/")
-    writes = dict.fromkeys(staged.partitions, write)
+    partitions = [{PARTITION: key, _WRITE: write} for key in staged.partitions]
     if replacing is not None:
-        if not writes.keys() <= set(replacing):
+        if not set(staged.partitions) <= set(replacing):
             raise ValueError(f"Rows staged for {table} lie outside the partitions they replace.")
         live = _partitions(spark, _backing_table(spark, table))
-        writes |= {p[PARTITION]: p[_WRITE] for p in live if p[PARTITION] not in replacing}
+        partitions += [labels for labels in live if labels[PARTITION] not in replacing]
 
     live_suffix = _live_suffix(spark, table)
     idle = table + ("__green" if live_suffix == "__blue" else "__blue")
     if _exists_as_ours(spark, idle):
         spark.sql(f"DROP TABLE {_identifier(idle)}")
     create_empty(spark, idle, staged.schema, PARTITION, _WRITE)
-    clauses = [
-        _partition_clause({PARTITION: key, _WRITE: write}, f"{root}/{write}/{PARTITION}={key}")
-        for key, write in writes.items()
-    ]
+    clauses = [_partition_clause(labels, _partition_folder(root, labels)) for labels in partitions]
     if clauses:
         spark.sql(f"ALTER TABLE {_identifier(idle)} ADD {' '.join(clauses)}")
     # CREATE OR REPLACE would drop the view before it creates the new one.
@@ -228,15 +233,22 @@ def _exists_as_ours(spark: SparkSession, table: str) -> bool:
     return True
 
 
-def _live_suffix(spark: SparkSession, table: str) -> str | None:
-    if not spark.catalog.tableExists(table):
+def _view_suffix(spark: SparkSession, table: str) -> str | None:
+    """Which backing table an existing table is a view of, if it is one of ours."""
+    if spark.catalog.getTable(table).tableType != "VIEW":
         return None
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(table)}").collect()
     view_text = next((row.data_type for row in described if row.col_name == "View Text"), "")
     suffix = re.search(r"(__blue|__green)`$", view_text)
-    if suffix is None:
-        raise ValueError(f"{table} exists and was not stored in partitions by this library.")
-    return suffix.group(1)
+    return suffix.group(1) if suffix else None
+
+
+def _live_suffix(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    if suffix := _view_suffix(spark, table):
+        return suffix
+    raise ValueError(f"{table} exists and was not stored in partitions by this library.")
 
 
 def _backing_table(spark: SparkSession, table: str) -> str:
@@ -252,6 +264,10 @@ def _partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
     return [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
 
 
+def _partition_folder(root: str, labels: Mapping[str, str]) -> str:
+    return f"{root}/{labels[_WRITE]}/{PARTITION}={labels[PARTITION]}"
+
+
 def _partition_clause(labels: Mapping[str, str], folder: str) -> str:
     if not all(re.fullmatch(r"[\w+-]+", label, re.ASCII) for label in labels.values()):
         raise ValueError(f"These labels cannot name a folder: {labels}")

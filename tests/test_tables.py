@@ -92,6 +92,14 @@ def test_a_partitioned_table_can_get_other_columns_but_not_take_over_another(spa
     assert ids(spark, theirs) == [7]
 
 
+def test_a_reader_keeps_its_rows_while_the_table_moves_on(spark, database):
+    table, readers = f"{database}.numbers", []
+    for size in range(4):
+        tables.publish_partitions(by_parity(spark.range(size), table))
+        readers.append(tables.read_table(spark, table))
+    assert [reader.count() for reader in readers] == [0, 1, 2, 3]
+
+
 def test_a_stop_just_before_the_switch_changes_nothing(spark, database, monkeypatch):
     table = f"{database}.numbers"
     tables.publish_partitions(by_parity(spark.range(4), table))
