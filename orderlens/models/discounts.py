@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Below this slope the chance of a loss hardly rises with the discount, so there is no break-even.
 _FLAT_SLOPE = 0.001
-_NEWTON_STEPS = 200
 
 
 def profit_regression(lines: DataFrame) -> DataFrame:
@@ -39,13 +38,14 @@ def profit_regression(lines: DataFrame) -> DataFrame:
     )
 
 
-def loss_risk(lines: DataFrame) -> DataFrame:
+def loss_risk(lines: DataFrame, max_steps: int = 200) -> DataFrame:
     """A logistic model of the chance that a line loses money at a given discount.
 
     ``intercept`` and ``slope`` minimise the negative log-likelihood plus half their squared
     length, which keeps them finite when all lines lose or none does. ``break_even_percent`` is
     where a loss becomes likelier than not. Spark counts lines and losses per whole percent, and
-    that histogram is all that the fit of a sub-category sees, whatever its number of lines.
+    that histogram is all that the fit of a sub-category sees, whatever its number of lines. A fit
+    that has not converged after ``max_steps`` Newton steps raises.
     """
 
     def fit(histogram: pd.DataFrame) -> pd.DataFrame:
@@ -62,7 +62,7 @@ def loss_risk(lines: DataFrame) -> DataFrame:
             return gradient, (features.T * (count * lose * gain)) @ features + np.eye(2)
 
         weights = np.zeros(2)
-        for _ in range(_NEWTON_STEPS):
+        for _ in range(max_steps):
             gradient, hessian = gradient_and_hessian(weights)
             step = np.linalg.solve(hessian, gradient)
             # The objective is convex, so it has fallen as long as its slope has not turned.
@@ -71,6 +71,10 @@ def loss_risk(lines: DataFrame) -> DataFrame:
             if np.allclose(weights - step, weights, rtol=1e-14, atol=0):
                 break
             weights -= step
+        else:
+            # Rounding can keep the last digits moving for ever; anything more is a failure.
+            if not np.allclose(step, 0, atol=1e-9):
+                raise ArithmeticError(f"The loss model has not converged in {max_steps} steps.")
         return pd.DataFrame(
             {
                 "sub_category": histogram["sub_category"].iloc[:1],

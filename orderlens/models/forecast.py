@@ -12,22 +12,22 @@ from orderlens.schema import AMOUNT
 HISTORY_START = datetime.date(2022, 1, 1)
 FORECAST_START = datetime.date(2023, 10, 1)
 
-# With fewer months to compare, no growth is assumed.
-_LEAST_MONTHS = 4
-
 
 def forecast_sales(
     lines: DataFrame,
     history_start: datetime.date = HISTORY_START,
     forecast_start: datetime.date = FORECAST_START,
     months: int = 3,
+    least_months: int = 4,
+    growth_range: tuple[float, float] = (0.5, 2.0),
 ) -> DataFrame:
     """Forecast ``months`` months for every category with a history, beside what happened.
 
     A month is forecast as the same month a year earlier times the category's growth. That is the
     least growth which most of its last year's months show over the months a year before them, so
     neither noise nor one freak month is carried forward. Nothing from ``forecast_start`` on
-    enters a forecast.
+    enters a forecast. Growth is kept within ``growth_range``, and none is assumed with fewer than
+    ``least_months`` months to compare.
     """
     history_months = _month_no(forecast_start) - _month_no(history_start)
     are_whole_months = history_start.day == forecast_start.day == 1
@@ -50,7 +50,7 @@ def forecast_sales(
     )
     return (
         series.withColumn("ratios", _yearly_ratios())
-        .withColumn("growth", _growth(F.col("ratios")))
+        .withColumn("growth", _growth(F.col("ratios"), least_months, *growth_range))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .withColumn("month_start", F.add_months(start, F.col("step")))
         .select(
@@ -78,13 +78,14 @@ def _yearly_ratios() -> Column:
     return F.sort_array(F.array_compact(F.transform(last_year, against_year_before)))
 
 
-def _growth(ratios: Column) -> Column:
-    """The factor nearest to 1 within a standard error of the median, from a half to double."""
+def _growth(ratios: Column, least_months: int, lowest: float, highest: float) -> Column:
+    """The factor nearest to 1 within a standard error of the median, within the two limits."""
     count = F.array_size(ratios)
     rank = F.floor((count - F.sqrt(count)) / 2).cast("int")
-    low = F.least(F.get(ratios, rank), F.lit(2.0))
-    high = F.greatest(F.get(ratios, count - 1 - rank), F.lit(0.5))
-    return F.when(count >= _LEAST_MONTHS, F.greatest(low, F.least(high, F.lit(1.0)))).otherwise(1.0)
+    low = F.least(F.get(ratios, rank), F.lit(highest))
+    high = F.greatest(F.get(ratios, count - 1 - rank), F.lit(lowest))
+    nearest = F.greatest(low, F.least(high, F.lit(1.0)))
+    return F.when(count >= max(least_months, 1), nearest).otherwise(1.0)
 
 
 def _month_no(day: datetime.date) -> int:

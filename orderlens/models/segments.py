@@ -1,7 +1,5 @@
 """Four segments of products by sales and margin, found with k-means."""
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,26 +7,26 @@ from pyspark.sql import functions as F
 from orderlens.functions.money import ratio, total_profit, total_sales
 from orderlens.scratch import Scratch
 
-log = logging.getLogger(__name__)
-
 _SEGMENTS = 4
 # The warm start's grid has this many cells per standard deviation, out to eight deviations.
 _GRID_STEPS = 16
 _GRID_EDGE = 8 * _GRID_STEPS
-_MAX_PASSES = 100
+_WARM_START_PASSES = 1000
 
 
-def product_segments(lines: DataFrame, tolerance: float = 0.002) -> DataFrame:
+def product_segments(
+    lines: DataFrame, tolerance: float = 0.002, max_passes: int = 1000
+) -> DataFrame:
     """Each product with positive sales and a profit: ``log_sales``, ``margin`` and ``cluster_no``.
 
     Clustering starts from the quadrants of the two standardised values and only ever improves on
     them, so it needs no seed. It first runs on a grid of at most 257 x 257 weighted cells, which
     saves most passes over the products, and then on the products themselves until no more than
-    ``tolerance`` of them would still move.
+    ``tolerance`` of them would still move. If that takes over ``max_passes``, it raises.
     """
     products = Scratch(lines.sparkSession).keep(_features(lines))
     points = _standardised(products)
-    centres = _settle(points, _warm_start(points), tolerance)
+    centres = _settle(points, _warm_start(points), tolerance, max_passes)
     cluster_no = (_nearest(centres) + 1).alias("cluster_no")
     return points.select("product_id", "log_sales", "margin", cluster_no)
 
@@ -71,7 +69,7 @@ def _warm_start(points: DataFrame) -> np.ndarray:
         return np.zeros((1, 2))
     labels = 2 * (cells[:, 0] > 0) + (cells[:, 1] > 0)
     weights, means = cells[:, 2], cells[:, 3:]
-    for _ in range(10 * _MAX_PASSES):
+    for _ in range(_WARM_START_PASSES):
         centres = _centres(labels, weights, means)
         nearest = ((means[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
         if np.array_equal(nearest, labels):
@@ -80,10 +78,10 @@ def _warm_start(points: DataFrame) -> np.ndarray:
     return centres
 
 
-def _settle(points: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray:
+def _settle(points: DataFrame, centres: np.ndarray, tolerance: float, passes: int) -> np.ndarray:
     """Lloyd's algorithm on the products. A pass also counts those that its new centres move."""
     earlier = None
-    for _ in range(_MAX_PASSES):
+    for _ in range(passes):
         before = F.lit(-1) if earlier is None else _nearest(earlier)
         groups = _weighted_means(points, [before, _nearest(centres)])
         if not len(groups):
@@ -96,8 +94,7 @@ def _settle(points: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndar
             return earlier
         else:
             earlier, centres = centres, means
-    log.warning("Product segments were still moving after %d passes.", _MAX_PASSES)
-    return centres
+    raise ArithmeticError(f"Product segments were still moving after {passes} passes.")
 
 
 def _weighted_means(points: DataFrame, keys: list[Column]) -> np.ndarray:

@@ -134,6 +134,16 @@ def test_ship_modes_beat_the_segments_favourite_on_held_out_months(spark, sample
     checked, correct = accuracy.agg(F.sum("checked_lines"), F.sum("correct_lines")).first()
     assert checked == len(held_out) and correct > baseline + 0.05 * checked
 
+    counts = defaultdict(Counter)
+    for row in queries.ship_mode_imputation(spark, sample_dir).collect():
+        counts[row.segment][row.ship_mode and row.ship_mode == row.predicted_mode] += 1
+    expected = [
+        (segment, n[None], known, n[True], n[True] / known if known else None)
+        for segment, n in counts.items()
+        for known in [n[True] + n[False]]
+    ]
+    assert_rows(accuracy, expected)
+
 
 def test_ship_mode_rules_and_that_held_out_modes_teach_nothing(spark):
     training = [
@@ -197,3 +207,22 @@ def test_steady_growth_is_carried_forward_but_not_noise_or_a_freak_month(spark):
     )
     with pytest.raises(ValueError, match="a year"):
         forecast.forecast_sales(lines, history_start=datetime.date(2023, 1, 1))
+
+
+def test_growth_limits_are_the_callers(spark):
+    rows = [
+        line(order_date=datetime.date(year, month, 3), list_price=price)
+        for month in range(1, 13)
+        for year, price in ((2022, 10), (2023, 30))
+    ]
+    for limits, expected in ({}, 20), ({"growth_range": (1, 5)}, 30), ({"least_months": 10}, 10):
+        found = forecast.forecast_sales(clean_frame(spark, rows), months=1, **limits)
+        assert found.first().forecast_sales == expected
+
+
+def test_a_fit_that_has_not_converged_raises(spark, sample_dir):
+    lines = clean_order_lines(spark, sample_dir)
+    with pytest.raises(ArithmeticError, match="still moving"):
+        segments.product_segments(lines, max_passes=1)
+    with pytest.raises(Exception, match="has not converged in 2 steps"):
+        discounts.loss_risk(lines, max_steps=2).collect()
