@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import breakdowns, products
+from orderlens.plans import baskets, breakdowns, products
 from orderlens.queries.inputs import clean_order_lines
 
 
@@ -54,3 +54,8 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantity_weighted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-unit sales and profit beside the same figures weighted by quantity."""
     return breakdowns.quantity_weighted_sales(clean_order_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that share at least five orders, and one in ten thousand."""
+    return baskets.bought_together(clean_order_lines(spark, data_dir))

@@ -80,3 +80,19 @@ SELECT category, order_year, {SALES}, {PROFIT}, sum(quantity)::BIGINT AS total_q
        sum(sale_price::DECIMAL(38,2) * abs(quantity::BIGINT))::DECIMAL(38,2) AS weighted_sales,
        sum(profit::DECIMAL(38,2) * abs(quantity::BIGINT))::DECIMAL(38,2) AS weighted_profit
 FROM lines GROUP BY ALL"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH items AS (
+    SELECT DISTINCT order_id, product_id FROM order_lines
+    WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders,
+           count(DISTINCT order_id) OVER () AS all_orders
+    FROM items)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both,
+       a.orders AS orders_a, b.orders AS orders_b,
+       orders_both / orders_a AS confidence_a_to_b, orders_both / orders_b AS confidence_b_to_a,
+       orders_both::DOUBLE * a.all_orders / (orders_a::DOUBLE * orders_b) AS lift
+FROM counted a JOIN counted b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY product_a, product_b, orders_a, orders_b, a.all_orders
+HAVING orders_both >= 5 AND orders_both * 10000 >= a.all_orders"""
