@@ -1,16 +1,20 @@
-"""Apply corrections to a stored order table and its monthly summary, month by month.
+"""Apply corrections and backfills to a stored order table and its monthly summary, month by month.
 
 Finding the touched months reads only the two key columns of the table. Only those months are
 written again, and they are published together.
 """
 
+import datetime
 import logging
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlens.functions.sql_text import is_one_of
-from orderlens.jobs.load import month_partition
+from orderlens.jobs.load import UNDATED, month_partition
 from orderlens.operators.changes import (
     added_lines,
     apply_changes,
@@ -19,13 +23,55 @@ from orderlens.operators.changes import (
     winning_changes,
 )
 from orderlens.operators.cleaning import clean_lines
+from orderlens.operators.validation import check_rows
 from orderlens.plans.breakdowns import monthly_summary
+from orderlens.schema import CLEAN_NAMES
 from orderlens.scratch import Scratch
 from orderlens.sources import tables
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class PeriodReload:
+    """What the reload of a period did. Rows not loaded are invalid or lie outside it."""
+
+    lines_removed: int
+    lines_added: int
+    rows_not_loaded: int
+
+
+def reload_period(
+    raw: DataFrame, table: str, first_day: datetime.date, last_day: datetime.date
+) -> PeriodReload:
+    """Replace the lines of a period, both days included, with the valid text rows dated in it.
+
+    Only the period's months are read and rewritten, and they are published in one step, so a
+    stopped reload changes nothing and a repeated one changes nothing more.
+    """
+    if first_day > last_day:
+        raise ValueError("The period ends before it begins.")
+    spark, in_period = raw.sparkSession, F.col("order_date").between(first_day, last_day)
+    month_numbers = range(*(12 * day.year + day.month - 1 for day in (first_day, last_day)))
+    months = [f"{no // 12:04d}-{no % 12 + 1:02d}" for no in [*month_numbers, month_numbers.stop]]
+    stored = tables.read_partitioned(spark, table).where(is_one_of(tables.PARTITION, months))
+    stored = stored.drop(tables.PARTITION)
+    lines_before, removed = stored.agg(F.count("*"), F.count_if(in_period)).first()
+
+    offered, is_added = Observation(), F.col("is_valid") & in_period
+    checked = check_rows(raw).observe(offered, F.count("*").alias("rows"))
+    with Scratch(spark) as scratch:
+        typed = (F.col(name).cast(stored.schema[name].dataType) for name in CLEAN_NAMES)
+        fresh = scratch.keep(checked.where(is_added).select(*typed))
+        added = fresh.count()
+        lines = stored.where(~in_period).unionByName(fresh, allowMissingColumns=True)
+        staged = tables.stage(lines, table, month_partition(), lines_before - removed + added)
+    tables.publish_partitions(staged, replacing=set(months))
+    result = PeriodReload(removed, added, offered.get["rows"] - added)
+    log.info("Reloaded %s to %s of %s: %s", first_day, last_day, table, result)
+    return result
+
+
 def merge_changes(
     changes: DataFrame, table: str, rejects: str, summary: str | None = None
 ) -> list[str]:
@@ -69,8 +115,24 @@ def correct_months(lines: DataFrame, winners: DataFrame) -> tuple[list[str], Dat
     removed_in = removed_lines(in_range, winners).select(tables.PARTITION)
     added_in = added_lines(winners).select(month_partition())
     months = sorted(row[0] for row in removed_in.union(added_in).distinct().collect())
-    touched = lines.where(is_one_of(tables.PARTITION, months)).drop(tables.PARTITION)
-    return months, apply_changes(touched, winners)
+    touched = lines.where(is_one_of(tables.PARTITION, months) & _dated_in(months))
+    return months, apply_changes(touched.drop(tables.PARTITION), winners)
+
+
+def _dated_in(months: list[str]) -> Column:
+    """The months as date ranges, which Parquet skips row groups by where it has no partitions."""
+
+    def within(month: str) -> Column:
+        if month == UNDATED:
+            return F.col("order_date").isNull()
+        first_day = F.lit(f"{month}-01").cast("date")
+        return F.col("order_date").between(first_day, F.last_day(first_day))
+
+    ranges = list(map(within, months)) or [F.lit(False)]
+    # Joined in pairs, so that the expression stays shallow however many months there are.
+    while len(ranges) > 1:
+        ranges = [reduce(or_, ranges[at : at + 2]) for at in range(0, len(ranges), 2)]
+    return ranges[0]
 
 
 def build_summary(lines: DataFrame, summary: str) -> None:

@@ -1,11 +1,12 @@
 """Full loads of the clean order table. Each replaces the table, so a rerun adds nothing.
 
 They differ in what an invalid row costs: its file (``load_exports``), only itself
-(``load_with_quarantine``) or the whole load (``load_all_or_nothing``).
+(``load_with_quarantine``, ``load_typed``) or the whole load (``load_all_or_nothing``). A table
+that another tool made is refused before anything is read, unless ``take_over`` allows it.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,7 +15,15 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import order_year_month
 from orderlens.functions.money import total_profit, total_sales
 from orderlens.operators.cleaning import with_amounts_as
-from orderlens.operators.validation import check_rows, invalid_rows, valid_rows
+from orderlens.operators.slicers import Selection, slice_lines
+from orderlens.operators.validation import (
+    accepted,
+    check_rows,
+    judge_text_rows,
+    judge_typed_rows,
+    rejected,
+    valid_rows,
+)
 from orderlens.plans.export_checks import check_records, file_statuses
 from orderlens.schema import PRICE
 from orderlens.scratch import Scratch
@@ -26,6 +35,9 @@ log = logging.getLogger(__name__)
 
 UNDATED = "undated"
 
+# So many names are at most a few tens of megabytes.
+_BROADCAST_FILES = 100_000
+
 _RUN_SCHEMA = (
     "run_no INT, status STRING, rows_offered LONG, rows_in_table LONG, "
     "total_sales DECIMAL(20,2), total_profit DECIMAL(20,2)"
@@ -67,20 +79,37 @@ def month_partition(label: Column | None = None) -> Column:
     return F.coalesce(order_year_month() if label is None else label, F.lit(UNDATED))
 
 
-def store_lines(lines: DataFrame, table: str, expected_rows: int | None = None) -> int:
+def store_lines(
+    lines: DataFrame, table: str, expected_rows: int | None = None, take_over: bool = False
+) -> int:
     """Replace ``table`` with ``lines`` as they are; gives their number."""
+    tables.require_replaceable(lines.sparkSession, table, take_over)
     staged = tables.stage(lines, table, month_partition(), expected_rows)
+    if take_over:
+        tables.move_aside(lines.sparkSession, table)
     tables.publish_partitions(staged)
     return staged.row_count
 
 
+def read_lines(spark: SparkSession, table: str, selection: Selection = Selection()) -> DataFrame:
+    """A stored order table under a ``selection``, opening only the selected years' folders."""
+    years = tuple(UNDATED if year is None else f"{year:04d}-" for year in selection.order_years)
+    months = tables.read_table(spark, table, lambda key: key.lstrip("+").startswith(years or ""))
+    return slice_lines(months, selection)
+
+
 def files_table(table: str) -> str:
     """The table that lists every file of a load with its status, and a reason if refused."""
     return f"{table}_files"
 
 
 def load_exports(
-    spark: SparkSession, folder: str, database: str, table: str, keep_file_name: bool = False
+    spark: SparkSession,
+    folder: str,
+    database: str,
+    table: str,
+    keep_file_name: bool = False,
+    take_over: bool = False,
 ) -> ExportLoad:
     """Load a folder of CSV exports into ``database.table``, creating the database if absent.
 
@@ -89,11 +118,12 @@ def load_exports(
     """
     tables.create_database(spark, database)
     table = f"{database}.{table}"
+    tables.require_replaceable(spark, table, take_over)
     with Scratch(spark) as scratch:
         checked = check_exports(spark, folder, scratch)
         statuses = tables.stage(checked.statuses, files_table(table))
         lines = checked.lines if keep_file_name else checked.lines.drop("file_name")
-        store_lines(lines, table, expected_rows=checked.summary.rows_loaded)
+        store_lines(lines, table, checked.summary.rows_loaded, take_over)
     tables.publish(statuses)
     log.info("Loaded %s: %s", table, checked.summary)
     if refused := checked.summary.files_refused:
@@ -104,10 +134,10 @@ def load_exports(
 
 
 def check_exports(
-    spark: SparkSession, source: str | Sequence[str], scratch: Scratch
+    spark: SparkSession, folder: str, scratch: Scratch, only: DataFrame | None = None
 ) -> CheckedExports:
     """Parse CSV exports once and check them, so that what is stored is what was checked."""
-    exports = read_exports(spark, source, scratch=scratch)
+    exports = read_exports(spark, folder, scratch=scratch, only=only)
     rows = scratch.keep(check_records(exports))
     loaded, figures = F.col("status") == "loaded", Observation()
     statuses = scratch.keep(
@@ -120,9 +150,12 @@ def check_exports(
             F.sum("missing_ship_modes").alias("missing_ship_modes"),
         )
     )
-    accepted = rows.join(statuses.where(loaded), "file_name", "left_semi").drop("is_valid")
     summary = ExportLoad(**{name: figure or 0 for name, figure in figures.get.items()})
-    return CheckedExports(statuses, with_amounts_as(accepted, PRICE), summary)
+    if summary.files_refused:
+        invalid = statuses.where("status = 'invalid'").select("file_name")
+        is_small = summary.files_refused <= _BROADCAST_FILES
+        rows = rows.join(F.broadcast(invalid) if is_small else invalid, "file_name", "left_anti")
+    return CheckedExports(statuses, with_amounts_as(rows.drop("is_valid"), PRICE), summary)
 
 
 def audit_files(spark: SparkSession, table: str) -> DataFrame:
@@ -140,19 +173,33 @@ def audit_files(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def load_with_quarantine(raw: DataFrame, table: str, quarantine: str) -> RowLoad:
+def load_with_quarantine(
+    raw: DataFrame, table: str, quarantine: str, take_over: bool = False
+) -> RowLoad:
     """Replace ``table`` with the valid text rows, and ``quarantine`` with the others, as they came.
 
-    Neither is replaced unless together they hold every row that was read. The rows are parsed a
-    second time only if some turn out to be invalid.
+    Neither is replaced unless together they hold every row that was read.
     """
-    clean = tables.stage(valid_rows(raw), table, month_partition())
-    rows_read = raw.count()
-    suspects = raw.where(F.lit(clean.row_count < rows_read))
-    set_aside = tables.stage(invalid_rows(suspects), quarantine)
-    accounted_for = clean.row_count + set_aside.row_count
+    return _load_judged(judge_text_rows(raw), table, quarantine, take_over)
+
+
+def load_typed(rows: DataFrame, table: str, quarantine: str, take_over: bool = False) -> RowLoad:
+    """The same for rows that arrive typed, with floating numbers and NaN for gaps."""
+    return _load_judged(judge_typed_rows(rows), table, quarantine, take_over)
+
+
+def _load_judged(judged: DataFrame, table: str, quarantine: str, take_over: bool) -> RowLoad:
+    spark, read = judged.sparkSession, Observation()
+    tables.require_replaceable(spark, table, take_over)
+    with Scratch(spark) as scratch:
+        judged = scratch.keep(judged.observe(read, F.count("*").alias("rows")))
+        clean = tables.stage(accepted(judged), table, month_partition())
+        set_aside = tables.stage(rejected(judged), quarantine)
+    rows_read, accounted_for = read.get["rows"], clean.row_count + set_aside.row_count
     tables.require_count("stored or quarantined rows", accounted_for, rows_read)
     tables.publish(set_aside)
+    if take_over:
+        tables.move_aside(spark, table)
     tables.publish_partitions(clean)
     result = RowLoad(rows_read, set_aside.row_count, clean.row_count, replaced=True)
     log.info("Loaded %s: %s", table, result)

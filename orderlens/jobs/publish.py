@@ -137,7 +137,8 @@ def dashboard_tables(
 def write_all(spark: SparkSession, results: Mapping[str, DataFrame], output: str) -> None:
     """Replace a table in ``output`` for each result, and none unless all could be written.
 
-    The writes run side by side, since most are too small to fill a cluster alone.
+    The writes run side by side, since most are too small to fill a cluster alone. The catalog then
+    switches one table at a time: a stop in those moments leaves a mix until the job is run again.
     """
     tables.create_database(spark, output)
 

@@ -60,15 +60,17 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floating})
 
 
-def as_order_lines(rows: DataFrame, exact_headers: bool = False) -> DataFrame:
+def as_order_lines(
+    rows: DataFrame, exact_headers: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """The sixteen declared columns from a frame that another tool has already read and typed.
 
-    Columns bind by normalised name, or by the exact headers, and others are dropped. Values are
-    converted by Spark's own casts; text that needs checking belongs in ``validation`` instead.
+    Columns bind by normalised name, or by the exact headers, and all others but ``carry`` are
+    dropped. Values are converted by Spark's own casts; for checks, see ``validation``.
     """
     named = rename_headers(rows) if exact_headers else normalise_headers(rows)
-    declared = nan_to_null(named.select(*COLUMN_NAMES))
-    return declared.select(*(F.col(field.name).cast(field.dataType) for field in LINE_SCHEMA))
+    declared = nan_to_null(named.select(*carry, *COLUMN_NAMES))
+    return declared.select(*carry, *(F.col(f.name).cast(f.dataType) for f in LINE_SCHEMA))
 
 
 def with_pricing(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Type and check rows whose sixteen cells are still text.
+"""Type and check rows whose sixteen cells are still text, or that another tool has typed.
 
 A *bad cell* is one that is not missing and that its column cannot hold exactly. A row is *invalid*
 if it has a bad cell, or if an amount derived from it does not fit the clean table. No cell can
@@ -10,11 +10,15 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from orderlens.functions.cells import cell_problem, parse_cell
 from orderlens.functions.money import fits
 from orderlens.functions.planning import computed_once
 from orderlens.operators.cleaning import (
+    as_order_lines,
+    nan_to_null,
+    normalise_headers,
     null_placeholders,
     other_columns,
     with_amounts_as,
@@ -27,6 +31,7 @@ from orderlens.schema import (
     MISSING_TEXTS,
     ORDER_COLUMNS,
     PRICE,
+    TEXT_LIMITS,
 )
 
 
@@ -50,9 +55,59 @@ def valid_rows(raw: DataFrame) -> DataFrame:
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
     """The invalid rows as they came, with a ``reason`` that names each column at fault."""
-    reasons = F.transform("problems", lambda p: F.concat_ws(": ", p["column_name"], p["problem"]))
-    reason = F.array_join(reasons, "; ").alias("reason")
-    return _with_problems(raw).select(*other_columns(raw), "raw.*", reason)
+    return rejected(judge_text_rows(raw))
+
+
+def judge_text_rows(raw: DataFrame) -> DataFrame:
+    """Every row with its verdict, for ``accepted`` and ``rejected`` to split after one parse."""
+    reasons = F.transform(_problems(), lambda p: F.concat_ws(": ", p["column_name"], p["problem"]))
+    reason = F.when(~F.col("is_valid"), F.array_join(reasons, "; "))
+    return _judged(check_rows(raw), other_columns(raw), reason)
+
+
+def judge_typed_rows(rows: DataFrame) -> DataFrame:
+    """The same for a frame that another tool has typed, bound by normalised column names.
+
+    NaN and the spellings of a missing text become null, a time of day is dropped and a price
+    becomes the nearest cent. Overlong text, a fraction in a whole-number column and a value or
+    amount beyond its type make a row invalid.
+    """
+    named = normalise_headers(rows).select(*COLUMN_NAMES)
+    texts = named.withColumns({name: F.col(name).cast("string") for name in TEXT_LIMITS})
+    present = nan_to_null(null_placeholders(texts, list(TEXT_LIMITS), MISSING_TEXTS))
+    unfit = {}
+    for name, _, data_type, limit in ORDER_COLUMNS:
+        value, typed = F.col(name), F.col(name).try_cast(data_type)
+        if isinstance(data_type, StringType):
+            unfit[name] = F.char_length(value) > limit
+        else:
+            is_cut = typed != value if isinstance(data_type, IntegralType) else F.lit(False)
+            unfit[name] = value.isNotNull() & (typed.isNull() | is_cut)
+    faults = [F.when(is_unfit, f"{name}: does_not_fit") for name, is_unfit in unfit.items()]
+    sound = present.select(
+        F.struct(*COLUMN_NAMES).alias("raw"),
+        F.array_compact(F.array(*faults)).alias("faults"),
+        *(F.when(~is_unfit, F.col(name)).alias(name) for name, is_unfit in unfit.items()),
+    )
+    overflows = [F.when(~fits(F.col(n), PRICE), f"{n}: does_not_fit") for n in DERIVED_NAMES]
+    reason = F.nullif(F.concat_ws("; ", "faults", *overflows), F.lit(""))
+    return _judged(with_pricing(as_order_lines(sound, carry=["raw", "faults"])), [], reason)
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    return with_amounts_as(judged.where("reason IS NULL").drop("raw", "reason"), PRICE)
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    others = other_columns(judged.drop("raw", "reason"))
+    return judged.where("reason IS NOT NULL").select(*others, "raw.*", "reason")
+
+
+def _judged(checked: DataFrame, others: list[str], reason: Column) -> DataFrame:
+    """Only an invalid row keeps its ``raw`` cells beside the clean ones."""
+    raw = F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")
+    with_reason = checked.withColumn("reason", computed_once(reason))
+    return with_reason.select(*others, *CLEAN_NAMES, raw, "reason")
 
 
 def row_problems(raw: DataFrame) -> DataFrame:

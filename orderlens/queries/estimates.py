@@ -8,7 +8,8 @@ from orderlens.operators.cleaning import with_pricing
 from orderlens.plans import estimates
 from orderlens.queries.inputs import clean_order_lines
 from orderlens.sources import tables
-from orderlens.sources.datasets import read_dataset
+from orderlens.sources.datasets import dataset_path, read_dataset
+from orderlens.sources.folders import row_place
 
 
 def approx_orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +30,9 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A thousand random lines of each category. A line is known by its file and its row there."""
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    lines = read_dataset(spark, data_dir, "order_lines").withColumn("line_id", place)
+    """A thousand random lines of each category."""
+    lines = read_dataset(spark, data_dir, "order_lines")
+    lines = lines.withColumn("line_id", row_place(spark, dataset_path(data_dir, "order_lines")))
     return estimates.scatter_sample(with_pricing(lines), F.col("line_id"))
 
 

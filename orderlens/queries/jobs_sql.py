@@ -26,6 +26,13 @@ SELECT row_id, {STORED_COLUMNS} FROM checked WHERE is_valid"""
 
 ETL_LOAD_DATABASE = f"{WITH_CHECKED_EXTRACT} SELECT {STORED_COLUMNS} FROM checked WHERE is_valid"
 
+_IN_PERIOD = "coalesce(order_date BETWEEN DATE '2023-10-15' AND DATE '2023-12-31', false)"
+
+ETL_RELOAD_PERIOD = f"""
+({with_lines()} SELECT {CLEAN_COLUMNS} FROM lines WHERE NOT {_IN_PERIOD})
+UNION ALL
+({WITH_CHECKED_EXTRACT} SELECT {CLEAN_COLUMNS} FROM checked WHERE is_valid AND {_IN_PERIOD})"""
+
 ANALYSIS_REPORT_RUN = _control_totals(
     "report",
     {

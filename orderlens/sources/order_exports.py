@@ -31,6 +31,6 @@ def read_as_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report(status: str, files: DataFrame) -> None:
-    """There is at most a short row for each file of the listing that Spark already holds."""
-    for file in sorted(files.collect()):
+    """The files arrive a partition at a time, so any number of them can be logged."""
+    for file in files.orderBy("file_name").toLocalIterator():
         log.warning("File %s is %s: %s.", file.file_name, status, file.reason)

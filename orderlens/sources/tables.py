@@ -7,7 +7,7 @@ job which ones it may take. A table can have any number of readers but one write
 """
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -64,17 +64,20 @@ def create_empty(spark: SparkSession, table: str, schema: StructType, *partition
     _create(spark, table, schema, folder.toString(), partitions)
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, table: str, wanted: Callable[[str], bool] = lambda key: True
+) -> DataFrame:
     """The table as it is now, whichever session replaced it last and however often it is later.
 
-    A backing table is reused, so a partitioned table is read from its present folders instead.
+    A backing table is reused, so a partitioned table is read from its present folders instead,
+    and of those only the ones whose partition key is ``wanted``.
     """
     spark.catalog.refreshTable(table)
     rows, suffix = spark.table(table), _view_suffix(spark, table)
     if suffix is None:
         return rows
     root, partitions = _root(spark, table), _partitions(spark, table + suffix)
-    folders = [_partition_folder(root, labels) for labels in partitions]
+    folders = [_partition_folder(root, labels) for labels in partitions if wanted(labels[PARTITION])]
     return spark.read.schema(rows.schema).parquet(*folders) if folders else rows.where("false")
 
 
@@ -162,6 +165,20 @@ def publish_partitions(staged: Staged, replacing: Collection[str] | None = None)
     spark.sql(f"{switch} AS SELECT {columns} FROM {_identifier(idle)}")
 
 
+def require_replaceable(spark: SparkSession, table: str, take_over: bool = False) -> None:
+    """Refuse a name that a partitioned table may not take, before any work is done for it."""
+    if not take_over:
+        _live_suffix(spark, table)
+
+
+def move_aside(spark: SparkSession, table: str) -> None:
+    """Free the name of a table that another tool made. It is renamed, so none of its data is lost."""
+    if spark.catalog.tableExists(table) and not _view_suffix(spark, table):
+        kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
+        new_name = _identifier(unique_name(f"{table}__replaced"))
+        spark.sql(f"ALTER {kind} {_identifier(table)} RENAME TO {new_name}")
+
+
 def read_partitioned(spark: SparkSession, table: str) -> DataFrame:
     """A table made by ``publish_partitions``, with the ``partition_key`` that prunes its files."""
     return read_table(spark, _backing_table(spark, table)).drop(_WRITE)
@@ -182,6 +199,20 @@ def append_once(
     return staged
 
 
+def fold_batches(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Let ``rows`` stand in for all batches of ``table`` up to ``batch_id``, under that number.
+
+    After a stop the older batches may still show beside them, so this suits tables in which a
+    key's latest batch wins.
+    """
+    spark, name = rows.sparkSession, _identifier(table)
+    folded = _partition_clause({BATCH: str(batch_id)}, stage(rows, table).folder)
+    spark.sql(f"ALTER TABLE {name} {folded.replace(' LOCATION ', ' SET LOCATION ', 1)}")
+    numbers = [int(labels[BATCH]) for labels in _partitions(spark, table)]
+    if older := [f"PARTITION ({BATCH} = '{number}')" for number in numbers if number < batch_id]:
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(older)}")
+
+
 def unused_folders(spark: SparkSession, table: str) -> list[str]:
     """Folders of earlier, stopped or still running writes that the table does not read from.
 
@@ -203,10 +234,10 @@ def _names(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def _root(spark: SparkSession, table: str) -> str:
-    """The folder, in its database's, that holds a table's writes."""
+    """The folder, in its database's, that holds a table's writes, apart from any managed table."""
     database, _, name = _checked(table).rpartition(".")
     location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{location}/{name.lower()}"
+    return f"{location}/{name.lower()}.versions"
 
 
 def _create(

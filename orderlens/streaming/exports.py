@@ -10,10 +10,10 @@ from orderlens.jobs.load import check_exports, files_table
 from orderlens.schema import CLEAN_SCHEMA
 from orderlens.scratch import Scratch
 from orderlens.sources import tables
+from orderlens.sources.datasets import small_table
+from orderlens.sources.folders import Folder, file_name
 from orderlens.streaming.common import ANY_FILE_AGE, start
 
-_LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
-
 
 def ingest_exports(
     spark: SparkSession,
@@ -25,31 +25,32 @@ def ingest_exports(
 ) -> StreamingQuery:
     """Watch ``folder`` and append the clean lines of each new file, with its name, to ``table``.
 
-    Files must be complete when they appear; Spark does not report one of zero bytes. Each is
-    recorded in ``<table>_files``, with a reason if refused. The stream carries only the names,
-    and the batch load reads the files, so a large one is still split over the cluster. Batches
-    are appended under their number, which ties the two tables to this ``checkpoint``.
+    Files must be complete when they appear. Each is recorded in ``<table>_files``, with a reason if
+    refused; hidden and zero-byte files, which Spark's stream does not report, are taken from the
+    folder's listing with the next batch. The stream carries only the names, and the batch load
+    reads the files, so a large one is still split over the cluster. Batches are appended under
+    their number, which ties the two tables to this ``checkpoint``.
     """
     stored = StructType([StructField("file_name", StringType()), *CLEAN_SCHEMA])
     tables.create_empty(spark, table, stored, tables.BATCH)
+    watched, recorded = Folder(spark, folder), files_table(table)
 
     def load(arrivals: DataFrame, batch_id: int) -> None:
+        unreported = watched.passed_over()
+        if spark.catalog.tableExists(recorded):
+            known = tables.read_table(spark, recorded).select(F.col("file_name").alias("known"))
+            unreported = unreported.join(known, file_name() == known.known, "left_anti")
         # Spark lists the files of a batch twice if one has a wildcard character in its name.
-        paths = sorted({row.path for row in arrivals.collect()})
-        if not paths:
+        files = {(row.file_key, False) for row in arrivals.collect()} | set(unreported.collect())
+        if not files:
             return
         with Scratch(spark) as scratch:
-            checked = check_exports(spark, paths, scratch)
+            listing = small_table(spark, list(files), unreported.schema)
+            checked = check_exports(spark, folder, scratch, only=listing)
             tables.append_once(checked.lines, table, batch_id, checked.summary.rows_loaded)
-            tables.append_once(checked.statuses, files_table(table), batch_id)
-
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_LISTING_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(folder)
-        .select("path")
-    )
+            tables.append_once(checked.statuses, recorded, batch_id)
+
+    arrivals = watched.arrivals(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return start(spark, arrivals.writeStream.foreachBatch(load), checkpoint, every)
 
 

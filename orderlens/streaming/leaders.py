@@ -4,7 +4,7 @@ Ranking all products after every batch would cost more the longer a stream runs.
 list of *contenders* is carried from batch to batch. Whatever falls off its end leaves a *bound*
 behind, a row that no unlisted product can outrank. The leaders are exact as long as no bound is
 among them. If refunds pull so many contenders down that one is, the list is rebuilt from the
-history of all totals.
+history of all totals, which is folded into one snapshot at regular intervals to keep that cheap.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,10 @@ _LEADERS = "region STRING, product_id STRING, total_sales DECIMAL(20,2), rn INT"
 class Leaderboard:
     """The top ``n`` in ``table``, with ``<table>_contenders`` and ``<table>_history`` behind it."""
 
-    def __init__(self, spark: SparkSession, table: str, n: int, reserve: int = 200) -> None:
-        self._spark, self._n, self._listed = spark, n, n + reserve
+    def __init__(
+        self, spark: SparkSession, table: str, n: int, reserve: int = 200, fold_every: int = 50
+    ) -> None:
+        self._spark, self._n, self._listed, self._fold_every = spark, n, n + reserve, fold_every
         self._table, self._contenders = table, f"{table}_contenders"
         self._history = f"{table}_history"
         tables.create_empty(spark, table, StructType.fromDDL(_LEADERS))
@@ -40,6 +42,8 @@ class Leaderboard:
             leaders = contenders.read().where(F.col("rn") <= self._n)
         tables.publish(contenders)
         tables.replace_table(leaders.drop("is_bound"), self._table)
+        if (batch_id + 1) % self._fold_every == 0:
+            tables.fold_batches(self._latest_totals(), self._history, batch_id)
 
     def _with_changes(self, changed: DataFrame) -> DataFrame:
         """A changed total replaces its product's old one. A bound stands for others, so stays."""
@@ -53,9 +57,12 @@ class Leaderboard:
         )
 
     def _all_totals(self) -> DataFrame:
+        return self._latest_totals().withColumn("is_bound", F.lit(False))
+
+    def _latest_totals(self) -> DataFrame:
         latest = F.max_by("total_sales", F.col(tables.BATCH).cast("bigint"))
         totals = tables.read_table(self._spark, self._history).groupBy(*_KEY)
-        return totals.agg(latest.alias("total_sales"), F.lit(False).alias("is_bound"))
+        return totals.agg(latest.alias("total_sales"))
 
     def _stage(self, pool: DataFrame) -> tables.Staged:
         """The head of each region's ranking, with the first row that is cut kept as a bound."""

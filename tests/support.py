@@ -90,6 +90,7 @@ def failing_once(rows):
 def write_files(folder, files):
     Path(folder).mkdir(exist_ok=True)
     for name, content in files.items():
+        (Path(folder) / name).parent.mkdir(parents=True, exist_ok=True)
         (Path(folder) / name).write_bytes(
             content if isinstance(content, bytes) else content.encode()
         )

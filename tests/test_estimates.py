@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans import estimates
 from orderlens.queries import estimates as queries
+from orderlens.sources.folders import row_place
 from tests.support import assert_rows, every_folder, select_from_lines, settings, tuples
 
 
@@ -124,3 +125,10 @@ def test_copies_of_one_line_are_drawn_one_by_one(spark):
     samples = [estimates.scatter_sample(lines, F.col("id"), seed=seed) for seed in (1, 2)]
     copies = [sample.where("profit = 1").count() for sample in samples]
     assert all(280 < count < 390 for count in copies) and copies[0] != copies[1]
+
+
+def test_every_line_of_a_partitioned_table_has_its_own_id(spark, tmp_path):
+    table = str(tmp_path / "lines")
+    rows = spark.range(0, 600, numPartitions=2).withColumn("month", F.col("id") % 12)
+    rows.write.partitionBy("month").parquet(table)
+    assert spark.read.parquet(table).select(row_place(spark, table)).distinct().count() == 600

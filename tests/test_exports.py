@@ -12,7 +12,8 @@ from orderlens.scratch import Scratch
 from orderlens.sources import order_exports
 from orderlens.sources.binding import bind_by_map, bind_by_name, broken_files
 from orderlens.sources.datasets import small_table
-from orderlens.sources.exports import read_exports, read_headers
+from orderlens.sources.exports import read_exports
+from orderlens.sources.headers import read_headers
 from orderlens.sources.wrapped_lines import join_wrapped_lines
 from tests import awkward_files, by_hand
 from tests.support import HEADER, assert_rows, csv_line, settings, tuples, write_files
@@ -81,7 +82,7 @@ def test_records_are_the_same_wherever_files_are_split(spark, tmp_path):
     files["long.csv"] = 'Order Id,b\n1,"' + "no quote on this line\n" * 30 + '"\n2,3"\n4,5\n'
     with split_every(spark, 200):
         exports = read_exports(spark, write_files(tmp_path, files))
-        found, outlines = tuples(exports.records), tuples(exports.files)
+        found, outlines = tuples(exports.records), tuples(exports.files.drop("outline"))
         headers = tuples(read_headers(spark, str(tmp_path)))
 
     parsed = {name: by_hand.header_and_data(content) for name, content in files.items()}
@@ -90,7 +91,7 @@ def test_records_are_the_same_wherever_files_are_split(spark, tmp_path):
     )
     assert dict(headers) == {name: header for name, (header, _) in parsed.items()}
     assert sorted(outlines) == sorted(
-        (name, header, len(data), max(map(len, [header, *data])), False, True)
+        (name, header, len(data), max(map(len, [header, *data])), False, True, False)
         for name, (header, data) in parsed.items()
     )
 
@@ -176,7 +177,33 @@ def test_an_empty_folder_has_no_files(spark, tmp_path):
     assert exports.files.isEmpty() and bind_by_name(exports).isEmpty()
 
 
-def test_two_files_of_one_name_are_refused(spark, tmp_path):
-    paths = [write_files(tmp_path / part, {"a.csv": HEADER}) + "/a.csv" for part in "xy"]
-    with pytest.raises(ValueError, match="a.csv"):
-        read_exports(spark, paths)
+def test_files_in_subfolders_are_known_by_their_path(spark, tmp_path):
+    files = {"x/a.csv": "Order Id\n1", "y é+%/z=1/a.csv": 'Order Id\n"2\n"', "y é+%/_b.csv": "c\n3"}
+    folder = write_files(tmp_path / "in [1]", files)
+    assert sorted(tuples(read_exports(spark, folder).records)) == [
+        ("x/a.csv", ["1"]),
+        ("y é+%/z=1/a.csv", ["2\n"]),
+    ]
+    assert sorted(tuples(read_headers(spark, folder))) == [
+        ("x/a.csv", ["Order Id"]),
+        ("y é+%/_b.csv", []),
+        ("y é+%/z=1/a.csv", ["Order Id"]),
+    ]
+    assert tuples(read_exports(spark, f"{folder}/x/a.csv").records) == [("a.csv", ["1"])]
+
+
+def test_an_unclosed_quote_gives_the_same_records_at_any_split_size(spark, tmp_path):
+    files = {"record.csv": 'Order Id\n1\n2,"open\n' + "3\n" * 200}
+    folder, found = write_files(tmp_path, files), []
+    for size in (100, 10**6):
+        with split_every(spark, size):
+            found.append(sorted(tuples(read_exports(spark, folder).records)))
+    assert found == [[("record.csv", ["1"]), ("record.csv", ["2", "open"])]] * 2
+
+
+def test_only_the_start_of_a_file_is_read_for_its_header(spark, tmp_path):
+    # The file is deliberately cut off, so reading it to the end would fail.
+    rest = random.Random(0).randbytes(4_000_000).hex()
+    cut_off = gzip.compress(f'"A\nB",c\n{rest}'.encode(), 1)[:-1000]
+    folder = write_files(tmp_path, {"long.csv.gz": cut_off})
+    assert tuples(read_headers(spark, folder)) == [("long.csv.gz", ["A\nB", "c"])]

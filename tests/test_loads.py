@@ -1,14 +1,26 @@
 """The full loads, from CSV exports and from landed rows."""
 
+import datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
-from orderlens.jobs import load, publish
-from orderlens.schema import CLEAN_SCHEMA
+from orderlens.jobs import corrections, load, publish
+from orderlens.schema import CLEAN_SCHEMA, HEADER_MAP
 from orderlens.sources import tables
 from tests import awkward_files, by_hand
-from tests.support import HEADER, assert_rows, csv_line, landed_frame, text_row, tuples, write_files
+from tests.support import (
+    HEADER,
+    assert_rows,
+    clean_frame,
+    csv_line,
+    landed_frame,
+    line,
+    text_row,
+    tuples,
+    write_files,
+)
 
 FILES = awkward_files.order_exports()
 
@@ -77,7 +89,7 @@ def test_a_sound_delivery_empties_the_quarantine(spark, database):
 
 
 def test_lost_rows_stop_a_load_before_anything_is_published(spark, database, monkeypatch):
-    monkeypatch.setattr(load, "invalid_rows", lambda raw: raw.limit(0))
+    monkeypatch.setattr(load, "rejected", lambda judged: judged.limit(0))
     with pytest.raises(tables.RowCountMismatch):
         raw = landed_frame(spark, [text_row(quantity="x")])
         load.load_with_quarantine(raw, f"{database}.lines", f"{database}.quarantine")
@@ -110,9 +122,71 @@ def test_the_dashboard_can_do_without_a_load(spark, database, tmp_path):
     assert spark.table(f"{database}.skipped_files").count() == skipped
 
 
-def test_results_are_published_together_or_not_at_all(spark, database):
+def test_no_result_is_published_unless_all_could_be_written(spark, database):
     publish.write_all(spark, {"a": spark.range(1), "b": spark.range(1)}, database)
     failing = spark.range(2).where("assert_true(id < 1) IS NULL")
     with pytest.raises(Exception, match="is not true"):
         publish.write_all(spark, {"a": spark.range(5), "b": failing}, database)
     assert tables.read_table(spark, f"{database}.a").count() == 1
+
+
+def test_every_file_in_the_folder_gets_a_status(spark, database, tmp_path):
+    good = f"{HEADER}\n{csv_line()}"
+    files = {"a.csv": good, "_b.csv": good, "2023/c.csv": good, "2023/.d/e.csv": good, "f.csv": ""}
+    result = load.load_exports(spark, write_files(tmp_path, files), database, "lines")
+    assert (result.files_loaded, result.files_refused, result.rows_loaded) == (2, 3, 2)
+    assert dict(tuples(spark.table(f"{database}.lines_files").select("file_name", "status"))) == {
+        "a.csv": "loaded",
+        "_b.csv": "hidden",
+        "2023/c.csv": "loaded",
+        "2023/.d": "hidden",
+        "f.csv": "broken",
+    }
+
+
+def test_typed_rows_take_over_a_table_only_when_allowed(spark, database):
+    late, nan = datetime.datetime(2023, 1, 15, 23, 30), float("nan")
+    ordinary = line(order_date=late) | {"cost_price": 6.0, "list_price": 10.0, "quantity": 1.0}
+    changes = [
+        {"list_price": 0.1 + 0.2, "cost_price": nan, "quantity": nan, "city": "N/A", "state": " x"},
+        {"city": "x" * 101},
+        {"quantity": 2.5, "cost_price": float("inf")},
+        {"list_price": 99_999_999.0, "discount_percent": -100},
+    ]
+    rows = spark.createDataFrame(pa.Table.from_pylist([ordinary | changed for changed in changes]))
+    rows, table, quarantine = rows.toDF(*HEADER_MAP), f"{database}.lines", f"{database}.quarantine"
+    spark.range(2).write.saveAsTable(table)
+    with pytest.raises(ValueError, match="not stored in partitions"):
+        load.load_typed(rows.where("raise_error('read') IS NULL"), table, quarantine)
+    assert_rows(spark.table(table), [(0,), (1,)])
+
+    assert load.load_typed(rows, table, quarantine, take_over=True) == load.RowLoad(4, 3, 1, True)
+    stored = line(list_price="0.30", cost_price=None, quantity=None, city=None, state=" x")
+    assert_rows(tables.read_table(spark, table), clean_frame(spark, [stored]))
+    assert sorted(row.reason for row in spark.table(quarantine).collect()) == [
+        "city: does_not_fit",
+        "cost_price: does_not_fit; quantity: does_not_fit",
+        "sale_price: does_not_fit; profit: does_not_fit",
+    ]
+    (kept,) = [t.name for t in spark.catalog.listTables(database) if "__replaced" in t.name]
+    assert_rows(spark.table(f"{database}.{kept}"), [(0,), (1,)])
+
+
+def test_a_period_is_reloaded_without_touching_other_months(spark, database, monkeypatch):
+    table, days = f"{database}.lines", ["2023-01-09", "2023-01-10", "2023-02-28", "2023-03-01", None]
+    stored = [line(order_id=number, order_date=day) for number, day in enumerate(days)]
+    load.store_lines(clean_frame(spark, stored), table)
+    untouched = {path for path in tables.read_table(spark, table).inputFiles() if "3-03/" in path}
+    fresh = [("7", "2023-01-20", "1"), ("8", "2023-01-09", "1"), ("9", "2023-01-20", "x")]
+    raw = landed_frame(spark, [text_row(order_id=k, order_date=d, quantity=q) for k, d, q in fresh])
+    period = datetime.date(2023, 1, 10), datetime.date(2023, 2, 28)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "publish_partitions", stop)
+        corrections.reload_period(raw, table, *period)
+    assert order_ids(spark, table) == [0, 1, 2, 3, 4]
+    for removed in (2, 1):
+        result = corrections.reload_period(raw, table, *period)
+        assert result == corrections.PeriodReload(removed, lines_added=1, rows_not_loaded=2)
+        assert order_ids(spark, table) == [0, 3, 4, 7]
+    assert untouched and untouched < set(tables.read_table(spark, table).inputFiles())

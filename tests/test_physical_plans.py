@@ -5,14 +5,19 @@ from inspect import getmembers, isfunction
 
 import pytest
 
-from orderlens.operators.cleaning import clean_as_dashboard
+from orderlens.jobs import corrections, load
+from orderlens.operators.changes import winning_changes
+from orderlens.operators.cleaning import clean_as_dashboard, clean_lines
 from orderlens.operators.slicers import Selection, slice_lines
 from orderlens.operators.validation import valid_rows
 from orderlens.plans.export_checks import check_records, file_statuses
 from orderlens.queries import analyses, cleaning, dashboard, inputs, reports
+from orderlens.sources import exports as export_reader
+from orderlens.sources import tables
 from orderlens.sources.binding import bind_by_map, bind_by_name
+from orderlens.sources.datasets import read_dataset
 from orderlens.sources.exports import read_exports
-from tests.support import HEADER, csv_line, settings, write_files
+from tests.support import HEADER, assert_rows, csv_line, settings, write_files
 
 # HotSpot does not compile a method with more bytes of bytecode than this.
 JIT_LIMIT = 8000
@@ -76,3 +81,43 @@ def test_plain_exports_are_not_shuffled_and_their_code_gets_compiled(spark, tmp_
         for rows in (main.select("*"), mapped, statuses):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
             assert max(map(int, sizes)) < JIT_LIMIT
+
+
+def test_without_broadcasts_records_are_shuffled_once_by_byte_range(
+    spark, tmp_path, plan, monkeypatch
+):
+    monkeypatch.setattr(export_reader, "RANGE_BYTES", 4000)
+    plain, wrapped = f"{csv_line()}\n", csv_line(city='"a\nb"') + "\n"
+    files = {"large.csv": f"{HEADER}\n{plain * 500}", "wrapped.csv": f"{HEADER}\n{wrapped * 100}"}
+    tuned = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.files.maxPartitionBytes": 3000,
+        "spark.sql.files.openCostInBytes": 0,
+    }
+    with settings(spark, tuned):
+        rows = bind_by_name(read_exports(spark, write_files(tmp_path, files)))
+        text = plan(valid_rows(rows))
+        tasks = rows.where("file_name = 'large.csv'").selectExpr("spark_partition_id()")
+        assert rows.count() == 600 and tasks.distinct().count() > 2
+    # One exchange for the records, and one for the rows of their files.
+    assert len(re.findall(r"Exchange hashpartitioning\(file_key#\d+, range#", text)) == 2
+    assert text.count("Exchange") == 2 and ".csv" not in text
+
+
+def test_a_summary_refresh_pushes_its_months_to_the_scan(spark, sample_dir, plan):
+    lines = inputs.clean_order_lines(spark, sample_dir)
+    winners = clean_lines(winning_changes(read_dataset(spark, sample_dir, "order_changes")))
+    by_month = lines.withColumn(tables.PARTITION, load.month_partition())
+    months, corrected = corrections.correct_months(by_month, winners)
+    assert f"GreaterThanOrEqual(order_date,{months[0]}-01)" in plan(corrected)
+
+
+def test_a_year_slicer_opens_only_that_years_folders(spark, sample_dir, database):
+    lines, selection = inputs.clean_order_lines(spark, sample_dir), Selection([2023, None], ["East"])
+    load.store_lines(lines, f"{database}.lines")
+    sliced = load.read_lines(spark, f"{database}.lines", selection)
+    folders = {re.search("partition_key=([^-/]+)", path)[1] for path in sliced.inputFiles()}
+    assert folders == {"2023", "undated"}
+    assert_rows(sliced, slice_lines(lines, selection))
+    assert load.read_lines(spark, f"{database}.lines").count() == lines.count()

@@ -57,8 +57,9 @@ def test_batches_and_restarts_do_not_matter(
 ):
     folder, table = tmp_path / "feed", f"{database}.result"
 
-    def catch_up():
+    def catch_up(stop_when="false"):
         messages = read_parquet_stream(spark, str(folder), MESSAGE_SCHEMA, files_per_batch=1)
+        messages = messages.where(f"assert_true(NOT ({stop_when}), 'stopped by the test') IS NULL")
         job(messages, table, str(tmp_path / "checkpoint")).awaitTermination()
 
     deliver(folder, 0, TABLES["order_feed"][0::3], MESSAGE_SCHEMA)
@@ -67,7 +68,9 @@ def test_batches_and_restarts_do_not_matter(
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             catch_up()
     else:
-        catch_up()
+        last_message = TABLES["order_feed"][0::3][-1]["message_id"]
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            catch_up(stop_when=f"message_id = {last_message}")
     for number in (1, 2):
         deliver(folder, number, TABLES["order_feed"][number::3], MESSAGE_SCHEMA)
     catch_up()
@@ -91,7 +94,7 @@ def test_a_refund_pushes_a_product_out_of_the_top(spark, database, tmp_path):
 
 def test_leaders_stay_exact_when_refunds_use_up_the_reserve(spark, database, monkeypatch):
     rng, totals, rebuilds = random.Random(2), {}, []
-    board = Leaderboard(spark, f"{database}.leaders", n=2, reserve=2)
+    board = Leaderboard(spark, f"{database}.leaders", n=2, reserve=2, fold_every=4)
     all_totals = board._all_totals
     monkeypatch.setattr(board, "_all_totals", lambda: rebuilds.append(1) or all_totals())
 
@@ -111,6 +114,7 @@ def test_leaders_stay_exact_when_refunds_use_up_the_reserve(spark, database, mon
         for _ in range(2 if batch_id % 4 == 3 else 1):
             board.update(batch, batch_id)
         assert_rows(spark.table(f"{database}.leaders"), leaders("East") + leaders(None))
+        assert spark.sql(f"SHOW PARTITIONS {database}.leaders_history").count() <= 4
     assert 0 < len(rebuilds) < 8
 
 
@@ -158,7 +162,8 @@ def test_an_older_change_never_undoes_a_newer_one(
 
 
 def test_each_landed_file_is_loaded_whole_and_once(spark, database, tmp_path, monkeypatch):
-    files = {name: text for name, text in awkward_files.order_exports().items() if text}
+    files = awkward_files.order_exports()
+    files |= {"2023/late.csv": files["resent.csv"], "2023/_hidden.csv": files["resent.csv"]}
     names = random.Random(1).sample(sorted(files), len(files))
     folder, table = tmp_path / "exports", f"{database}.lines"
 
@@ -172,7 +177,12 @@ def test_each_landed_file_is_loaded_whole_and_once(spark, database, tmp_path, mo
     write_files(folder, {name: files[name] for name in names[10:]})
     catch_up()
 
+    files["also empty.csv"] = ""
+    write_files(folder, {"also empty.csv": ""})
+    catch_up()
+
     stored = {name: by_hand.loaded_rows(content) for name, content in files.items()}
+    stored["2023/_hidden.csv"] = None
     assert_rows(
         tables.read_table(spark, table).select("file_name", *CLEAN_NAMES),
         [(name, *row.values()) for name, rows in stored.items() for row in rows or []],
