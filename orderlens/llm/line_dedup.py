@@ -7,7 +7,6 @@ picks a shard and a slot, where a 64-bit fingerprint and the number of documents
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -80,18 +79,21 @@ def build_line_index(texts: DataFrame, floor: int, shard_keys: int) -> DataFrame
     """
     with Scratch(texts.sparkSession) as scratch:
         counted = _hashed_lines(texts).where("is_first").groupBy("key", "fingerprint").count()
-        counted = settle(counted.where(F.col("count") >= floor), scratch)
-        shards = max(1, math.ceil(counted.count() / shard_keys))
+        counted, is_indexed = settle(counted, scratch), F.col("count") >= floor
+        indexed, strangers = counted.agg(F.count_if(is_indexed), F.count_if(~is_indexed)).first()
+        shards = max(1, math.ceil(indexed / shard_keys))
 
         def build(keys: pa.Table) -> pa.Table:
             columns = [keys[name].to_numpy() for name in ("key", "fingerprint", "count")]
             table = CountTable.build(*columns)
-            about = {"shard": keys["shard"][:1], "shards": [shards], "probes": [columns[2].sum()]}
+            probes = columns[2].sum() + strangers // shards
+            about = {"shard": keys["shard"][:1], "shards": [shards], "probes": [probes]}
             return pa.table(about | {k: [v.tobytes()] for k, v in table._asdict().items()})
 
         parts = ", ".join(f"{name} binary" for name in CountTable._fields)
-        by_shard = counted.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
-        return settle(by_shard.applyInArrow(build, f"shard long, shards long, probes long, {parts}"))
+        schema = f"shard long, shards long, probes long, {parts}"
+        sharded = counted.where(is_indexed).withColumn("shard", F.pmod("key", F.lit(shards)))
+        return settle(sharded.groupBy("shard").applyInArrow(build, schema))
 
 
 def _probe_shards(texts: DataFrame, index: DataFrame, shards: int, least: int) -> DataFrame:
@@ -195,7 +197,7 @@ def _rewritten(
         for number in numbers:
             stays[number] = False
         texts.append(b"\n".join(compress(document, stays)))
-    counts = map(partial(pa.array, type=pa.int64()), (map(len, lines), map(len, dropped)))
+    counts = [pa.array(map(len, lists), pa.int64()) for lists in (lines, dropped)]
     others = chunk.drop_columns("text")
     columns = [*others.columns, pa.array(texts, pa.binary()), *counts]
     return pa.record_batch(columns, [*others.schema.names, *RESULT_COLUMNS])

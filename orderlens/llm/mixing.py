@@ -53,9 +53,8 @@ def mix_sources(
         wanted = numbered.where(F.col("source").isin(*sources) | F.col("source").isNull())
         sizes = dict(wanted.groupBy("source").count().collect())
         lacking = [math.ceil(sizes.get(source, 0) / block_documents) for source in sources]
-        slots = min(
-            (k // len(own) * period + own[k % len(own)] for k, own in zip(lacking, turns)), default=0
-        )
+        ends = zip(lacking, turns, strict=True)
+        slots = min((k // len(own) * period + own[k % len(own)] for k, own in ends), default=0)
 
     # Both tables have at most one row per slot of the period.
     spark = docs.sparkSession
@@ -136,7 +135,8 @@ def _numbered(docs: DataFrame, seed: int) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         drawn = F.xxhash64("doc_id", F.lit(seed)).alias("drawn")
         stored = settle(docs.select("doc_id", F.col("source").cast("string"), drawn), scratch)
-        slices = max(4 * shuffle_partitions(docs.sparkSession), stored.count() // DOCUMENTS_PER_SLICE)
+        slices = stored.count() // DOCUMENTS_PER_SLICE
+        slices = max(slices, 4 * shuffle_partitions(docs.sparkSession))
         sliced = stored.withColumn("slice", F.shiftright("drawn", 64 - slices.bit_length()))
 
         earlier = Window.partitionBy("source").orderBy("slice")
@@ -146,8 +146,8 @@ def _numbered(docs: DataFrame, seed: int) -> DataFrame:
             F.col("slice").alias("of_slice"),
             (F.sum("count").over(earlier) - F.col("count")).alias("before"),
         )
-        same = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("slice") == F.col("of_slice"))
-        within = F.row_number().over(Window.partitionBy("source", "slice").orderBy("drawn", "doc_id"))
-        ranked = sliced.withColumn("within", within).join(offsets, same)
+        in_slice = Window.partitionBy("source", "slice").orderBy("drawn", "doc_id")
+        ranked = sliced.withColumn("within", F.row_number().over(in_slice))
+        ranked = ranked.join(offsets, F.expr("source <=> of_source AND slice = of_slice"))
         number = F.col("before") + F.col("within") - 1
         return settle(ranked.select("doc_id", "source", number.alias("number")))

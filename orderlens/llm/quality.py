@@ -101,8 +101,8 @@ def _repeated_words(windows: Column) -> Column:
 
 def _multiples() -> Column:
     """Each rule's measure as a multiple of its limit, beside its name."""
-    rules = RULES.items()
-    return F.array(*(F.struct(F.expr(value) / limit, F.lit(name)) for name, (value, limit) in rules))
+    multiples = {name: F.expr(value) / limit for name, (value, limit) in RULES.items()}
+    return F.array(*(F.struct(multiple, F.lit(name)) for name, multiple in multiples.items()))
 
 
 def _severity() -> Column:

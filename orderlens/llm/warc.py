@@ -100,7 +100,11 @@ def _member(page_id: int, url: bytes, html: bytes, date: str) -> bytes:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file below ``folder`` as its relative path ``file`` and its ``content``, up to 2 GB."""
+    """Each file below ``folder`` as its relative path ``file`` and its ``content``.
+
+    A file is read by one task and may have up to 2 GB; WARC files are by custom 1 GB at most.
+    Names that start with ``_`` or ``.`` are not part of a replica.
+    """
     file_system, path = hadoop_path(spark, folder)
     prefix = file_system.makeQualified(path).toString()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
@@ -128,8 +132,8 @@ def spans(content: memoryview) -> Iterator[Span]:
             continue
         if start.start() > unread:
             yield Span(unread, start.start() - unread, False, None)
-        uri = URI_FIELD.search(header)
-        yield Span(start.start(), end - start.start(), True, uri and uri[1].decode(errors="replace"))
+        uri = (field := URI_FIELD.search(header)) and field[1].decode(errors="replace")
+        yield Span(start.start(), end - start.start(), True, uri)
         position = unread = end
     if unread < len(content):
         yield Span(unread, len(content) - unread, False, None)
