@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that ten or more documents share. No document goes; null text becomes empty."""
+    """Drop the lines that ten or more documents share. No document goes; null becomes empty."""
     cut = line_dedup.drop_common_lines(docs, min_documents=10, carry=("lang", "source"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
