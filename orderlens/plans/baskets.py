@@ -37,10 +37,11 @@ def bought_together(
         .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
         .where(F.size("products") > 1)
     )
-    largest = baskets.where(F.size("products") > large).orderBy(F.size("products").desc(), "order_id")
+    size = F.size("products")
+    largest = baskets.where(size > large).orderBy(size.desc(), "order_id")
     largest = scratch.keep(largest.limit(min(needed - 1, _MOST_LARGE_ORDERS)))
 
-    later = F.slice("products", F.col("place") + 2, F.size("products"))
+    later = F.slice("products", F.col("place") + 2, size)
     candidates = (
         baskets.join(largest, "order_id", "left_anti")
         .select("products", F.posexplode("products").alias("place", "product_a"))

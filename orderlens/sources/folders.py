@@ -52,7 +52,8 @@ class Folder:
     def listing(self, files: DataFrame) -> DataFrame:
         """The files behind ``files``, from the list that Spark holds, and the hidden ones."""
         # As one text the list takes one call to the JVM, instead of one for each file.
-        uris = self.spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", files._jdf.inputFiles())
+        strings = self.spark._jvm.org.apache.hadoop.util.StringUtils
+        uris = strings.join("\n", files._jdf.inputFiles())
         paths = re.findall(r"^[^:/]+:(?://[^/]*)?(.*)", uris, re.MULTILINE)
         rows = [(path[len(self._raw_root) + 1 :], False) for path in paths]
         rows += [(key, True) for key in self._hidden_keys()]

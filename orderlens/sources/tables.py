@@ -77,7 +77,8 @@ def read_table(
     if suffix is None:
         return rows
     root, partitions = _root(spark, table), _partitions(spark, table + suffix)
-    folders = [_partition_folder(root, labels) for labels in partitions if wanted(labels[PARTITION])]
+    partitions = [labels for labels in partitions if wanted(labels[PARTITION])]
+    folders = [_partition_folder(root, labels) for labels in partitions]
     return spark.read.schema(rows.schema).parquet(*folders) if folders else rows.where("false")
 
 
@@ -172,7 +173,7 @@ def require_replaceable(spark: SparkSession, table: str, take_over: bool = False
 
 
 def move_aside(spark: SparkSession, table: str) -> None:
-    """Free the name of a table that another tool made. It is renamed, so none of its data is lost."""
+    """Free the name of a table that another tool made. It is renamed, so no data is lost."""
     if spark.catalog.tableExists(table) and not _view_suffix(spark, table):
         kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
         new_name = _identifier(unique_name(f"{table}__replaced"))

@@ -178,7 +178,7 @@ def test_an_empty_folder_has_no_files(spark, tmp_path):
 
 
 def test_files_in_subfolders_are_known_by_their_path(spark, tmp_path):
-    files = {"x/a.csv": "Order Id\n1", "y é+%/z=1/a.csv": 'Order Id\n"2\n"', "y é+%/_b.csv": "c\n3"}
+    files = {"x/a.csv": "Order Id\n1", "y é+%/z=1/a.csv": 'Order Id\n"2\n"', "y é+%/_b.csv": "c"}
     folder = write_files(tmp_path / "in [1]", files)
     assert sorted(tuples(read_exports(spark, folder).records)) == [
         ("x/a.csv", ["1"]),

@@ -173,7 +173,8 @@ def test_typed_rows_take_over_a_table_only_when_allowed(spark, database):
 
 
 def test_a_period_is_reloaded_without_touching_other_months(spark, database, monkeypatch):
-    table, days = f"{database}.lines", ["2023-01-09", "2023-01-10", "2023-02-28", "2023-03-01", None]
+    table = f"{database}.lines"
+    days = ["2023-01-09", "2023-01-10", "2023-02-28", "2023-03-01", None]
     stored = [line(order_id=number, order_date=day) for number, day in enumerate(days)]
     load.store_lines(clean_frame(spark, stored), table)
     untouched = {path for path in tables.read_table(spark, table).inputFiles() if "3-03/" in path}

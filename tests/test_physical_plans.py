@@ -114,7 +114,8 @@ def test_a_summary_refresh_pushes_its_months_to_the_scan(spark, sample_dir, plan
 
 
 def test_a_year_slicer_opens_only_that_years_folders(spark, sample_dir, database):
-    lines, selection = inputs.clean_order_lines(spark, sample_dir), Selection([2023, None], ["East"])
+    lines = inputs.clean_order_lines(spark, sample_dir)
+    selection = Selection([2023, None], ["East"])
     load.store_lines(lines, f"{database}.lines")
     sliced = load.read_lines(spark, f"{database}.lines", selection)
     folders = {re.search("partition_key=([^-/]+)", path)[1] for path in sliced.inputFiles()}
