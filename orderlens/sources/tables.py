@@ -195,8 +195,10 @@ def append_once(
     spark = rows.sparkSession
     create_empty(spark, table, rows.schema, BATCH)
     staged = stage(rows, table, expected_rows=expected_rows)
-    partition = _partition_clause({BATCH: str(batch_id)}, staged.folder)
-    spark.sql(f"ALTER TABLE {_identifier(table)} ADD IF NOT EXISTS {partition}")
+    # Spark's in-memory catalog lets ADD IF NOT EXISTS replace a partition, so look first.
+    name, labels = _identifier(table), {BATCH: str(batch_id)}
+    if not spark.sql(f"SHOW PARTITIONS {name} PARTITION ({BATCH} = '{batch_id}')").collect():
+        spark.sql(f"ALTER TABLE {name} ADD {_partition_clause(labels, staged.folder)}")
     return staged
 
 

@@ -1,10 +1,11 @@
 """What the streaming jobs share: the file source, exact deduplication and starting a query."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -40,18 +41,19 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     There is no watermark, since one would drop late rows or let late copies through. Streaming
     deduplication has no partial step, so copies are first thinned out within each Arrow batch;
-    otherwise all copies of a hot key would be shuffled to one task.
+    otherwise all copies of a hot key would be shuffled to one task. Only the keys go to Python.
     """
-    keys = list(keys)
 
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch.select(keys)])
-            numbered = rows.append_column("row", pa.array(np.arange(batch.num_rows)))
-            first = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(first["row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(key: pa.Array) -> pa.Array:
+        rows = pa.Table.from_struct_array(key).append_column("row", [np.arange(len(key))])
+        first = rows.group_by(rows.column_names[:-1], use_threads=False).aggregate([("row", "min")])
+        is_first = np.zeros(len(key), bool)
+        is_first[first["row_min"].to_numpy()] = True
+        return pa.array(is_first)
 
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(keys)
+    thinned = stream.where(is_first_in_batch.asNondeterministic()(F.struct(*keys)))
+    return thinned.dropDuplicates(list(keys))
 
 
 def start(
