@@ -1,9 +1,10 @@
 """Toxicity by a string-kernel support vector machine that sees through disguised spellings.
 
-A sentence is as toxic as its worst word and a text as its worst sentence, so an insult is not
-diluted by the pages around it. The machine is trained on labelled sentences, each represented by
-its worst word. Labels may also be given for whole documents: all sentences of a clean one are
-clean, and which sentences make a toxic one toxic is inferred along with the machine.
+The machine is trained on labelled sentences, each represented by its worst word. Labels may also
+be given for whole documents: all sentences of a clean one are clean, and which sentences make a
+toxic one toxic is inferred along with the machine. A text's score is a logistic curve, fitted to
+the same labels, of its worst margin and of whether that is more than a lone look-alike. Neither is
+diluted by the clean pages around two insults.
 """
 
 import re
@@ -28,6 +29,16 @@ CHUNK_BYTES = 6 << 20
 ROUNDS = 3
 HARD_WORDS_PER_ROUND = 1000
 COST = 10.0
+
+# A word counts as toxic to a degree that rises steeply around margin 0. Two such words, or one in
+# a hundred, are no accident.
+STEEPNESS = 6
+CLEAN_MARGIN = -0.5
+LOWEST_MARGIN = -1.5
+ENOUGH_WORDS = 2
+ENOUGH_SHARE = 0.01
+
+# The curve that gives every text the score 0.
 NEVER = np.array([0.0, 0.0, -np.inf])
 
 
@@ -102,7 +113,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def fit_texts(texts: Sequence[bytes], is_toxic: np.ndarray, landmarks: int) -> ToxicityModel:
     """Fit on a bounded sample of labelled sentences or documents."""
-    different = _without_near_copies(texts)
+    different = _without_near_copies(texts, is_toxic)
     texts, is_toxic = [texts[row] for row in different], is_toxic[different]
     split = [SENTENCE_END.split(text) for text in texts]
     text_of = np.repeat(np.arange(len(texts)), [len(sentences) for sentences in split])
@@ -154,13 +165,14 @@ def fit_texts(texts: Sequence[bytes], is_toxic: np.ndarray, landmarks: int) -> T
     return ToxicityModel(weights, bias, _platt(summary, is_toxic[filled]))
 
 
-def _without_near_copies(texts: Sequence[bytes]) -> list[int]:
+def _without_near_copies(texts: Sequence[bytes], is_toxic: np.ndarray) -> list[int]:
     """The first of each family, so that one text in many copies does not pass for a pattern."""
     multipliers, seen, different = shingles.permutations(16), set(), []
     for chunk in arrays.slices(np.array([len(text) for text in texts]), 1 << 20):
         sets = shingles.shingle_sets(pa.array(texts[chunk], pa.binary()), 5)
         for row, own in enumerate(sets, chunk.start):
-            bands = set(map(tuple, shingles.min_hashes(own, multipliers).reshape(-1, 2).tolist()))
+            pairs = shingles.min_hashes(own, multipliers).reshape(-1, 2).tolist()
+            bands = {(is_toxic[row], *pair) for pair in pairs}
             if seen.isdisjoint(bands):
                 different.append(row)
             seen |= bands
@@ -170,12 +182,13 @@ def _without_near_copies(texts: Sequence[bytes]) -> list[int]:
 def _summary(
     margins: np.ndarray, occurrences: np.ndarray, owners: np.ndarray, worst: np.ndarray
 ) -> np.ndarray:
-    """For each text with words: its worst margin, how dense its toxic words are, and a 1."""
+    """For each text with words: its worst margin, its support by toxic words (0 to 1), and a 1."""
+    degrees = np.where(margins > CLEAN_MARGIN, _logistic(STEEPNESS * margins), 0)
     counts = np.bincount(owners)
-    toxic = np.bincount(owners, _logistic(6 * margins)[occurrences] * (margins > -0.5)[occurrences])
-    toxic, counts = toxic[counts > 0], counts[counts > 0]
-    density = np.minimum(np.maximum(toxic / 2, 100 * toxic / counts), 1)
-    return np.column_stack([np.maximum(margins[worst], -1.5), density, np.ones(len(worst))])
+    toxic, counts = np.bincount(owners, degrees[occurrences])[counts > 0], counts[counts > 0]
+    support = np.minimum(toxic / np.minimum(ENOUGH_WORDS, ENOUGH_SHARE * counts), 1)
+    highest = np.maximum(margins[worst], LOWEST_MARGIN)
+    return np.column_stack([highest, support, np.ones(len(worst))])
 
 
 def _evidence(words: np.ndarray, toxic_rates: np.ndarray, clean_rates: np.ndarray) -> np.ndarray:
