@@ -1,35 +1,36 @@
-"""Connected components of links between documents, by alternating large-star and small-star."""
+"""Connected components of links between documents, by hooking and pointer jumping."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import settle
+from orderlens.llm.corpus import broadcast_if_small, settle
 from orderlens.scratch import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``high, low`` for each linked id, where ``low`` is the smallest id it can reach.
 
-    ``links`` are pairs with ``high > low``. The smallest id of a component has no row. Each round
-    re-hangs neighbours on the smallest id they have in common, until only stars are left, which
-    takes rounds in the logarithm of the longest chain. A node's neighbours meet only in a partial
-    aggregate and a join, so a huge star is no problem. Every round is stored in ``scratch``.
+    ``links`` are pairs with ``high > low``. The smallest id of a component has no row. In each
+    round a node's parent is its smallest neighbour, if that is smaller; the node is hung on its
+    grandparent, and every other link is moved up to the nodes above its ends. Chains thus halve,
+    and it ends when only stars are left. A node's neighbours meet only in a partial aggregate and
+    in joins that Spark can split, so a huge star is no problem. Every round is stored.
     """
-    links = settle(links.select("high", "low").distinct(), scratch)
-    while not _are_stars(links):
-        # Large star: each node's larger neighbours move to its smallest neighbour, if it has one.
-        lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-        moved = links.join(lowest, "low", "left")
-        moved = moved.select("high", F.coalesce("lowest", "low").alias("low"))
-        # Small star: each node and its smaller neighbours move to the smallest of those.
-        lowest = moved.groupBy("high").agg(F.min("low").alias("lowest"))
-        mover = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        moved = moved.join(lowest, "high").select(mover.alias("high"), F.col("lowest").alias("low"))
-        links = settle(moved.distinct(), scratch)
-    return links
-
-
-def _are_stars(links: DataFrame) -> bool:
-    ends = links.selectExpr("stack(2, high, 1, 0, low, 0, 1) AS (node, up, down)")
-    degrees = ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles"))
-    return degrees.where("roles > 1").count() == 0
+    links = settle(links.select("high", "low"), scratch)
+    while True:
+        parents = settle(links.groupBy("high").agg(F.min("low").alias("low")), scratch)
+        look_up = broadcast_if_small(parents)
+        traced = (
+            links.join(look_up.toDF("high", "parent"), "high")
+            .join(look_up.toDF("parent", "grandparent"), "parent", "left")
+            .join(look_up.toDF("low", "above_low"), "low", "left")
+        )
+        top, other = F.coalesce("grandparent", "parent"), F.coalesce("above_low", "low")
+        is_own = F.col("low") == F.col("parent")
+        moves = Observation()
+        moved = traced.observe(moves, F.count_if(~is_own | (top != F.col("low"))).alias("links"))
+        high = F.when(is_own, F.col("high")).otherwise(F.greatest(top, other))
+        moved = moved.select(high.alias("high"), F.least(top, other).alias("low"))
+        links = settle(moved.where("high > low"), scratch)
+        if links.isEmpty() or not moves.get["links"]:
+            return parents

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from orderlens.scratch import Scratch
 
-# Rows of a few numbers each: about 100 MB as a hash table.
-BROADCAST_ROWS = 2_000_000
+# Rows of a few numbers each: about 64 MB as a hash table.
+BROADCAST_ROWS = 1_000_000
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

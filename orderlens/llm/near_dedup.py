@@ -60,9 +60,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         sets = signed.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared)
         sets = settle(sets, scratch)
 
-        entries = settle(_bucket_entries(sets), scratch)
+        entries = settle(_bucket_entries(sets, scratch), scratch)
         with_leader = entries.select("doc_id", F.col("leader").alias("other"))
-        stars = connected_components(_confirm(with_leader, sets, texts, similarity, scratch), scratch)
+        links = _confirm(with_leader, sets, texts, similarity, scratch)
+        stars = connected_components(links, scratch)
 
         remaining = _remaining_pairs(entries, stars, texts, similarity, scratch)
         links = _confirm(remaining, sets, texts, similarity, scratch)
@@ -106,7 +107,16 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sign, schema)
 
 
-def _bucket_entries(sets: DataFrame) -> DataFrame:
+def _with_totals(rows: DataFrame, totals: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Join rows with figures aggregated from them.
+
+    The figures are stored first. Joined straight from their aggregation they would pin the join to
+    its partitions, and Spark could no longer split the rows of a hot key over several tasks.
+    """
+    return rows.join(broadcast_if_small(settle(totals, scratch)), key)
+
+
+def _bucket_entries(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """``key, doc_id, n, leader`` for every member of a bucket but its leader.
 
     A table key can collide only if both its halves do, so keys are formed only from half keys that
@@ -115,10 +125,11 @@ def _bucket_entries(sets: DataFrame) -> DataFrame:
     halves = sets.select("doc_id", "n", F.explode("halves").alias("half"))
     popular = halves.groupBy("half").count().where("count > 1")
     members = (
-        halves.join(popular, "half")
+        _with_totals(halves, popular, "half", scratch)
         .groupBy("doc_id", "n")
         .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("fame"))
     )
+    members = settle(members.where(F.size("halves") > 1), scratch)
     keyed = members.select("*", F.posexplode("halves").alias("at", "first")).select(
         "doc_id",
         "n",
@@ -131,7 +142,7 @@ def _bucket_entries(sets: DataFrame) -> DataFrame:
         F.max_by("doc_id", "fame").alias("leader"), F.count("*").alias("size")
     )
     leaders = leaders.where("size > 1").drop("size")
-    return keyed.join(leaders, "key").where("doc_id <> leader").drop("fame")
+    return _with_totals(keyed, leaders, "key", scratch).where("doc_id <> leader").drop("fame")
 
 
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
@@ -145,11 +156,20 @@ def _remaining_pairs(
 ) -> DataFrame:
     """Candidates for every link between different components that share a bucket."""
     members = _with_component(entries.drop("leader"), stars).withColumn("at", F.lit(0))
-    mixed = settle(_in_mixed_buckets(members), scratch)
+    parts, mixed = _mixed_buckets(members, scratch)
     is_small = F.col("size") <= similarity.small_bucket
-    crowded = settle(mixed.where(~is_small).select("doc_id", "component").distinct(), scratch)
-    rarest = settle(_rarest_shingles(texts, crowded, similarity), scratch)
-    buckets = mixed.where(is_small).unionByName(_in_mixed_buckets(rarest))
+    small = members.join(broadcast_if_small(mixed.where(is_small)), "key")
+
+    # Whole components go to the prefix filter, so a large family is one row per bucket here.
+    crowded = parts.join(broadcast_if_small(mixed.where(~is_small)), "key", "left_semi")
+    crowded = settle(crowded.select("component").distinct(), scratch)
+    linked = stars.toDF("doc_id", "component")
+    linked = linked.join(broadcast_if_small(crowded), "component", "left_semi")
+    crowded = crowded.withColumn("doc_id", F.col("component")).unionByName(linked)
+    chosen = texts.join(broadcast_if_small(settle(crowded, scratch)), "doc_id")
+    rarest = settle(_rarest_shingles(chosen, similarity, scratch), scratch)
+    _, mixed = _mixed_buckets(rarest, scratch)
+    buckets = small.unionByName(rarest.join(broadcast_if_small(mixed), "key"))
 
     # With `at` rarer shingles of its own ruled out, the largest set a member can still link to.
     percent = similarity.percent
@@ -162,21 +182,22 @@ def _remaining_pairs(
     return pairs.select(F.col("a.doc_id"), F.col("b.doc_id").alias("other"))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, and each bucket's largest, its ``main``."""
+def _mixed_buckets(members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each bucket's components, and the buckets that have several, with the largest as ``main``."""
     parts = members.groupBy("key", "component").agg(
         F.count("*").alias("size"), F.min("n").alias("smallest")
     )
+    parts = settle(parts, scratch)
     buckets = parts.groupBy("key").agg(
         F.count("*").alias("components"),
         F.sum("size").alias("size"),
         F.min("smallest").alias("smallest"),
         F.max(F.struct("size", "component"))["component"].alias("main"),
     )
-    return members.join(buckets.where("components > 1").drop("components"), "key")
+    return parts, settle(buckets.where("components > 1").drop("components"), scratch)
 
 
-def _rarest_shingles(texts: DataFrame, crowded: DataFrame, similarity: Similarity) -> DataFrame:
+def _rarest_shingles(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The shared shingles (``key``) in each document's prefix, with their place ``at`` in it.
 
     Order all shingles by rarity. Two linked sets differ in so few that the first one they share
@@ -189,16 +210,25 @@ def _rarest_shingles(texts: DataFrame, crowded: DataFrame, similarity: Similarit
             keys = pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
             yield chunk.drop_columns("text").append_column("keys", keys)
 
-    chosen = texts.join(broadcast_if_small(crowded), "doc_id").select("doc_id", "component", "text")
-    sets = chosen.mapInArrow(explode, "doc_id long, component long, keys array<long>")
-    keys = sets.select(
-        "doc_id", "component", F.size("keys").cast("long").alias("n"), F.explode("keys").alias("key")
-    )
-    shared = keys.join(keys.groupBy("key").count().where("count > 1"), "key")
+    texts = texts.select("doc_id", "component", "text")
+    sets = texts.mapInArrow(explode, "doc_id long, component long, keys array<long>")
+    sets = settle(sets, scratch).withColumn("n", F.size("keys").cast("long"))
+    in_prefix = f"100 * at <= {100 - similarity.percent} * n"
+
+    def keys(of_sets: DataFrame) -> DataFrame:
+        return of_sets.select("doc_id", "component", "n", F.explode("keys").alias("key"))
+
+    holder = [F.min(name).alias(name) for name in ("doc_id", "n")]
+    counts = settle(keys(sets).groupBy("key").agg(F.count("*").alias("count"), *holder), scratch)
+    # A document with a whole prefix of shingles that no other has is out, whatever it quotes.
+    unshared = counts.where("count = 1").groupBy("doc_id", "n").agg(F.count("*").alias("at"))
+    out = settle(unshared.where(f"NOT ({in_prefix})").select("doc_id"), scratch)
+    left = keys(sets.join(broadcast_if_small(out), "doc_id", "left_anti"))
+    shared = left.join(broadcast_if_small(counts.where("count > 1").select("key", "count")), "key")
     # Counted from the commonest, so that the unshared shingles need not be there.
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("key"))
     placed = shared.withColumn("at", F.col("n") - F.row_number().over(commonest_first))
-    return placed.where(f"100 * at <= {100 - similarity.percent} * n").drop("count")
+    return placed.where(in_prefix).drop("count")
 
 
 def _confirm(
