@@ -210,20 +210,20 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity, scratch: Scratch)
             keys = pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
             yield chunk.drop_columns("text").append_column("keys", keys)
 
-    texts = texts.select("doc_id", "component", "text")
-    sets = texts.mapInArrow(explode, "doc_id long, component long, keys array<long>")
-    sets = settle(sets, scratch).withColumn("n", F.size("keys").cast("long"))
-    in_prefix = f"100 * at <= {100 - similarity.percent} * n"
-
-    def keys(of_sets: DataFrame) -> DataFrame:
-        return of_sets.select("doc_id", "component", "n", F.explode("keys").alias("key"))
+    def keys(some: DataFrame) -> DataFrame:
+        """Made afresh in the tasks that read the texts; stored, they would take more room."""
+        some = some.select("doc_id", "component", "text")
+        sets = some.mapInArrow(explode, "doc_id long, component long, keys array<long>")
+        size = F.size("keys").cast("long").alias("n")
+        return sets.select("doc_id", "component", size, F.explode("keys").alias("key"))
 
+    in_prefix = f"100 * at <= {100 - similarity.percent} * n"
     holder = [F.min(name).alias(name) for name in ("doc_id", "n")]
-    counts = settle(keys(sets).groupBy("key").agg(F.count("*").alias("count"), *holder), scratch)
+    counts = settle(keys(texts).groupBy("key").agg(F.count("*").alias("count"), *holder), scratch)
     # A document with a whole prefix of shingles that no other has is out, whatever it quotes.
     unshared = counts.where("count = 1").groupBy("doc_id", "n").agg(F.count("*").alias("at"))
     out = settle(unshared.where(f"NOT ({in_prefix})").select("doc_id"), scratch)
-    left = keys(sets.join(broadcast_if_small(out), "doc_id", "left_anti"))
+    left = keys(texts.join(broadcast_if_small(out), "doc_id", "left_anti"))
     shared = left.join(broadcast_if_small(counts.where("count > 1").select("key", "count")), "key")
     # Counted from the commonest, so that the unshared shingles need not be there.
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("key"))
