@@ -38,6 +38,8 @@ def text_chunks(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for rows in slices(sizes + 16, limit):
             yield batch[rows]
+        # A worker serves many stages, and Arrow would keep each one's peak for good.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

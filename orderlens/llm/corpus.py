@@ -8,7 +8,12 @@ from orderlens.scratch import Scratch
 # Rows of a few numbers each: about 64 MB as a hash table.
 BROADCAST_ROWS = 1_000_000
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While rows are stored: shuffle files go when the write ends, and texts reach Python in batches of
+# 6 MB, where Spark's default of 10,000 rows would be held several times over on either side.
+WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6000000",
+}
 
 
 def documents(rows: DataFrame, *columns: str, key: str = "doc_id") -> DataFrame:
@@ -38,14 +43,19 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def settle(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """Store ``rows`` in the shared folder and free the shuffle files that led to them at once."""
+    """Store ``rows`` in the shared folder, sparing disk and memory, and read them back."""
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    before = {name: settings.get(name, None) for name in WRITE_SETTINGS}
+    for name, value in WRITE_SETTINGS.items():
+        settings.set(name, value)
     try:
         return (scratch or Scratch(rows.sparkSession)).keep(rows)
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            if value is None:
+                settings.unset(name)
+            else:
+                settings.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
