@@ -20,8 +20,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import batches as arrays
@@ -198,37 +199,65 @@ def _mixed_buckets(members: DataFrame, scratch: Scratch) -> tuple[DataFrame, Dat
 
 
 def _rarest_shingles(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The shared shingles (``key``) in each document's prefix, with their place ``at`` in it.
+    """The shingles (``key``) of each document's prefix that another component has, and where.
 
-    Order all shingles by rarity. Two linked sets differ in so few that the first one they share
-    comes within the first ``100 - percent`` percent of both.
+    Order all shingles by rarity, those of a single component first. Two linked sets differ in so
+    few that the first one they share comes within the first ``100 - percent`` percent of both.
+    ``at`` is the number of the document's shingles that come before ``key``.
     """
 
-    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prefixes(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("count", "descending"), ("key", "descending")])
+        holders = block["holders"].combine_chunks()
+        keys = block["key"].take(pc.list_parent_indices(holders))
+        held = pa.Table.from_struct_array(holders.flatten()).append_column("key", keys)
+        # The sort is stable. Places are counted from the commonest shingle, so that those of a
+        # single component need not be there.
+        held = held.sort_by("doc_id")
+        ids, sizes = held["doc_id"].to_numpy(), held["n"].to_numpy()
+        at = sizes - 1 - (np.arange(len(ids)) - np.searchsorted(ids, ids))
+        in_prefix = 100 * at <= (100 - similarity.percent) * sizes
+        return held.append_column("at", pa.array(at)).filter(in_prefix)
+
+    # Stored, since a task that runs again might cut its blocks differently.
+    postings = settle(_postings(texts, similarity), scratch)
+    counts = postings.groupBy("key").agg(
+        F.sum(F.size("holders")).alias("count"),
+        F.min(F.array_min("holders.component")).alias("least"),
+        F.max(F.array_max("holders.component")).alias("greatest"),
+    )
+    shared = counts.where("least < greatest").select("key", "count")
+    blocks = _with_totals(postings, shared, "key", scratch).groupBy("block")
+    return blocks.applyInArrow(prefixes, "doc_id long, component long, n long, key long, at long")
+
+
+def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``block`` of whole documents, its distinct shingles (``key``) and their ``holders``.
+
+    A block has about a megabyte of text, or is one longer document. A shingle of a large family or
+    a much-quoted passage is thus counted and looked up once per block, not once per document.
+    """
+
+    def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches):
             sets = list(shingles.shingle_sets(chunk["text"], similarity.words_per_shingle))
-            keys = pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
-            yield chunk.drop_columns("text").append_column("keys", keys)
-
-    def keys(some: DataFrame) -> DataFrame:
-        """Made afresh in the tasks that read the texts; stored, they would take more room."""
-        some = some.select("doc_id", "component", "text")
-        sets = some.mapInArrow(explode, "doc_id long, component long, keys array<long>")
-        size = F.size("keys").cast("long").alias("n")
-        return sets.select("doc_id", "component", size, F.explode("keys").alias("key"))
-
-    in_prefix = f"100 * at <= {100 - similarity.percent} * n"
-    holder = [F.min(name).alias(name) for name in ("doc_id", "n")]
-    counts = settle(keys(texts).groupBy("key").agg(F.count("*").alias("count"), *holder), scratch)
-    # A document with a whole prefix of shingles that no other has is out, whatever it quotes.
-    unshared = counts.where("count = 1").groupBy("doc_id", "n").agg(F.count("*").alias("at"))
-    out = settle(unshared.where(f"NOT ({in_prefix})").select("doc_id"), scratch)
-    left = keys(texts.join(broadcast_if_small(out), "doc_id", "left_anti"))
-    shared = left.join(broadcast_if_small(counts.where("count > 1").select("key", "count")), "key")
-    # Counted from the commonest, so that the unshared shingles need not be there.
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("key"))
-    placed = shared.withColumn("at", F.col("n") - F.row_number().over(commonest_first))
-    return placed.where(in_prefix).drop("count")
+            sizes = np.array([len(own) for own in sets], np.int64)
+            members = chunk.drop_columns("text").append_column("n", pa.array(sizes))
+            keys = np.concatenate(sets).view(np.int64)
+            order = np.argsort(keys)
+            holders = members.to_struct_array().take(np.repeat(np.arange(len(sets)), sizes)[order])
+            starts = arrays.run_starts(keys[order])
+            offsets = np.append(starts, len(keys)).astype(np.int32)
+            yield pa.record_batch(
+                {
+                    "block": np.full(len(starts), chunk["doc_id"][0].as_py(), np.int64),
+                    "key": keys[order[starts]],
+                    "holders": pa.ListArray.from_arrays(offsets, holders),
+                }
+            )
+
+    schema = "block long, key long, holders array<struct<doc_id: long, component: long, n: long>>"
+    return texts.select("doc_id", "component", "text").mapInArrow(invert, schema)
 
 
 def _confirm(

@@ -46,6 +46,20 @@ def test_classes_are_those_of_comparing_all_pairs(spark, small_bucket):
     assert corpora.by_id(found) == by_brute_force(texts)
 
 
+def test_stragglers_of_a_large_family_are_linked_across_blocks(spark):
+    """Each straggler is too far from the family's centre, but close to one of its members."""
+    rng = random.Random(2)
+    centre = " ".join(f"w{number}" for number in range(150))
+    family = [corpora.edited(rng, centre, 3) for _ in range(120)]
+    stragglers = [corpora.edited(rng, text, rng.randint(3, 5)) for text in family[:40]]
+    texts = dict(enumerate(rng.sample([centre, *family, *stragglers], 161)))
+    expected = by_brute_force(texts)
+    assert 1 < sum(kept for *_, kept in expected.values()) < len(stragglers)
+    docs = corpora.frame(spark, texts).repartition(7)
+    found = near_dedup.near_duplicate_classes(docs, Similarity(small_bucket=0))
+    assert corpora.by_id(found) == expected
+
+
 def test_very_long_texts_are_compared_whole(spark):
     rng = random.Random(1)
     start, end, other = (corpora.prose(rng, 70_000) for _ in range(3))
