@@ -6,11 +6,25 @@ Where an operator returns texts or token ids, the query reports their digests.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import line_dedup, mixing, near_dedup, packing, quality, suffix_dedup, toxicity
+from orderlens.llm import (
+    bpe,
+    fill_in_middle,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    piece_table,
+    quality,
+    suffix_dedup,
+    toxicity,
+    whitening,
+)
+from orderlens.llm.corpus import settle
 from orderlens.llm.tokenizing import read_vocabulary
 from orderlens.sources.datasets import dataset_path
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 TOXIC_SCORE = 0.7
 
 
@@ -80,3 +94,48 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     verdict = ("base_failed", "kept", "failed_rule", "stratum", "scale")
     return quality.judge_quality(docs, labels).select("doc_id", *counts, *verdict)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for every usable vector and each of its 32 leading components, on a grid of 64ths.
+
+    ``deviation`` is null where it exceeds 64 bits, which takes tens of millions of vectors.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(vectors, 32, whitening.Grid(scale=64, offset=1_000_000))
+    rows = whitening.whiten(vectors, model)
+    rows = rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.centre.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut and rearranged, and the text that undoing it gives back."""
+    infilling = fill_in_middle.Infilling()
+    examples = fill_in_middle.arrange(read_table(spark, data_dir, "documents"), infilling)
+    output = piece_table.sha256(F.col("pieces"), F.col("text"), infilling.buffer)
+    restored = piece_table.sha256(F.col("restored_pieces"), F.col("output"))
+    digests = output.alias("output_sha256"), restored.alias("restored_sha256")
+    cuts = ("n", "form", "prefix_chars", "middle_chars")
+    return settle(fill_in_middle.restore(examples, infilling).select("doc_id", *cuts, *digests))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's byte-level token ids, and the text that they decode to."""
+    vocabulary = read_vocabulary(BYTE_VOCABULARY)
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return settle(
+        bpe.decode(encoded, vocabulary).select(
+            "doc_id",
+            F.size("ids").cast("long").alias("n_tokens"),
+            F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+            F.sha2("text", 256).alias("decoded_sha256"),
+        )
+    )

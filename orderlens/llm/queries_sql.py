@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the exact corpus queries plainly, over a view named ``documents``."""
+"""DuckDB SQL that states the exact corpus queries plainly, over views named after the tables."""
 
 _LOWER_ASCII = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
@@ -67,3 +67,35 @@ SELECT doc_id, len(words) AS n_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM split LEFT JOIN repeats USING (doc_id)
 """
+
+INFILLING_EXAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, length(body) AS n,
+           list_transform([1, 9, 17, 25], lambda start:
+               ('0x' || substr(sha256('1:' || doc_id), start, 8))::BIGINT) AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           '<P>' || substr(body, 1, a) AS prefix, '<M>' || substr(body, a + 1, b - a) AS middle,
+           '<S>' || substr(body, b + 1) AS suffix
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars,
+       if(form = 'plain', NULL, b - a) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle
+                        WHEN 'spm' THEN suffix || prefix || middle ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""
+
+EMBEDDING_DEVIATIONS = """
+WITH entries AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS dimension,
+           floor(64 * unnest(embedding)::DOUBLE)::BIGINT + 1000000 AS x
+    FROM embeddings WHERE len(list_filter(embedding, lambda c: isfinite(c))) = len(embedding)),
+totals AS (SELECT dimension, count(*) AS n, sum(x) AS total FROM entries GROUP BY dimension)
+SELECT vec_id, n, sum((n * x - total) * (n * x - total))::BIGINT AS deviation
+FROM entries JOIN totals USING (dimension) GROUP BY vec_id, n
+"""
