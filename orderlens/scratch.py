@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from functools import cache
 from typing import Self
 
@@ -54,14 +55,16 @@ class Scratch:
     def new_path(self, prefix: str) -> str:
         return f"{self._folder}/{unique_name(prefix)}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
         """Compute ``rows`` once and read them back.
 
         Besides cutting the lineage, this tells the planner their true size. A later join
         broadcasts them if they are under the session's broadcast threshold and shuffles if not.
         """
-        path = self.new_path("rows")
-        rows.write.parquet(path)
+        path, writer = self.new_path("rows"), rows.write
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
@@ -70,3 +73,23 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         file_system, path = hadoop_path(self._spark, self._folder)
         file_system.delete(path, True)
+
+
+class OwnFolders:
+    """The folders that this run has made outside a ``Scratch``, and so may remove again."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def add(self, folder: str) -> None:
+        self._made.add(folder)
+
+    def remove(self, unused: Iterable[str]) -> int:
+        """Remove those of its own folders that are among the ``unused``; gives their number."""
+        done_with = self._made.intersection(unused)
+        for folder in done_with:
+            file_system, path = hadoop_path(self._spark, folder)
+            file_system.delete(path, True)
+        self._made -= done_with
+        return len(done_with)

@@ -1,81 +1,101 @@
 """Everything in a folder of exports, including the files that Spark's readers pass over."""
 
 import re
-from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.scratch import hadoop_path
+from orderlens.scratch import Scratch, hadoop_path
+from orderlens.sources import walking
 from orderlens.sources.datasets import small_table
 
+LISTING_SCHEMA = "file_key STRING, size LONG, is_hidden BOOLEAN"
+
 _BINARY_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+_IGNORE_MANIFESTS = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
+
+# What an entry of a file sink's manifest has besides its path and size.
+_MANIFEST_FIELDS = {
+    "isDir": False,
+    "modificationTime": 0,
+    "blockReplication": 1,
+    "blockSize": 0,
+    "action": "add",
+}
 
 
 class Folder:
     """A folder with its subfolders, or a single file.
 
     A file is known by its ``file_key``, the URL-encoded path below the folder. A *listing* has
-    that and ``is_hidden``: Spark reads nothing whose name starts with ``_`` or ``.``.
+    that, the file's ``size`` and ``is_hidden``: like Spark, no load reads a file whose name starts
+    with ``_`` or ``.``.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark, self._location = spark, _without_wildcards(location)
-        self._file_system, root = hadoop_path(spark, location)
-        self._is_whole = self._file_system.isDirectory(root)
-        root = self._file_system.makeQualified(root if self._is_whole else root.getParent())
-        self._root = root.toString().rstrip("/")
-        self._raw_root = root.toUri().getRawPath().rstrip("/")
-        self._uri = hadoop_path(spark, self._root)[1].toUri().toString()
-
-    def files(self, kind: str, keys: Iterable[str] | None = None) -> DataFrame:
-        """All visible files, or those with ``keys``, in the format ``text`` or ``binaryFile``."""
-        paths = [self._location]
-        if keys is not None:
-            paths = [_without_wildcards(f"{self._root}/{unquote(key)}") for key in keys]
-        reader = self.spark.read.format(kind).options(recursiveFileLookup=True, lineSep="\n")
-        return reader.schema("value STRING" if kind == "text" else _BINARY_SCHEMA).load(paths)
+        file_system, path = hadoop_path(spark, location)
+        self._status = file_system.getFileStatus(path)
+        root = file_system.makeQualified(path if self._status.isDirectory() else path.getParent())
+        uri = hadoop_path(spark, root.toString())[1].toUri()
+        self._prefix, self.uri = uri.toString().rstrip("/") + "/", uri.toASCIIString()
+
+    def listing(self, scratch: Scratch, hiding: bool = True) -> DataFrame:
+        """Every file as it is now. Without ``hiding``, no name counts as hidden."""
+        if self._status.isDirectory():
+            return walking.list_tree(self.spark, self.uri, scratch, hiding)
+        name = self._status.getPath().getName()
+        file = walking.as_key(name), self._status.getLen(), hiding and walking.is_hidden(name)
+        return small_table(self.spark, [file], LISTING_SCHEMA)
+
+    def lines(self, listing: DataFrame, scratch: Scratch) -> DataFrame:
+        """Spark's text scan of the lines that start within each listed file's ``size``."""
+        reader = self.spark.read.schema("value STRING")
+        return reader.text(self._manifest(listing, scratch), lineSep="\n", recursiveFileLookup=True)
+
+    def contents(self, listing: DataFrame, scratch: Scratch) -> DataFrame:
+        """Spark's scan of each listed file as one row."""
+        reader = self.spark.read.format("binaryFile").schema(_BINARY_SCHEMA)
+        return reader.load(self._manifest(listing, scratch), recursiveFileLookup=True)
+
+    def _manifest(self, listing: DataFrame, scratch: Scratch) -> str:
+        """A path at which Spark finds just the listed files that are visible and not empty.
+
+        Given a folder, Spark would list it again from the driver, and given paths it would look up
+        each. So it is given a manifest in the format of its own streaming file sink, which it takes
+        on trust. That also fixes the files for all passes, whatever else lands in the folder.
+        """
+        if self.spark.conf.get(_IGNORE_MANIFESTS).lower() == "true":
+            raise RuntimeError(f"Exports cannot be read while {_IGNORE_MANIFESTS} is set.")
+        path = F.concat(F.lit(self._prefix), "file_key").alias("path")
+        others = (F.lit(value).alias(name) for name, value in _MANIFEST_FIELDS.items())
+        entry = F.to_json(F.struct(path, "size", *others))
+        entries = listing.where("size > 0 AND NOT is_hidden").select(entry.alias("line"))
+        # The format's version has to come first, and sorts before the entries.
+        manifest = entries.union(self.spark.sql("SELECT 'v1'")).coalesce(1)
+        folder = scratch.new_path("manifest")
+        writer = manifest.sortWithinPartitions("line").write.option("maxRecordsPerFile", 0)
+        writer.text(f"{folder}/_spark_metadata", compression="none")
+        file_system, log = hadoop_path(self.spark, f"{folder}/_spark_metadata")
+        (written,) = (own.getPath() for own in file_system.listStatus(log) if _is_part(own))
+        if not file_system.rename(written, log.suffix("/0")):
+            raise OSError(f"The manifest in {folder} cannot be renamed.")
+        return folder
 
     def arrivals(self, **options: object) -> DataFrame:
-        """A stream of the ``file_key`` of each visible file that has any bytes."""
+        """A stream of the listing of each visible file that has any bytes."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_SCHEMA)
-        return reader.load(self._location, recursiveFileLookup=True, **options).select(self.key())
+        files = reader.load(self._location, recursiveFileLookup=True, **options)
+        return files.select(self.key(), files.length.alias("size"), F.lit(False).alias("is_hidden"))
+
+    def path_of(self, key: str) -> str:
+        """A file's path in the form that Spark's readers take."""
+        return _without_wildcards(unquote(self._prefix + key))
 
     def key(self) -> Column:
         """The key of the file that a row was read from."""
-        return F.substr("_metadata.file_path", F.lit(len(self._uri) + 2)).alias("file_key")
-
-    def uri(self) -> str:
-        return self._uri
-
-    def listing(self, files: DataFrame) -> DataFrame:
-        """The files behind ``files``, from the list that Spark holds, and the hidden ones."""
-        # As one text the list takes one call to the JVM, instead of one for each file.
-        strings = self.spark._jvm.org.apache.hadoop.util.StringUtils
-        uris = strings.join("\n", files._jdf.inputFiles())
-        paths = re.findall(r"^[^:/]+:(?://[^/]*)?(.*)", uris, re.MULTILINE)
-        rows = [(path[len(self._raw_root) + 1 :], False) for path in paths]
-        rows += [(key, True) for key in self._hidden_keys()]
-        return small_table(self.spark, rows, "file_key STRING, is_hidden BOOLEAN")
-
-    def passed_over(self) -> DataFrame:
-        """The listing of what a file stream never reports: hidden files and those of no bytes."""
-        files = self.files("binaryFile")
-        return self.listing(files).join(files.select(self.key()), "file_key", "left_anti")
-
-    def _hidden_keys(self) -> Iterator[str]:
-        """Hidden files, and hidden folders as one entry each, level by level."""
-
-        def matches(pattern: str):
-            return self._file_system.globStatus(hadoop_path(self.spark, pattern)[1]) or []
-
-        level = _without_wildcards(self._root)
-        while self._is_whole and len(matches(f"{level}/*")):
-            for status in [*matches(f"{level}/[._]*"), *matches(f"{level}/[^._]*._COPYING_")]:
-                if _is_hidden(status.getPath().getName()):
-                    yield status.getPath().toUri().getRawPath()[len(self._raw_root) + 1 :]
-            level += "/[^._]*"
+        return F.substr("_metadata.file_path", F.lit(len(self._prefix) + 1)).alias("file_key")
 
 
 def row_place(spark: SparkSession, location: str) -> Column:
@@ -91,11 +111,8 @@ def file_name() -> Column:
     return F.url_decode(F.replace("file_key", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _is_hidden(name: str) -> bool:
-    """Spark's own rule, which makes exceptions for partition folders and Parquet's summaries."""
-    if name.startswith(("_metadata", "_common_metadata")):
-        return False
-    return not name.startswith("_") or "=" not in name or name.endswith("._COPYING_")
+def _is_part(status) -> bool:
+    return status.getPath().getName().startswith("part-")
 
 
 def _without_wildcards(path: str) -> str:

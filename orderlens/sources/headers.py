@@ -1,68 +1,98 @@
 """The header of each CSV export, read without the rest of its file."""
 
 import codecs
-import io
-import re
 from collections.abc import Iterator
-from itertools import islice
+from functools import reduce
+from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.functions.csv_text import ENDS_INSIDE_QUOTES
-from orderlens.sources.exports import header_cells, read_exports
+from orderlens.scratch import Scratch
+from orderlens.sources.exports import first_records, header_cells, is_unsplittable
 from orderlens.sources.folders import Folder, file_name
+from orderlens.sources.walking import tasks_can_open
 
-# The stores that tasks can open themselves. Any other is scanned whole by Spark's reader.
-_DIRECT_SCHEMES = ("file:", "s3:", "gs:")
+HEAD_BYTES = 1 << 12
+
+_BYTES_PER_LINE = 512
+_SCANS_PER_JOB = 100
 
 
 def read_headers(spark: SparkSession, location: str) -> DataFrame:
     """``file_name`` and ``header`` (its cells) of every file; a hidden one has no cells.
 
-    The listing is spread over the cluster, and each file is closed as soon as its first record
-    ends, so the cost depends on the number of files and not on their length.
+    Tasks read only the first lines of each file, so on any store the cost depends on the number of
+    files and not on their length. The rare file whose first record does not end within a few
+    kilobytes is read again, each time 32 times as far.
     """
-    folder = Folder(spark, location)
-    uri, open_quote = folder.uri(), re.compile(ENDS_INSIDE_QUOTES.replace(r"\z", r"\Z").encode())
-    if not uri.startswith(_DIRECT_SCHEMES):
-        return read_exports(spark, location).files.select("file_name", "header")
+    folder, scratch, found = Folder(spark, location), Scratch(spark), []
+    listing, reach = folder.listing(scratch), HEAD_BYTES
+    while True:
+        lines = _first_lines(folder, listing.where("size > 0 AND NOT is_hidden"), reach, scratch)
+        firsts = first_records(lines.where("text IS NOT NULL"), scratch)
+        cut = lines.where("text IS NULL").select("file_key", F.lit(True).alias("goes_on"))
+        files = scratch.keep(listing.join(firsts, "file_key", "left").join(cut, "file_key", "left"))
+        is_known = F.expr("unclosed <=> false OR goes_on IS NULL")
+        found.append(files.where(is_known).select(file_name(), header_cells()))
+        listing, reach = files.where(~is_known).select(listing.columns), 32 * reach
+        if listing.isEmpty():
+            return reduce(DataFrame.union, found)
+
+
+def _first_lines(folder: Folder, files: DataFrame, reach: int, scratch: Scratch) -> DataFrame:
+    """About ``reach`` bytes of whole lines of each file, and a null line if it may have more."""
+    is_opened = F.col("file_key").endswith(".gz") & F.lit(tasks_can_open(folder.uri))
+    heads = [
+        _cut_short(folder, files.where(~is_unsplittable()), reach, scratch),
+        _unzipped(folder, files.where(is_opened), reach),
+        *_limited(folder, files.where(is_unsplittable() & ~is_opened), reach, scratch),
+    ]
+    return scratch.keep(reduce(DataFrame.union, heads))
+
+
+def _cut_short(folder: Folder, files: DataFrame, reach: int, scratch: Scratch) -> DataFrame:
+    """Spark's own reader is told that each file ends after ``reach`` bytes."""
+    lines = folder.lines(files.withColumn("size", F.least("size", F.lit(reach))), scratch)
+    lines = lines.select(folder.key(), "_metadata.file_block_start", "value")
+    longer = files.where(F.col("size") > reach).selectExpr("file_key", "0L", "NULL")
+    return _numbered(lines.union(longer))
+
+
+def _unzipped(folder: Folder, files: DataFrame, reach: int) -> DataFrame:
+    """Spark would unpack a gzip file to its end regardless, so tasks open it themselves."""
+    uri = folder.uri
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for key in (key for batch in batches for key in batch["file_key"].to_pylist()):
+            with file_system.open_input_stream(f"{root}/{unquote(key)}") as file:
+                head = file.read(reach)
+            *whole, last = head.removeprefix(codecs.BOM_UTF8).split(b"\n")
+            texts = pa.array([*whole, last if len(head) < reach else None], pa.binary())
+            yield pa.record_batch({"file_key": [key] * len(texts), "text": texts})
+
+    dealt = files.repartition(folder.spark.sparkContext.defaultParallelism)
+    lines = dealt.mapInArrow(unzip, "file_key STRING, text BINARY")
+    return _numbered(lines.selectExpr("file_key", "0L", "CAST(text AS STRING)"))
+
+
+def _limited(folder: Folder, files: DataFrame, reach: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """Any other compressed file needs a scan of its own, which a limit stops."""
+    count = reach // _BYTES_PER_LINE
+
+    def scan(key: str) -> DataFrame:
+        lines = folder.spark.read.text(folder.path_of(key), lineSep="\n").limit(count + 1)
+        numbered = _numbered(lines.select(F.lit(key), F.expr("0L"), "value"))
+        return numbered.withColumn("text", F.when(F.col("position") < count, F.col("text")))
+
+    for keys in batched((file.file_key for file in files.toLocalIterator()), _SCANS_PER_JOB):
+        yield scratch.keep(reduce(DataFrame.union, map(scan, keys)))
+
 
-        def lines(path: str) -> Iterator[bytes]:
-            """The lines of a file from its first that is not blank."""
-            with io.BufferedReader(file_system.open_input_stream(path)) as file:
-                line = file.readline().removeprefix(codecs.BOM_UTF8)
-                while line in (b"\n", b"\r\n", b"\r"):
-                    line = file.readline()
-                if line:
-                    yield line
-                    yield from file
-
-        def first_record(path: str) -> bytes | None:
-            """A record whose quote never closes is its first line."""
-            record = b""
-            for count, line in enumerate(lines(path), start=1):
-                record = record or line
-                if not open_quote.match(line if count == 1 else b'"' + line):
-                    record = record if count == 1 else b"".join(islice(lines(path), count))
-                    break
-            return record.removesuffix(b"\n").removesuffix(b"\r") if record else None
-
-        for batch in batches:
-            headers = [
-                None if file["is_hidden"] else first_record(f"{root}/{unquote(file['file_key'])}")
-                for file in batch.to_pylist()
-            ]
-            columns = [batch["file_key"], pa.array(headers, pa.binary())]
-            yield pa.record_batch(columns, ["file_key", "header_text"])
-
-    listing = folder.listing(folder.files("text"))
-    dealt = listing.repartition(spark.sparkContext.defaultParallelism)
-    texts = dealt.mapInArrow(read, "file_key STRING, header_text BINARY")
-    texts = texts.withColumn("header_text", texts.header_text.cast("string"))
-    return texts.select(file_name(), header_cells())
+def _numbered(lines: DataFrame) -> DataFrame:
+    position = F.monotonically_increasing_id() % (1 << 33)
+    return lines.toDF("file_key", "split", "text").withColumn("position", position)
