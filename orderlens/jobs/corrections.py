@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlens.functions.sql_text import is_one_of
-from orderlens.jobs.load import UNDATED, month_partition
 from orderlens.operators.changes import (
     added_lines,
     apply_changes,
@@ -28,6 +27,8 @@ from orderlens.plans.breakdowns import monthly_summary
 from orderlens.schema import CLEAN_NAMES
 from orderlens.scratch import Scratch
 from orderlens.sources import tables
+from orderlens.sources.catalog import Claim, Role
+from orderlens.sources.tables import UNDATED, month_partition
 
 log = logging.getLogger(__name__)
 
@@ -42,16 +43,22 @@ class PeriodReload:
 
 
 def reload_period(
-    raw: DataFrame, table: str, first_day: datetime.date, last_day: datetime.date
+    raw: DataFrame,
+    table: str,
+    first_day: datetime.date,
+    last_day: datetime.date,
+    summary: str | None = None,
 ) -> PeriodReload:
     """Replace the lines of a period, both days included, with the valid text rows dated in it.
 
     Only the period's months are read and rewritten, and they are published in one step, so a
-    stopped reload changes nothing and a repeated one changes nothing more.
+    stopped reload changes nothing and a repeated one changes nothing more. If ``summary`` names a
+    table made by ``build_summary``, those months of it are refreshed too.
     """
     if first_day > last_day:
         raise ValueError("The period ends before it begins.")
     spark, in_period = raw.sparkSession, F.col("order_date").between(first_day, last_day)
+    Claim(spark, _roles(table, summary))
     month_numbers = range(*(12 * day.year + day.month - 1 for day in (first_day, last_day)))
     months = [f"{no // 12:04d}-{no % 12 + 1:02d}" for no in [*month_numbers, month_numbers.stop]]
     stored = tables.read_partitioned(spark, table).where(is_one_of(tables.PARTITION, months))
@@ -65,8 +72,10 @@ def reload_period(
         fresh = scratch.keep(checked.where(is_added).select(*typed))
         added = fresh.count()
         lines = stored.where(~in_period).unionByName(fresh, allowMissingColumns=True)
-        staged = tables.stage(lines, table, month_partition(), lines_before - removed + added)
+        staged = tables.stage_by_month(lines, table, lines_before - removed + added)
     tables.publish_partitions(staged, replacing=set(months))
+    if summary:
+        _replace_summary_months(staged.read(), summary, months)
     result = PeriodReload(removed, added, offered.get["rows"] - added)
     log.info("Reloaded %s to %s of %s: %s", first_day, last_day, table, result)
     return result
@@ -81,6 +90,7 @@ def merge_changes(
     made by ``build_summary``, its touched months are refreshed too. Changes compete only within
     the batch; where an older one can arrive in a later batch, use the streaming merge.
     """
+    Claim(changes.sparkSession, _roles(table, summary) | {rejects: Role.WHOLE})
     tables.replace_table(keyless_changes(changes), rejects)
     with Scratch(changes.sparkSession) as scratch:
         winners = clean_lines(scratch.keep(winning_changes(changes)))
@@ -96,7 +106,7 @@ def merge_winners(winners: DataFrame, table: str, summary: str | None = None) ->
     stored = tables.read_partitioned(winners.sparkSession, table)
     months, corrected = correct_months(stored, winners)
     if months:
-        staged = tables.stage(corrected, table, month_partition())
+        staged = tables.stage_by_month(corrected, table)
         if summary:
             _replace_summary_months(staged.read(), summary, months)
         tables.publish_partitions(staged, replacing=months)
@@ -135,9 +145,12 @@ def _dated_in(months: list[str]) -> Column:
     return ranges[0]
 
 
-def build_summary(lines: DataFrame, summary: str) -> None:
+def build_summary(lines: DataFrame, summary: str, take_over: bool = False) -> None:
     """Store lines, sales and profit per month, region and category, one partition a month."""
-    tables.publish_partitions(_stage_summary(lines, summary, refreshed=False))
+    claim = Claim(lines.sparkSession, tables.partitioned_roles(summary), take_over)
+    staged = _stage_summary(lines, summary, refreshed=False)
+    claim.make_room()
+    tables.publish_partitions(staged)
 
 
 def refresh_summary(lines: DataFrame, changes: DataFrame, summary: str) -> list[str]:
@@ -153,6 +166,10 @@ def refresh_summary(lines: DataFrame, changes: DataFrame, summary: str) -> list[
     return months
 
 
+def _roles(table: str, summary: str | None) -> dict[str, Role]:
+    return tables.partitioned_roles(table) | tables.partitioned_roles(summary or table)
+
+
 def _replace_summary_months(lines: DataFrame, summary: str, months: list[str]) -> None:
     tables.publish_partitions(_stage_summary(lines, summary, refreshed=True), replacing=months)
 

@@ -6,42 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import REPORT_YEARS, Years
-from orderlens.jobs.load import load_exports
-from orderlens.jobs.publish import SharedTotals, calculated_tables, report_tables, write_all
+from orderlens.jobs import publish
+from orderlens.jobs.load import export_load_roles, load_exports
 from orderlens.plans import measures
 from orderlens.scratch import Scratch
-from orderlens.sources import tables
+from orderlens.sources import generations, tables
+from orderlens.sources.catalog import Claim
+
+RESULTS = (*publish.REPORTS, *publish.CALCULATED_TABLES, "summary")
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Where the exports are, where the order table goes, and the database for the results."""
+    """Where the exports are, where the order table goes, and the database for the results.
+
+    ``take_over`` allows the run to take its names from tables that another tool made.
+    """
 
     exports: str
     database: str
     output: str
     table: str = "order_lines"
     years: Years = REPORT_YEARS
+    take_over: bool = False
 
 
 def run(spark: SparkSession, settings: Settings) -> DataFrame:
     """Load and verify the table, then write the results from it alone.
 
-    Every step replaces what it writes, so after a stop at any stage the cure is to run again.
+    Every step replaces what it writes, so after a stop at any stage the cure is to run again. If
+    another tool's table is in the way of any step, ``ForeignTables`` is raised before the first.
     Gives the table ``summary``: one row with the load's counts and the nine measures.
     """
-    load = load_exports(spark, settings.exports, settings.database, settings.table)
-    lines = tables.read_table(spark, f"{settings.database}.{settings.table}")
+    table, take_over = f"{settings.database}.{settings.table}", settings.take_over
+    Claim(spark, export_load_roles(table) | generations.roles(settings.output, RESULTS), take_over)
+    load = load_exports(
+        spark, settings.exports, settings.database, settings.table, take_over=take_over
+    )
+    lines = tables.read_table(spark, table)
     counts = [
         F.lit(getattr(load, name)).cast("bigint").alias(name)
         for name in ("files_loaded", "files_refused", "rows_loaded")
     ]
     with Scratch(spark) as scratch:
-        totals = SharedTotals(lines, scratch)
+        totals = publish.SharedTotals(lines, scratch)
         results = {
-            **report_tables(lines, totals, settings.years),
-            **calculated_tables(totals, settings.years),
+            **publish.report_tables(lines, totals, settings.years),
+            **publish.calculated_tables(totals, settings.years),
             "summary": measures.evaluate(lines, years=settings.years).select(*counts, "*"),
         }
-        write_all(spark, results, settings.output)
-    return tables.read_table(spark, f"{settings.output}.summary")
+        return publish.write_all(spark, results, settings.output, take_over).read("summary")

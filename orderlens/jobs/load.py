@@ -1,18 +1,19 @@
 """Full loads of the clean order table. Each replaces the table, so a rerun adds nothing.
 
 They differ in what an invalid row costs: its file (``load_exports``), only itself
-(``load_with_quarantine``, ``load_typed``) or the whole load (``load_all_or_nothing``). A table
-that another tool made is refused before anything is read, unless ``take_over`` allows it.
+(``load_with_quarantine``, ``load_typed``) or the whole load (``load_all_or_nothing``). If another
+tool made any table that a load would write, it is refused before anything is read, unless
+``take_over`` allows it.
 """
 
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import order_year_month
+from orderlens.concurrency import side_by_side
 from orderlens.functions.money import total_profit, total_sales
 from orderlens.operators.cleaning import with_amounts_as
 from orderlens.operators.slicers import Selection, slice_lines
@@ -28,13 +29,13 @@ from orderlens.plans.export_checks import check_records, file_statuses
 from orderlens.schema import PRICE
 from orderlens.scratch import Scratch
 from orderlens.sources import tables
+from orderlens.sources.catalog import Claim, Role
 from orderlens.sources.datasets import small_table
 from orderlens.sources.exports import read_exports
+from orderlens.sources.tables import UNDATED
 
 log = logging.getLogger(__name__)
 
-UNDATED = "undated"
-
 # So many names are at most a few tens of megabytes.
 _BROADCAST_FILES = 100_000
 
@@ -74,19 +75,13 @@ class RowLoad:
     replaced: bool
 
 
-def month_partition(label: Column | None = None) -> Column:
-    """Order tables are stored by month, so that corrections rewrite only the months they touch."""
-    return F.coalesce(order_year_month() if label is None else label, F.lit(UNDATED))
-
-
 def store_lines(
     lines: DataFrame, table: str, expected_rows: int | None = None, take_over: bool = False
 ) -> int:
     """Replace ``table`` with ``lines`` as they are; gives their number."""
-    tables.require_replaceable(lines.sparkSession, table, take_over)
-    staged = tables.stage(lines, table, month_partition(), expected_rows)
-    if take_over:
-        tables.move_aside(lines.sparkSession, table)
+    claim = Claim(lines.sparkSession, tables.partitioned_roles(table), take_over)
+    staged = tables.stage_by_month(lines, table, expected_rows)
+    claim.make_room()
     tables.publish_partitions(staged)
     return staged.row_count
 
@@ -103,6 +98,11 @@ def files_table(table: str) -> str:
     return f"{table}_files"
 
 
+def export_load_roles(table: str) -> dict[str, Role]:
+    """Every table that ``load_exports`` writes."""
+    return tables.partitioned_roles(table) | {files_table(table): Role.WHOLE}
+
+
 def load_exports(
     spark: SparkSession,
     folder: str,
@@ -116,14 +116,19 @@ def load_exports(
     Every file is checked before the table is touched. A file that is broken or holds an invalid
     row is refused whole. The table is replaced only if it reads back with all accepted rows.
     """
-    tables.create_database(spark, database)
     table = f"{database}.{table}"
-    tables.require_replaceable(spark, table, take_over)
+    claim = Claim(spark, export_load_roles(table), take_over)
+    tables.create_database(spark, database)
     with Scratch(spark) as scratch:
         checked = check_exports(spark, folder, scratch)
-        statuses = tables.stage(checked.statuses, files_table(table))
         lines = checked.lines if keep_file_name else checked.lines.drop("file_name")
-        store_lines(lines, table, checked.summary.rows_loaded, take_over)
+        writes = [
+            lambda: tables.stage_by_month(lines, table, checked.summary.rows_loaded),
+            lambda: tables.stage(checked.statuses, files_table(table)),
+        ]
+        staged, statuses = side_by_side(spark, writes, at_once=2)
+    claim.make_room()
+    tables.publish_partitions(staged)
     tables.publish(statuses)
     log.info("Loaded %s: %s", table, checked.summary)
     if refused := checked.summary.files_refused:
@@ -190,16 +195,15 @@ def load_typed(rows: DataFrame, table: str, quarantine: str, take_over: bool = F
 
 def _load_judged(judged: DataFrame, table: str, quarantine: str, take_over: bool) -> RowLoad:
     spark, read = judged.sparkSession, Observation()
-    tables.require_replaceable(spark, table, take_over)
+    claim = Claim(spark, tables.partitioned_roles(table) | {quarantine: Role.WHOLE}, take_over)
     with Scratch(spark) as scratch:
         judged = scratch.keep(judged.observe(read, F.count("*").alias("rows")))
-        clean = tables.stage(accepted(judged), table, month_partition())
+        clean = tables.stage_by_month(accepted(judged), table)
         set_aside = tables.stage(rejected(judged), quarantine)
     rows_read, accounted_for = read.get["rows"], clean.row_count + set_aside.row_count
     tables.require_count("stored or quarantined rows", accounted_for, rows_read)
+    claim.make_room()
     tables.publish(set_aside)
-    if take_over:
-        tables.move_aside(spark, table)
     tables.publish_partitions(clean)
     result = RowLoad(rows_read, set_aside.row_count, clean.row_count, replaced=True)
     log.info("Loaded %s: %s", table, result)

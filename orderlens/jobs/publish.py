@@ -1,13 +1,18 @@
-"""Write the reports and the dashboard's datasets, each to its own table in an output database."""
+"""Write the reports and the dashboard's datasets, each under its own name in an output database.
 
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+All results of a job change in one step (see ``sources.generations``), so a reader never sees some
+old and some new, and a job that stops leaves the earlier ones. If another tool's table has one of
+their names, the job is refused before it reads anything, unless ``take_over`` allows it.
+"""
+
+import logging
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.concurrency import side_by_side
 from orderlens.functions import dates
 from orderlens.functions.dates import REPORT_YEARS, Years, sales_column
 from orderlens.functions.money import total
@@ -15,60 +20,156 @@ from orderlens.operators.cleaning import clean_as_dashboard, with_calendar
 from orderlens.plans import dashboard, measures, overview, reports
 from orderlens.schema import WIDE_AMOUNT
 from orderlens.scratch import Scratch
-from orderlens.sources import tables
+from orderlens.sources import generations, tables
 from orderlens.sources.binding import bind_by_map, skipped_files
+from orderlens.sources.catalog import Claim
 from orderlens.sources.exports import read_exports
 
+log = logging.getLogger(__name__)
+
+REPORTS = (
+    "top_products",
+    "top_products_per_region",
+    "monthly_sales_by_year",
+    "best_month_per_category",
+    "subcategory_growth",
+    "profit_margin",
+    "discount_band_profit",
+    "top_states",
+    "segment_ship_mode",
+)
+CALCULATED_TABLES = (
+    "top_products_per_region_ties",
+    "best_month_per_category_ties",
+    "subcategory_growth_nulls",
+)
+DATASETS = (
+    "kpi_cards_sliced",
+    "monthly_trend_sliced",
+    "sales_by_category_sliced",
+    "sales_by_state_sliced",
+    "sales_by_segment_sliced",
+    "sales_by_region_sliced",
+    "top_products_ties",
+    *CALCULATED_TABLES,
+    "profit_by_subcategory",
+    "month_year_matrix",
+    "ship_mode_performance",
+    "discount_profit_points",
+    "segment_ship_mode_matrix",
+)
+MODEL = "model"
+
+# Told of each result once it is written, and before any is published. If it raises, the job stops.
+Progress = Callable[[tables.Staged], None]
+
 _CONCURRENT_WRITES = 8
 
 
+def log_progress(written: tables.Staged) -> None:
+    log.info("Wrote %d row(s) for %s.", written.row_count, written.table)
+
+
+class Publication:
+    """One job's results in the database ``output``: claimed, then written, then shown together."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        names: Iterable[str],
+        take_over: bool = False,
+        progress: Progress = log_progress,
+    ) -> None:
+        self._claim = Claim(spark, generations.roles(output, names), take_over)
+        self._spark, self._output, self._progress = spark, output, progress
+        self._written: dict[str, tables.Staged] = {}
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a result, as yet unseen, and give it back from where it is stored."""
+        tables.create_database(self._spark, self._output)
+        self._stage(name, rows)
+        return self._written[name].read()
+
+    def publish(self, results: Mapping[str, DataFrame]) -> generations.Generation:
+        """Write the remaining ``results``, and show them with the others if all could be written.
+
+        The writes run side by side, since most are too small to fill a cluster alone.
+        """
+        tables.create_database(self._spark, self._output)
+        writes = (partial(self._stage, name, rows) for name, rows in results.items())
+        side_by_side(self._spark, writes, _CONCURRENT_WRITES)
+        self._claim.make_room()
+        written = {name: (own.schema, own.folder) for name, own in self._written.items()}
+        return generations.publish(self._spark, self._output, written)
+
+    def _stage(self, name: str, rows: DataFrame) -> None:
+        self._written[name] = tables.stage(rows, f"{self._output}.{name}")
+        self._progress(self._written[name])
+
+
 def run_reports(
-    spark: SparkSession, table: str, output: str, years: Years = REPORT_YEARS
+    spark: SparkSession,
+    table: str,
+    output: str,
+    years: Years = REPORT_YEARS,
+    take_over: bool = False,
 ) -> DataFrame:
     """Write the nine reports on the clean ``table`` to the database ``output``.
 
     Gives each ``report`` with its ``row_count`` and ``control_total``, read from what was written.
     """
+    publication = Publication(spark, output, REPORTS, take_over)
     lines = tables.read_table(spark, table)
     with Scratch(spark) as scratch:
-        results = report_tables(lines, SharedTotals(lines, scratch), years)
-        write_all(spark, results, output)
-    return control_totals(spark, output, list(results), years).withColumnRenamed("name", "report")
+        publication.publish(report_tables(lines, SharedTotals(lines, scratch), years))
+    return control_totals(spark, output, REPORTS, years).withColumnRenamed("name", "report")
 
 
 def refresh_dashboard(
-    source: DataFrame, selections: DataFrame, output: str, years: Years = REPORT_YEARS
+    source: DataFrame,
+    selections: DataFrame,
+    output: str,
+    years: Years = REPORT_YEARS,
+    take_over: bool = False,
+    progress: Progress = log_progress,
 ) -> DataFrame:
     """Snapshot the clean table ``source`` as ``output.model`` and write the datasets from that.
 
-    The saved ``selections`` slice the overview page only. Gives each ``dataset`` with its
-    ``row_count`` and ``control_total``, read from what was written.
+    The saved ``selections`` slice the overview page only. Gives the new ``dashboard_totals``.
     """
     spark = source.sparkSession
-    tables.create_database(spark, output)
-    snapshot = tables.stage(with_calendar(source), f"{output}.model")
+    publication = Publication(spark, output, [MODEL, *DATASETS], take_over, progress)
+    model = publication.write(MODEL, with_calendar(source))
     with Scratch(spark) as scratch:
-        model = snapshot.read()
-        results = dashboard_tables(model, SharedTotals(model, scratch), selections, years)
-        write_all(spark, results, output)
-    tables.publish(snapshot)
-    return control_totals(spark, output, list(results), years).withColumnRenamed("name", "dataset")
+        totals = SharedTotals(model, scratch)
+        publication.publish(dashboard_tables(model, totals, selections, years))
+    return dashboard_totals(spark, output, years)
+
+
+def dashboard_totals(spark: SparkSession, output: str, years: Years = REPORT_YEARS) -> DataFrame:
+    """Each ``dataset`` that readers see now, with its ``row_count`` and ``control_total``."""
+    return control_totals(spark, output, DATASETS, years).withColumnRenamed("name", "dataset")
 
 
 def dashboard_from_exports(
-    spark: SparkSession, folder: str, output: str, years: Years = REPORT_YEARS
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    years: Years = REPORT_YEARS,
+    take_over: bool = False,
 ) -> DataFrame:
     """Build ``output.model`` straight from CSV exports, cleaned the dashboard's own way.
 
     Files with other headers are listed in ``output.skipped_files``. Gives the nine measures, in
     types wide enough for a model in which no price or quantity was ever limited.
     """
+    publication = Publication(spark, output, [MODEL, "skipped_files"], take_over)
     with Scratch(spark) as scratch:
         exports = read_exports(spark, folder, multiline=False, scratch=scratch)
         lines = clean_as_dashboard(bind_by_map(exports)).drop("file_name")
-        results = {"model": with_calendar(lines), "skipped_files": skipped_files(exports)}
-        write_all(spark, results, output)
-    model = tables.read_table(spark, f"{output}.model")
+        results = {MODEL: with_calendar(lines), "skipped_files": skipped_files(exports)}
+        model = publication.publish(results).read(MODEL)
     model = model.withColumn("quantity", F.col("quantity").cast("decimal(38,0)"))
     return measures.evaluate(model, years=years, money=WIDE_AMOUNT)
 
@@ -134,26 +235,18 @@ def dashboard_tables(
     }
 
 
-def write_all(spark: SparkSession, results: Mapping[str, DataFrame], output: str) -> None:
-    """Replace a table in ``output`` for each result, and none unless all could be written.
+def write_all(
+    spark: SparkSession, results: Mapping[str, DataFrame], output: str, take_over: bool = False
+) -> generations.Generation:
+    """Publish any ``results`` in ``output``, all in one step or none."""
+    return Publication(spark, output, results, take_over).publish(results)
 
-    The writes run side by side, since most are too small to fill a cluster alone. The catalog then
-    switches one table at a time: a stop in those moments leaves a mix until the job is run again.
-    """
-    tables.create_database(spark, output)
 
-    @inheritable_thread_target(spark)
-    def stage(name: str) -> tables.Staged:
-        return tables.stage(results[name], f"{output}.{name}")
-
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        written = list(pool.map(stage, results))
-    for staged in written:
-        tables.publish(staged)
-
-
-def control_totals(spark: SparkSession, output: str, names: list[str], years: Years) -> DataFrame:
-    """Each table's ``name``, ``row_count`` and the sum of its leading money column."""
+def control_totals(
+    spark: SparkSession, output: str, names: Iterable[str], years: Years
+) -> DataFrame:
+    """Each result's ``name``, ``row_count`` and the sum of its leading money column."""
+    published = generations.current(spark, output)
     preferred = [
         "total_sales",
         "sales",
@@ -165,7 +258,7 @@ def control_totals(spark: SparkSession, output: str, names: list[str], years: Ye
     ]
 
     def controls(name: str) -> DataFrame:
-        written = tables.read_table(spark, f"{output}.{name}")
+        written = published.read(name)
         amount = next(column for column in preferred if column in written.columns)
         return written.agg(
             F.lit(name).alias("name"),

@@ -7,19 +7,23 @@ job which ones it may take. A table can have any number of readers but one write
 """
 
 import re
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlens.functions.dates import order_year_month
 from orderlens.functions.sql_text import quoted_name, string_literal
 from orderlens.scratch import Scratch, hadoop_path, unique_name
+from orderlens.sources import catalog, generations, loaded_parts
+from orderlens.sources.catalog import WRITE, Labels, Role
+from orderlens.sources.loaded_parts import BATCH
 
 PARTITION = "partition_key"
-BATCH = "stream_batch"
-_WRITE = "write_id"
+UNDATED = "undated"
+_SUFFIXES = ("__blue", "__green")
 
 
 class RowCountMismatch(RuntimeError):
@@ -28,7 +32,10 @@ class RowCountMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written and counted, but that no reader of ``table`` sees yet."""
+    """Rows that are written and counted, but that no reader of ``table`` sees yet.
+
+    If the partitions are the months of a date column, ``month_of`` names it.
+    """
 
     spark: SparkSession
     table: str
@@ -36,6 +43,7 @@ class Staged:
     folder: str
     row_count: int
     partitions: tuple[str, ...]
+    month_of: str | None = None
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.folder).drop(PARTITION)
@@ -44,7 +52,7 @@ class Staged:
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists."""
     where = f" LOCATION {string_literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{where}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog.identifier(database)}{where}")
 
 
 def trial_database(spark: SparkSession) -> str:
@@ -54,14 +62,20 @@ def trial_database(spark: SparkSession) -> str:
     return database
 
 
-def create_empty(spark: SparkSession, table: str, schema: StructType, *partitions: str) -> None:
-    """Create a table without rows unless it exists; ``partitions`` name further text columns.
+def create_empty(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Create a table without rows, for ``publish`` to fill, unless it exists."""
+    catalog.create_table(spark, table, Role.WHOLE, schema)
+
+
+def create_sink(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Create a table for Spark's own stream writer to append to, unless it exists."""
+    folder = f"{catalog.root(spark, table)}/stream"
+    catalog.create_table(spark, table, Role.SINK, schema, folder=folder)
 
-    Its own folder stays empty, so that Spark never lists the folders of other writes.
-    """
-    file_system, folder = hadoop_path(spark, f"{_root(spark, table)}/empty")
-    file_system.mkdirs(folder)
-    _create(spark, table, schema, folder.toString(), partitions)
+
+def partitioned_roles(table: str) -> dict[str, Role]:
+    """What a job has to claim for ``publish_partitions``."""
+    return {table: Role.PARTITIONED} | {table + suffix: Role.BACKING for suffix in _SUFFIXES}
 
 
 def read_table(
@@ -69,17 +83,23 @@ def read_table(
 ) -> DataFrame:
     """The table as it is now, whichever session replaced it last and however often it is later.
 
-    A backing table is reused, so a partitioned table is read from its present folders instead,
-    and of those only the ones whose partition key is ``wanted``.
+    Backing tables are reused, so a table that has one is read from its present folders instead.
+    Of a partitioned table, only those whose partition key is ``wanted`` are.
     """
+    match catalog.role_of(spark, table):
+        case Role.PARTITIONED:
+            listed = catalog.partitions(spark, _live_backing(spark, table))
+            folders = _folders(spark, table, [own for own in listed if wanted(own[PARTITION])])
+            return spark.read.schema(spark.table(table).schema).parquet(*folders)
+        case Role.RESULT:
+            database, _, name = table.rpartition(".")
+            database = database or spark.catalog.currentDatabase()
+            return generations.current(spark, database).read(name)
+        case Role.COMPACTED:
+            parts = loaded_parts.current(spark, table)
+            return parts.read(parts.writes)
     spark.catalog.refreshTable(table)
-    rows, suffix = spark.table(table), _view_suffix(spark, table)
-    if suffix is None:
-        return rows
-    root, partitions = _root(spark, table), _partitions(spark, table + suffix)
-    partitions = [labels for labels in partitions if wanted(labels[PARTITION])]
-    folders = [_partition_folder(root, labels) for labels in partitions]
-    return spark.read.schema(rows.schema).parquet(*folders) if folders else rows.where("false")
+    return spark.table(table)
 
 
 def stage(
@@ -94,7 +114,7 @@ def stage(
     splits a large partition over tasks and gathers small ones, so files come out evenly sized.
     """
     spark, schema = rows.sparkSession, rows.schema
-    folder = f"{_root(spark, table)}/{unique_name('write')}"
+    folder = f"{catalog.root(spark, table)}/{unique_name('write')}"
     written, row_count = Observation(), F.count("*").alias("rows")
     if partition_by is None:
         rows.observe(written, row_count).write.parquet(folder)
@@ -111,6 +131,19 @@ def stage(
     return staged
 
 
+def month_partition(label: Column | None = None) -> Column:
+    """Order tables are stored by month, so that corrections rewrite only the months they touch."""
+    return F.coalesce(order_year_month() if label is None else label, F.lit(UNDATED))
+
+
+def stage_by_month(
+    rows: DataFrame, table: str, expected_rows: int | None = None, day: str = "order_date"
+) -> Staged:
+    """Stage rows by the month of ``day``, so that a filter on it opens only the months it needs."""
+    staged = stage(rows, table, month_partition(order_year_month(day)), expected_rows)
+    return replace(staged, month_of=day)
+
+
 def require_count(what: str, found: int, expected: int) -> None:
     if found != expected:
         raise RowCountMismatch(f"Expected {expected} {what}, found {found}.")
@@ -121,18 +154,21 @@ def publish(staged: Staged) -> None:
 
     Only if the columns have changed does it take two statements, with no table in between.
     """
-    spark, name = staged.spark, _identifier(staged.table)
-    if _exists_as_ours(spark, staged.table):
-        if spark.table(staged.table).schema.simpleString() == staged.schema.simpleString():
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {string_literal(staged.folder)}")
+    spark, table = staged.spark, staged.table
+    if catalog.exists_as(spark, table, Role.WHOLE):
+        if spark.table(table).schema.simpleString() == staged.schema.simpleString():
+            name, folder = catalog.identifier(table), string_literal(staged.folder)
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
             return
-        spark.sql(f"DROP TABLE {name}")
-    _create(spark, staged.table, staged.schema, staged.folder)
+        catalog.drop_table(spark, table, Role.WHOLE)
+    catalog.create_table(spark, table, Role.WHOLE, staged.schema, folder=staged.folder)
 
 
-def replace_table(rows: DataFrame, table: str) -> int:
+def replace_table(rows: DataFrame, table: str, take_over: bool = False) -> int:
     """Stage and publish ``rows`` as ``table``; gives their number."""
+    claim = catalog.Claim(rows.sparkSession, {table: Role.WHOLE}, take_over)
     staged = stage(rows, table)
+    claim.make_room()
     publish(staged)
     return staged.row_count
 
@@ -143,46 +179,27 @@ def publish_partitions(staged: Staged, replacing: Collection[str] | None = None)
     A catalog moves only one partition at a time. So the table is a view of one of two backing
     tables: the idle one is set up with the kept and the new partitions, and the view is switched.
     """
-    spark, table = staged.spark, staged.table
-    root, _, write = staged.folder.rpartition("/")
-    partitions = [{PARTITION: key, _WRITE: write} for key in staged.partitions]
+    spark, table, write = staged.spark, staged.table, catalog.write_of(staged.folder)
+    partitions: list[Labels] = [{PARTITION: key, WRITE: write} for key in staged.partitions]
+    is_new = replacing is None and not catalog.exists_as(spark, table, Role.PARTITIONED)
+    live = None if is_new else _live_backing(spark, table)
     if replacing is not None:
         if not set(staged.partitions) <= set(replacing):
             raise ValueError(f"Rows staged for {table} lie outside the partitions they replace.")
-        live = _partitions(spark, _backing_table(spark, table))
-        partitions += [labels for labels in live if labels[PARTITION] not in replacing]
-
-    live_suffix = _live_suffix(spark, table)
-    idle = table + ("__green" if live_suffix == "__blue" else "__blue")
-    if _exists_as_ours(spark, idle):
-        spark.sql(f"DROP TABLE {_identifier(idle)}")
-    create_empty(spark, idle, staged.schema, PARTITION, _WRITE)
-    clauses = [_partition_clause(labels, _partition_folder(root, labels)) for labels in partitions]
-    if clauses:
-        spark.sql(f"ALTER TABLE {_identifier(idle)} ADD {' '.join(clauses)}")
-    # CREATE OR REPLACE would drop the view before it creates the new one.
-    switch = f"{'ALTER' if live_suffix else 'CREATE'} VIEW {_identifier(table)}"
-    columns = ", ".join(map(quoted_name, staged.schema.names))
-    spark.sql(f"{switch} AS SELECT {columns} FROM {_identifier(idle)}")
-
-
-def require_replaceable(spark: SparkSession, table: str, take_over: bool = False) -> None:
-    """Refuse a name that a partitioned table may not take, before any work is done for it."""
-    if not take_over:
-        _live_suffix(spark, table)
-
+        listed = catalog.partitions(spark, live)
+        partitions += [labels for labels in listed if labels[PARTITION] not in replacing]
 
-def move_aside(spark: SparkSession, table: str) -> None:
-    """Free the name of a table that another tool made. It is renamed, so no data is lost."""
-    if spark.catalog.tableExists(table) and not _view_suffix(spark, table):
-        kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
-        new_name = _identifier(unique_name(f"{table}__replaced"))
-        spark.sql(f"ALTER {kind} {_identifier(table)} RENAME TO {new_name}")
+    idle = next(table + suffix for suffix in _SUFFIXES if table + suffix != live)
+    catalog.drop_table(spark, idle, Role.BACKING)
+    catalog.create_table(spark, idle, Role.BACKING, staged.schema, [PARTITION, WRITE])
+    catalog.add_partitions(spark, idle, _folders(spark, table, partitions))
+    query = _view_query(staged, idle, {labels[PARTITION] for labels in partitions})
+    catalog.set_view(spark, table, Role.PARTITIONED, query)
 
 
 def read_partitioned(spark: SparkSession, table: str) -> DataFrame:
     """A table made by ``publish_partitions``, with the ``partition_key`` that prunes its files."""
-    return read_table(spark, _backing_table(spark, table)).drop(_WRITE)
+    return read_table(spark, _live_backing(spark, table)).drop(WRITE)
 
 
 def append_once(
@@ -192,13 +209,11 @@ def append_once(
 
     The rows are written either way, since a stateful stream needs each batch to be computed.
     """
-    spark = rows.sparkSession
-    create_empty(spark, table, rows.schema, BATCH)
+    spark, batch = rows.sparkSession, {BATCH: str(batch_id)}
+    catalog.create_table(spark, table, Role.BATCHES, rows.schema, [BATCH, WRITE])
     staged = stage(rows, table, expected_rows=expected_rows)
-    # Spark's in-memory catalog lets ADD IF NOT EXISTS replace a partition, so look first.
-    name, labels = _identifier(table), {BATCH: str(batch_id)}
-    if not spark.sql(f"SHOW PARTITIONS {name} PARTITION ({BATCH} = '{batch_id}')").collect():
-        spark.sql(f"ALTER TABLE {name} ADD {_partition_clause(labels, staged.folder)}")
+    if not catalog.partitions(spark, table, having=batch):
+        _add_batch(staged, batch_id)
     return staged
 
 
@@ -208,12 +223,10 @@ def fold_batches(rows: DataFrame, table: str, batch_id: int) -> None:
     After a stop the older batches may still show beside them, so this suits tables in which a
     key's latest batch wins.
     """
-    spark, name = rows.sparkSession, _identifier(table)
-    folded = _partition_clause({BATCH: str(batch_id)}, stage(rows, table).folder)
-    spark.sql(f"ALTER TABLE {name} {folded.replace(' LOCATION ', ' SET LOCATION ', 1)}")
-    numbers = [int(labels[BATCH]) for labels in _partitions(spark, table)]
-    if older := [f"PARTITION ({BATCH} = '{number}')" for number in numbers if number < batch_id]:
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(older)}")
+    spark = rows.sparkSession
+    older = [own for own in catalog.partitions(spark, table) if int(own[BATCH]) <= batch_id]
+    _add_batch(stage(rows, table), batch_id)
+    catalog.drop_partitions(spark, table, older)
 
 
 def unused_folders(spark: SparkSession, table: str) -> list[str]:
@@ -221,7 +234,9 @@ def unused_folders(spark: SparkSession, table: str) -> list[str]:
 
     Of a write that is still partly in use, its replaced partitions are listed.
     """
-    root, files = _root(spark, table), read_table(spark, table).inputFiles()
+    is_compacted = catalog.role_of(spark, table) == Role.COMPACTED
+    root = catalog.root(spark, loaded_parts.backing(table) if is_compacted else table)
+    files = read_table(spark, table).inputFiles()
     used = {file[file.rfind("/write_") + 1 :].rpartition("/")[0] for file in files}
     unused = []
     for write in _names(spark, f"{root}/write_*"):
@@ -231,89 +246,47 @@ def unused_folders(spark: SparkSession, table: str) -> list[str]:
     return [f"{root}/{folder}" for folder in unused]
 
 
+def _view_query(staged: Staged, backing: str, keys: set[str]) -> str:
+    """All rows of a backing table, without its partition columns.
+
+    Spark cannot tell a month from a condition on the day. So the view of a table stored by month
+    matches each row with a calendar of its months. That drops nothing, but any condition on the
+    day then holds for the calendar too, and dynamic partition pruning opens only the months that
+    are left in it. The calendar is broadcast; it has at most 31 rows for each partition.
+    """
+    source, columns = catalog.identifier(backing), list(map(quoted_name, staged.schema.names))
+    months = ", ".join(f"({string_literal(key)})" for key in sorted(keys - {UNDATED}))
+    if not (staged.month_of and months):
+        return f"SELECT {', '.join(columns)} FROM {source}"
+    day, first_day = quoted_name(staged.month_of), "CAST(month || '-01' AS DATE)"
+    undated = (f"CAST(NULL AS DATE) AS {day}" if column == day else column for column in columns)
+    return f"""
+        SELECT /*+ BROADCAST(calendar) */ {", ".join(columns)} FROM {source} stored
+        LEFT SEMI JOIN (
+            SELECT month, date_add({first_day}, day_no - 1) AS day
+            FROM VALUES {months} AS months(month)
+            LATERAL VIEW explode(sequence(1, day(last_day({first_day})))) AS day_no
+        ) calendar ON stored.{PARTITION} = calendar.month AND stored.{day} = calendar.day
+        UNION ALL
+        SELECT {", ".join(undated)} FROM {source} WHERE {PARTITION} = '{UNDATED}'"""
+
+
+def _add_batch(staged: Staged, batch_id: int) -> None:
+    labels = {BATCH: str(batch_id), WRITE: catalog.write_of(staged.folder)}
+    catalog.add_partitions(staged.spark, staged.table, {staged.folder: labels})
+
+
 def _names(spark: SparkSession, pattern: str) -> list[str]:
     file_system, path = hadoop_path(spark, pattern)
     return sorted(status.getPath().getName() for status in file_system.globStatus(path))
 
 
-def _root(spark: SparkSession, table: str) -> str:
-    """The folder, in its database's, that holds a table's writes, apart from any managed table."""
-    database, _, name = _checked(table).rpartition(".")
-    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{location}/{name.lower()}.versions"
-
-
-def _create(
-    spark: SparkSession,
-    table: str,
-    schema: StructType,
-    folder: str,
-    partitions: Collection[str] = (),
-) -> None:
-    columns = [f"{quoted_name(field.name)} {field.dataType.simpleString()}" for field in schema]
-    keys = ", ".join(f"{name} STRING" for name in partitions)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({', '.join(columns)}) USING parquet "
-        f"{f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {string_literal(folder)}"
-    )
-
-
-def _exists_as_ours(spark: SparkSession, table: str) -> bool:
-    """Dropping an external table deletes no file. A table of any other kind is not touched."""
-    if not spark.catalog.tableExists(table):
-        return False
-    if spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{table} exists and was not made by this library.")
-    return True
-
-
-def _view_suffix(spark: SparkSession, table: str) -> str | None:
-    """Which backing table an existing table is a view of, if it is one of ours."""
-    if spark.catalog.getTable(table).tableType != "VIEW":
-        return None
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(table)}").collect()
-    view_text = next((row.data_type for row in described if row.col_name == "View Text"), "")
-    suffix = re.search(r"(__blue|__green)`$", view_text)
-    return suffix.group(1) if suffix else None
-
-
-def _live_suffix(spark: SparkSession, table: str) -> str | None:
-    if not spark.catalog.tableExists(table):
-        return None
-    if suffix := _view_suffix(spark, table):
-        return suffix
-    raise ValueError(f"{table} exists and was not stored in partitions by this library.")
-
-
-def _backing_table(spark: SparkSession, table: str) -> str:
-    suffix = _live_suffix(spark, table)
-    if suffix is None:
+def _live_backing(spark: SparkSession, table: str) -> str:
+    if not catalog.exists_as(spark, table, Role.PARTITIONED):
         raise ValueError(f"{table} does not exist.")
-    return table + suffix
-
-
-def _partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
-    """Each partition's labels by column, from the catalog."""
-    listed = spark.sql(f"SHOW PARTITIONS {_identifier(table)}").collect()
-    return [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
-
-
-def _partition_folder(root: str, labels: Mapping[str, str]) -> str:
-    return f"{root}/{labels[_WRITE]}/{PARTITION}={labels[PARTITION]}"
-
-
-def _partition_clause(labels: Mapping[str, str], folder: str) -> str:
-    if not all(re.fullmatch(r"[\w+-]+", label, re.ASCII) for label in labels.values()):
-        raise ValueError(f"These labels cannot name a folder: {labels}")
-    values = ", ".join(f"{column} = '{label}'" for column, label in labels.items())
-    return f"PARTITION ({values}) LOCATION {string_literal(folder)}"
-
-
-def _checked(name: str) -> str:
-    if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
-        raise ValueError(f"{name!r} is not a database or table name.")
-    return name
+    return table + re.findall(f"({'|'.join(_SUFFIXES)})`", catalog.view_text(spark, table))[-1]
 
 
-def _identifier(name: str) -> str:
-    return ".".join(map(quoted_name, _checked(name).split(".")))
+def _folders(spark: SparkSession, table: str, partitions: list[Labels]) -> dict[str, Labels]:
+    root = catalog.root(spark, table)
+    return {f"{root}/{own[WRITE]}/{PARTITION}={own[PARTITION]}": own for own in partitions}

@@ -28,6 +28,7 @@ def merge_changes(
     """
     spark = changes.sparkSession
     is_clean = set(DERIVED_NAMES) <= set(tables.read_partitioned(spark, table).columns)
+    tables.create_sink(spark, rejects, changes.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:

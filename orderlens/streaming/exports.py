@@ -6,14 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.functions.money import total_profit, total_sales
+from orderlens.jobs.compaction import TARGET_FILE_BYTES, compact_orders
 from orderlens.jobs.load import check_exports, files_table
+from orderlens.plans.export_checks import STATUS_SCHEMA
 from orderlens.schema import CLEAN_SCHEMA
-from orderlens.scratch import Scratch
-from orderlens.sources import tables
-from orderlens.sources.datasets import small_table
+from orderlens.scratch import OwnFolders, Scratch
+from orderlens.sources import loaded_parts, tables
+from orderlens.sources.catalog import Claim
 from orderlens.sources.folders import Folder, file_name
 from orderlens.streaming.common import ANY_FILE_AGE, start
 
+_STORED_SCHEMA = StructType([StructField("file_name", StringType()), *CLEAN_SCHEMA])
+
 
 def ingest_exports(
     spark: SparkSession,
@@ -22,6 +26,10 @@ def ingest_exports(
     checkpoint: str,
     every: str | None = None,
     files_per_batch: int = 1000,
+    compact_every: int | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    own: OwnFolders | None = None,
+    take_over: bool = False,
 ) -> StreamingQuery:
     """Watch ``folder`` and append the clean lines of each new file, with its name, to ``table``.
 
@@ -30,25 +38,32 @@ def ingest_exports(
     folder's listing with the next batch. The stream carries only the names, and the batch load
     reads the files, so a large one is still split over the cluster. Batches are appended under
     their number, which ties the two tables to this ``checkpoint``.
+
+    With ``compact_every``, both tables are compacted after each so many batches. The folders that
+    the stream writes are added to ``own``, for a compaction in the same run to free.
     """
-    stored = StructType([StructField("file_name", StringType()), *CLEAN_SCHEMA])
-    tables.create_empty(spark, table, stored, tables.BATCH)
-    watched, recorded = Folder(spark, folder), files_table(table)
+    watched, recorded, own = Folder(spark, folder), files_table(table), own or OwnFolders(spark)
+    Claim(spark, loaded_parts.roles(table) | loaded_parts.roles(recorded), take_over).make_room()
+    loaded_parts.create(spark, table, _STORED_SCHEMA)
+    loaded_parts.create(spark, recorded, StructType.fromDDL(STATUS_SCHEMA))
+
+    def append(rows: DataFrame, to: str, batch_id: int, expected_rows: int) -> None:
+        own.add(tables.append_once(rows, loaded_parts.backing(to), batch_id, expected_rows).folder)
 
     def load(arrivals: DataFrame, batch_id: int) -> None:
-        unreported = watched.passed_over()
-        if spark.catalog.tableExists(recorded):
-            known = tables.read_table(spark, recorded).select(F.col("file_name").alias("known"))
-            unreported = unreported.join(known, file_name() == known.known, "left_anti")
-        # Spark lists the files of a batch twice if one has a wildcard character in its name.
-        files = {(row.file_key, False) for row in arrivals.collect()} | set(unreported.collect())
-        if not files:
-            return
         with Scratch(spark) as scratch:
-            listing = small_table(spark, list(files), unreported.schema)
-            checked = check_exports(spark, folder, scratch, only=listing)
-            tables.append_once(checked.lines, table, batch_id, checked.summary.rows_loaded)
-            tables.append_once(checked.statuses, recorded, batch_id)
+            known = tables.read_table(spark, recorded).where("data_records = 0")
+            known = known.select(F.col("file_name").alias("known"))
+            unreported = watched.listing(scratch).where("is_hidden OR size = 0")
+            unreported = unreported.join(known, file_name() == known.known, "left_anti")
+            # Spark lists the files of a batch twice if one has a wildcard character in its name.
+            files = scratch.keep(scratch.keep(arrivals).union(unreported).distinct())
+            if count := files.count():
+                checked = check_exports(spark, folder, scratch, only=files)
+                append(checked.lines, table, batch_id, checked.summary.rows_loaded)
+                append(checked.statuses, recorded, batch_id, count)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_orders(spark, table, target_file_bytes, own)
 
     arrivals = watched.arrivals(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return start(spark, arrivals.writeStream.foreachBatch(load), checkpoint, every)

@@ -24,6 +24,7 @@ def load_feed(
 ) -> StreamingQuery:
     """Append each message's cleaned and priced line to ``table``, exactly once."""
     lines = clean_lines(first_arrivals(messages.drop("sent_at"), ["message_id"]))
+    tables.create_sink(messages.sparkSession, table, lines.schema)
     return start(messages.sparkSession, lines.writeStream, checkpoint, every, table)
 
 

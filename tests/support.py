@@ -140,6 +140,22 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def watching_statements(spark, after_each):
+    """Call ``after_each`` whenever a statement has changed the catalog."""
+    run_sql = spark.sql
+
+    def watched(statement):
+        result = run_sql(statement)
+        if statement.split()[0] in ("ALTER", "CREATE", "DROP") and "DATABASE" not in statement:
+            after_each()
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(spark, "sql", watched)
+        yield
+
+
 def _close_to(value):
     return pytest.approx(value, rel=1e-7, abs=1e-9) if isinstance(value, float) else value
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from orderlens.jobs import corrections, load, publish
+from orderlens.plans.breakdowns import monthly_summary
 from orderlens.schema import CLEAN_SCHEMA, HEADER_MAP
 from orderlens.sources import tables
 from tests import awkward_files, by_hand
@@ -177,6 +178,7 @@ def test_a_period_is_reloaded_without_touching_other_months(spark, database, mon
     days = ["2023-01-09", "2023-01-10", "2023-02-28", "2023-03-01", None]
     stored = [line(order_id=number, order_date=day) for number, day in enumerate(days)]
     load.store_lines(clean_frame(spark, stored), table)
+    corrections.build_summary(tables.read_table(spark, table), f"{table}_monthly")
     untouched = {path for path in tables.read_table(spark, table).inputFiles() if "3-03/" in path}
     fresh = [("7", "2023-01-20", "1"), ("8", "2023-01-09", "1"), ("9", "2023-01-20", "x")]
     raw = landed_frame(spark, [text_row(order_id=k, order_date=d, quantity=q) for k, d, q in fresh])
@@ -187,7 +189,9 @@ def test_a_period_is_reloaded_without_touching_other_months(spark, database, mon
         corrections.reload_period(raw, table, *period)
     assert order_ids(spark, table) == [0, 1, 2, 3, 4]
     for removed in (2, 1):
-        result = corrections.reload_period(raw, table, *period)
+        result = corrections.reload_period(raw, table, *period, summary=f"{table}_monthly")
         assert result == corrections.PeriodReload(removed, lines_added=1, rows_not_loaded=2)
         assert order_ids(spark, table) == [0, 3, 4, 7]
+        recomputed = monthly_summary(spark.table(table))
+        assert_rows(spark.table(f"{table}_monthly").drop("refreshed"), recomputed)
     assert untouched and untouched < set(tables.read_table(spark, table).inputFiles())

@@ -2,6 +2,7 @@
 
 import re
 from inspect import getmembers, isfunction
+from pathlib import Path
 
 import pytest
 
@@ -17,7 +18,7 @@ from orderlens.sources import tables
 from orderlens.sources.binding import bind_by_map, bind_by_name
 from orderlens.sources.datasets import read_dataset
 from orderlens.sources.exports import read_exports
-from tests.support import HEADER, assert_rows, csv_line, settings, write_files
+from tests.support import HEADER, assert_rows, clean_frame, csv_line, line, settings, write_files
 
 # HotSpot does not compile a method with more bytes of bytecode than this.
 JIT_LIMIT = 8000
@@ -108,7 +109,7 @@ def test_without_broadcasts_records_are_shuffled_once_by_byte_range(
 def test_a_summary_refresh_pushes_its_months_to_the_scan(spark, sample_dir, plan):
     lines = inputs.clean_order_lines(spark, sample_dir)
     winners = clean_lines(winning_changes(read_dataset(spark, sample_dir, "order_changes")))
-    by_month = lines.withColumn(tables.PARTITION, load.month_partition())
+    by_month = lines.withColumn(tables.PARTITION, tables.month_partition())
     months, corrected = corrections.correct_months(by_month, winners)
     assert f"GreaterThanOrEqual(order_date,{months[0]}-01)" in plan(corrected)
 
@@ -122,3 +123,41 @@ def test_a_year_slicer_opens_only_that_years_folders(spark, sample_dir, database
     assert folders == {"2023", "undated"}
     assert_rows(sliced, slice_lines(lines, selection))
     assert load.read_lines(spark, f"{database}.lines").count() == lines.count()
+
+
+@pytest.fixture(scope="module")
+def stored_by_month(spark):
+    days = ["0001-01-31", "1582-10-10", "2022-03-01", "2023-02-28", "2023-03-31", "2024-02-29"]
+    rows = [line(order_date=day) for day in [*days, "9999-12-31", None, None]]
+    lines, table = clean_frame(spark, rows), f"{tables.trial_database(spark)}.lines"
+    load.store_lines(lines, table)
+    return lines, table
+
+
+@pytest.mark.parametrize(
+    ("condition", "months"),
+    [
+        ("order_date = '2024-02-29'", {"2024-02"}),
+        ("order_date BETWEEN '2023-02-28' AND '2023-03-01'", {"2023-02", "2023-03"}),
+        ("order_date < '2000-01-01'", {"0001-01", "1582-10"}),
+        ("year(order_date) = 2023", {"2023-02", "2023-03"}),
+        ("month(order_date) = 3 AND region = 'East'", {"2022-03", "2023-03"}),
+    ],
+)
+def test_a_date_filter_on_the_table_itself_opens_only_its_months(
+    spark, database, stored_by_month, plan, condition, months
+):
+    lines, table = stored_by_month[0], f"{database}.lines"
+    load.store_lines(lines, table)
+    # The other months' files are deliberately spoilt, so opening one would fail.
+    for file in tables.read_table(spark, table, lambda key: key not in months).inputFiles():
+        Path(file.removeprefix("file:")).write_text("not Parquet")
+    rows = spark.table(table).where(condition)
+    assert re.search(r"PartitionFilters: \[[^]]*dynamicpruningexpression\(partition", plan(rows))
+    assert_rows(rows, lines.where(condition))
+
+
+@pytest.mark.parametrize("condition", ["true", "order_date IS NULL", "order_date <> '2022-3-1'"])
+def test_the_calendar_behind_the_table_drops_no_line(spark, stored_by_month, condition):
+    lines, table = stored_by_month
+    assert_rows(spark.table(table).where(condition), lines.where(condition))

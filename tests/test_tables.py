@@ -53,12 +53,15 @@ def test_a_task_that_runs_again_is_counted_once(spark, database, partitioned):
     assert_rows(staged.read(), spark.range(40))
 
 
-def test_a_table_that_is_not_ours_is_never_dropped(spark, database):
+@pytest.mark.parametrize("is_external", [False, True])
+def test_a_table_that_is_not_ours_is_never_dropped(spark, database, tmp_path, is_external):
     table = f"{database}.theirs"
-    spark.range(2).write.saveAsTable(table)
+    spark.range(2).write.saveAsTable(table, **({"path": f"{tmp_path}/t"} if is_external else {}))
     for rows in (spark.range(5), spark.range(5).withColumn("more", F.lit(1))):
         with pytest.raises(ValueError, match="not made by this library"):
             tables.replace_table(rows, table)
+        with pytest.raises(ValueError, match="not made by this library"):
+            tables.publish(tables.stage(rows, table))
     assert ids(spark, table) == [0, 1]
 
 
