@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join on ``keys`` where null matches null; each key appears once."""
+    """An inner, left or semi join on ``keys`` where null matches null; each key appears once."""
     renamed = {key: f"right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
