@@ -21,8 +21,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm import batches as arrays
-
 # Rows whose pair sums are squared at once; they stay in the processor's cache.
 BLOCK_ROWS = 1024
 
