@@ -5,26 +5,34 @@ weight w, block k (from 0) is released at slot ⌊k/w⌋ and due before slot ⌈
 to the released block that is due first. Then, after any number t of slots, every source has had
 more than w·t - 1 and fewer than w·t + 1 of them.
 
-With whole-number shares the schedule repeats after their sum. One such period is worked out, and
-every block finds its slot from it by arithmetic, so the corpus is never walked in order.
+Weights are taken exactly, at any size. The schedule is cut into stretches that tasks work out side
+by side (see ``pfair``), so neither it nor the corpus is ever walked in order.
 """
 
-import heapq
 import math
 import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate, batched
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm import pfair
 from orderlens.llm.corpus import documents, settle, shuffle_partitions
 from orderlens.scratch import Scratch
 from orderlens.sources.datasets import small_table
 
-MAX_PERIOD = 100_000
+MAX_SOURCES = 100_000
 DOCUMENTS_PER_SLICE = 500_000
 
+# A longer schedule gets longer stretches, so the driver sees a bounded number of troughs.
+SLOTS_PER_STRETCH = 100_000
+MOST_STRETCHES = 4096
+
+_TURN = ("source_no", "block", "release", "deadline", "slot", "first")
+
 
 def mix_sources(
     docs: DataFrame,
@@ -38,50 +46,81 @@ def mix_sources(
     By default the mix ends when a source cannot fill its next slot. If ``slots`` asks for more,
     that source's slots stay empty; no document is ever repeated. A source's last block may be
     short. Null is a source like any other, and equal deadlines go to the source that sorts first.
-    Weights that are not small whole numbers are rounded to parts in ``MAX_PERIOD``.
 
-    Returns ``doc_id``, ``source``, the source's ``weight``, its ``block`` number, that block's
-    ``release``, ``deadline`` and ``slot``, the document's ``position`` in the mix and ``in_mix``.
-    A source without a positive weight has no slots and is not in the mix.
+    Returns ``doc_id``, ``source``, the source's ``weight``, its ``block`` number and ``in_mix``.
+    A document in the mix also has its block's ``release``, ``deadline`` and ``slot``, and its own
+    ``position``, gapless from 0. A source without a positive weight is not in the mix.
     """
+    spark = docs.sparkSession
     sources = sorted((s for s, w in weights.items() if w > 0), key=lambda s: (s is not None, s))
-    shares = whole_shares([weights[source] for source in sources])
-    period, turns = sum(shares), pfair_period(shares)
+    schedule = pfair.Schedule(whole_shares([weights[source] for source in sources]))
+    rows = [(name, no, schedule.shares[no] / schedule.period) for no, name in enumerate(sources)]
+    by_source = F.broadcast(small_table(spark, rows, "named string, source_no long, weight double"))
     numbered = _numbered(documents(docs, "source"), seed)
+    numbered = numbered.join(by_source, F.col("source").eqNullSafe(F.col("named")), "left")
+    counted = dict(numbered.groupBy("source_no").count().collect())
+    sizes = [counted.get(no, 0) for no in range(len(sources))]
 
+    lacking = enumerate(-(-size // block_documents) for size in sizes)
+    end = min((schedule.deadline(*turn) for turn in lacking), default=0) if slots is None else slots
+    turns = _turns(spark, schedule, end if sources else 0, sizes, block_documents)
     if slots is None:
-        wanted = numbered.where(F.col("source").isin(*sources) | F.col("source").isNull())
-        sizes = dict(wanted.groupBy("source").count().collect())
-        lacking = [math.ceil(sizes.get(source, 0) / block_documents) for source in sources]
-        ends = zip(lacking, turns, strict=True)
-        slots = min((k // len(own) * period + own[k % len(own)] for k, own in ends), default=0)
-
-    # Both tables have at most one row per slot of the period.
-    spark = docs.sparkSession
-    share_rows = [(source, index, shares[index]) for index, source in enumerate(sources)]
-    by_source = small_table(spark, share_rows, "named string, source_no int, share long")
-    turn_rows = [(index, *turn) for index, own in enumerate(turns) for turn in enumerate(own)]
-    by_turn = small_table(spark, turn_rows, "source_no int, turn long, in_period long")
-    slot = F.expr("block div share") * period + F.col("in_period")
+        first_gap = turns.where("first IS NULL").agg(F.min("slot")).first()[0]
+        turns = turns.where(F.col("slot") < first_gap)
     return (
-        numbered.join(F.broadcast(by_source), F.col("source").eqNullSafe(F.col("named")), "left")
-        .withColumn("block", F.expr(f"number div {block_documents}"))
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(by_turn), ["source_no", "turn"], "left")
+        numbered.withColumn("block", F.expr(f"number div {block_documents}"))
+        .join(turns, ["source_no", "block"], "left")
         .select(
             "doc_id",
             "source",
-            F.coalesce(F.col("share") / max(period, 1), F.lit(0.0)).alias("weight"),
+            F.coalesce("weight", F.lit(0.0)).alias("weight"),
             "block",
-            F.expr(f"block * {period} div share").alias("release"),
-            F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
-            slot.alias("slot"),
-            (slot * block_documents + F.col("number") % block_documents).alias("position"),
-            F.coalesce(slot < slots, F.lit(False)).alias("in_mix"),
+            "release",
+            "deadline",
+            "slot",
+            (F.col("first") + F.col("number") % block_documents).alias("position"),
+            F.col("slot").isNotNull().alias("in_mix"),
         )
     )
 
 
+def _turns(
+    spark: SparkSession, schedule: pfair.Schedule, end: int, sizes: list[int], per_block: int
+) -> DataFrame:
+    """The block of every slot before ``end``, and the position of its ``first`` document if any."""
+    length = max(SLOTS_PER_STRETCH, math.ceil(end / MOST_STRETCHES))
+    starts = spark.range(0, end, length, max(1, math.ceil(end / length)))
+
+    def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[range]:
+        own = (start for batch in batches for start in batch["id"].to_pylist())
+        return (range(start, min(start + length, end)) for start in own)
+
+    def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slots in stretches(batches):
+            troughs = schedule.troughs(slots.start, slots.stop)
+            yield pa.record_batch({"start": [slots.start], "troughs": [troughs]})
+
+    surveyed = sorted(starts.mapInArrow(survey, "start long, troughs array<array<long>>").collect())
+    past = list(accumulate((row.troughs for row in surveyed), pfair.followed_by, initial=[]))
+
+    def rows(slots: range) -> Iterator[tuple]:
+        served = schedule.served_before(slots.start, past[slots.start // length])
+        position = sum(min(count * per_block, size) for count, size in zip(served, sizes))
+        for slot, turn in zip(slots, schedule.turns(served, slots), strict=True):
+            filled = min(max(sizes[turn[0]] - turn[1] * per_block, 0), per_block)
+            window = schedule.release(*turn), min(schedule.deadline(*turn), 2**63 - 1)
+            yield *turn, *window, slot, position if filled else None
+            position += filled
+
+    def work_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema(dict.fromkeys(_TURN, pa.int64()))
+        for slots in stretches(batches):
+            for some in batched(rows(slots), 10_000):
+                yield pa.record_batch(list(zip(*some, strict=True)), schema)
+
+    return settle(starts.mapInArrow(work_out, ", ".join(f"{name} long" for name in _TURN)))
+
+
 def tempered_blocks(
     docs: DataFrame, block_documents: int = 4, exponent: float = 0.5
 ) -> dict[str | None, int]:
@@ -91,9 +130,9 @@ def tempered_blocks(
     ``exponent`` times the median. Use the result as the weights, and its sum as the slots.
     """
     counted = documents(docs, "source").groupBy("source").count()
-    sizes = dict(counted.limit(MAX_PERIOD + 1).collect())
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"At most {MAX_PERIOD} sources can be mixed; group them first.")
+    sizes = dict(counted.limit(MAX_SOURCES + 1).collect())
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"At most {MAX_SOURCES} sources can be mixed; group them first.")
     median = statistics.median(sizes.values() or [1])
     return {
         source: math.ceil(min(size, median * (size / median) ** exponent) / block_documents)
@@ -102,28 +141,13 @@ def tempered_blocks(
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive whole numbers in the ratio of ``weights``, with a sum of at most twice the limit."""
-    if len(weights) > MAX_PERIOD:
-        raise ValueError(f"At most {MAX_PERIOD} sources can be mixed; group them first.")
+    """The least whole numbers in exactly the ratio of ``weights``, as they are written."""
+    if len(weights) > MAX_SOURCES:
+        raise ValueError(f"At most {MAX_SOURCES} sources can be mixed; group them first.")
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    return [max(1, round(weight / total * period)) for weight in exact]
-
-
-def pfair_period(shares: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period, by earliest deadline among released blocks."""
-    period, turns = sum(shares), [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            source = heapq.heappop(waiting)[1]
-            deadline = -(-(len(turns[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        source = heapq.heappop(released)[1]
-        turns[source].append(slot)
-        heapq.heappush(waiting, (len(turns[source]) * period // shares[source], source))
-    return turns
+    period = math.lcm(*((weight / total).denominator for weight in exact))
+    return [int(weight / total * period) for weight in exact]
 
 
 def _numbered(docs: DataFrame, seed: int) -> DataFrame:
