@@ -10,9 +10,8 @@ replicas live, or kept to audit a replica against its own past.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Generator, Iterable, Iterator
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderlens.llm.corpus import broadcast_if_small, settle
-from orderlens.llm.warc import each_file, read_files, spans
+from orderlens.llm.warc import Content, Span, each_file, read_files, spans
 from orderlens.scratch import Scratch
 
 ROOT, SHELF, FILE, WIDE_RANGE, NARROW_RANGE, RECORD = range(6)
@@ -46,17 +45,18 @@ NODE = ("file", "offset")
 def merkle_tree(spark: SparkSession, folder: str, tree_path: str) -> DataFrame:
     """Hash the replica in ``folder``, store its tree by level at ``tree_path`` and return it.
 
-    Bytes that are no readable record are leaves too, so every byte of every file is covered. A
-    folder without files, or with empty ones only, has an empty tree.
+    Bytes that are no readable record are leaves too, so every byte of every file is covered,
+    under hidden names as well. An empty file is one leaf, and a folder without files has no nodes.
     """
 
     def hash_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, content in each_file(batches):
-            if nodes := list(_file_nodes(name, content)):
+            for nodes in batched(_file_nodes(name, content), 10_000):
                 yield pa.record_batch(list(zip(*nodes, strict=True)), NODE_FIELDS)
 
-    nodes = read_files(spark, folder).mapInArrow(hash_files, NODE_SCHEMA)
-    nodes.write.partitionBy("level").parquet(tree_path)
+    with Scratch(spark) as scratch:
+        nodes = read_files(spark, folder, scratch).mapInArrow(hash_files, NODE_SCHEMA)
+        nodes.write.partitionBy("level").parquet(tree_path)
     shelves = _combined(read_tree(spark, tree_path).where(F.col("level") == FILE), FILE)
     upper = shelves.unionByName(_combined(shelves, SHELF))
     upper = read_tree(spark, tree_path).limit(0).unionByName(upper, allowMissingColumns=True)
@@ -128,22 +128,24 @@ def _combined(nodes: DataFrame, level: int) -> DataFrame:
     )
 
 
-def _file_nodes(name: str, content: memoryview) -> Iterator[tuple]:
+def _file_nodes(name: str, content: Content) -> Iterator[tuple]:
     """The tree of one file. Leaves and inner nodes are hashed under different first bytes."""
-    below = []
-    for span in spans(content):
-        leaf = hashlib.sha256(b"\x00")
-        leaf.update(content[span.offset : span.offset + span.length])
-        below.append((span.offset, leaf.digest()))
-        yield RECORD, name, *below[-1], span.length, span.is_record, span.uri
-    for level in (NARROW_RANGE, WIDE_RANGE, FILE):
-        bits = OFFSET_BITS[level]
-        children = [(at >> bits << bits, at.to_bytes(8) + digest) for at, digest in below]
-        below = [
-            (start, hashlib.sha256(b"\x01" + b"".join(child for _, child in own)).digest())
-            for start, own in groupby(children, itemgetter(0))
-        ]
-        yield from ((level, name, *node, None, None, None) for node in below)
+
+    def subtree(level: int, offset: int, own: Iterable[Span]) -> Generator[tuple, None, bytes]:
+        """The nodes over some spans, each as soon as it is known. Returns the top one's digest."""
+        digest, details = hashlib.sha256(b"\x00" if level == RECORD else b"\x01"), [None] * 3
+        if level == RECORD:
+            ((_, *details),) = own
+            for block in content.blocks(offset, offset + details[0]):
+                digest.update(block)
+        else:
+            bits = OFFSET_BITS[level + 1]
+            for start, below in groupby(own, lambda span: span.offset >> bits << bits):
+                digest.update(start.to_bytes(8) + (yield from subtree(level + 1, start, below)))
+        yield level, name, offset, digest.digest(), *details
+        return digest.digest()
+
+    return subtree(FILE, 0, spans(content))
 
 
 def _findings(pairs: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import batches as arrays
 from orderlens.llm.corpus import documents, settle, text_bytes
-from orderlens.scratch import hadoop_path
+from orderlens.scratch import Scratch, hadoop_path, unique_name
+from orderlens.sources.folders import Folder, file_name
+from orderlens.sources.walking import tasks_can_open
 
 GZIP_START = b"\x1f\x8b\x08"
 RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
@@ -26,6 +28,8 @@ LENGTH_FIELD = re.compile(rb"^Content-Length: *(\d{1,18}) *\r$", re.I | re.M)
 URI_FIELD = re.compile(rb"^WARC-Target-URI: *(.*?) *\r$", re.I | re.M)
 LONGEST_HEADER = 1 << 16
 READ_BYTES = 1 << 13
+WINDOW_BYTES = 4 << 20
+TASK_BYTES = 512 << 20
 
 
 class Span(NamedTuple):
@@ -49,15 +53,15 @@ def write_warc(pages: DataFrame, folder: str, date: str) -> DataFrame:
     file_system, path = hadoop_path(spark, folder)
     if file_system.exists(path):
         raise FileExistsError(folder)
-    file_system.mkdirs(path)
-    uri = folder_uri(spark, folder)
+    uri, unfinished = folder_uri(spark, folder), unique_name(".unfinished")
+    file_system.mkdirs(workshop := path.suffix(f"/{unfinished}"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"pages-{TaskContext.get().partitionId():06d}.warc.gz"
         filled = (batch for batch in batches if len(batch))
         if (first := next(filled, None)) is None:
             return
-        with replacing(uri, name) as file:
+        with replacing(uri, name, unfinished) as file:
             for batch in chain([first], filled):
                 offsets = [file.tell()]
                 for page in zip(*map(arrays.as_objects, batch.columns), strict=True):
@@ -68,7 +72,9 @@ def write_warc(pages: DataFrame, folder: str, date: str) -> DataFrame:
 
     rows = documents(pages, "url", "html", key="page_id")
     rows = rows.select("page_id", text_bytes("url"), text_bytes("html"))
-    return settle(rows.mapInArrow(write, "page_id long, file string, offset long, length long"))
+    index = settle(rows.mapInArrow(write, "page_id long, file string, offset long, length long"))
+    file_system.delete(workshop, True)
+    return index
 
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
@@ -77,10 +83,10 @@ def folder_uri(spark: SparkSession, folder: str) -> str:
 
 
 @contextmanager
-def replacing(uri: str, name: str) -> Iterator[pa.NativeFile]:
-    """In a task: a file in the folder at ``uri``, which gets its name only once it is complete."""
+def replacing(uri: str, name: str, unfinished: str) -> Iterator[pa.NativeFile]:
+    """In a task: a file below ``uri``, kept in the subfolder ``unfinished`` until it ends."""
     file_system, folder = pyarrow.fs.FileSystem.from_uri(uri)
-    partial = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    partial = f"{folder}/{unfinished}/{uuid.uuid4().hex}"
     with file_system.open_output_stream(partial, compression=None, buffer_size=1 << 20) as file:
         yield file
     file_system.move(partial, f"{folder}/{name}")
@@ -99,58 +105,99 @@ def _member(page_id: int, url: bytes, html: bytes, date: str) -> bytes:
     return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header.encode(), html), 1, wbits=31)
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file below ``folder`` as its relative path ``file`` and its ``content``.
+class Content:
+    """The bytes of an open file, of which only a window is in memory."""
 
-    A file is read by one task and may have up to 2 GB; WARC files are by custom 1 GB at most.
-    Names that start with ``_`` or ``.`` are not part of a replica.
-    """
-    file_system, path = hadoop_path(spark, folder)
-    prefix = file_system.makeQualified(path).toString()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(F.substr("path", F.lit(len(prefix) + 2)).alias("file"), "content")
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.size = file.size()
+        self._file, self._start, self._window = file, 0, memoryview(b"")
+
+    def read(self, start: int, length: int) -> memoryview:
+        end = min(start + length, self.size)
+        if start >= end:
+            return memoryview(b"")
+        if start < self._start or end > self._start + len(self._window):
+            window = self._file.read_at(min(max(length, WINDOW_BYTES), self.size - start), start)
+            self._start, self._window = start, memoryview(window)
+        return self._window[start - self._start : end - self._start]
+
+    def blocks(self, start: int, end: int) -> Iterator[memoryview]:
+        return (self.read(at, min(READ_BYTES, end - at)) for at in range(start, end, READ_BYTES))
 
 
-def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
-    """In a task: the rows of ``read_files``, without copying their content."""
+def read_files(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
+    """Every file below ``folder``, whatever its name or size, dealt out for ``each_file``.
+
+    Tasks open the files themselves where they can. From any other store Spark brings each file
+    whole, as its ``content``. There, a file of over 2 GB or with a hidden name is an error.
+    """
+    replica = Folder(spark, folder)
+    files = replica.listing(scratch, hiding=False)
+    is_brought = (F.col("size") > 0) & F.lit(not tasks_can_open(replica.uri))
+    hidden = files.where(is_brought & F.col("file_key").rlike(r"(^|/)(\.[^/]*|_[^/=]*)$")).first()
+    if hidden:
+        raise OSError(f"Spark does not read {hidden.file_key}, and tasks cannot open {folder}.")
+    brought = replica.contents(files.where(is_brought), scratch).select(replica.key(), "content")
+    count, size = files.where(~is_brought).agg(F.count("*"), F.sum("size")).first()
+    tasks = max(1, min(count, spark.sparkContext.defaultParallelism), (size or 0) // TASK_BYTES)
+    others = files.where(~is_brought).select("file_key", F.when(F.col("size") == 0, F.lit(b"")))
+    both = brought.union(others.repartition(tasks))
+    return both.select(F.lit(replica.uri).alias("folder"), file_name().alias("file"), "content")
+
+
+def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Content]]:
+    """In a task: the relative path and content of each row of ``read_files``."""
     for batch in batches:
-        for name, content in zip(batch["file"], batch["content"], strict=True):
-            yield name.as_py(), memoryview(content.as_buffer())
+        for folder, name, content in zip(*batch.columns, strict=True):
+            if content.is_valid:
+                yield name.as_py(), Content(pa.BufferReader(content.as_buffer()))
+                continue
+            file_system, root = pyarrow.fs.FileSystem.from_uri(folder.as_py())
+            with file_system.open_input_file(f"{root}/{name}") as file:
+                yield name.as_py(), Content(file)
 
 
-def spans(content: memoryview) -> Iterator[Span]:
+def spans(content: Content) -> Iterator[Span]:
     """A file, plain or gzipped by record, cut into spans that cover every byte once.
 
-    After damage the search goes on at the next place where a whole record can be read.
+    After damage the search goes on at the next place where a whole record can be read. An empty
+    file is one empty span.
     """
     position = unread = 0
-    while start := RECORD_START.search(content, position):
-        read = _gzipped_record if start[0] == GZIP_START else _plain_record
-        end, header = read(content, start.start())
+    while (start := _next_start(content, position)) is not None:
+        read = _gzipped_record if content.read(start, 3) == GZIP_START else _plain_record
+        end, header = read(content, start)
         if header is None:
-            position = start.start() + 1
+            position = start + 1
             continue
-        if start.start() > unread:
-            yield Span(unread, start.start() - unread, False, None)
+        if start > unread:
+            yield Span(unread, start - unread, False, None)
         uri = (field := URI_FIELD.search(header)) and field[1].decode(errors="replace")
-        yield Span(start.start(), end - start.start(), True, uri)
+        yield Span(start, end - start, True, uri)
         position = unread = end
-    if unread < len(content):
-        yield Span(unread, len(content) - unread, False, None)
+    if unread < content.size or not content.size:
+        yield Span(unread, content.size - unread, False, None)
+
+
+def _next_start(content: Content, position: int) -> int | None:
+    for at in range(position, content.size, READ_BYTES):
+        if found := RECORD_START.search(content.read(at, READ_BYTES + len(b"WARC/1.1\r\n"))):
+            return at + found.start()
+    return None
 
 
-def _plain_record(content: memoryview, start: int) -> tuple[int, bytes | None]:
-    header = HEADER.match(content, start, start + LONGEST_HEADER)
+def _plain_record(content: Content, start: int) -> tuple[int, bytes | None]:
+    header = HEADER.match(content.read(start, LONGEST_HEADER))
     length = header and LENGTH_FIELD.search(header[1])
-    end = header.end() + int(length[1]) + 4 if length else start
-    return end, header[1] if length and content[end - 4 : end] == b"\r\n\r\n" else None
+    end = start + header.end() + int(length[1]) + 4 if length else start
+    return end, header[1] if length and content.read(end - 4, 4) == b"\r\n\r\n" else None
 
 
-def _gzipped_record(content: memoryview, start: int) -> tuple[int, bytes | None]:
+def _gzipped_record(content: Content, start: int) -> tuple[int, bytes | None]:
     inflater, position, head = zlib.decompressobj(wbits=31), start, b""
     try:
-        while not inflater.eof and position < len(content):
-            block = content[position : position + READ_BYTES]
+        while not inflater.eof and position < content.size:
+            block = content.read(position, READ_BYTES)
             inflated, position = inflater.decompress(block), position + len(block)
             head += inflated[: LONGEST_HEADER - len(head)]
     except zlib.error:
