@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.scratch import Scratch
@@ -37,6 +37,26 @@ def document_bytes(rows: DataFrame) -> DataFrame:
     return documents(rows, "text").select("doc_id", text_bytes())
 
 
+def stored_order(rows: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``position``, from 0, of its first row in the table's own order.
+
+    That is the order of its files by name, or else of its partitions. Every split is numbered where
+    it is read, and only the sizes of the splits are added up in one place.
+    """
+    split = {
+        "file": F.input_file_name(),
+        "start": F.input_file_block_start(),
+        "task": F.spark_partition_id(),
+    }
+    ids = rows.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"))
+    ids = settle(ids.withColumns(split))
+    sizes = ids.groupBy(*split).agg(F.count("*").alias("size"), F.max("row").alias("last"))
+    end = F.sum("size").over(Window.orderBy(F.length("file"), *split))
+    shifts = settle(sizes.select(*split, (end - 1 - F.col("last")).alias("shift")))
+    position = F.min(F.col("row") + F.col("shift")).alias("position")
+    return settle(ids.join(shifts, list(split)).groupBy("doc_id").agg(position))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """A stored table of narrow rows as a join side: broadcast if it has few, else shuffled."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored

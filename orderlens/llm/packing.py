@@ -53,33 +53,52 @@ def cut_pieces(
     return document_bytes(docs).mapInArrow(cut, schema)
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_000) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: int = 2048,
+    shard_pieces: int = 20_000,
+    order: DataFrame | None = None,
+) -> DataFrame:
     """The rows of ``cut_pieces``, other columns included, with ``sequence_id`` and ``offset``.
 
     Pieces are dealt by hash into shards of about ``shard_pieces``, each packed on its own from the
     lengths alone. Every shard sees the whole mix of lengths, so sharding costs about one sequence
     in ten thousand. Equal lengths are placed in order of ``doc_id`` and ``piece``, which makes the
-    result the same on every run.
+    result the same on every run. A piece that is repeated counts once.
+
+    ``order`` may give every ``doc_id`` a ``position``, from 0. A shard is then a stretch of that
+    order, and sequences are numbered by the position of their first piece, so that training on
+    them in turn follows it.
     """
     stored = settle(pieces.drop("sequence_id", "offset"))
-    shards = max(1, math.ceil(stored.count() / shard_pieces))
+    rows, different = stored.agg(F.count("*"), F.count_distinct("doc_id", "piece")).first()
+    if different < rows:
+        stored = settle(stored.dropDuplicates(["doc_id", "piece"]))
+    shards = max(1, math.ceil(different / shard_pieces))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        shard = shard.sort_by(order)
+        ties = [(name, "ascending") for name in ("position", "doc_id", "piece")]
+        shard = shard.sort_by([("length", "descending"), *ties])
         sequences, offsets = sum_of_squares(shard["length"].to_pylist(), capacity)
+        in_order = np.argsort(shard["position"].to_numpy()[offsets == 0], kind="stable")
         return pa.table(
             {
                 "doc_id": shard["doc_id"],
                 "piece": shard["piece"],
-                "sequence_id": sequences * shards + shard["shard"].to_numpy(),
+                "sequence_id": (shard["shard"].to_numpy() << 32) + np.argsort(in_order)[sequences],
                 "offset": offsets,
             }
         )
 
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
+    lengths = stored.select("doc_id", "piece", "length")
+    if order is None:
+        shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
+        lengths = lengths.withColumn("position", F.lit(0))
+    else:
+        shard = F.expr(f"position div {max(1, math.ceil(order.count() / shards))}")
+        lengths = lengths.join(order.select("doc_id", "position"), "doc_id")
     places = (
-        stored.select("doc_id", "piece", "length", shard.alias("shard"))
+        lengths.withColumn("shard", shard)
         .repartition(shards, "shard")
         .groupBy("shard")
         .applyInArrow(pack_shard, "doc_id long, piece int, sequence_id long, offset long")
