@@ -3,14 +3,15 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet
 tables, and works on what the one before it kept. All but the last return the columns of
 ``documents``; further columns are dropped. Rows without a ``doc_id`` are left out, rows that share
-one count once, and an empty table passes through every stage as an empty table.
+one count once, and an empty table passes through every stage as an empty table. No stage cuts a
+text short, however long it is; packing gives a long one as many pieces as it needs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import line_dedup, near_dedup, packing, queries
-from orderlens.llm.corpus import broadcast_if_small, documents, settle
+from orderlens.llm.corpus import broadcast_if_small, documents, settle, stored_order
 from orderlens.llm.tokenizing import read_vocabulary
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -51,9 +52,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece with its token ``ids`` and its place. Null and empty texts are one end token."""
+    """Every piece with its token ``ids`` and its place. Null and empty texts are one end token.
+
+    Sequences are numbered in the order in which ``docs`` is stored, which is that of the mix.
+    """
     pieces = packing.cut_pieces(docs, read_vocabulary(queries.VOCABULARY))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), order=stored_order(docs))
 
 
 STAGES = [
