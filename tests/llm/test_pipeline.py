@@ -57,9 +57,26 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, planted):
     thinned = results["near_dedup"].keys() - results["mixing"].keys()
     assert min(thinned) >= 100 and 100 < len(thinned) < 130
     assert results["packing"].keys() == results["mixing"].keys()
+    mixed = list(results["mixing"])
+    firsts = [row.doc_id for row in docs.where("offset = 0").sort("sequence_id").collect()]
+    assert firsts == sorted(firsts, key=mixed.index)
     assert sorted(corpus_pipeline.run(spark, planted).collect()) == sorted(docs.collect())
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_each_later_stage_takes_odd_rows_directly(spark, planted, name, stage):
+    """Null, empty and very long texts, repeated and null ids, and columns with clashing names."""
+    long = corpora.prose(random.Random(1), 30_000)
+    texts = dict(enumerate([None, "", " ", long, "one", "two words", None, "", "last"]))
+    rows = stage(spark, corpora.frame(spark, corpora.with_awkward_ids(texts)), planted).collect()
+    if name == "packing":
+        assert sorted(row.doc_id for row in rows if row.piece == 0) == list(texts)
+        assert [row.length for row in rows if not texts[row.doc_id]] == [1] * 4
+    else:
+        found = sorted((row.doc_id, row.text or "") for row in rows)
+        assert found == [(doc_id, text or "") for doc_id, text in texts.items()]
+
+
 def test_an_empty_table_passes_every_stage(spark, planted):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, corpora.frame(spark, {}), planted).collect() == []
