@@ -5,48 +5,64 @@ minhashes each, and every pair of half keys is the key of a table: 190 tables fr
 instead of 760. Two documents with Jaccard similarity 0.75 share no table with probability 2 in a
 million, and less above that. Every link is confirmed on the full shingle sets.
 
-No bucket is ever expanded into all its pairs, and none is capped:
+Candidates are never listed as pairs, and no bucket is capped:
 
 1. Documents with equal sets are one document from the start.
-2. Each member of a bucket is compared with the bucket's most central one. That joins up a family
-   of near copies, however large, in a number of comparisons linear in its size.
-3. What is left are pairs from different components. In a small bucket they are compared.
-4. A crowded bucket mostly holds unrelated documents that quote one passage. Its members are
-   matched by their rarest shingles instead, which provably misses no link (prefix filtering).
+2. Buckets that hang on the same central document form a *group*, which is cut into *blocks* of
+   bounded size. A task compares the texts of a block exactly (see ``tiles``) and returns only
+   links that join components. Nearly every group is one block, and is then done. A family of near
+   copies, however large, is joined up by the leaders that all its blocks are given.
+3. In a larger group, each block of the members outside its main component meets every other block.
+4. Where those outsiders are many, as when unrelated documents quote one passage, the group is first
+   split by prefix filtering, which provably loses no link.
+
+Only a huge family that is nearly all template, and still unlinked, costs the square of its blocks.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import batches as arrays
-from orderlens.llm import shingles
+from orderlens.llm import shingles, tiles
 from orderlens.llm.components import connected_components
 from orderlens.llm.corpus import broadcast_if_small, document_bytes, settle
 from orderlens.scratch import Scratch
 
+# In a block a document counts as at least so many shingles, which bounds its documents too.
+LEAST_WEIGHT = 128
+
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked when ``100 * shared shingles >= percent * all their shingles``."""
+    """Documents are linked when ``100 * shared shingles >= percent * all their shingles``.
+
+    The last two settings only shape the work: a block has about ``block_shingles``, and a group
+    whose outsiders fill more than ``crowded_blocks`` is split by prefixes.
+    """
 
     percent: int = 75
     words_per_shingle: int = 5
     half_keys: int = 20
     hashes_per_half: int = 2
-    small_bucket: int = 32
+    block_shingles: int = 1 << 19
+    crowded_blocks: int = 8
 
     def miss_probability(self) -> float:
         """The chance that a pair just at the threshold agrees in fewer than two half keys."""
         agree, halves = (self.percent / 100) ** self.hashes_per_half, self.half_keys
         return (1 - agree) ** halves + halves * agree * (1 - agree) ** (halves - 1)
 
+    def sets(self, texts: pa.Array) -> list[np.ndarray]:
+        return list(shingles.shingle_sets(texts, self.words_per_shingle))
+
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the least id it is linked to) and ``kept``.
@@ -57,18 +73,20 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     texts = document_bytes(docs)
     with Scratch(docs.sparkSession) as scratch:
         signed = settle(_signatures(texts, similarity), scratch)
-        shared = [F.first(name).alias(name) for name in ("n", "halves", "parity")]
+        shared = [F.first(name).alias(name) for name in ("n", "halves")]
         sets = signed.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared)
         sets = settle(sets, scratch)
 
-        entries = settle(_bucket_entries(sets, scratch), scratch)
-        with_leader = entries.select("doc_id", F.col("leader").alias("other"))
-        links = _confirm(with_leader, sets, texts, similarity, scratch)
+        members = _groups(_leaders(sets, scratch), similarity, scratch)
+        links = _compare(_own_blocks(members), texts, similarity, scratch)
         stars = connected_components(links, scratch)
 
-        remaining = _remaining_pairs(entries, stars, texts, similarity, scratch)
-        links = _confirm(remaining, sets, texts, similarity, scratch)
-        stars = connected_components(stars.unionByName(links), scratch)
+        large = members.where("blocks > 1").select("group", "doc_id", "weight")
+        if not large.isEmpty():
+            blocks = _around_main(_with_component(large, stars), similarity, scratch)
+            blocks = _uncrowded(blocks, texts, similarity, scratch)
+            links = _compare(_block_pairs(blocks), texts, similarity, scratch)
+            stars = connected_components(stars.unionByName(links), scratch)
 
         classes = _with_component(sets.select("digest", "doc_id"), stars).drop("doc_id")
         component = F.coalesce("component", "doc_id")
@@ -83,12 +101,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document: its set's size ``n`` and ``digest``, its half keys and its parity sketch."""
+    """Per document: its set's size ``n`` and ``digest``, and its half keys."""
     multipliers = shingles.permutations(similarity.half_keys * similarity.hashes_per_half)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches):
-            sets = list(shingles.shingle_sets(chunk["text"], similarity.words_per_shingle))
+            sets = similarity.sets(chunk["text"])
             least = [shingles.min_hashes(own, multipliers) for own in sets]
             halves = np.zeros(len(sets) * similarity.half_keys, np.uint64)
             for column in np.reshape(least, (-1, similarity.hashes_per_half)).T:
@@ -100,12 +118,10 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "n": [len(own) for own in sets],
                     "digest": [xxhash.xxh3_128_digest(own) for own in sets],
                     "halves": list(halves),
-                    "parity": [shingles.parity_bits(own) for own in sets],
                 }
             )
 
-    schema = "doc_id long, n long, digest binary, halves array<long>, parity array<long>"
-    return texts.mapInArrow(sign, schema)
+    return texts.mapInArrow(sign, "doc_id long, n long, digest binary, halves array<long>")
 
 
 def _with_totals(rows: DataFrame, totals: DataFrame, key: str, scratch: Scratch) -> DataFrame:
@@ -117,8 +133,8 @@ def _with_totals(rows: DataFrame, totals: DataFrame, key: str, scratch: Scratch)
     return rows.join(broadcast_if_small(settle(totals, scratch)), key)
 
 
-def _bucket_entries(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """``key, doc_id, n, leader`` for every member of a bucket but its leader.
+def _leaders(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``leader`` of a document's buckets, with its ``fame`` and in how many ``tables``.
 
     A table key can collide only if both its halves do, so keys are formed only from half keys that
     occur more than once. The leader is the member whose half keys are the most widely shared.
@@ -140,10 +156,31 @@ def _bucket_entries(sets: DataFrame, scratch: Scratch) -> DataFrame:
     )
     keyed = keyed.select("doc_id", "n", "fame", F.xxhash64("first", "second").alias("key"))
     leaders = keyed.groupBy("key").agg(
-        F.max_by("doc_id", "fame").alias("leader"), F.count("*").alias("size")
+        F.max_by("doc_id", "fame").alias("leader"),
+        F.max("fame").alias("fame"),
+        F.count("*").alias("size"),
+    )
+    led = _with_totals(keyed.drop("fame"), leaders.where("size > 1").drop("size"), "key", scratch)
+    counted = led.groupBy("doc_id", "n", "leader", "fame").agg(F.count("*").alias("tables"))
+    return settle(counted, scratch)
+
+
+def _groups(leaders: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The members of each ``group``, with their ``weight``, ``closest`` leader and its ``blocks``.
+
+    A bucket belongs to the group of its leader's own most famous leader. The many buckets of a
+    family are thus one group, and a text is not sent out once for each of them.
+    """
+    tops = leaders.groupBy("doc_id").agg(F.max_by("leader", "fame")).toDF("leader", "group")
+    closeness = F.when(F.col("leader") != F.col("doc_id"), F.col("tables")).otherwise(0)
+    members = (
+        _with_totals(leaders, tops, "leader", scratch)
+        .groupBy("group", "doc_id", F.greatest("n", F.lit(LEAST_WEIGHT)).alias("weight"))
+        .agg(F.max_by("leader", closeness).alias("closest"))
     )
-    leaders = leaders.where("size > 1").drop("size")
-    return _with_totals(keyed, leaders, "key", scratch).where("doc_id <> leader").drop("fame")
+    members = settle(members, scratch)
+    sizes = members.groupBy("group").agg(_blocks(F.sum("weight"), similarity).alias("blocks"))
+    return _with_totals(members, sizes, "group", scratch)
 
 
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
@@ -152,162 +189,111 @@ def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _remaining_pairs(
-    entries: DataFrame, stars: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Candidates for every link between different components that share a bucket."""
-    members = _with_component(entries.drop("leader"), stars).withColumn("at", F.lit(0))
-    parts, mixed = _mixed_buckets(members, scratch)
-    is_small = F.col("size") <= similarity.small_bucket
-    small = members.join(broadcast_if_small(mixed.where(is_small)), "key")
-
-    # Whole components go to the prefix filter, so a large family is one row per bucket here.
-    crowded = parts.join(broadcast_if_small(mixed.where(~is_small)), "key", "left_semi")
-    crowded = settle(crowded.select("component").distinct(), scratch)
-    linked = stars.toDF("doc_id", "component")
-    linked = linked.join(broadcast_if_small(crowded), "component", "left_semi")
-    crowded = crowded.withColumn("doc_id", F.col("component")).unionByName(linked)
-    chosen = texts.join(broadcast_if_small(settle(crowded, scratch)), "doc_id")
-    rarest = settle(_rarest_shingles(chosen, similarity, scratch), scratch)
-    _, mixed = _mixed_buckets(rarest, scratch)
-    buckets = small.unionByName(rarest.join(broadcast_if_small(mixed), "key"))
-
-    # With `at` rarer shingles of its own ruled out, the largest set a member can still link to.
-    percent = similarity.percent
-    reach = F.expr(f"(100 * n - {100 + percent} * at) div {percent}")
-    able = settle(buckets.withColumn("reach", reach).where("reach >= smallest"), scratch)
-    # Pairs within a bucket's main component, the bulk of a large family, are never formed.
-    outsiders = able.where("component <> main").alias("a")
-    condition = "a.key = b.key AND a.component <> b.component AND a.n <= b.reach AND b.n <= a.reach"
-    pairs = outsiders.join(able.alias("b"), F.expr(condition))
-    return pairs.select(F.col("a.doc_id"), F.col("b.doc_id").alias("other"))
-
-
-def _mixed_buckets(members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Each bucket's components, and the buckets that have several, with the largest as ``main``."""
-    parts = members.groupBy("key", "component").agg(
-        F.count("*").alias("size"), F.min("n").alias("smallest")
-    )
-    parts = settle(parts, scratch)
-    buckets = parts.groupBy("key").agg(
-        F.count("*").alias("components"),
-        F.sum("size").alias("size"),
-        F.min("smallest").alias("smallest"),
-        F.max(F.struct("size", "component"))["component"].alias("main"),
-    )
-    return parts, settle(buckets.where("components > 1").drop("components"), scratch)
+def _blocks(weight: Column, similarity: Similarity) -> Column:
+    return F.ceil(weight / similarity.block_shingles)
 
 
-def _rarest_shingles(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The shingles (``key``) of each document's prefix that another component has, and where.
+def _dealt(blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "group"), blocks)
 
-    Order all shingles by rarity, those of a single component first. Two linked sets differ in so
-    few that the first one they share comes within the first ``100 - percent`` percent of both.
-    ``at`` is the number of the document's shingles that come before ``key``.
-    """
 
-    def prefixes(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("count", "descending"), ("key", "descending")])
-        holders = block["holders"].combine_chunks()
-        keys = block["key"].take(pc.list_parent_indices(holders))
-        held = pa.Table.from_struct_array(holders.flatten()).append_column("key", keys)
-        # The sort is stable. Places are counted from the commonest shingle, so that those of a
-        # single component need not be there.
-        held = held.sort_by("doc_id")
-        ids, sizes = held["doc_id"].to_numpy(), held["n"].to_numpy()
-        at = sizes - 1 - (np.arange(len(ids)) - np.searchsorted(ids, ids))
-        in_prefix = 100 * at <= (100 - similarity.percent) * sizes
-        return held.append_column("at", pa.array(at)).filter(in_prefix)
-
-    # Stored, since a task that runs again might cut its blocks differently.
-    postings = settle(_postings(texts, similarity), scratch)
-    counts = postings.groupBy("key").agg(
-        F.sum(F.size("holders")).alias("count"),
-        F.min(F.array_min("holders.component")).alias("least"),
-        F.max(F.array_max("holders.component")).alias("greatest"),
-    )
-    shared = counts.where("least < greatest").select("key", "count")
-    blocks = _with_totals(postings, shared, "key", scratch).groupBy("block")
-    return blocks.applyInArrow(prefixes, "doc_id long, component long, n long, key long, at long")
+def _own_blocks(members: DataFrame) -> DataFrame:
+    """A tile for each block, with its members and their closest leaders."""
+    invited = F.explode(F.array("doc_id", "closest")).alias("doc_id")
+    places = members.select("group", _dealt("blocks").alias("tile"), invited).distinct()
+    return places.withColumn("component", F.col("doc_id"))
 
 
-def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``block`` of whole documents, its distinct shingles (``key``) and their ``holders``.
+def _around_main(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The members of the groups that have several components, each with a new ``block``.
 
-    A block has about a megabyte of text, or is one longer document. A shingle of a large family or
-    a much-quoted passage is thus counted and looked up once per block, not once per document.
+    A group's first ``outside`` blocks, of ``blocks`` in all, hold all but its largest component.
     """
+    parts = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+    outside = _blocks(F.sum("weight") - F.max("weight"), similarity)
+    shapes = parts.groupBy("group").agg(
+        F.max_by("component", "weight").alias("main"),
+        outside.alias("outside"),
+        (outside + _blocks(F.max("weight"), similarity)).alias("blocks"),
+    )
+    inside = F.col("outside") + _dealt(F.col("blocks") - F.col("outside"))
+    block = F.when(F.col("component") == F.col("main"), inside).otherwise(_dealt("outside"))
+    mixed = _with_totals(members, shapes.where("outside > 0"), "group", scratch)
+    return settle(mixed.withColumn("block", block), scratch)
 
-    def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.text_chunks(batches):
-            sets = list(shingles.shingle_sets(chunk["text"], similarity.words_per_shingle))
-            sizes = np.array([len(own) for own in sets], np.int64)
-            members = chunk.drop_columns("text").append_column("n", pa.array(sizes))
-            keys = np.concatenate(sets).view(np.int64)
-            order = np.argsort(keys)
-            holders = members.to_struct_array().take(np.repeat(np.arange(len(sets)), sizes)[order])
-            starts = arrays.run_starts(keys[order])
-            offsets = np.append(starts, len(keys)).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(starts), chunk["doc_id"][0].as_py(), np.int64),
-                    "key": keys[order[starts]],
-                    "holders": pa.ListArray.from_arrays(offsets, holders),
-                }
-            )
 
-    schema = "block long, key long, holders array<struct<doc_id: long, component: long, n: long>>"
-    return texts.select("doc_id", "component", "text").mapInArrow(invert, schema)
+def _block_pairs(blocks: DataFrame) -> DataFrame:
+    """A tile for each block of outsiders with itself, and with each later block."""
+    own, other = F.col("block"), F.col("other")
+    partners = F.when(own < F.col("outside"), F.col("blocks")).otherwise(F.col("outside"))
+    tile = F.least(own, other) * F.col("blocks") + F.greatest(own, other)
+    paired = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    return paired.withColumn("tile", tile)
 
 
-def _confirm(
-    pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+def _uncrowded(
+    blocks: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The ``doc_id, other`` pairs that are links, as ``high, low``.
+    """The blocks, with each crowded group split into the groups that share a prefix key.
 
-    The parity sketches rule out most others for certain before any text is moved.
+    What recurs in a group's first block serves as its template. That only decides how well the
+    group falls apart. Keys that have the same members make one group.
     """
-    percent, ends = similarity.percent, ("high", "low")
-    pairs = pairs.select(
-        F.greatest("doc_id", "other").alias("high"), F.least("doc_id", "other").alias("low")
-    ).distinct()
-    for end in ends:
-        sketches = sets.select("doc_id", "n", "parity").toDF(end, f"{end}_n", f"{end}_parity")
-        pairs = pairs.join(sketches, end)
-    differing = F.greatest(F.abs(F.col("high_n") - F.col("low_n")), _parity_distance())
-    possible = (100 + percent) * differing <= (100 - percent) * (F.col("high_n") + F.col("low_n"))
-    pairs = settle(pairs.where(possible).select(*ends), scratch)
-
-    ids = pairs.select(F.explode(F.array(*ends)).alias("doc_id"))
-    needed = texts.join(broadcast_if_small(ids), "doc_id", "left_semi")
-    for end in ends:
-        pairs = pairs.join(needed.toDF(end, f"{end}_text").hint("merge"), end)
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.text_chunks(batches, column="high_text"):
-            sides = (
-                shingles.shingle_sets(chunk[f"{end}_text"], similarity.words_per_shingle)
-                for end in ends
-            )
-            linked = []
-            for a, b in zip(*sides, strict=True):
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield chunk.select(list(ends)).filter(linked)
+    is_crowded = F.col("outside") > similarity.crowded_blocks
+    if blocks.where(is_crowded).isEmpty():
+        return blocks
+    carried = ["doc_id", "weight", "component"]
+
+    def template(block: pa.Table) -> pa.Table:
+        recurring = tiles.recurring(similarity.sets(block["text"].combine_chunks()))
+        return block.select(["group", "blocks"])[:1].append_column("of", [[recurring.tobytes()]])
+
+    def prefixes(block: pa.Table, template: pa.Table) -> pa.Table:
+        recurring = np.frombuffer(template["of"][0].as_py(), np.uint64)
+        sets = similarity.sets(block["text"].combine_chunks())
+        keys = [tiles.prefix(own, recurring, similarity.percent).view(np.int64) for own in sets]
+        keys = pa.array(keys, pa.list_(pa.int64()))
+        rows = block.select(["group", *carried]).take(keys.value_parent_indices())
+        return rows.append_column("key", keys.flatten())
+
+    crowded = texts.join(broadcast_if_small(blocks.where(is_crowded)), "doc_id")
+    templates = crowded.where("block = 0").groupBy("group")
+    templates = templates.applyInArrow(template, "group long, blocks long, of binary")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    templates = settle(templates, scratch).withColumn("block", every_block)
+    keyed = crowded.groupBy("group", "block").cogroup(templates.groupBy("group", "block"))
+    keyed = keyed.applyInArrow(prefixes, ", ".join(f"{n} long" for n in ["group", *carried, "key"]))
+    keyed = settle(keyed.select(F.xxhash64("group", "key").alias("key"), *carried), scratch)
+    shared = keyed.groupBy("key").agg(
+        F.bit_xor(F.xxhash64("doc_id")).alias("group"),
+        (F.min("component") < F.max("component")).alias("is_mixed"),
+    )
+    regrouped = _with_totals(keyed, shared.where("is_mixed"), "key", scratch)
+    regrouped = settle(regrouped.select("group", *carried).distinct(), scratch)
+    return blocks.where(~is_crowded).unionByName(_around_main(regrouped, similarity, scratch))
 
-    return pairs.mapInArrow(compare, "high long, low long")
 
+def _compare(
+    places: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Send each text to its ``places``, and give the links found there as ``high, low``."""
+    fields = ["group", "tile", "doc_id", "component"]
 
-def _parity_distance() -> Column:
-    """The bits in which two parity sketches differ, the longer one folded onto the shorter."""
-    words = F.least(F.size("high_parity"), F.size("low_parity"))
+    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for chunk in arrays.text_chunks(batches):
+            columns = (chunk[name].to_pylist() for name in fields)
+            yield from zip(*columns, similarity.sets(chunk["text"]), strict=True)
 
-    def fold(sketch: str, word: Column, start: Column) -> Column:
-        places = F.sequence(word, F.size(sketch) - 1, words)
-        return F.aggregate(places, start, lambda bits, at: bits.bitwiseXOR(F.col(sketch)[at]))
+    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[list[int]]:
+        for _, tile in groupby(members(batches), itemgetter(0, 1)):
+            _, _, ids, components, sets = zip(*tile, strict=True)
+            for one, other in tiles.joining_links(sets, components, similarity.percent):
+                yield sorted([ids[one], ids[other]], reverse=True)
 
-    def folded(word: Column) -> Column:
-        return fold("high_parity", word, fold("low_parity", word, F.lit(0).cast("long")))
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in batched(links(batches), 10_000):
+            yield pa.record_batch(list(np.array(found, np.int64).T), ["high", "low"])
 
-    every = F.sequence(F.lit(0), words - 1)
-    return F.aggregate(every, F.lit(0), lambda total, word: total + F.bit_count(folded(word)))
+    placed = texts.join(broadcast_if_small(settle(places.select(fields), scratch)), "doc_id")
+    dealt = placed.repartition("group", "tile").sortWithinPartitions("group", "tile", "doc_id")
+    return dealt.mapInArrow(compare, "high long, low long")

@@ -43,14 +43,3 @@ def min_hashes(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     for start in range(0, len(shingles), 4096):
         least = np.minimum(least, (multipliers[:, None] * shingles[start : start + 4096]).min(1))
     return least
-
-
-def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls on each of two to four times as many bits.
-
-    Shingles that two sets share cancel out, so the bits in which their sketches differ are never
-    more than the shingles in which the sets do.
-    """
-    size = 1 << max(6, (2 * len(shingles) - 1).bit_length())
-    counts = np.bincount((shingles & np.uint64(size - 1)).view(np.int64), minlength=size)
-    return np.packbits((counts & 1).astype(bool), bitorder="little").view("<i8")

@@ -1,14 +1,23 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from orderlens.llm import corpus, near_dedup
+from orderlens.llm import corpus, near_dedup, tiles
 from orderlens.llm.components import connected_components
 from orderlens.llm.near_dedup import Similarity
 from orderlens.scratch import Scratch
 from tests.llm import corpora
 
+SHAPES = {
+    "one block": Similarity(),
+    "pairs of blocks": Similarity(block_shingles=700, crowded_blocks=1000),
+    "prefixes": Similarity(block_shingles=1500, crowded_blocks=0),
+}
+
 
 def by_brute_force(texts, percent=75):
     sets = {}
@@ -38,11 +47,11 @@ def borderline_texts():
     return dict(enumerate(texts, start=20_000))
 
 
-@pytest.mark.parametrize("small_bucket", [0, 32, 10_000])
-def test_classes_are_those_of_comparing_all_pairs(spark, small_bucket):
+@pytest.mark.parametrize("similarity", SHAPES.values(), ids=SHAPES)
+def test_classes_are_those_of_comparing_all_pairs(spark, similarity):
     texts = corpora.mixed_texts() | borderline_texts()
     docs = corpora.frame(spark, corpora.with_awkward_ids(texts))
-    found = near_dedup.near_duplicate_classes(docs, Similarity(small_bucket=small_bucket))
+    found = near_dedup.near_duplicate_classes(docs, similarity)
     assert corpora.by_id(found) == by_brute_force(texts)
 
 
@@ -56,10 +65,49 @@ def test_stragglers_of_a_large_family_are_linked_across_blocks(spark):
     expected = by_brute_force(texts)
     assert 1 < sum(kept for *_, kept in expected.values()) < len(stragglers)
     docs = corpora.frame(spark, texts).repartition(7)
-    found = near_dedup.near_duplicate_classes(docs, Similarity(small_bucket=0))
+    found = near_dedup.near_duplicate_classes(docs, SHAPES["prefixes"])
     assert corpora.by_id(found) == expected
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.sets(st.integers(0, 24)), st.integers(0, 9))))
+def test_a_tile_joins_what_comparing_its_pairs_would_with_no_link_to_spare(members):
+    members = [({*range(-1, 16)} ^ changed, label) for changed, label in [(set(), 0), *members]]
+    sets, components = zip(*members, strict=True)
+
+    def joined(pairs):
+        labels = list(components)
+        for pair in pairs:
+            low, high = sorted(labels[end] for end in pair)
+            labels = [low if label == high else label for label in labels]
+        return labels
+
+    pairs = combinations(range(len(sets)), 2)
+    linked = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    arrays = [np.array(sorted(own)) for own in sets]
+    found = list(tiles.joining_links(arrays, components, 75))
+    assert {tuple(sorted(pair)) for pair in found} <= set(linked)
+    assert joined(found) == joined(linked)
+    assert len(found) == len(set(components)) - len(set(joined(found)))
+
+
+def test_a_family_of_similar_but_unlinked_texts_costs_rows_in_proportion(spark, monkeypatch):
+    """Every table between two steps is stored, the places that texts are sent to among them."""
+    rng, stored, keep = random.Random(3), [], Scratch.keep
+    template = " ".join(f"w{number}" for number in range(200))
+    monkeypatch.setattr(Scratch, "keep", lambda *rows: stored.append(keep(*rows)) or stored[-1])
+    monkeypatch.setattr(Scratch, "__exit__", lambda *error: None)
+
+    def rows_stored(size):
+        stored.clear()
+        texts = {doc_id: corpora.edited(rng, template, 5) for doc_id in range(size)}
+        found = near_dedup.near_duplicate_classes(corpora.frame(spark, texts).repartition(211))
+        assert corpora.by_id(found) == by_brute_force(texts)
+        return sum(rows.count() for rows in stored)
+
+    assert rows_stored(600) < 2.4 * rows_stored(300)
+
+
 def test_very_long_texts_are_compared_whole(spark):
     rng = random.Random(1)
     start, end, other = (corpora.prose(rng, 70_000) for _ in range(3))
