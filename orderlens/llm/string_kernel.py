@@ -93,18 +93,28 @@ def fit_machine(
 ) -> tuple[np.ndarray, float]:
     """A machine that separates ``words`` by their ``signs``, as subsequence weights and a bias.
 
-    The Nyström map turns a word's kernel values with the landmarks into coordinates in which the
-    machine is linear. Its decision is thus a weighted sum of kernels with the landmarks, and
-    summing their vectors once makes a later decision cost the same however many there are.
+    Its decision is a weighted sum of kernels with the landmarks, and summing their vectors once
+    makes a later decision cost the same however many there are.
     """
-    eigenvalues, eigenvectors = np.linalg.eigh(kernel(landmarks, landmarks))
+    kernels = kernel(words, landmarks), kernel(landmarks, landmarks)
+    of_marks, bias = fit_nystrom(*kernels, signs, costs)
+    rows, features, values = vectors(landmarks)
+    return np.bincount(features, values * of_marks[rows], FEATURES).astype(np.float32), bias
+
+
+def fit_nystrom(
+    with_landmarks: np.ndarray, among_landmarks: np.ndarray, signs: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Each landmark's weight, and the bias, from the kernels of the examples and the landmarks.
+
+    The Nyström map turns kernel values into coordinates in which the machine is linear.
+    """
+    eigenvalues, eigenvectors = np.linalg.eigh(among_landmarks)
     stable = eigenvalues > 1e-6
     nystrom = eigenvectors[:, stable] / np.sqrt(eigenvalues[stable])
-    coordinates = np.column_stack([kernel(words, landmarks) @ nystrom, np.ones(len(words))])
+    coordinates = np.column_stack([with_landmarks @ nystrom, np.ones(len(signs))])
     solution = _squared_hinge(coordinates * signs[:, None], costs)
-    rows, features, values = vectors(landmarks)
-    weights = np.bincount(features, values * (nystrom @ solution[:-1])[rows], FEATURES)
-    return weights.astype(np.float32), float(solution[-1])
+    return nystrom @ solution[:-1], float(solution[-1])
 
 
 def _squared_hinge(signed: np.ndarray, costs: np.ndarray) -> np.ndarray:

@@ -1,15 +1,21 @@
 """Toxicity by a string-kernel support vector machine that sees through disguised spellings.
 
-The machine is trained on labelled sentences, each represented by its worst word. Labels may also
-be given for whole documents: all sentences of a clean one are clean, and which sentences make a
-toxic one toxic is inferred along with the machine. A text's score is a logistic curve, fitted to
-the same labels, of its worst margin and of whether that is more than a lone look-alike. Neither is
-diluted by the clean pages around two insults.
+The machine is trained on labelled sentences. It sees a sentence as overlapping windows of one to
+three words, so it knows insults made of harmless words as well as single ones. Windows of different
+lengths have kernel 0, so it falls into a part for words (``string_kernel``) and one for phrases
+(``phrase_kernel``), which are fitted apart.
+
+Labels may also be given for whole documents: all sentences of a clean one are clean, and which
+sentences make a toxic one toxic is inferred along with the machine. A text's score is a logistic
+curve of its worst margin and of whether that is more than a lone look-alike. How many insults that
+takes is learned from the labels too, and no amount of clean text around them dilutes it.
 """
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,53 +26,91 @@ from pyspark.sql import functions as F
 from orderlens.llm import batches as arrays
 from orderlens.llm import shingles, string_kernel
 from orderlens.llm.corpus import document_bytes, documents
+from orderlens.llm.phrase_kernel import NO_PHRASES, PhraseMachine, fit_phrases, is_telling
 
 LONGEST_WORD = 32
 FEWEST_SPELLED_LETTERS = 4
 SENTENCE_END = re.compile(rb"(?<=[.!?])\s|\n")
 CHUNK_BYTES = 6 << 20
 
-ROUNDS = 3
-HARD_WORDS_PER_ROUND = 1000
-COST = 10.0
-
-# A word counts as toxic to a degree that rises steeply around margin 0. Two such words, or one in
-# a hundred, are no accident.
+# A window counts as toxic to a degree that rises steeply around margin 0.
 STEEPNESS = 6
 CLEAN_MARGIN = -0.5
 LOWEST_MARGIN = -1.5
-ENOUGH_WORDS = 2
-ENOUGH_SHARE = 0.01
+
+# The labels choose what is no accident: so many toxic windows, or that share of a text's words.
+ENOUGH = [(1, 1.0), *product((1, 2, 3), (0.02, 0.01, 0.005))]
 
 # The curve that gives every text the score 0.
 NEVER = np.array([0.0, 0.0, -np.inf])
 
 
+@dataclass(frozen=True)
+class Training:
+    """How the machine is fitted, with at most ``landmarks`` for words and as many for phrases.
+
+    Sentence labels are inferred ``rounds`` times. Each time the ``hard_words`` clean words that
+    look worst join the examples; the rest would not be support vectors. ``cost`` weighs a mistake.
+    """
+
+    landmarks: int = 512
+    rounds: int = 3
+    hard_words: int = 1000
+    cost: float = 10.0
+
+
+class Evidence(NamedTuple):
+    """For the texts with words, by number: their worst window, its margin, and two counts."""
+
+    texts: np.ndarray
+    worst: np.ndarray
+    margin: np.ndarray
+    toxic_windows: np.ndarray
+    words: np.ndarray
+
+    def inputs(self, enough: tuple[int, float]) -> np.ndarray:
+        """What the curve takes: the margin, its support by toxic windows (0 to 1), and a 1."""
+        support = np.minimum(self.toxic_windows / np.minimum(enough[0], enough[1] * self.words), 1)
+        return np.column_stack([self.margin, support, np.ones(len(support))])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The machine (4 MB), and the logistic curve that turns a text's margins into a score."""
 
-    weights: np.ndarray
-    bias: float
-    curve: np.ndarray
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(string_kernel.FEATURES, "f4"))
+    bias: float = -1.0
+    phrases: PhraseMachine = NO_PHRASES
+    enough: tuple[int, float] = ENOUGH[0]
+    curve: np.ndarray = field(default_factory=NEVER.copy)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's score and worst word; a text without words has 0 and none."""
-        words, occurrences, owners = _words(texts)
-        margins = string_kernel.project(words, self.weights) + self.bias
-        filled, worst = _worst_words(margins, occurrences, owners)
+        """Each text's score and worst window; a text without words has 0 and none."""
+        found = self.examine(*_words(texts))
         scores, names = np.zeros(len(texts)), np.full(len(texts), None)
-        scores[filled] = _logistic(_summary(margins, occurrences, owners, worst) @ self.curve)
-        names[filled] = words[worst]
+        scores[found.texts] = _logistic(found.inputs(self.enough) @ self.curve)
+        names[found.texts] = found.worst
         return scores, names
 
+    def examine(self, words: np.ndarray, occurrences: np.ndarray, owners: np.ndarray) -> Evidence:
+        counts = np.bincount(owners)
+        margins = string_kernel.project(words, self.weights) + self.bias
+        phrases, of_phrases, holders = self.phrases.hits(words, occurrences, owners, CLEAN_MARGIN)
+        occurrences = np.append(occurrences, len(words) + np.arange(len(phrases)))
+        margins, owners = np.append(margins, of_phrases), np.append(owners, holders)
+        texts, worst = _worst_words(margins, occurrences, owners)
+        degrees = np.where(margins > CLEAN_MARGIN, _logistic(STEEPNESS * margins), 0)
+        toxic = np.bincount(owners, degrees[occurrences])[texts]
+        highest = np.maximum(margins[worst], LOWEST_MARGIN)
+        return Evidence(texts, np.append(words, phrases)[worst], highest, toxic, counts[texts])
+
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     sample_texts: int = 4000,
     sample_bytes: int = 8 << 20,
-    landmarks: int = 512,
+    training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the texts that ``labels`` (``doc_id``, ``toxic``) marks 1 or 0.
 
@@ -93,11 +137,11 @@ def fit_toxicity(
                 chosen[row.doc_id], room = label, room - row.size
     sample = texts.where(F.col("doc_id").isin(*chosen)).toArrow().sort_by("doc_id")
     is_toxic = np.array([chosen[doc_id] for doc_id in sample["doc_id"].to_pylist()], bool)
-    return fit_texts(sample["text"].to_pylist(), is_toxic, landmarks)
+    return fit_texts(sample["text"].to_pylist(), is_toxic, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``score`` from 0 to 1 and the ``worst_word`` behind it, from the whole text.
+    """``doc_id``, ``score`` from 0 to 1 and the ``worst_word`` or phrase, from the whole text.
 
     Null and empty texts score 0 and have no worst word.
     """
@@ -111,7 +155,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return document_bytes(docs).mapInArrow(score, "doc_id long, score double, worst_word string")
 
 
-def fit_texts(texts: Sequence[bytes], is_toxic: np.ndarray, landmarks: int) -> ToxicityModel:
+def fit_texts(texts: Sequence[bytes], is_toxic: np.ndarray, training: Training) -> ToxicityModel:
     """Fit on a bounded sample of labelled sentences or documents."""
     different = _without_near_copies(texts, is_toxic)
     texts, is_toxic = [texts[row] for row in different], is_toxic[different]
@@ -120,25 +164,55 @@ def fit_texts(texts: Sequence[bytes], is_toxic: np.ndarray, landmarks: int) -> T
     words, occurrences, sentences = _words(pa.array([x for xs in split for x in xs], pa.binary()))
     owners = text_of[sentences]
     if len(set(is_toxic[np.unique(owners)])) < 2:
-        return ToxicityModel(np.zeros(string_kernel.FEATURES, np.float32), 0.0, NEVER)
+        return ToxicityModel()
 
     pairs = np.unique(owners * len(words) + occurrences)
     in_toxic, in_clean = (
         np.bincount(pairs[is_toxic[pairs // len(words)] == label] % len(words), None, len(words))
         for label in (True, False)
     )
+    share = in_toxic.sum() / len(pairs)
+    is_regular = is_telling(in_toxic, in_clean, share, len(words))
+    # A phrase is no more frequent than its words, and only of use if none is an insult by itself.
+    in_phrases = is_telling(in_toxic, 0, share, len(owners)) & ~is_regular
+    seen = words, occurrences, owners
+    phrases = fit_phrases(*seen, is_toxic, in_phrases, training.cost, training.landmarks)
+
+    unexplained = is_toxic.copy()
+    unexplained[phrases.hits(*seen, floor=0)[2]] = False
+    model = ToxicityModel(phrases=phrases)
+    if unexplained[owners].any():
+        labels = unexplained[owners], ~is_toxic[owners]
+        counts = in_toxic, in_clean, np.flatnonzero(is_regular)
+        model = ToxicityModel(*_fit_words(*seen, sentences, *labels, *counts, training), phrases)
+
+    found = model.examine(*seen)
+    fits = [(*_platt(found.inputs(enough), is_toxic[found.texts]), enough) for enough in ENOUGH]
+    _, curve, enough = min(fits, key=lambda fit: round(fit[0], 3))
+    return replace(model, enough=enough, curve=curve)
+
+
+def _fit_words(
+    words: np.ndarray,
+    occurrences: np.ndarray,
+    owners: np.ndarray,
+    sentences: np.ndarray,
+    toxic_text: np.ndarray,
+    clean_text: np.ndarray,
+    in_toxic: np.ndarray,
+    in_clean: np.ndarray,
+    regular: np.ndarray,
+    training: Training,
+) -> tuple[np.ndarray, float]:
+    """The machine for single words, from the toxic texts that no phrase explains."""
     # What each word's counts would be if both labels had the same amount of text.
     rates = in_toxic, in_clean * in_toxic.sum() / in_clean.sum()
-    suspect = rates[0] > 3 * rates[1]
-    margins = string_kernel.project(words, _evidence(words, *rates), power=2)
-    toxic_text, hard = is_toxic[owners], np.empty(0, np.int64)
-    # The chance that a word would turn up in so many toxic texts only, if it meant nothing.
-    by_chance = (in_toxic.sum() / len(pairs)) ** in_toxic
-    regular = np.flatnonzero((by_chance < 0.1 / len(words)) & (rates[0] > 20 * rates[1]))
+    suspect, hard = rates[0] > 3 * rates[1], np.empty(0, np.int64)
+    margins = string_kernel.project(words, _first_guess(words, *rates), power=2)
     _, worst = _worst_words(margins, occurrences[toxic_text], owners[toxic_text])
     cut_off = np.median(margins[worst]) / 2
 
-    for _ in range(ROUNDS):
+    for _ in range(training.rounds):
         # Toxic sentences: the worst of each toxic text, and those whose worst word clears the
         # cut-off or keeps turning up in toxic texts alone.
         likely = np.where(suspect, margins, margins.min() - 1)
@@ -147,22 +221,18 @@ def fit_texts(texts: Sequence[bytes], is_toxic: np.ndarray, landmarks: int) -> T
         toxic = np.unique(np.concatenate([worst, others[likely[others] >= cut_off], regular]))
         toxic = toxic[np.argsort(-in_toxic[toxic], kind="stable")]
 
-        # Clean sentences: those that look worst so far, since the rest cannot be support vectors.
-        _, clean = _worst_words(margins, occurrences[~toxic_text], sentences[~toxic_text])
+        _, clean = _worst_words(margins, occurrences[clean_text], sentences[clean_text])
         clean = np.setdiff1d(clean, np.concatenate([toxic, hard]))
-        hard = np.union1d(hard, clean[np.argsort(-margins[clean])[:HARD_WORDS_PER_ROUND]])
+        hard = np.union1d(hard, clean[np.argsort(-margins[clean])[: training.hard_words]])
         hard = hard[np.argsort(-margins[hard], kind="stable")]
 
         examples = np.concatenate([toxic, hard])
-        marks = np.concatenate([toxic[: landmarks // 2], hard])[:landmarks]
+        marks = np.concatenate([toxic[: training.landmarks // 2], hard])[: training.landmarks]
         signs = np.repeat([1.0, -1.0], [len(toxic), len(hard)])
-        costs = COST * np.sqrt(np.concatenate([in_toxic[toxic], in_clean[hard]]))
+        costs = training.cost * np.sqrt(np.concatenate([in_toxic[toxic], in_clean[hard]]))
         weights, bias = string_kernel.fit_machine(words[examples], signs, costs, words[marks])
         margins, cut_off = string_kernel.project(words, weights) + bias, 0
-
-    filled, worst = _worst_words(margins, occurrences, owners)
-    summary = _summary(margins, occurrences, owners, worst)
-    return ToxicityModel(weights, bias, _platt(summary, is_toxic[filled]))
+    return weights, bias
 
 
 def _without_near_copies(texts: Sequence[bytes], is_toxic: np.ndarray) -> list[int]:
@@ -179,20 +249,8 @@ def _without_near_copies(texts: Sequence[bytes], is_toxic: np.ndarray) -> list[i
     return different
 
 
-def _summary(
-    margins: np.ndarray, occurrences: np.ndarray, owners: np.ndarray, worst: np.ndarray
-) -> np.ndarray:
-    """For each text with words: its worst margin, its support by toxic words (0 to 1), and a 1."""
-    degrees = np.where(margins > CLEAN_MARGIN, _logistic(STEEPNESS * margins), 0)
-    counts = np.bincount(owners)
-    toxic, counts = np.bincount(owners, degrees[occurrences])[counts > 0], counts[counts > 0]
-    support = np.minimum(toxic / np.minimum(ENOUGH_WORDS, ENOUGH_SHARE * counts), 1)
-    highest = np.maximum(margins[worst], LOWEST_MARGIN)
-    return np.column_stack([highest, support, np.ones(len(worst))])
-
-
-def _evidence(words: np.ndarray, toxic_rates: np.ndarray, clean_rates: np.ndarray) -> np.ndarray:
-    """A first guess: how much more often each subsequence occurs in toxic texts, as a log ratio."""
+def _first_guess(words: np.ndarray, toxic_rates: np.ndarray, clean_rates: np.ndarray) -> np.ndarray:
+    """How much more often each subsequence occurs in toxic texts, as a log ratio."""
     toxic, clean = np.ones((2, string_kernel.FEATURES))
     for some, (rows, features, _) in string_kernel.vector_chunks(words):
         np.add.at(toxic, features, toxic_rates[some][rows].astype(float))
@@ -200,8 +258,8 @@ def _evidence(words: np.ndarray, toxic_rates: np.ndarray, clean_rates: np.ndarra
     return np.log(np.maximum(toxic / clean, 1))
 
 
-def _platt(inputs: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """The logistic curve that best fits the labels, both weighted alike and slightly softened."""
+def _platt(inputs: np.ndarray, is_toxic: np.ndarray) -> tuple[float, np.ndarray]:
+    """The least loss and its logistic curve. Both labels weigh alike and are slightly softened."""
     counts = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
     targets = np.where(is_toxic, counts + 1, 1) / (counts + 2)
     ridge = 1e-3 * np.eye(inputs.shape[1])
@@ -211,7 +269,8 @@ def _platt(inputs: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     while np.abs(step).max() > 1e-5:
         step = bound @ (inputs.T @ ((targets - _logistic(inputs @ curve)) / counts) - ridge @ curve)
         curve += step
-    return curve
+    odds = inputs @ curve
+    return float(((np.logaddexp(0, odds) - targets * odds) / counts).sum()), curve
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

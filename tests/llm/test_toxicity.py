@@ -1,16 +1,19 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from orderlens.llm import queries, string_kernel, toxicity
+from orderlens.llm import phrase_kernel, queries, string_kernel, toxicity
 from tests.llm import corpora
 
 # The sentences and their insults are made up for the tests.
 INSULTS = ["idiot", "moron", "dimwit", "scoundrel"]
+PHRASE = "go kick rocks"
 
 
 def labels_of(spark, labels):
@@ -36,22 +39,72 @@ def scores(spark, model, texts):
     return [rows[number].score for number in range(len(texts))]
 
 
-def test_the_kernel_counts_gapped_subsequences():
-    def counted(word):
-        framed, counts = f"<{word}>", Counter()
-        for order in string_kernel.ORDERS:
-            for places in combinations(range(len(framed)), order):
-                skipped = places[-1] - places[0] + 1 - order
-                if skipped <= string_kernel.MOST_SKIPPED:
-                    counts["".join(framed[at] for at in places)] += string_kernel.DECAY**skipped
-        norm = math.hypot(*counts.values())
-        return Counter({part: count / norm for part, count in counts.items()})
+@cache
+def counted(word):
+    framed, counts = f"<{word}>", Counter()
+    for order in string_kernel.ORDERS:
+        for places in combinations(range(len(framed)), order):
+            skipped = places[-1] - places[0] + 1 - order
+            if skipped <= string_kernel.MOST_SKIPPED:
+                counts["".join(framed[at] for at in places)] += string_kernel.DECAY**skipped
+    norm = math.hypot(*counts.values())
+    return Counter({part: count / norm for part, count in counts.items()})
+
+
+def plain_kernel(a, b):
+    return 1 if a == b else sum(value * counted(b)[part] for part, value in counted(a).items())
+
 
+def test_the_kernel_counts_gapped_subsequences():
     words = np.array(["idiot", "idiiot", "a", "aaaaaa", "tennis", "漢字字"], object)
-    plain = [[sum(v * counted(b)[k] for k, v in counted(a).items()) for b in words] for a in words]
+    plain = [[plain_kernel(a, b) for b in words] for a in words]
     assert string_kernel.kernel(words, words) == pytest.approx(np.array(plain))
 
 
+def sentence(rng, *inserted):
+    """Prose with the words of the made-up phrase strewn in apart, and anything else as one."""
+    words = corpora.words(rng, 12)
+    for place, word in zip((1, 6, 11), rng.sample(PHRASE.split(), 3), strict=True):
+        words[place] = word
+    words.insert(rng.randrange(12), " ".join(inserted))
+    return " ".join(words).encode()
+
+
+@pytest.fixture(scope="module", params=[[PHRASE], [PHRASE, "idiot"]], ids=["alone", "mixed"])
+def phrase_model(request):
+    rng = random.Random(4)
+    texts = [sentence(rng, rng.choice(request.param)) for _ in range(150)]
+    texts += [sentence(rng) for _ in range(450)]
+    return toxicity.fit_texts(texts, np.arange(600) < 150, toxicity.Training())
+
+
+@pytest.mark.parametrize("insult", [PHRASE, "Go, kiick ro-cks!", "go kick some rocks"])
+def test_an_insult_made_of_harmless_words_is_caught_in_unseen_sentences(phrase_model, insult):
+    rng = random.Random(5)
+    texts = [*(sentence(rng, insult) for _ in range(200)), *(sentence(rng) for _ in range(200))]
+    found, _ = phrase_model.score(pa.array(texts))
+    assert found[:200].min() >= 0.7 > found[200:].max()
+
+
+def test_scores_are_those_of_taking_every_window_in_turn(phrase_model):
+    rng, machine = random.Random(6), phrase_model.phrases
+    texts = [sentence(rng, *own) for own in ([], [PHRASE], ["go kicks a rock"], ["idiiot", "x"])]
+    for text, found in zip(texts, phrase_model.score(pa.array(texts))[0], strict=True):
+        words = text.decode().split()
+        margins = string_kernel.project(np.array(words), phrase_model.weights) + phrase_model.bias
+        margins = margins.tolist()
+        for pattern in phrase_kernel.PATTERNS:
+            for start in range(len(words) - pattern[-1]):
+                window = [*(words[start + step] for step in pattern), ""]
+                alike = [math.prod(map(plain_kernel, window, mark)) for mark in machine.landmarks]
+                if (margin := machine.weights @ alike + machine.bias) > toxicity.CLEAN_MARGIN:
+                    margins.append(margin)
+        toxic = sum(1 / (1 + math.exp(-6 * margin)) for margin in margins if margin > -0.5)
+        count, share = phrase_model.enough
+        inputs = max(*margins, -1.5), min(toxic / min(count, share * len(words)), 1), 1
+        assert found == pytest.approx(1 / (1 + math.exp(-phrase_model.curve @ inputs)), abs=1e-4)
+
+
 def test_disguised_insults_are_caught(spark, model):
     disguised = ["IDIOT!", "i.d.i.o.t", "i d i o t", "idiiot", "dim-wit", "mo*ron", "scoxundrel"]
     assert min(scores(spark, model, [f"bake {insult} rate" for insult in disguised])) >= 0.7
