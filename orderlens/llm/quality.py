@@ -1,13 +1,16 @@
 """Quality rules whose cutoffs are certified not to reject too many good documents.
 
-Everything here is built from Spark's own functions. Each rule has a nominal limit, and a
-document's *severity* is the largest multiple of a limit that it reaches, so one number scales all
-cutoffs. For each stratum and each scale on a fixed grid, the good documents of a labelled holdout
-give an exact binomial test of "this scale rejects more than ``max_false_rejection`` of the good
-ones". Stricter scales reject more, so a stratum's tests form a fixed sequence and need no
-correction among themselves; across strata the error is split by Bonferroni. With probability
-``confidence``, then, every certified scale of every stratum keeps the bound at once, and the one
-that makes the fewest mistakes on the holdout may be picked freely.
+Everything here is built from Spark's own functions. Each rule has a nominal limit, and its cutoff
+is a *scale* of that, from a fixed grid, chosen for each stratum on a labelled holdout.
+
+Suppose that each of m rules rejects at most k of a stratum's n good labels. Whatever the data, the
+chance that together they reject more than ``max_false_rejection`` of all its good documents is then
+at most the exact binomial tail of m(k + 1) - 1 in n (Tukey's statistically equivalent blocks). That
+corrects across rules and scales; across strata the error is split by Bonferroni. With probability
+``confidence``, then, any choice of certified scales keeps the bound in every stratum at once, and
+those that make the fewest mistakes on the holdout may be picked freely.
+
+Where the labels are too few for five rules, the rules share one scale, and so count as one.
 """
 
 import math
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.corpus import documents, settle
+from orderlens.operators.joins import join_null_safe
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -38,10 +42,15 @@ POOLED = "other strata"
 
 @dataclass(frozen=True)
 class Risk:
-    """The most good documents a stratum may lose to the rules, and how sure that must be."""
+    """The most good documents a stratum may lose to the rules, and how sure that must be.
+
+    With ``pool_small_strata``, the strata that have too few labels to be certified alone are taken
+    as one. The bound then holds for their pool, and not for each of them.
+    """
 
     max_false_rejection: float = 0.05
     confidence: float = 0.95
+    pool_small_strata: bool = False
 
     def enough_labels(self) -> int:
         """The good documents that a stratum needs to be certified alone, among a few strata."""
@@ -100,13 +109,10 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def _multiples() -> Column:
-    """Each rule's measure as a multiple of its limit, beside its name."""
+    """Each rule's measure as a ``multiple`` of its limit, beside the name of the ``rule``."""
     multiples = {name: F.expr(value) / limit for name, (value, limit) in RULES.items()}
-    return F.array(*(F.struct(multiple, F.lit(name)) for name, multiple in multiples.items()))
-
-
-def _severity() -> Column:
-    return F.array_max(_multiples()).cast("struct<severity:double,rule:string>")
+    pairs = (F.struct(multiple, F.lit(name)) for name, multiple in multiples.items())
+    return F.array(*pairs).cast("array<struct<multiple:double,rule:string>>")
 
 
 def binomial_tail(failures: Column, trials: Column, rate: float) -> Column:
@@ -124,61 +130,78 @@ def binomial_tail(failures: Column, trials: Column, rate: float) -> Column:
 
 
 def calibrate(measured: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
-    """For each ``stratum`` with labels, the certified ``scale`` of the limits and its evidence.
+    """For each ``stratum`` and ``rule``, the certified ``scale`` of its limit and the evidence.
 
-    ``labels`` (``doc_id``, ``quality`` 1 or 0) must be a random draw from the corpus; null labels
-    are ignored. Only documents that pass the base rules count. Strata with too few good labels
-    form one ``pool``, for which the bound then holds as a whole. Of equally good scales the
-    loosest is taken, and where none is certified there is no row.
+    ``labels`` (``doc_id``, ``quality`` 1 or 0) must be a random draw from the corpus. Null labels
+    are ignored, and a document labelled both ways is good. Only documents that pass the base rules
+    count, and a bad one only for the rule that it breaks most. Of equally good scales the loosest
+    is taken. A stratum for which none is certified has no rows.
     """
     marked = documents(labels.where(F.col("quality").cast("int").isin(0, 1)), "quality")
-    good = F.col("quality").cast("int")
-    # How many scales of the grid a document exceeds.
-    exceeded = sum((_severity().severity > scale).cast("int") for scale in SCALES)
-    cells = settle(
-        measured.where(~F.col("base_failed"))
-        .join(marked, "doc_id")
-        .groupBy("stratum", exceeded.alias("exceeded"))
-        .agg(F.sum(good).alias("good"), F.sum(1 - good).alias("bad"))
-    )
-    alone = F.sum("good").over(Window.partitionBy("stratum")) >= risk.enough_labels()
-    pool = F.when(alone, F.to_json(F.struct("stratum"))).otherwise(POOLED)
-    cells = cells.withColumn("pool", pool)
-    level = (1 - risk.confidence) / max(cells.select("pool").distinct().count(), 1)
-
-    rejected = F.col("exceeded") > F.col("step")
+    is_good = F.col("quality").cast("int") == 1
+    holdout = measured.where(~F.col("base_failed")).select("doc_id", "stratum", _multiples())
+    holdout = holdout.toDF("doc_id", "stratum", "multiples").join(marked, "doc_id")
+    holdout = settle(holdout.select("stratum", "multiples", is_good.alias("is_good")))
+
+    strata = holdout.groupBy("stratum").agg(F.count_if("is_good").alias("own"))
+    is_pooled = F.lit(risk.pool_small_strata) & (F.col("own") < risk.enough_labels())
+    pool = F.when(is_pooled, POOLED).otherwise(F.to_json(F.struct("stratum")))
+    strata = strata.withColumn("pool", pool)
+    strata = settle(strata.withColumn("good", F.sum("own").over(Window.partitionBy("pool"))))
+    level = (1 - risk.confidence) / max(strata.select("pool").distinct().count(), 1)
+
+    def p_value(blocks: Column) -> Column:
+        return binomial_tail(blocks - 1, F.col("good"), risk.max_false_rejection)
+
+    def is_certified(blocks: Column) -> Column:
+        has_a_chance = blocks - 1 < risk.max_false_rejection * F.col("good")
+        return F.when(has_a_chance, p_value(blocks) <= level).otherwise(False)
+
+    strata = settle(strata.withColumn("by_rule", is_certified(F.lit(len(RULES)))))
+    by_rule, worst = F.col("by_rule"), F.array_max("multiples")
+    multiple = F.when(by_rule, F.col("multiple")).otherwise(worst.multiple)
+    exceeded = F.size(F.filter(F.lit(SCALES), lambda scale: F.col("multiple") > scale))
+    is_rejected = F.col("exceeded") > F.col("step")
     trials = (
-        cells.select("*", F.posexplode(F.lit(SCALES)).alias("step", "scale"))
-        .groupBy("pool", "scale")
+        join_null_safe(holdout, strata, ["stratum"])
+        .select("*", F.inline("multiples"))
+        .where(F.col("is_good") | ~by_rule | (F.col("rule") == worst.rule))
+        .withColumn("multiple", multiple)
+        .groupBy("pool", "good", "by_rule", "rule", "is_good", exceeded.alias("exceeded"))
+        .count()
+        .select("*", F.posexplode(F.lit(SCALES)).alias("step", "scale"))
+        .groupBy("pool", "good", "by_rule", "rule", "scale")
         .agg(
-            F.sum("good").alias("good"),
-            F.sum(F.when(rejected, F.col("good")).otherwise(0)).alias("good_rejected"),
-            F.sum(F.when(~rejected, F.col("bad")).otherwise(0)).alias("bad_kept"),
+            _count_where(F.col("is_good") & is_rejected).alias("good_rejected"),
+            _count_where(~F.col("is_good") & ~is_rejected).alias("bad_kept"),
         )
     )
-    p_value = binomial_tail(F.col("good_rejected"), F.col("good"), risk.max_false_rejection)
-    best = Window.partitionBy("pool").orderBy(F.expr("good_rejected + bad_kept"), F.desc("scale"))
-    chosen = (
-        trials.where(F.col("good_rejected") < risk.max_false_rejection * F.col("good"))
-        .withColumn("p_value", p_value)
-        .where(F.col("p_value") <= level)
-        .withColumn("rank", F.row_number().over(best))
-        .where("rank = 1")
-    )
-    return settle(cells.select("stratum", "pool").distinct().join(chosen, "pool").drop("rank"))
+    blocks = F.when(by_rule, len(RULES)).otherwise(1) * (F.col("good_rejected") + 1)
+    mistakes = F.col("good_rejected") + F.col("bad_kept")
+    best = Window.partitionBy("pool", "rule").orderBy(mistakes, F.desc("scale"))
+    chosen = trials.where(is_certified(blocks)).withColumn("rank", F.row_number().over(best))
+    chosen = chosen.where("rank = 1").drop("rank").withColumn("p_value", p_value(blocks))
+    return settle(strata.select("stratum", "pool").join(chosen, "pool"))
+
+
+def _count_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
 
 def apply_rules(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Add the stratum's ``scale``, the ``failed_rule`` if any, and ``kept``.
+    """Add ``kept`` and the ``failed_rule`` if any, in place of columns with those names.
 
-    A stratum without a certified scale loses nothing beyond the base rules.
+    Of several, the one whose nominal limit is exceeded most is named. A stratum without certified
+    scales loses nothing beyond the base rules.
     """
-    scales = cutoffs.select(F.col("stratum").alias("calibrated"), "scale")
-    joined = measured.join(scales, F.col("stratum").eqNullSafe(F.col("calibrated")), "left")
-    failed = F.when(F.col("base_failed"), "base")
-    failed = failed.when(_severity().severity > F.col("scale"), _severity().rule)
-    judged = joined.drop("calibrated").withColumn("failed_rule", failed)
-    return judged.withColumn("kept", F.col("failed_rule").isNull())
+    scales = F.map_from_entries(F.collect_list(F.struct("rule", "scale")))
+    by_stratum = cutoffs.groupBy("stratum").agg(scales.alias("scales"))
+    rows = measured.select("stratum", _multiples().alias("multiples"), F.struct("*").alias("row"))
+    broken = F.filter("multiples", lambda own: own.multiple > F.col("scales")[own.rule])
+    failed = F.when(F.col("row.base_failed"), "base").otherwise(F.array_max(broken).rule)
+    judged = F.col("row").withField("failed_rule", failed).withField("kept", failed.isNull())
+    joined = join_null_safe(rows, settle(by_stratum), ["stratum"], "left")
+    return joined.select(judged.alias("row")).select("row.*")
 
 
 def judge_quality(

@@ -92,7 +92,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and verdict, with cutoffs certified per language."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    verdict = ("base_failed", "kept", "failed_rule", "stratum", "scale")
+    verdict = ("base_failed", "kept", "failed_rule", "stratum")
     return quality.judge_quality(docs, labels).select("doc_id", *counts, *verdict)
 
 
