@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -6,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from orderlens.llm import suffix_dedup
+from orderlens.llm import queries, suffix_dedup
 from tests.llm import corpora
 
 
@@ -37,6 +38,14 @@ def test_removed_bytes_are_those_of_a_brute_force_search(spark, width):
     assert by_operator(docs, width) == by_brute_force(texts, width)
 
 
+def test_every_column_of_the_query_is_that_of_a_brute_force_search(spark, sample_dir):
+    results = by_brute_force(corpora.sample_texts(sample_dir), 50)
+    assert corpora.by_id(queries.repeated_passages(spark, sample_dir)) == {
+        doc_id: (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, (size, spans, kept) in results.items()
+    }
+
+
 def test_several_passes_and_heavy_anchors_change_nothing(spark):
     texts = corpora.mixed_texts(seed=1)
     docs = corpora.frame(spark, texts)
