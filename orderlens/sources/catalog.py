@@ -190,6 +190,6 @@ def _partition(labels: Labels) -> str:
 
 
 def _checked(name: str) -> str:
-    if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
+    if not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
         raise ValueError(f"{name!r} is not a database or table name.")
     return name
