@@ -11,14 +11,14 @@ The stream may go on meanwhile, but a table can have only one compaction at a ti
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.jobs.load import files_table
 from orderlens.scratch import OwnFolders
-from orderlens.sources import catalog, loaded_parts, tables
+from orderlens.sources import loaded_parts, tables
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,10 @@ class Layout:
 
 @dataclass(frozen=True)
 class Compaction:
-    """What a compaction did. ``folders_left`` are unused now, but were another run's to remove."""
+    """What a compaction did to the order table, and to the folders of both tables.
+
+    ``folders_left`` are unused now, but another run wrote them.
+    """
 
     before: Layout
     after: Layout
@@ -55,16 +58,21 @@ def compact_orders(
     target_file_bytes: int = TARGET_FILE_BYTES,
     own: OwnFolders | None = None,
 ) -> Compaction:
-    """Compact the order ``table`` and its record of files; gives the figures of the former.
+    """Compact the order ``table`` and its record of files.
 
     No export is read again. Lines are sorted by date, so Parquet can skip by it. Readers see the
     new files only once they hold as many rows as the old ones, and a compaction that stops before
-    that changes nothing. Replaced folders are removed if this run wrote them, as ``own`` tells;
-    ``tables.unused_folders`` lists the others for a retention job.
+    that changes nothing. Replaced folders that this run wrote are released to ``own``, which
+    removes them; ``tables.unused_folders`` lists the others for a retention job.
     """
     own = own or OwnFolders(spark)
-    _compact(spark, files_table(table), "file_name", target_file_bytes, own)
-    result = _compact(spark, table, "order_date", target_file_bytes, own)
+    record = _compact(spark, files_table(table), "file_name", target_file_bytes, own)
+    lines = _compact(spark, table, "order_date", target_file_bytes, own)
+    result = replace(
+        lines,
+        folders_freed=lines.folders_freed + record.folders_freed,
+        folders_left=lines.folders_left + record.folders_left,
+    )
     log.info("Compacted %s: %s", table, result)
     return result
 
@@ -78,32 +86,36 @@ def _compact(
     def layout_of(writes: Sequence[str]) -> Layout:
         return sum((layouts[write] for write in writes), Layout())
 
-    before, kept, merged, rows = layout_of(parts.writes), [*parts.compacted], [*parts.batches], 0
+    kept, merged, rows, written = [*parts.compacted], [*parts.batches], 0, Layout()
     if merged:
         while kept and layouts[kept[-1]].size < max(target, 2 * layout_of(merged).size):
             merged.append(kept.pop())
-        source, size = parts.read(merged), layout_of(merged).size
-        rows, attempts = source.count(), []
-        while True:
-            staged = tables.stage(
-                _in_files(source, order, math.ceil(size / target)),
-                loaded_parts.backing(table),
-                expected_rows=rows,
-            )
-            own.add(staged.folder)
-            layouts |= _layouts(spark, [staged.folder])
-            written = layouts[catalog.write_of(staged.folder)]
-            # Tiny files are mostly footers, so their size can overstate the rows many times over.
-            if written.files < 2 * math.ceil(written.size / target):
-                break
-            size = written.size
-            attempts.append(staged.folder)
-        own.remove(attempts)
+        source, backing = parts.read(merged), loaded_parts.backing(table)
+        staged, written = _rewrite(source, backing, order, layout_of(merged).size, target, own)
         loaded_parts.replace(parts, kept, staged.folder)
-        kept.append(catalog.write_of(staged.folder))
+        rows = staged.row_count
     unused = parts.folders(loaded_parts.forget_hidden(spark, table))
-    freed = own.remove(unused)
-    return Compaction(before, layout_of(kept), rows, freed, len(unused) - freed)
+    left = sum(folder not in own for folder in unused)
+    before, after = layout_of(parts.writes), layout_of(kept) + written
+    return Compaction(before, after, rows, own.release(unused), left)
+
+
+def _rewrite(
+    rows: DataFrame, table: str, order: str, size: int, target: int, own: OwnFolders
+) -> tuple[tables.Staged, Layout]:
+    """Stage rows that now take ``size`` bytes in files of about ``target``.
+
+    Tiny files are mostly footers, so their size can overstate the rows many times over. If that
+    gives twice the files that are needed, the rows are written again.
+    """
+    in_files = _in_files(rows, order, math.ceil(size / target))
+    staged = tables.stage(in_files, table, expected_rows=rows.count())
+    own.add(staged.folder)
+    (written,) = _layouts(rows.sparkSession, [staged.folder]).values()
+    if written.files < 2 * math.ceil(written.size / target):
+        return staged, written
+    own.release([staged.folder])
+    return _rewrite(rows, table, order, written.size, target, own)
 
 
 def _in_files(rows: DataFrame, order: str, files: int) -> DataFrame:

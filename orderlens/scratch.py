@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import math
 import tempfile
+import time
 import uuid
 from collections.abc import Iterable
 from functools import cache
@@ -76,20 +78,28 @@ class Scratch:
 
 
 class OwnFolders:
-    """The folders that this run has made outside a ``Scratch``, and so may remove again."""
+    """The folders that this run has made outside a ``Scratch``, and so may remove again.
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._made: set[str] = set()
+    One that is no longer used stays for ``grace_seconds``, for readers that are under way.
+    """
 
-    def add(self, folder: str) -> None:
-        self._made.add(folder)
+    def __init__(self, spark: SparkSession, grace_seconds: float = 0) -> None:
+        self._spark, self._grace_seconds = spark, grace_seconds
+        self._due: dict[str, float] = {}
+
+    def __contains__(self, folder: str) -> bool:
+        return folder in self._due
 
-    def remove(self, unused: Iterable[str]) -> int:
-        """Remove those of its own folders that are among the ``unused``; gives their number."""
-        done_with = self._made.intersection(unused)
-        for folder in done_with:
+    def add(self, folder: str) -> None:
+        self._due[folder] = math.inf
+
+    def release(self, unused: Iterable[str]) -> int:
+        """Note which of its folders are ``unused``, and remove the due ones; gives how many."""
+        now = time.monotonic()
+        self._due |= dict.fromkeys(self._due.keys() & unused, now + self._grace_seconds)
+        due = [folder for folder, moment in list(self._due.items()) if moment <= now]
+        for folder in due:
             file_system, path = hadoop_path(self._spark, folder)
             file_system.delete(path, True)
-        self._made -= done_with
-        return len(done_with)
+            del self._due[folder]
+        return len(due)

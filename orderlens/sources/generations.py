@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from orderlens.functions.sql_text import quoted_name, string_literal
 from orderlens.sources import catalog
 from orderlens.sources.catalog import WRITE, Role
+from orderlens.sources.walking import names_in
 
 POINTER = "published__generation"
 
@@ -62,7 +63,8 @@ def publish(
     """Show all ``written`` results, each a schema and a folder, at once. Others stay as they are.
 
     A result that is new has no rows until then. One whose columns change shows both sets of them
-    around the switch. The write before the new one stays listed, for queries that are under way.
+    around the switch. Earlier writes stay listed, for DataFrames that were made before it, until
+    a retention job has removed their folders.
     """
     old = current(spark, database)
     if not old.number:
@@ -74,9 +76,9 @@ def publish(
         backings[name] = f"{name}__{zlib.crc32(schema.simpleString().encode()):08x}"
         backing = f"{database}.{backings[name]}"
         catalog.create_table(spark, backing, Role.BACKING, schema, [WRITE])
-        listed = catalog.partitions(spark, backing)
-        stale = [labels for labels in listed if labels[WRITE] != old.writes.get(name)]
-        catalog.drop_partitions(spark, backing, stale)
+        stored = set(names_in(spark, folder.rpartition("/")[0], "write_"))
+        gone = [own for own in catalog.partitions(spark, backing) if own[WRITE] not in stored]
+        catalog.drop_partitions(spark, backing, gone)
         catalog.add_partitions(spark, backing, {folder: {WRITE: writes[name]}})
         shapes[name] = {backings[name]: schema}
         if old.backings.get(name, backings[name]) != backings[name]:

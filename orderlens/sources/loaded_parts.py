@@ -1,27 +1,30 @@
 """The parts of a continuously loaded table: its newest batches, and compacted stretches of older.
 
-The table is a view of ``<table>__parts``, in which every part is a partition. The view shows the
-batches after a certain one and a list of compacted parts. A stream only ever adds partitions with
-higher batch numbers, and a compaction only changes the view, so they can run side by side. Should a
-batch be replayed after it was compacted, the view passes over it.
+The table is a view of ``<table>__parts``, in which every part is a partition. The latest row of
+``<table>__compactions`` says which to show: the batches after a certain one, and a list of
+compacted parts. A stream only ever adds partitions with higher batch numbers, and a compaction
+takes effect by adding its one row, so they can run side by side. Should a batch be replayed after
+it was compacted, the view passes over it.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlens.functions.sql_text import quoted_name, string_literal
+from orderlens.functions.sql_text import quoted_name
 from orderlens.sources import catalog
-from orderlens.sources.catalog import WRITE, Labels, Role
+from orderlens.sources.catalog import WRITE, Role
+from orderlens.sources.datasets import small_table
 
 BATCH = "stream_batch"
 
 # The batch number of a compacted part, which is before all real ones.
 _NO_BATCH = -1
 
+_COMPACTION = "last_batch LONG, compacted ARRAY<STRING>"
+
 
 @dataclass(frozen=True)
 class Parts:
@@ -52,59 +55,67 @@ def backing(table: str) -> str:
 
 
 def roles(table: str) -> dict[str, Role]:
-    return {table: Role.COMPACTED, backing(table): Role.BATCHES}
+    return {table: Role.COMPACTED, backing(table): Role.BATCHES, _compactions(table): Role.BACKING}
 
 
 def create(spark: SparkSession, table: str, schema: StructType) -> None:
     """Create the table without rows unless it exists. Parts of a dropped one are forgotten."""
-    if not catalog.exists_as(spark, table, Role.COMPACTED):
-        catalog.drop_table(spark, backing(table), Role.BATCHES)
-        catalog.create_table(spark, backing(table), Role.BATCHES, schema, [BATCH, WRITE])
-        _show(Parts(spark, table, schema, [], [], _NO_BATCH), [])
+    if catalog.exists_as(spark, table, Role.COMPACTED):
+        return
+    parts, compactions = backing(table), _compactions(table)
+    for name in (parts, compactions):
+        catalog.drop_table(spark, name, roles(table)[name])
+    catalog.create_table(spark, parts, Role.BATCHES, schema, [BATCH, WRITE])
+    catalog.create_table(spark, compactions, Role.BACKING, StructType.fromDDL(_COMPACTION), [WRITE])
+    latest = f"(SELECT max(struct(last_batch, compacted)) FROM {catalog.identifier(compactions)})"
+    query = f"""
+        SELECT {", ".join(map(quoted_name, schema.names))} FROM {catalog.identifier(parts)}
+        WHERE CAST({BATCH} AS BIGINT) > coalesce({latest}.last_batch, {_NO_BATCH})
+           OR array_contains({latest}.compacted, {WRITE})"""
+    catalog.set_view(spark, table, Role.COMPACTED, query)
 
 
 def current(spark: SparkSession, table: str) -> Parts:
     if not catalog.exists_as(spark, table, Role.COMPACTED):
         raise ValueError(f"{table} does not exist.")
-    # A compaction drops partitions after it has changed the view, so look at that on both sides.
-    shown = None
-    while shown != (shown := _shown(spark, table)):
+    # A compaction drops partitions after it has taken effect, so look for one on both sides.
+    latest = None
+    while latest != (latest := _latest_compaction(spark, table)):
         listed = catalog.partitions(spark, backing(table))
-    through, compacted = shown
+    through, compacted = latest
     batches = {int(own[BATCH]): own[WRITE] for own in listed if int(own[BATCH]) > through}
     schema, last_batch = spark.table(table).schema, max(batches, default=through)
     return Parts(spark, table, schema, compacted, list(batches.values()), last_batch)
 
 
 def replace(parts: Parts, kept: Sequence[str], folder: str) -> None:
-    """In one step, show ``folder`` in place of all ``parts`` but the ``kept`` compacted ones."""
-    labels = {BATCH: str(_NO_BATCH), WRITE: catalog.write_of(folder)}
-    catalog.add_partitions(parts.spark, backing(parts.table), {folder: labels})
-    _show(parts, [*kept, labels[WRITE]])
+    """In one step, show ``folder`` in place of all ``parts`` but the ``kept`` compacted ones.
+
+    The row that says so is stored inside that folder, under a name that its readers pass over.
+    """
+    spark, write = parts.spark, {WRITE: catalog.write_of(folder)}
+    row, row_folder = (parts.last_batch, [*kept, write[WRITE]]), f"{folder}/_compaction"
+    small_table(spark, [row], _COMPACTION).write.parquet(row_folder)
+    catalog.add_partitions(spark, backing(parts.table), {folder: {BATCH: str(_NO_BATCH)} | write})
+    catalog.add_partitions(spark, _compactions(parts.table), {row_folder: write})
 
 
 def forget_hidden(spark: SparkSession, table: str) -> list[str]:
     """Drop the partitions that the view does not show, and give their writes."""
-    through, compacted = _shown(spark, table)
-
-    def is_hidden(labels: Labels) -> bool:
-        return int(labels[BATCH]) <= through and labels[WRITE] not in compacted
-
-    hidden = list(filter(is_hidden, catalog.partitions(spark, backing(table))))
+    through, compacted = _latest_compaction(spark, table)
+    rows = catalog.partitions(spark, _compactions(table))
+    earlier = [labels for labels in rows if labels[WRITE] != compacted[-1]]
+    catalog.drop_partitions(spark, _compactions(table), earlier)
+    listed = catalog.partitions(spark, backing(table))
+    hidden = [own for own in listed if int(own[BATCH]) <= through and own[WRITE] not in compacted]
     catalog.drop_partitions(spark, backing(table), hidden)
     return [labels[WRITE] for labels in hidden]
 
 
-def _show(parts: Parts, compacted: Sequence[str]) -> None:
-    columns = ", ".join(map(quoted_name, parts.schema.names))
-    shown = [f"CAST({BATCH} AS BIGINT) > {parts.last_batch}"]
-    shown += [f"{WRITE} = {string_literal(write)}" for write in compacted]
-    source = catalog.identifier(backing(parts.table))
-    query = f"SELECT {columns} FROM {source} WHERE {' OR '.join(shown)}"
-    catalog.set_view(parts.spark, parts.table, Role.COMPACTED, query)
+def _compactions(table: str) -> str:
+    return f"{table}__compactions"
 
 
-def _shown(spark: SparkSession, table: str) -> tuple[int, list[str]]:
-    """What ``_show`` was given: the last batch that is compacted, and the compacted writes."""
-    condition = catalog.view_text(spark, table).rpartition(" WHERE ")[2]
-    return int(re.search(r"> (-?\d+)", condition)[1]), re.findall(r"'(\w+)'", condition)
+def _latest_compaction(spark: SparkSession, table: str) -> tuple[int, list[str]]:
+    rows = spark.table(_compactions(table)).drop(WRITE).collect()
+    return max(map(tuple, rows), default=(_NO_BATCH, []))

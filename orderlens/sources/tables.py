@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 from orderlens.functions.dates import order_year_month
 from orderlens.functions.sql_text import quoted_name, string_literal
-from orderlens.scratch import Scratch, hadoop_path, unique_name
+from orderlens.scratch import Scratch, unique_name
 from orderlens.sources import catalog, generations, loaded_parts
 from orderlens.sources.catalog import WRITE, Labels, Role
 from orderlens.sources.loaded_parts import BATCH
+from orderlens.sources.walking import names_in
 
 PARTITION = "partition_key"
 UNDATED = "undated"
@@ -239,8 +240,8 @@ def unused_folders(spark: SparkSession, table: str) -> list[str]:
     files = read_table(spark, table).inputFiles()
     used = {file[file.rfind("/write_") + 1 :].rpartition("/")[0] for file in files}
     unused = []
-    for write in _names(spark, f"{root}/write_*"):
-        parts = [f"{write}/{name}" for name in _names(spark, f"{root}/{write}/{PARTITION}=*")]
+    for write in names_in(spark, root, "write_"):
+        parts = [f"{write}/{name}" for name in names_in(spark, f"{root}/{write}", PARTITION)]
         is_in_use = not used.isdisjoint([write, *parts])
         unused += [part for part in parts if part not in used] if is_in_use else [write]
     return [f"{root}/{folder}" for folder in unused]
@@ -252,7 +253,8 @@ def _view_query(staged: Staged, backing: str, keys: set[str]) -> str:
     Spark cannot tell a month from a condition on the day. So the view of a table stored by month
     matches each row with a calendar of its months. That drops nothing, but any condition on the
     day then holds for the calendar too, and dynamic partition pruning opens only the months that
-    are left in it. The calendar is broadcast; it has at most 31 rows for each partition.
+    are left in it. The calendar is broadcast; it has at most 31 rows for each partition. The last
+    branch is for a DataFrame that is still in use when its backing table gets other months.
     """
     source, columns = catalog.identifier(backing), list(map(quoted_name, staged.schema.names))
     months = ", ".join(f"({string_literal(key)})" for key in sorted(keys - {UNDATED}))
@@ -268,7 +270,10 @@ def _view_query(staged: Staged, backing: str, keys: set[str]) -> str:
             LATERAL VIEW explode(sequence(1, day(last_day({first_day})))) AS day_no
         ) calendar ON stored.{PARTITION} = calendar.month AND stored.{day} = calendar.day
         UNION ALL
-        SELECT {", ".join(undated)} FROM {source} WHERE {PARTITION} = '{UNDATED}'"""
+        SELECT {", ".join(undated)} FROM {source} WHERE {PARTITION} = '{UNDATED}'
+        UNION ALL
+        SELECT {", ".join(columns)} FROM {source}
+        WHERE {PARTITION} NOT IN ({months}, '{UNDATED}')"""
 
 
 def _add_batch(staged: Staged, batch_id: int) -> None:
@@ -276,11 +281,6 @@ def _add_batch(staged: Staged, batch_id: int) -> None:
     catalog.add_partitions(staged.spark, staged.table, {staged.folder: labels})
 
 
-def _names(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, path = hadoop_path(spark, pattern)
-    return sorted(status.getPath().getName() for status in file_system.globStatus(path))
-
-
 def _live_backing(spark: SparkSession, table: str) -> str:
     if not catalog.exists_as(spark, table, Role.PARTITIONED):
         raise ValueError(f"{table} does not exist.")

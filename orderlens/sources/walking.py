@@ -6,7 +6,7 @@ are spread over the cluster, where each task walks a bounded number and hands ba
 reached, for the next job.
 
 Local and HDFS paths are walked through Arrow. Any other store is asked once, through Hadoop and
-its credentials, for a recursive listing, which object stores answer in pages whatever the depth.
+its credentials, for a recursive listing, which a flat object store answers in pages.
 """
 
 import re
@@ -64,6 +64,16 @@ def list_tree(spark: SparkSession, uri: str, scratch: Scratch, hiding: bool = Tr
     return reduce(DataFrame.union, found).where(~is_folder)
 
 
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The sorted names that start with ``prefix`` in one folder, which need not exist."""
+    file_system, path = hadoop_path(spark, folder)
+    if not file_system.exists(path):
+        return []
+    (paths,) = _properties(spark, file_system.listStatusIterator(path), "getPath")
+    names = (own.rpartition("/")[2] for own in paths)
+    return sorted(name for name in names if name.startswith(prefix))
+
+
 def as_key(path: str) -> str:
     """A path in the URL encoding of Spark's ``_metadata.file_path``, which is Java's."""
 
@@ -116,10 +126,8 @@ def _walk(
 
 def _listed_at_once(spark: SparkSession, uri: str, hiding: bool) -> list[tuple[str, int, bool]]:
     file_system, root = hadoop_path(spark, unquote(uri))
-    iterators = spark._jvm.org.apache.hadoop.util.functional.RemoteIterators
-    statuses, entries = iterators.toList(file_system.listFiles(root, True)), set()
-    paths, sizes = (_of_each(spark, statuses, getter) for getter in ("getPath", "getLen"))
-    prefix = root.toString().rstrip("/") + "/"
+    paths, sizes = _properties(spark, file_system.listFiles(root, True), "getPath", "getLen")
+    prefix, entries = root.toString().rstrip("/") + "/", set()
     for path, size in zip(paths, sizes, strict=True):
         names = path[len(prefix) :].split("/")
         hidden_at = [at for at, name in enumerate(names, start=1) if hiding and is_hidden(name)]
@@ -128,15 +136,17 @@ def _listed_at_once(spark: SparkSession, uri: str, hiding: bool) -> list[tuple[s
     return list(entries)
 
 
-def _of_each(spark: SparkSession, statuses, getter: str) -> list[str]:
-    """A property of all file statuses, fetched from the JVM as one text instead of one by one."""
-    java = spark._jvm.java
-    method = java.lang.Class.forName("org.apache.hadoop.fs.FileStatus").getMethod(getter, None)
-    operator = java.lang.invoke.MethodHandleProxies.asInterfaceInstance(
-        java.lang.Class.forName("java.util.function.UnaryOperator"),
-        java.lang.invoke.MethodHandles.publicLookup().unreflect(method),
-    )
-    values = java.util.ArrayList(statuses)
-    values.replaceAll(operator)
-    text = spark._jvm.org.apache.hadoop.util.StringUtils.join("\0", values)
-    return text.split("\0") if text else []
+def _properties(spark: SparkSession, listing, *getters: str) -> Iterator[list[str]]:
+    """Properties of all files in a listing, each fetched from the JVM as one text."""
+    java, utilities = spark._jvm.java, spark._jvm.org.apache.hadoop.util
+    statuses = utilities.functional.RemoteIterators.toList(listing)
+    for getter in getters:
+        method = java.lang.Class.forName("org.apache.hadoop.fs.FileStatus").getMethod(getter, None)
+        operator = java.lang.invoke.MethodHandleProxies.asInterfaceInstance(
+            java.lang.Class.forName("java.util.function.UnaryOperator"),
+            java.lang.invoke.MethodHandles.publicLookup().unreflect(method),
+        )
+        values = java.util.ArrayList(statuses)
+        values.replaceAll(operator)
+        text = utilities.StringUtils.join("\0", values)
+        yield text.split("\0") if text else []

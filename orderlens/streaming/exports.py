@@ -40,9 +40,11 @@ def ingest_exports(
     their number, which ties the two tables to this ``checkpoint``.
 
     With ``compact_every``, both tables are compacted after each so many batches. The folders that
-    the stream writes are added to ``own``, for a compaction in the same run to free.
+    the stream writes are added to ``own``, for a compaction in the same run to free; by default
+    once they have been out of use for an hour.
     """
-    watched, recorded, own = Folder(spark, folder), files_table(table), own or OwnFolders(spark)
+    watched, recorded = Folder(spark, folder), files_table(table)
+    own = own or OwnFolders(spark, grace_seconds=3600)
     Claim(spark, loaded_parts.roles(table) | loaded_parts.roles(recorded), take_over).make_room()
     loaded_parts.create(spark, table, _STORED_SCHEMA)
     loaded_parts.create(spark, recorded, StructType.fromDDL(STATUS_SCHEMA))

@@ -1,6 +1,7 @@
 """Results that change together: at every moment all old or all new."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,15 +46,21 @@ def test_a_stop_while_publishing_leaves_the_old_results_and_can_be_rerun(
 
 def test_jobs_share_a_database_and_a_generation_stays_readable(spark, database):
     first = publish.write_all(spark, results(spark, 0, "ab"), database)
+    held = spark.table(f"{database}.b")
     for number in (1, 2, 3):
-        under_way = spark.table(f"{database}.b")
         publish.write_all(spark, results(spark, number, "bc"), database)
-        assert_rows(under_way, [(number - 1,)])
     assert seen(spark, database, "abc") == [[0], [3], [3]]
-    assert_rows(first.read("b"), [(0,)])
-    backing = generations.current(spark, database).backings["b"]
+    assert_rows(held.union(first.read("b")), [(0,), (0,)])
+
+
+def test_writes_are_forgotten_once_a_retention_job_has_taken_them(spark, database):
+    for number in range(3):
+        publish.write_all(spark, results(spark, number, "a"), database)
+        for folder in tables.unused_folders(spark, f"{database}.a"):
+            shutil.rmtree(folder.removeprefix("file:"))
+        assert seen(spark, database, "a") == [[number]]
+    backing = generations.current(spark, database).backings["a"]
     assert spark.sql(f"SHOW PARTITIONS {database}.{backing}").count() == 2
-    assert len(tables.unused_folders(spark, f"{database}.b")) == 3
 
 
 def test_a_column_can_change_its_type(spark, database):

@@ -161,3 +161,12 @@ def test_a_date_filter_on_the_table_itself_opens_only_its_months(
 def test_the_calendar_behind_the_table_drops_no_line(spark, stored_by_month, condition):
     lines, table = stored_by_month
     assert_rows(spark.table(table).where(condition), lines.where(condition))
+
+
+def test_a_dataframe_that_outlives_two_loads_still_shows_one_of_them_whole(spark, database):
+    table, held = f"{database}.lines", []
+    for months in (1, 2, 3):
+        rows = [line(order_date=f"2023-0{month + 1}-01") for month in range(months)]
+        load.store_lines(clean_frame(spark, rows), table)
+        held.append(spark.table(table))
+    assert [rows.count() for rows in held] == [3, 2, 3]
