@@ -36,6 +36,8 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark, self._location = spark, _without_wildcards(location)
         file_system, path = hadoop_path(spark, location)
+        if not file_system.exists(path):
+            raise FileNotFoundError(location)
         self._status = file_system.getFileStatus(path)
         root = file_system.makeQualified(path if self._status.isDirectory() else path.getParent())
         uri = hadoop_path(spark, root.toString())[1].toUri()

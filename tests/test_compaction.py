@@ -1,6 +1,7 @@
 """Compacting a continuously loaded table changes its layout and nothing else."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -147,3 +148,19 @@ def test_a_stream_that_compacts_as_it_goes_loads_no_file_again(spark, database,
     assert_rows(recorded, [(name, name[0].isdigit()) for name in files])
     for name in (table, files_table(table)):
         assert len(spark.table(name).inputFiles()) == 1 and not tables.unused_folders(spark, name)
+
+
+def test_a_reader_never_sees_a_row_missing_or_twice_while_both_jobs_run(spark, loader):
+    def compact_again_and_again():
+        while not loading.done():
+            compact_orders(spark, loader.table)
+
+    with ThreadPoolExecutor(2) as pool:
+        loading = pool.submit(loader.append, *[5] * 25)
+        compacting = pool.submit(compact_again_and_again)
+        while not compacting.done():
+            at_least = loader.rows
+            ids = sorted(row.id for row in tables.read_table(spark, loader.table).collect())
+            assert ids == list(range(len(ids))) and len(ids) >= at_least
+    assert loading.exception() is compacting.exception() is None
+    loader.assert_whole()

@@ -1,7 +1,9 @@
 """Finding and opening exports: on any store, at a cost to the driver that does not grow."""
 
+import bz2
 import gzip
 import random
+import zlib
 from urllib.parse import unquote
 
 import pyarrow.fs
@@ -66,6 +68,11 @@ def test_a_tree_too_large_for_one_task_is_walked_by_many(spark, tmp_path, monkey
     assert len(listing.inputFiles()) > 5
 
 
+def test_a_folder_that_is_not_there_is_not_an_empty_one(spark, store):
+    with pytest.raises(FileNotFoundError):
+        read_exports(spark, f"{store}/absent")
+
+
 def test_keys_are_spelt_as_spark_spells_them(spark, tmp_path):
     characters = [*map(chr, range(1, 0x100)), " ", "　", "​", "é", "\U0001f600"]
     files = {f"a{character}41": "x" for character in characters if character not in "/:"}
@@ -115,6 +122,9 @@ def test_headers_after_a_long_gap_or_with_an_open_quote_are_those_of_a_full_read
         "blank.csv": "\n" * 9000,
         "open.csv": 'a,"b\n' + "1,2\n" * 9000,
         "wide.csv": "a," * 9000 + "\n1",
+        "blocks.csv.bz2": bz2.compress(b"a,b\n" + random.Random(1).randbytes(9000).hex().encode()),
+        "wrapped.csv.deflate": zlib.compress(b'"' + b"a\n" * 20 + b'",b\n' + b"1,2\n" * 900),
+        "short.csv.deflate": zlib.compress(b"\nc,d"),
         "packed.csv.gz": gzip.compress(b"\n\n" + random.Random(0).randbytes(9000).hex().encode()),
     }
     folder = write_files(tmp_path, files)
