@@ -16,6 +16,8 @@ from orderlens.sources.catalog import Claim
 from orderlens.sources.folders import Folder, file_name
 from orderlens.streaming.common import ANY_FILE_AGE, start
 
+COMPACT_EVERY = 100
+
 _STORED_SCHEMA = StructType([StructField("file_name", StringType()), *CLEAN_SCHEMA])
 
 
@@ -26,7 +28,7 @@ def ingest_exports(
     checkpoint: str,
     every: str | None = None,
     files_per_batch: int = 1000,
-    compact_every: int | None = None,
+    compact_every: int = COMPACT_EVERY,
     target_file_bytes: int = TARGET_FILE_BYTES,
     own: OwnFolders | None = None,
     take_over: bool = False,
@@ -39,9 +41,9 @@ def ingest_exports(
     reads the files, so a large one is still split over the cluster. Batches are appended under
     their number, which ties the two tables to this ``checkpoint``.
 
-    With ``compact_every``, both tables are compacted after each so many batches. The folders that
-    the stream writes are added to ``own``, for a compaction in the same run to free; by default
-    once they have been out of use for an hour.
+    Both tables are compacted after each ``compact_every`` batches; 0 leaves that to another job.
+    The folders that the stream writes are added to ``own``, for a compaction in the same run to
+    free: by default once they have been out of use for an hour.
     """
     watched, recorded = Folder(spark, folder), files_table(table)
     own = own or OwnFolders(spark, grace_seconds=3600)
