@@ -8,7 +8,8 @@ matrix comes to the driver, for ``eigh``.
 
 A row is left out if its vector is null or has a null or non-finite entry. Every other row counts,
 repeated or not, and ``vec_id`` is only carried along, null too. A vector shorter than the longest
-is filled up with zeros. Further columns are ignored.
+is filled up with zeros. Further columns are ignored. Nothing overflows unnoticed: a grid so fine
+that a point needs over 61 bits, or a sum of squares over 38 digits, is an error.
 """
 
 import math
