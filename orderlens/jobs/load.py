@@ -210,13 +210,15 @@ def _load_judged(judged: DataFrame, table: str, quarantine: str, take_over: bool
     return result
 
 
-def load_all_or_nothing(raw: DataFrame, table: str) -> RowLoad:
+def load_all_or_nothing(raw: DataFrame, table: str, take_over: bool = False) -> RowLoad:
     """Replace ``table`` with the text rows if all are valid; otherwise leave it as it is."""
+    Claim(raw.sparkSession, tables.partitioned_roles(table), take_over)
     rows_read, invalid = check_rows(raw).agg(F.count("*"), F.count_if(~F.col("is_valid"))).first()
     if invalid:
         log.warning("Refused the load of %s: %d of %d rows are invalid.", table, invalid, rows_read)
         return RowLoad(rows_read, invalid, rows_loaded=0, replaced=False)
-    return RowLoad(rows_read, 0, store_lines(valid_rows(raw), table, rows_read), replaced=True)
+    stored = store_lines(valid_rows(raw), table, rows_read, take_over)
+    return RowLoad(rows_read, 0, stored, replaced=True)
 
 
 def reload_in_turn(spark: SparkSession, offers: Iterable[DataFrame], table: str) -> DataFrame:

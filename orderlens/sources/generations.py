@@ -36,6 +36,8 @@ class Generation:
 
     def read(self, name: str) -> DataFrame:
         """The result as it was in this generation, however many follow."""
+        if name.lower() not in self.writes:
+            raise ValueError(f"{self.database}.{name} has not been published yet.")
         root = catalog.root(self.spark, f"{self.database}.{name}")
         reader = self.spark.read.schema(self.schema(name))
         return reader.parquet(f"{root}/{self.writes[name.lower()]}")
@@ -81,8 +83,9 @@ def publish(
         catalog.drop_partitions(spark, backing, gone)
         catalog.add_partitions(spark, backing, {folder: {WRITE: writes[name]}})
         shapes[name] = {backings[name]: schema}
-        if old.backings.get(name, backings[name]) != backings[name]:
-            shapes[name][old.backings[name]] = old.schema(name)
+        earlier = old.backings.get(name, backings[name])
+        if earlier != backings[name] and catalog.exists(spark, f"{database}.{earlier}"):
+            shapes[name][earlier] = old.schema(name)
         _show(spark, database, name, shapes[name])
 
     new = Generation(spark, database, old.number + 1, old.writes | writes, old.backings | backings)

@@ -127,9 +127,10 @@ def _walk(
 def _listed_at_once(spark: SparkSession, uri: str, hiding: bool) -> list[tuple[str, int, bool]]:
     file_system, root = hadoop_path(spark, unquote(uri))
     paths, sizes = _properties(spark, file_system.listFiles(root, True), "getPath", "getLen")
-    prefix, entries = root.toString().rstrip("/") + "/", set()
+    prefix, entries = root.toUri().getPath().rstrip("/") + "/", set()
     for path, size in zip(paths, sizes, strict=True):
-        names = path[len(prefix) :].split("/")
+        # A store may spell its own scheme and host differently than it was asked.
+        names = re.sub(r"\A[^:/]+:(//[^/]*)?", "", path).removeprefix(prefix).split("/")
         hidden_at = [at for at, name in enumerate(names, start=1) if hiding and is_hidden(name)]
         shown = names[: min(hidden_at, default=None)]
         entries.add((as_key("/".join(shown)), int(size) if shown == names else 0, bool(hidden_at)))

@@ -44,6 +44,18 @@ def test_a_stop_while_publishing_leaves_the_old_results_and_can_be_rerun(
     assert seen(spark, database) == [[3], [3]]
 
 
+def test_a_first_publication_that_stops_shows_no_row(spark, database):
+    def stop_at_the_first_view():
+        if spark.catalog.tableExists(f"{database}.a"):
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError), watching_statements(spark, stop_at_the_first_view):
+        publish.write_all(spark, results(spark, 1), database)
+    assert seen(spark, database, "a") == [[]]
+    with pytest.raises(ValueError, match="not been published"):
+        tables.read_table(spark, f"{database}.a")
+
+
 def test_jobs_share_a_database_and_a_generation_stays_readable(spark, database):
     first = publish.write_all(spark, results(spark, 0, "ab"), database)
     held = spark.table(f"{database}.b")

@@ -49,6 +49,7 @@ def jobs_that_write(spark, shop, folder):
         "lines__green": lambda: load.store_lines(lines, table),
         "lines_files": lambda: load.load_exports(spark, absent, shop, "lines"),
         "quarantine": lambda: load.load_with_quarantine(raw, table, f"{shop}.quarantine"),
+        "whole": lambda: load.load_all_or_nothing(raw, f"{shop}.whole"),
         "rejects": lambda: corrections.merge_changes(changes, table, f"{shop}.rejects"),
         "monthly": lambda: corrections.build_summary(lines, f"{shop}.monthly"),
         "top_states": lambda: publish.run_reports(spark, table, shop),
