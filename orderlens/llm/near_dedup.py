@@ -173,9 +173,10 @@ def _groups(leaders: DataFrame, similarity: Similarity, scratch: Scratch) -> Dat
     """
     tops = leaders.groupBy("doc_id").agg(F.max_by("leader", "fame")).toDF("leader", "group")
     closeness = F.when(F.col("leader") != F.col("doc_id"), F.col("tables")).otherwise(0)
+    weight = F.least(F.greatest("n", F.lit(LEAST_WEIGHT)), F.lit(similarity.block_shingles))
     members = (
         _with_totals(leaders, tops, "leader", scratch)
-        .groupBy("group", "doc_id", F.greatest("n", F.lit(LEAST_WEIGHT)).alias("weight"))
+        .groupBy("group", "doc_id", weight.alias("weight"))
         .agg(F.max_by("leader", closeness).alias("closest"))
     )
     members = settle(members, scratch)
@@ -249,7 +250,7 @@ def _uncrowded(
         return block.select(["group", "blocks"])[:1].append_column("of", [[recurring.tobytes()]])
 
     def prefixes(block: pa.Table, template: pa.Table) -> pa.Table:
-        recurring = np.frombuffer(template["of"][0].as_py(), np.uint64)
+        recurring = np.frombuffer(b"".join(template["of"].to_pylist()), np.uint64)
         sets = similarity.sets(block["text"].combine_chunks())
         keys = [tiles.prefix(own, recurring, similarity.percent).view(np.int64) for own in sets]
         keys = pa.array(keys, pa.list_(pa.int64()))

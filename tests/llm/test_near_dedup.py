@@ -16,6 +16,7 @@ SHAPES = {
     "one block": Similarity(),
     "pairs of blocks": Similarity(block_shingles=700, crowded_blocks=1000),
     "prefixes": Similarity(block_shingles=1500, crowded_blocks=0),
+    "some blocks empty": Similarity(block_shingles=1, crowded_blocks=0),
 }
 
 
