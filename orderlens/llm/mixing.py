@@ -95,13 +95,13 @@ def _turns(
         own = (start for batch in batches for start in batch["id"].to_pylist())
         return (range(start, min(start + length, end)) for start in own)
 
-    def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_troughs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slots in stretches(batches):
             troughs = schedule.troughs(slots.start, slots.stop)
             yield pa.record_batch({"start": [slots.start], "troughs": [troughs]})
 
-    surveyed = sorted(starts.mapInArrow(survey, "start long, troughs array<array<long>>").collect())
-    past = list(accumulate((row.troughs for row in surveyed), pfair.followed_by, initial=[]))
+    found = starts.mapInArrow(find_troughs, "start long, troughs array<array<long>>").collect()
+    past = list(accumulate((row.troughs for row in sorted(found)), pfair.followed_by, initial=[]))
 
     def rows(slots: range) -> Iterator[tuple]:
         served = schedule.served_before(slots.start, past[slots.start // length])
