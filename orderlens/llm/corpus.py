@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from orderlens.scratch import Scratch
 
-# Rows of a few numbers each: about 64 MB as a hash table.
-BROADCAST_ROWS = 1_000_000
+# Numbers or short names, counted as rows times columns: about 20 MB as a hash table.
+BROADCAST_VALUES = 400_000
 
 # While rows are stored: shuffle files go when the write ends, and texts reach Python in batches of
 # 6 MB, where Spark's default of 10,000 rows would be held several times over on either side.
@@ -58,8 +58,9 @@ def stored_order(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A stored table of narrow rows as a join side: broadcast if it has few, else shuffled."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """A stored table without texts as a join side: broadcast if it is small, else shuffled."""
+    is_small = stored.count() * len(stored.columns) <= BROADCAST_VALUES
+    return F.broadcast(stored) if is_small else stored
 
 
 def settle(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:

@@ -123,9 +123,9 @@ def test_nothing_to_link(spark, texts):
     assert corpora.by_id(found) == by_brute_force(texts)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
-def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_values", [0, 10_000])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, broadcast_values):
+    monkeypatch.setattr(corpus, "BROADCAST_VALUES", broadcast_values)
     chain = random.Random(0).sample(range(300), 300)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
     links += [(2000, spoke) for spoke in range(1000, 1100)]
