@@ -30,6 +30,7 @@ PIECE_BYTES = 1 << 18
 BUFFER_BYTES = 16 << 20
 SUFFIXES_PER_SORT = 1 << 15
 MOST_HEAVY_ANCHORS = 1_000_000
+BUCKETS_PER_TASK = 4
 
 BLOCK_SCHEMA = "bucket long, is_found boolean, block binary"
 SPAN_TYPE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -63,7 +64,8 @@ def repeated_ranges(
 
     A task sorts the suffixes of about ``bucket_bytes`` of text at a time. One shuffle splits a
     bucket at most ``fan_out`` ways, which keeps the blocks it sends large enough to compress, so
-    a larger corpus takes more passes: two from 4 GB, three from 4 TB.
+    a larger corpus takes more passes: two from 4 GB, three from 4 TB. The number of tasks grows
+    with the corpus, and buckets are dealt to them in turn, so none gets more than a few.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -72,6 +74,7 @@ def repeated_ranges(
     needed = max(math.ceil(total / bucket_bytes), min(4 * partitions, fan_out))
     passes = max(1, math.ceil(math.log(needed, fan_out) - 1e-9))
     digit = math.ceil(needed ** (1 / passes))
+    tasks = max(partitions, math.ceil(needed / BUCKETS_PER_TASK))
     cut = partial(_segments, width=min_bytes, heavy=_heavy_anchors(texts, min_bytes, bucket_bytes))
 
     def first_pass(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,9 +94,10 @@ def repeated_ranges(
     for done in range(1, passes):
         # Any share of a coarse bucket can be split further on its own.
         share = F.pmod(F.xxhash64("block"), F.lit(max(1, digit ** (passes - done) // 16)))
-        dealt = blocks.repartition(partitions, "bucket", share).sortWithinPartitions("bucket")
+        dealt = blocks.repartition(tasks, "bucket", share).sortWithinPartitions("bucket")
         blocks = dealt.mapInArrow(partial(next_pass, digit ** (done + 1)), BLOCK_SCHEMA)
-    dealt = blocks.repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    in_turn = F.pmod("bucket", F.lit(tasks)).cast("int")
+    dealt = blocks.repartitionById(tasks, in_turn).sortWithinPartitions("bucket")
     sort = partial(_sort_buckets, width=min_bytes)
     return settle(dealt.mapInArrow(sort, "doc_id long, start long, end long"))
 
