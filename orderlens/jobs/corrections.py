@@ -2,12 +2,16 @@
 
 Finding the touched months reads only the two key columns of the table. Only those months are
 written again, and they are published together.
+
+A job works from one version of the table. If another job has meanwhile replaced a month that it
+read, it starts over from the new version, so that neither undoes the other's work.
 """
 
 import datetime
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -28,10 +32,17 @@ from orderlens.schema import CLEAN_NAMES
 from orderlens.scratch import Scratch
 from orderlens.sources import tables
 from orderlens.sources.catalog import Claim, Role
+from orderlens.sources.locks import Lock
 from orderlens.sources.tables import UNDATED, month_partition
 
 log = logging.getLogger(__name__)
 
+_ATTEMPTS = 3
+
+
+class Overtaken(RuntimeError):
+    """Another job replaced months that this one had read, so this one has published nothing."""
+
 
 @dataclass(frozen=True)
 class PeriodReload:
@@ -61,21 +72,23 @@ def reload_period(
     Claim(spark, _roles(table, summary))
     month_numbers = range(*(12 * day.year + day.month - 1 for day in (first_day, last_day)))
     months = [f"{no // 12:04d}-{no % 12 + 1:02d}" for no in [*month_numbers, month_numbers.stop]]
-    stored = tables.read_partitioned(spark, table).where(is_one_of(tables.PARTITION, months))
-    stored = stored.drop(tables.PARTITION)
-    lines_before, removed = stored.agg(F.count("*"), F.count_if(in_period)).first()
+
+    def replace_period(fresh: DataFrame, added: int) -> int:
+        version = tables.version_of(spark, table, months)
+        stored = version.read().drop(tables.PARTITION)
+        lines_before, removed = stored.agg(F.count("*"), F.count_if(in_period)).first()
+        typed = (F.col(name).cast(stored.schema[name].dataType) for name in CLEAN_NAMES)
+        lines = stored.where(~in_period).unionByName(fresh.select(*typed), allowMissingColumns=True)
+        staged = tables.stage_by_month(lines, table, lines_before - removed + added)
+        _publish_months(staged, months, summary, version, months_read=months)
+        return removed
 
     offered, is_added = Observation(), F.col("is_valid") & in_period
     checked = check_rows(raw).observe(offered, F.count("*").alias("rows"))
     with Scratch(spark) as scratch:
-        typed = (F.col(name).cast(stored.schema[name].dataType) for name in CLEAN_NAMES)
-        fresh = scratch.keep(checked.where(is_added).select(*typed))
+        fresh = scratch.keep(checked.where(is_added).select(*CLEAN_NAMES))
         added = fresh.count()
-        lines = stored.where(~in_period).unionByName(fresh, allowMissingColumns=True)
-        staged = tables.stage_by_month(lines, table, lines_before - removed + added)
-    tables.publish_partitions(staged, replacing=set(months))
-    if summary:
-        _replace_summary_months(staged.read(), summary, months)
+        removed = _starting_over(partial(replace_period, fresh, added))
     result = PeriodReload(removed, added, offered.get["rows"] - added)
     log.info("Reloaded %s to %s of %s: %s", first_day, last_day, table, result)
     return result
@@ -100,20 +113,50 @@ def merge_changes(
 def merge_winners(winners: DataFrame, table: str, summary: str | None = None) -> list[str]:
     """Merge at most one change per key, with lines in the table's own shape, into ``table``.
 
-    The summary is published first. After a stop between the two, a rerun still finds the same
-    months touched; the other way round, the deleted lines would no longer show which they were.
+    A key may be in any month, so any other job's change to the table makes the merge start over.
     """
-    stored = tables.read_partitioned(winners.sparkSession, table)
-    months, corrected = correct_months(stored, winners)
-    if months:
-        staged = tables.stage_by_month(corrected, table)
-        if summary:
-            _replace_summary_months(staged.read(), summary, months)
-        tables.publish_partitions(staged, replacing=months)
+
+    def merge() -> list[str]:
+        version = tables.version_of(winners.sparkSession, table)
+        months, corrected = correct_months(version.read(), winners)
+        if months:
+            _publish_months(tables.stage_by_month(corrected, table), months, summary, version)
+        return months
+
+    months = _starting_over(merge)
     log.info("Merged changes into %d month(s) of %s.", len(months), table)
     return months
 
 
+def _starting_over[T](attempt: Callable[[], T]) -> T:
+    for _ in range(_ATTEMPTS - 1):
+        try:
+            return attempt()
+        except Overtaken as reason:
+            log.warning("%s Starting over.", reason)
+    return attempt()
+
+
+def _publish_months(
+    staged: tables.Staged,
+    months: list[str],
+    summary: str | None,
+    version: tables.Version,
+    months_read: list[str] | None = None,
+) -> None:
+    """Publish ``months`` if those that were read, by default all, are still as in ``version``.
+
+    The summary is published first. After a stop between the two, a rerun still finds the same
+    months touched; the other way round, the deleted lines would no longer show which they were.
+    """
+    totals = [_stage_summary(staged.read(), summary, refreshed=True)] if summary else []
+    with Lock(staged.spark, staged.table):
+        if tables.version_of(staged.spark, staged.table, months_read).writes != version.writes:
+            raise Overtaken(f"Another job changed {staged.table} while this one worked on it.")
+        for written in (*totals, staged):
+            tables.publish_partitions(written, replacing=months)
+
+
 def correct_months(lines: DataFrame, winners: DataFrame) -> tuple[list[str], DataFrame]:
     """The months in which a winner removes or adds a line, and all their lines afterwards.
 
@@ -162,7 +205,8 @@ def refresh_summary(lines: DataFrame, changes: DataFrame, summary: str) -> list[
         winners = clean_lines(scratch.keep(winning_changes(changes)))
         by_month = lines.withColumn(tables.PARTITION, month_partition())
         months, corrected = correct_months(by_month, winners)
-        _replace_summary_months(corrected, summary, months)
+        staged = _stage_summary(corrected, summary, refreshed=True)
+    tables.publish_partitions(staged, replacing=months)
     return months
 
 
@@ -170,10 +214,6 @@ def _roles(table: str, summary: str | None) -> dict[str, Role]:
     return tables.partitioned_roles(table) | tables.partitioned_roles(summary or table)
 
 
-def _replace_summary_months(lines: DataFrame, summary: str, months: list[str]) -> None:
-    tables.publish_partitions(_stage_summary(lines, summary, refreshed=True), replacing=months)
-
-
 def _stage_summary(lines: DataFrame, summary: str, refreshed: bool) -> tables.Staged:
     rows = monthly_summary(lines).withColumn("refreshed", F.lit(refreshed))
     return tables.stage(rows, summary, month_partition(F.col("order_year_month")))

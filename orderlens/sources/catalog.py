@@ -36,6 +36,7 @@ class Role(Enum):
     COMPACTED = "set up for continuous loading"
     SINK = "set up as a stream's sink"
     BACKING = "set up behind another table"
+    LOCK = "set up as a lock"
 
 
 class ForeignTables(ValueError):
@@ -85,10 +86,13 @@ def exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(identifier(table))
 
 
+def properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {identifier(table)}").collect())
+
+
 def role_of(spark: SparkSession, table: str) -> Role | None:
     """The mark of an existing table; another tool's has none."""
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {identifier(table)}").collect())
-    return Role.__members__.get(properties.get(ROLE_PROPERTY))
+    return Role.__members__.get(properties(spark, table).get(ROLE_PROPERTY))
 
 
 def exists_as(spark: SparkSession, table: str, role: Role) -> bool:

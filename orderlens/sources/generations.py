@@ -5,7 +5,7 @@ table, and asks the database's *pointer*, the one-row view ``published__generati
 writes are added unseen, and changing the pointer shows them all. Spark folds the pointer into a
 partition filter, so reading a result costs no more than reading a table.
 
-An output database can have any number of readers but one publishing job at a time.
+Jobs that share an output database write side by side, and take turns only to change the pointer.
 """
 
 import zlib
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from orderlens.functions.sql_text import quoted_name, string_literal
 from orderlens.sources import catalog
 from orderlens.sources.catalog import WRITE, Role
+from orderlens.sources.locks import Lock
 from orderlens.sources.walking import names_in
 
 POINTER = "published__generation"
@@ -68,7 +69,14 @@ def publish(
     around the switch. Earlier writes stay listed, for DataFrames that were made before it, until
     a retention job has removed their folders.
     """
-    old = current(spark, database)
+    with Lock(spark, f"{database}.{POINTER}") as lock:
+        return _succeed(current(spark, database), written, lock)
+
+
+def _succeed(
+    old: Generation, written: Mapping[str, tuple[StructType, str]], lock: Lock
+) -> Generation:
+    spark, database = old.spark, old.database
     if not old.number:
         _point_at(old)
     writes, backings, shapes = {}, {}, {}
@@ -89,6 +97,7 @@ def publish(
         _show(spark, database, name, shapes[name])
 
     new = Generation(spark, database, old.number + 1, old.writes | writes, old.backings | backings)
+    lock.confirm()
     _point_at(new)
     for name, backing in backings.items():
         if len(shapes[name]) > 1:

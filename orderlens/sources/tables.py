@@ -3,11 +3,11 @@
 Spark's own overwrite empties a table before it writes, so a job that stops midway loses it. Here
 rows are *staged* in a new folder and counted there, and then *published* by one catalog statement
 that points the table at them. No file is changed or deleted; ``unused_folders`` tells a retention
-job which ones it may take. A table can have any number of readers but one writer at a time.
+job which ones it may take. Jobs that replace the same table take turns to publish.
 """
 
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +20,7 @@ from orderlens.scratch import Scratch, unique_name
 from orderlens.sources import catalog, generations, loaded_parts
 from orderlens.sources.catalog import WRITE, Labels, Role
 from orderlens.sources.loaded_parts import BATCH
+from orderlens.sources.locks import Lock
 from orderlens.sources.walking import names_in
 
 PARTITION = "partition_key"
@@ -50,6 +51,24 @@ class Staged:
         return self.spark.read.schema(self.schema).parquet(self.folder).drop(PARTITION)
 
 
+@dataclass(frozen=True)
+class Version:
+    """A partitioned table as it was at one moment: for each partition key, the write it is in."""
+
+    spark: SparkSession
+    table: str
+    schema: StructType
+    writes: Mapping[str, str]
+
+    def read(self) -> DataFrame:
+        """Its rows, whatever is published later, with the ``partition_key`` that prunes files."""
+        labels = [{PARTITION: key, WRITE: write} for key, write in self.writes.items()]
+        reader = self.spark.read.schema(StructType([*self.schema]).add(PARTITION, "string"))
+        root = catalog.root(self.spark, self.table)
+        reader = reader.options(basePath=root, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*_folders(self.spark, self.table, labels))
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists."""
     where = f" LOCATION {string_literal(location)}" if location else ""
@@ -156,13 +175,15 @@ def publish(staged: Staged) -> None:
     Only if the columns have changed does it take two statements, with no table in between.
     """
     spark, table = staged.spark, staged.table
-    if catalog.exists_as(spark, table, Role.WHOLE):
-        if spark.table(table).schema.simpleString() == staged.schema.simpleString():
-            name, folder = catalog.identifier(table), string_literal(staged.folder)
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
-            return
-        catalog.drop_table(spark, table, Role.WHOLE)
-    catalog.create_table(spark, table, Role.WHOLE, staged.schema, folder=staged.folder)
+    with Lock(spark, table):
+        if catalog.exists_as(spark, table, Role.WHOLE):
+            spark.catalog.refreshTable(table)
+            if spark.table(table).schema.simpleString() == staged.schema.simpleString():
+                name, folder = catalog.identifier(table), string_literal(staged.folder)
+                spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
+                return
+            catalog.drop_table(spark, table, Role.WHOLE)
+        catalog.create_table(spark, table, Role.WHOLE, staged.schema, folder=staged.folder)
 
 
 def replace_table(rows: DataFrame, table: str, take_over: bool = False) -> int:
@@ -182,25 +203,34 @@ def publish_partitions(staged: Staged, replacing: Collection[str] | None = None)
     """
     spark, table, write = staged.spark, staged.table, catalog.write_of(staged.folder)
     partitions: list[Labels] = [{PARTITION: key, WRITE: write} for key in staged.partitions]
-    is_new = replacing is None and not catalog.exists_as(spark, table, Role.PARTITIONED)
-    live = None if is_new else _live_backing(spark, table)
-    if replacing is not None:
-        if not set(staged.partitions) <= set(replacing):
-            raise ValueError(f"Rows staged for {table} lie outside the partitions they replace.")
-        listed = catalog.partitions(spark, live)
-        partitions += [labels for labels in listed if labels[PARTITION] not in replacing]
-
-    idle = next(table + suffix for suffix in _SUFFIXES if table + suffix != live)
-    catalog.drop_table(spark, idle, Role.BACKING)
-    catalog.create_table(spark, idle, Role.BACKING, staged.schema, [PARTITION, WRITE])
-    catalog.add_partitions(spark, idle, _folders(spark, table, partitions))
-    query = _view_query(staged, idle, {labels[PARTITION] for labels in partitions})
-    catalog.set_view(spark, table, Role.PARTITIONED, query)
-
-
-def read_partitioned(spark: SparkSession, table: str) -> DataFrame:
-    """A table made by ``publish_partitions``, with the ``partition_key`` that prunes its files."""
-    return read_table(spark, _live_backing(spark, table)).drop(WRITE)
+    if replacing is not None and not set(staged.partitions) <= set(replacing):
+        raise ValueError(f"Rows staged for {table} lie outside the partitions they replace.")
+    with Lock(spark, table) as lock:
+        is_new = replacing is None and not catalog.exists_as(spark, table, Role.PARTITIONED)
+        live = None if is_new else _live_backing(spark, table)
+        if replacing is not None:
+            listed = catalog.partitions(spark, live)
+            partitions += [labels for labels in listed if labels[PARTITION] not in replacing]
+
+        idle = next(table + suffix for suffix in _SUFFIXES if table + suffix != live)
+        catalog.drop_table(spark, idle, Role.BACKING)
+        catalog.create_table(spark, idle, Role.BACKING, staged.schema, [PARTITION, WRITE])
+        catalog.add_partitions(spark, idle, _folders(spark, table, partitions))
+        query = _view_query(staged, idle, {labels[PARTITION] for labels in partitions})
+        lock.confirm()
+        catalog.set_view(spark, table, Role.PARTITIONED, query)
+
+
+def version_of(spark: SparkSession, table: str, keys: Collection[str] | None = None) -> Version:
+    """The present version of a table made by ``publish_partitions``, or of some of its ``keys``.
+
+    This is for a job that is going to write, and waits for any that is switching the table.
+    """
+    with Lock(spark, table):
+        listed = catalog.partitions(spark, _live_backing(spark, table))
+        schema = spark.table(table).schema
+    chosen = (own for own in listed if keys is None or own[PARTITION] in keys)
+    return Version(spark, table, schema, {own[PARTITION]: own[WRITE] for own in chosen})
 
 
 def append_once(

@@ -27,7 +27,7 @@ def merge_changes(
     batch changes nothing. New lines are cleaned and priced if the table is a clean one.
     """
     spark = changes.sparkSession
-    is_clean = set(DERIVED_NAMES) <= set(tables.read_partitioned(spark, table).columns)
+    is_clean = set(DERIVED_NAMES) <= set(tables.version_of(spark, table).schema.names)
     tables.create_sink(spark, rejects, changes.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -31,7 +31,7 @@ def test_after_every_catalog_statement_readers_see_all_old_or_all_new(spark, dat
     assert_rows(reader.table(f"{database}.b"), [(2, "x")])
 
 
-@pytest.mark.parametrize("statements", [1, 2, 4])
+@pytest.mark.parametrize("statements", [1, 2, 3, 4, 5])
 def test_a_stop_while_publishing_leaves_the_old_results_and_can_be_rerun(
     spark, database, statements
 ):

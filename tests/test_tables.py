@@ -109,7 +109,7 @@ def test_a_stop_just_before_the_switch_changes_nothing(spark, database, monkeypa
     staged, run_sql = by_parity(spark.range(10, 14), table), spark.sql
 
     def stop_at_the_view(statement):
-        if "VIEW" in statement:
+        if statement.startswith("ALTER VIEW"):
             raise InterruptedError
         return run_sql(statement)
 
@@ -133,6 +133,7 @@ def test_a_database_may_lie_in_a_folder_with_odd_characters(spark, tmp_path):
     tables.replace_table(spark.range(2), "odd_place.whole")
     tables.publish_partitions(by_parity(spark.range(2), "odd_place.parted"))
     assert ids(spark, "odd_place.whole") == ids(spark, "odd_place.parted") == [0, 1]
+    assert tables.version_of(spark, "odd_place.parted", ["1"]).read().collect() == [(1, "1")]
 
 
 def test_names_cannot_carry_sql(spark):
