@@ -15,11 +15,12 @@ that a point needs over 61 bits, or a sum of squares over 38 digits, is an error
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows whose pair sums are squared at once; they stay in the processor's cache.
@@ -35,17 +36,11 @@ class Grid:
 
     def points(self, vectors: pa.Array, width: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Which vectors are usable, and their grid points before the offset, ``width`` or wider."""
-        entries = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-        lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
-        usable = vectors.is_valid().to_numpy(zero_copy_only=False)
-        spoilt = np.flatnonzero(~np.isfinite(entries))
-        usable[np.searchsorted(np.cumsum(lengths), spoilt, "right")] = False
-        steps, lengths = np.floor(self.scale * entries[np.repeat(usable, lengths)]), lengths[usable]
-        if np.abs(steps).max(initial=0) >= 2**61:
+        usable, entries = _as_matrix(vectors, width)
+        points = np.floor(self.scale * entries)
+        if np.abs(points).max(initial=0) >= 2**61:
             raise ValueError("An entry is too large for this grid; choose a smaller scale.")
-        points = np.zeros((len(lengths), lengths.max(initial=width)), np.int64)
-        points[np.arange(points.shape[1]) < lengths[:, None]] = steps
-        return usable, points
+        return usable, points.astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -66,7 +61,19 @@ class Centre:
     def steps(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Which vectors are usable, and their whole steps from the grid point nearest the mean."""
         usable, points = self.grid.points(vectors, len(self.nearest))
-        return usable, points - self.nearest
+        points[:, : len(self.nearest)] -= self.nearest
+        return usable, points
+
+    def deviations(self, steps: np.ndarray) -> np.ndarray:
+        """n² times each point's squared distance from the mean."""
+        scaled = _widened(steps, self.n, steps.shape[1]) * self.n
+        scaled[:, : len(self.remainder)] -= self.remainder
+        return (scaled * scaled).sum(axis=1)
+
+    @property
+    def fraction(self) -> np.ndarray:
+        """From the nearest grid point to the mean."""
+        return self.remainder / max(self.n, 1)
 
 
 @dataclass(frozen=True)
@@ -84,9 +91,36 @@ class Whitening:
         return [float(value / self.covariance.trace()) for value in self.eigenvalues]
 
     def project(self, steps: np.ndarray) -> np.ndarray:
-        centred = steps - self.centre.remainder / max(self.centre.n, 1)
+        centred = steps[:, : len(self.components)] - self.centre.fraction
         return centred @ (self.components / np.sqrt(self.eigenvalues))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fit, to the last bit, in a new Parquet folder, for vectors that come later."""
+        centre = self.centre
+        numbers = {"scale": float(centre.grid.scale), "offset": centre.grid.offset, "n": centre.n}
+        lists = {
+            "nearest": centre.nearest,
+            "remainder": centre.remainder,
+            "covariance": self.covariance,
+            "eigenvalues": self.eigenvalues,
+            "components": self.components,
+        }
+        row = {name: [number] for name, number in numbers.items()}
+        row |= {name: _as_lists(values.reshape(1, -1)) for name, values in lists.items()}
+        spark.createDataFrame(pa.table(row)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        row = spark.read.parquet(path).first()
+        mean = (np.array(values, np.int64) for values in (row.nearest, row.remainder))
+        width, size = len(row.nearest), len(row.eigenvalues)
+        return cls(
+            Centre(Grid(row.scale, row.offset), row.n, *mean),
+            np.reshape(row.covariance, (width, width)),
+            np.array(row.eigenvalues),
+            np.reshape(row.components, (width, size)),
+        )
+
 
 def fit_whitening(
     vectors: DataFrame, components: int = 32, grid: Grid = Grid(), least_share: float = 1e-11
@@ -110,21 +144,19 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
     """``vec_id``, the ``whitened`` vector and the ``deviation`` of each usable row.
 
     The deviation is n² times the squared distance from the mean on the grid, a whole number. The
-    vectors need not be those of the fit, but none may be longer than they were.
+    vectors need not be those of the fit. Dimensions beyond the fit's were all zero in it, so they
+    add to the deviation but to no component.
     """
     centre = model.centre
 
     def transform(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             usable, steps = centre.steps(batch["embedding"])
-            projected = model.project(steps)
-            offsets = np.arange(len(steps) + 1, dtype=np.int32) * projected.shape[1]
-            scaled = _widened(steps, centre.n, steps.shape[1]) * centre.n - centre.remainder
             yield pa.record_batch(
                 {
                     "vec_id": batch["vec_id"].filter(usable),
-                    "whitened": pa.ListArray.from_arrays(offsets, projected.ravel()),
-                    "deviation": _decimals((scaled * scaled).sum(axis=1)),
+                    "whitened": _as_lists(model.project(steps)),
+                    "deviation": _decimals(centre.deviations(steps)),
                 }
             )
 
@@ -132,6 +164,27 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
     return rows.mapInArrow(transform, "vec_id long, whitened array<double>, deviation decimal(38)")
 
 
+def unwhiten(whitened: DataFrame, model: Whitening) -> DataFrame:
+    """``vec_id`` and the ``embedding`` that each ``whitened`` vector stands for.
+
+    With all components that is the original, rounded down to the grid. With fewer it is the closest
+    point that they span. Missing components count as zero, surplus ones are ignored, and unusable
+    vectors are left out as everywhere.
+    """
+    centre, size = model.centre, len(model.eigenvalues)
+    colouring = (model.components * np.sqrt(model.eigenvalues)).T
+
+    def transform(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            usable, values = _as_matrix(batch["whitened"], size)
+            points = values[:, :size] @ colouring + centre.fraction + centre.nearest
+            columns = [batch["vec_id"].filter(usable), _as_lists(points / centre.grid.scale)]
+            yield pa.record_batch(columns, ["vec_id", "embedding"])
+
+    rows = whitened.select(F.col("vec_id").cast("long"), "whitened")
+    return rows.mapInArrow(transform, "vec_id long, embedding array<double>")
+
+
 def identity_error(vectors: DataFrame, model: Whitening) -> float:
     """The largest entry of the whitened vectors' covariance minus the identity; 0 without any.
 
@@ -218,6 +271,24 @@ def _in_full_tasks(vectors: DataFrame, centre: Centre) -> DataFrame:
     return vectors.coalesce(max(1, math.ceil(centre.n / rows_per_task)))
 
 
+def _as_matrix(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors are usable, and those as rows that zeros fill up to ``width`` or wider."""
+    entries = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    usable = vectors.is_valid().to_numpy(zero_copy_only=False)
+    spoilt = np.flatnonzero(~np.isfinite(entries))
+    usable[np.searchsorted(np.cumsum(lengths), spoilt, "right")] = False
+    entries, lengths = entries[np.repeat(usable, lengths)], lengths[usable]
+    matrix = np.zeros((len(lengths), lengths.max(initial=width)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = entries
+    return usable, matrix
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def _widened(values: np.ndarray, factor: int, terms: int) -> np.ndarray:
     """Python's integers, if ``terms`` squares of ``factor`` times a value may exceed 64 bits."""
     largest = factor * (int(np.abs(values).max(initial=0)) + 1)

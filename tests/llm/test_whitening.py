@@ -1,4 +1,5 @@
 import math
+from dataclasses import astuple
 from fractions import Fraction
 
 import numpy as np
@@ -94,6 +95,39 @@ def test_odd_ids_all_count_and_short_vectors_are_filled_with_zeros(spark):
     assert whitening.identity_error(rows, model) < 1e-12
 
 
+@pytest.mark.parametrize(
+    ("fitted_on", "expected"), [([[0.0], [2.0]], (0, [2.0], 52)), ([], (0, [], 0))]
+)
+def test_a_vector_may_be_longer_than_those_of_the_fit(spark, fitted_on, expected):
+    model = whitening.fit_whitening(frame(spark, fitted_on), grid=Grid(1))
+    assert whitening.whiten(frame(spark, [[3.0, 3.0]]), model).collect() == [expected]
+
+
+@pytest.mark.parametrize("vectors", [correlated(50, 6).tolist(), []])
+def test_a_stored_fit_comes_back_to_the_last_bit(spark, tmp_path, vectors):
+    model = whitening.fit_whitening(frame(spark, vectors), 4, GRID)
+    model.save(spark, str(tmp_path / "fit"))
+    loaded = whitening.Whitening.load(spark, str(tmp_path / "fit"))
+    np.testing.assert_equal(astuple(loaded), astuple(model))
+
+
+@pytest.mark.parametrize("components", [5, 2])
+def test_undoing_loses_only_the_variance_of_the_components_left_out(spark, components):
+    vectors = np.floor(64 * (correlated(200, 5) + 9)) / 64
+    rows = frame(spark, vectors.tolist() + UNUSABLE)
+    model = whitening.fit_whitening(rows, components, GRID)
+    undone = whitening.unwhiten(whitening.whiten(rows, model), model)
+    errors = np.array([row.embedding for row in sorted(undone.collect())]) - vectors
+    left_out = np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[:-components].sum()
+    assert (errors**2).sum(axis=1).mean() == pytest.approx(left_out, abs=1e-20, rel=1e-9)
+
+
+def test_undoing_takes_short_long_and_unusable_vectors(spark):
+    model = whitening.fit_whitening(frame(spark, [[0.0], [4.0]]), grid=Grid(1))
+    rows = frame(spark, [[], [1.0, 9.0], *UNUSABLE]).selectExpr("vec_id", "embedding AS whitened")
+    assert sorted(whitening.unwhiten(rows, model).collect()) == [(0, [2.0]), (1, [4.0])]
+
+
 def test_equal_variances_still_give_a_white_basis(spark):
     rows = frame(spark, [*np.eye(4).tolist(), *(-np.eye(4)).tolist()])
     model = whitening.fit_whitening(rows, 3)
