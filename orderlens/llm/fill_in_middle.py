@@ -7,7 +7,7 @@ is shuffled, and an example is six small descriptors until someone asks for its
 """
 
 from dataclasses import dataclass
-from itertools import accumulate, permutations, product
+from itertools import accumulate, pairwise, permutations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,28 +100,32 @@ def restore(examples: DataFrame, infilling: Infilling = Infilling()) -> DataFram
     """Add the original text, ``restored``, and its ``restored_pieces`` over the ``output``.
 
     Only ``output`` and ``form`` are read. The output is cut before and after each sentinel, and the
-    form's order is undone. A null output gives null, and a null form is taken as plain.
+    form's order is undone. A null form is taken as plain. Both columns are null for a null output,
+    an unknown form, and an output that does not have its form's sentinels in order with the first
+    at its start, as when it was cut short. A sentinel that comes a second time is text.
     """
-    output = F.col("output")
-
-    def around(sentinel: str) -> Column:
-        start = F.octet_length(F.substring_index(output, sentinel, 1))
-        return F.array(start, start + len(sentinel.encode()))
-
-    # The first sentinel starts the output, so there is no cut before it.
-    places = F.slice(F.sort_array(F.concat(*map(around, infilling.sentinels))), 2, 5)
-    pieces = F.col("restored_pieces")
-    undone = {
-        name: piece_table.permute(pieces, piece_table.inverse(order)[:BEFORE_PREFIX])
-        for name, order in ORDERS.items()
-    }
+    output, pieces = F.col("output"), F.col("restored_pieces")
+    sizes = [len(sentinel.encode()) for sentinel in infilling.sentinels]
+    starts = [F.octet_length(F.substring_index(output, mark, 1)) for mark in infilling.sentinels]
+
+    def undone(order: tuple[int, ...], starts: Column) -> Column:
+        marks = [number - BEFORE_PREFIX for number in order if number >= BEFORE_PREFIX]
+        first, *places = (starts[mark] + skip for mark in marks for skip in (0, sizes[mark]))
+        # A missing sentinel starts at the end of the output, and so ends beyond it.
+        ascending = (low <= high for low, high in pairwise([*places, F.octet_length(output)]))
+        cut = piece_table.cut(piece_table.whole(output), F.array(*places))
+        in_order = piece_table.permute(cut, piece_table.inverse(order)[:BEFORE_PREFIX])
+        return F.when(F.least(first == 0, *ascending), in_order)
+
+    # The column first holds the sentinels' starts, so that the output is searched only once.
+    tables = {name: undone(order, pieces) for name, order in ORDERS.items()}
     return (
-        examples.withColumn("restored_pieces", piece_table.cut(piece_table.whole(output), places))
-        .withColumn("restored_pieces", _by_form(undone, piece_table.whole(output)))
-        .withColumn("restored", F.when(output.isNotNull(), piece_table.render(pieces, output)))
+        examples.withColumn("restored_pieces", F.array(*starts))
+        .withColumn("restored_pieces", _by_form(tables, piece_table.whole(output)))
+        .withColumn("restored", piece_table.render(pieces, output))
     )
 
 
 def _by_form(tables: dict[str, Column], plain: Column) -> Column:
-    choices = (F.when(F.col("form") == name, table) for name, table in tables.items())
-    return F.coalesce(*choices, plain)
+    form, choices = F.coalesce("form", F.lit(PLAIN)), tables | {PLAIN: plain}
+    return F.coalesce(*(F.when(form == name, table) for name, table in choices.items()))

@@ -2,7 +2,7 @@
 
 A table is an array of descriptors ``(buffer, start, length)``, counted in bytes. Buffer ``TEXT`` is
 a column of the row, and ``ADDED`` is a constant that all rows share. Cutting and rearranging touch
-descriptors only. Bytes are read when a table is rendered or hashed.
+descriptors only. Bytes are read when a table is rendered or hashed. A null table gives null.
 """
 
 import hashlib
@@ -24,8 +24,8 @@ def piece(buffer: Column | int, start: Column | int, length: Column | int) -> Co
 
 
 def whole(text: Column) -> Column:
-    """The table of one piece that is all of ``text``."""
-    return F.array(piece(TEXT, 0, F.octet_length(text)))
+    """The table of one piece that is all of ``text``; null if that is."""
+    return F.when(text.isNotNull(), F.array(piece(TEXT, 0, F.octet_length(text))))
 
 
 def cut(pieces: Column, places: Column) -> Column:
@@ -78,6 +78,7 @@ def sha256(pieces: Column, text: Column, added: bytes = b"") -> Column:
         descriptors = (values.tolist() for values in (rows, kinds, starts, starts + lengths))
         for row, kind, start, end in zip(*descriptors, strict=True):
             digests[row].update(buffers[kind][start:end])
-        return pa.array([digest.hexdigest() for digest in digests], pa.string())
+        in_hex = pa.array([digest.hexdigest() for digest in digests], pa.string())
+        return pc.if_else(tables.is_valid(), in_hex, None)
 
     return stream(pieces, text.cast("binary"))

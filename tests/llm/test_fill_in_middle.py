@@ -82,6 +82,26 @@ def test_null_examples_and_an_empty_table(spark, tmp_path):
     assert queries.infilling_examples(spark, corpora.stored(spark, tmp_path, {})).collect() == []
 
 
+def test_an_output_that_does_not_fit_its_form_is_not_restored(spark):
+    # Made-up examples, most of them damaged on purpose.
+    cases = [
+        ("<P>a<S>c<M>b", "psm", "abc"),
+        ("<S><P><M>", "spm", ""),
+        ("<P>a<S>c<M>b<M>", "psm", "ab<M>c"),
+        ("<P>a<S>c<M>b", "spm", None),
+        ("<P>a<M>b<S>c", "psm", None),
+        ("x<P>a<S>c<M>b", "psm", None),
+        ("<P>a<S>c<M>b", "mps", None),
+        *(("<P>a<S>c<M>"[:end], "psm", None) for end in range(11)),
+        (None, "plain", None),
+        ("é", "plain", "é"),
+    ]
+    examples = spark.createDataFrame(cases, "output string, form string, restored string")
+    streamed = piece_table.sha256(F.col("restored_pieces"), F.col("output"))
+    found = fill_in_middle.restore(examples.coalesce(1)).select(*examples.columns, streamed)
+    assert_rows(found, [(*case, None if case[2] is None else digest(case[2])) for case in cases])
+
+
 @pytest.mark.parametrize("sentinels", [("<a>", "<a>", "b"), ("|a|", "b", "c"), ("", "a", "b")])
 def test_sentinels_that_could_form_by_accident_are_refused(sentinels):
     with pytest.raises(ValueError, match="told apart"):
