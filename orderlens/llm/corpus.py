@@ -1,5 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,17 +17,23 @@ WRITE_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "6000000",
 }
 
+# The results of ``documents`` that are still in use, each with the key that is unique in it.
+_unique_keys: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def documents(rows: DataFrame, *columns: str, key: str = "doc_id") -> DataFrame:
     """``key`` and ``columns``, with one row for each key.
 
     Rows with a null key are left out. Of rows that share a key, the greatest by ``columns`` stands
-    for all. Only the keys are shuffled to find out whether there are any such.
+    for all. Only the keys are shuffled to find out whether there are any such, and not even they
+    if ``rows`` is itself a result of this function: pass that to several operators to check once.
     """
     chosen = rows.select(F.col(key).cast("long"), *columns).where(F.col(key).isNotNull())
-    if chosen.groupBy(key).count().where("count > 1").count() == 0:
-        return chosen
-    return chosen.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
+    if _unique_keys.get(rows) != key and chosen.groupBy(key).count().where("count > 1").count():
+        greatest = chosen.groupBy(key).agg(F.max(F.struct(*columns)).alias("row"))
+        chosen = greatest.select(key, "row.*")
+    _unique_keys[chosen] = key
+    return chosen
 
 
 def text_bytes(column: str = "text") -> Column:

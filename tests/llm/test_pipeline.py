@@ -5,7 +5,7 @@ import pytest
 
 import corpus_pipeline
 from orderlens.llm import queries, queries_sql
-from orderlens.llm.corpus import settle
+from orderlens.llm.corpus import documents, settle
 from tests.llm import corpora
 
 
@@ -77,6 +77,14 @@ def test_each_later_stage_takes_odd_rows_directly(spark, planted, name, stage):
         assert found == [(doc_id, text or "") for doc_id, text in texts.items()]
 
 
+def test_ids_are_checked_once_but_again_in_any_table_derived_from_the_result(spark):
+    once = documents(corpora.frame(spark, [(1, "a"), (1, "b"), (None, "c")]), "text", "source")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(once), "count", lambda rows: pytest.fail("The ids were read again."))
+        twice = documents(once, "text")
+    assert twice.collect() == documents(once.union(once), "text").collect() == [(1, "b")]
+
+
 def test_an_empty_table_passes_every_stage(spark, planted):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, corpora.frame(spark, {}), planted).collect() == []
