@@ -95,6 +95,8 @@ class Lock:
 
     def _marks(self) -> dict[str, str | None]:
         """The properties of the table that has the lock's name; empty only if there is none."""
+        if not catalog.exists(self._spark, self._view):
+            return {}
         try:
             return {ROLE_PROPERTY: None} | catalog.properties(self._spark, self._view)
         except AnalysisException as error:
