@@ -5,13 +5,15 @@ only if that is smaller than a file should be, or less than twice what is being
 least double in size with age: their number, and how often a row is ever rewritten, grow with the
 logarithm of the table and not with its batches.
 
-The stream may go on meanwhile, but a table can have only one compaction at a time.
+The stream may go on meanwhile. Of two compactions that overlap, the later one discards its files
+and starts over from what the other has left.
 """
 
 import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from orderlens.jobs.load import files_table
 from orderlens.scratch import OwnFolders
 from orderlens.sources import loaded_parts, tables
+from orderlens.sources.locks import Overtaken, starting_over
 
 log = logging.getLogger(__name__)
 
@@ -66,8 +69,10 @@ def compact_orders(
     removes them; ``tables.unused_folders`` lists the others for a retention job.
     """
     own = own or OwnFolders(spark)
-    record = _compact(spark, files_table(table), "file_name", target_file_bytes, own)
-    lines = _compact(spark, table, "order_date", target_file_bytes, own)
+    record, lines = [
+        starting_over(partial(_compact, spark, name, order, target_file_bytes, own))
+        for name, order in [(files_table(table), "file_name"), (table, "order_date")]
+    ]
     result = replace(
         lines,
         folders_freed=lines.folders_freed + record.folders_freed,
@@ -92,7 +97,11 @@ def _compact(
             merged.append(kept.pop())
         source, backing = parts.read(merged), loaded_parts.backing(table)
         staged, written = _rewrite(source, backing, order, layout_of(merged).size, target, own)
-        loaded_parts.replace(parts, kept, staged.folder)
+        try:
+            loaded_parts.replace(parts, kept, staged.folder)
+        except Overtaken:
+            own.release([staged.folder])
+            raise
         rows = staged.row_count
     unused = parts.folders(loaded_parts.forget_hidden(spark, table))
     left = sum(folder not in own for folder in unused)

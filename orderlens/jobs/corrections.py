@@ -32,17 +32,11 @@ from orderlens.schema import CLEAN_NAMES
 from orderlens.scratch import Scratch
 from orderlens.sources import tables
 from orderlens.sources.catalog import Claim, Role
-from orderlens.sources.locks import Lock
+from orderlens.sources.locks import Lock, Overtaken, starting_over
 from orderlens.sources.tables import UNDATED, month_partition
 
 log = logging.getLogger(__name__)
 
-_ATTEMPTS = 3
-
-
-class Overtaken(RuntimeError):
-    """Another job replaced months that this one had read, so this one has published nothing."""
-
 
 @dataclass(frozen=True)
 class PeriodReload:
@@ -88,7 +82,7 @@ def reload_period(
     with Scratch(spark) as scratch:
         fresh = scratch.keep(checked.where(is_added).select(*CLEAN_NAMES))
         added = fresh.count()
-        removed = _starting_over(partial(replace_period, fresh, added))
+        removed = starting_over(partial(replace_period, fresh, added))
     result = PeriodReload(removed, added, offered.get["rows"] - added)
     log.info("Reloaded %s to %s of %s: %s", first_day, last_day, table, result)
     return result
@@ -123,20 +117,11 @@ def merge_winners(winners: DataFrame, table: str, summary: str | None = None) ->
             _publish_months(tables.stage_by_month(corrected, table), months, summary, version)
         return months
 
-    months = _starting_over(merge)
+    months = starting_over(merge)
     log.info("Merged changes into %d month(s) of %s.", len(months), table)
     return months
 
 
-def _starting_over[T](attempt: Callable[[], T]) -> T:
-    for _ in range(_ATTEMPTS - 1):
-        try:
-            return attempt()
-        except Overtaken as reason:
-            log.warning("%s Starting over.", reason)
-    return attempt()
-
-
 def _publish_months(
     staged: tables.Staged,
     months: list[str],

@@ -4,7 +4,7 @@ The table is a view of ``<table>__parts``, in which every part is a partition. T
 ``<table>__compactions`` says which to show: the batches after a certain one, and a list of
 compacted parts. A stream only ever adds partitions with higher batch numbers, and a compaction
 takes effect by adding its one row, so they can run side by side. Should a batch be replayed after
-it was compacted, the view passes over it.
+it was compacted, the view passes over it. Compactions take turns to change the catalog.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from orderlens.functions.sql_text import quoted_name
 from orderlens.sources import catalog
 from orderlens.sources.catalog import WRITE, Role
 from orderlens.sources.datasets import small_table
+from orderlens.sources.locks import Lock, Overtaken
 
 BATCH = "stream_batch"
 
@@ -92,23 +93,30 @@ def replace(parts: Parts, kept: Sequence[str], folder: str) -> None:
     """In one step, show ``folder`` in place of all ``parts`` but the ``kept`` compacted ones.
 
     The row that says so is stored inside that folder, under a name that its readers pass over.
+    It is ``Overtaken`` if another compaction came first, since that may have merged a kept part.
     """
-    spark, write = parts.spark, {WRITE: catalog.write_of(folder)}
+    spark, table, write = parts.spark, parts.table, {WRITE: catalog.write_of(folder)}
     row, row_folder = (parts.last_batch, [*kept, write[WRITE]]), f"{folder}/_compaction"
     small_table(spark, [row], _COMPACTION).write.parquet(row_folder)
-    catalog.add_partitions(spark, backing(parts.table), {folder: {BATCH: str(_NO_BATCH)} | write})
-    catalog.add_partitions(spark, _compactions(parts.table), {row_folder: write})
+    with Lock(spark, table) as lock:
+        if _latest_compaction(spark, table)[1] != parts.compacted:
+            raise Overtaken(f"Another job compacted {table} while this one did.")
+        catalog.add_partitions(spark, backing(table), {folder: {BATCH: str(_NO_BATCH)} | write})
+        lock.confirm()
+        catalog.add_partitions(spark, _compactions(table), {row_folder: write})
 
 
 def forget_hidden(spark: SparkSession, table: str) -> list[str]:
     """Drop the partitions that the view does not show, and give their writes."""
-    through, compacted = _latest_compaction(spark, table)
-    rows = catalog.partitions(spark, _compactions(table))
-    earlier = [labels for labels in rows if labels[WRITE] != compacted[-1]]
-    catalog.drop_partitions(spark, _compactions(table), earlier)
-    listed = catalog.partitions(spark, backing(table))
-    hidden = [own for own in listed if int(own[BATCH]) <= through and own[WRITE] not in compacted]
-    catalog.drop_partitions(spark, backing(table), hidden)
+    with Lock(spark, table) as lock:
+        through, shown = _latest_compaction(spark, table)
+        rows = catalog.partitions(spark, _compactions(table))
+        earlier = [labels for labels in rows if labels[WRITE] != shown[-1]]
+        listed = catalog.partitions(spark, backing(table))
+        hidden = [own for own in listed if int(own[BATCH]) <= through and own[WRITE] not in shown]
+        lock.confirm()
+        catalog.drop_partitions(spark, _compactions(table), earlier)
+        catalog.drop_partitions(spark, backing(table), hidden)
     return [labels[WRITE] for labels in hidden]
 
 

@@ -8,6 +8,7 @@ half its lease does not switch any more. Clocks may thus differ by less than the
 
 import logging
 import time
+from collections.abc import Callable
 from contextvars import ContextVar
 from typing import Self
 
@@ -24,6 +25,7 @@ LEASE_SECONDS = 900
 
 _HOLDER, _EXPIRES = "orderlens.holder", "orderlens.expires"
 _POLL_SECONDS = 0.2
+_ATTEMPTS = 3
 
 _held: ContextVar[tuple["Lock", ...]] = ContextVar("held_locks", default=())
 
@@ -32,6 +34,20 @@ class LeaseExpired(RuntimeError):
     """A job held its lock for so long that another one may take it. Nothing was switched."""
 
 
+class Overtaken(RuntimeError):
+    """Another job replaced what this one had read, so this one has published nothing."""
+
+
+def starting_over[T](attempt: Callable[[], T]) -> T:
+    """The result of the first attempt that is not ``Overtaken``, out of three."""
+    for _ in range(_ATTEMPTS - 1):
+        try:
+            return attempt()
+        except Overtaken as reason:
+            log.warning("%s Starting over.", reason)
+    return attempt()
+
+
 class Lock:
     """As a context manager, the sole right to publish ``table``. A thread may enter it again."""
 

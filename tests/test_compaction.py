@@ -1,7 +1,7 @@
 """Compacting a continuously loaded table changes its layout and nothing else."""
 
 import time
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -99,7 +99,7 @@ def test_own_folders_outlast_their_use_by_the_grace_period(spark, loader, monkey
     assert compact_orders(spark, loader.table, own=loader.own).folders_freed == 2
 
 
-@pytest.mark.parametrize("statements", [1, 2, 3])
+@pytest.mark.parametrize("statements", range(1, 10))
 def test_a_stop_after_any_statement_keeps_every_row_once(spark, loader, statements):
     loader.append(3, 4)
     allowed = iter(range(statements - 1))
@@ -128,6 +128,39 @@ def test_batches_that_land_or_are_replayed_meanwhile_count_once(spark, loader, m
     loader.assert_whole()
 
 
+def test_a_compaction_keeps_no_part_that_another_has_merged_meanwhile(spark, loader, monkeypatch):
+    loader.append(2000)
+    compact_orders(spark, loader.table, 10_000, loader.own)
+    loader.append(5)
+
+    def after_a_rival(*parts):
+        monkeypatch.undo()
+        assert compact_orders(spark, loader.table, own=loader.own).rows_rewritten == 2005
+        loaded_parts.replace(*parts)
+
+    monkeypatch.setattr(loaded_parts, "replace", after_a_rival)
+    overtaken = compact_orders(spark, loader.table, 10_000, loader.own)
+    loader.assert_whole()
+    assert overtaken.rows_rewritten == 0 and loader.partitions() == 1
+    assert tables.unused_folders(spark, loader.table) == []
+
+
+def test_a_part_is_not_forgotten_just_before_it_is_shown(spark, loader):
+    loader.append(3, 4)
+    tidying = []
+
+    def tidy_up_beside():
+        if loader.partitions() == 3 and not tidying:
+            tidying.append(pool.submit(loaded_parts.forget_hidden, other, loader.table))
+            wait(tidying, timeout=2)
+
+    other = spark.newSession()
+    with ThreadPoolExecutor(1) as pool, watching_statements(spark, tidy_up_beside):
+        compact_orders(spark, loader.table)
+    assert tidying[0].exception() is None and loader.partitions() == 1
+    loader.assert_whole()
+
+
 def test_a_stream_that_compacts_as_it_goes_loads_no_file_again(spark, database, tmp_path):
     table, folder, own = f"{database}.lines", tmp_path / "exports", OwnFolders(spark)
     files = {f"{n}.csv": f"{HEADER}\n" + f"{csv_line(order_id=str(n))}\n" * 2 for n in range(4)}
