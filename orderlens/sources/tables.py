@@ -108,7 +108,7 @@ def read_table(
     """
     match catalog.role_of(spark, table):
         case Role.PARTITIONED:
-            listed = catalog.partitions(spark, _live_backing(spark, table))
+            listed = _live_partitions(spark, table)
             folders = _folders(spark, table, [own for own in listed if wanted(own[PARTITION])])
             return spark.read.schema(spark.table(table).schema).parquet(*folders)
         case Role.RESULT:
@@ -317,6 +317,15 @@ def _live_backing(spark: SparkSession, table: str) -> str:
     return table + re.findall(f"({'|'.join(_SUFFIXES)})`", catalog.view_text(spark, table))[-1]
 
 
+def _live_partitions(spark: SparkSession, table: str) -> list[Labels]:
+    """A reader holds no lock, and the switch after next refills its backing table: look twice."""
+    seen = None
+    while True:
+        live = _live_backing(spark, table)
+        if seen == (seen := (live, catalog.partitions(spark, live))):
+            return seen[1]
+
+
 def _folders(spark: SparkSession, table: str, partitions: list[Labels]) -> dict[str, Labels]:
     root = catalog.root(spark, table)
     return {f"{root}/{own[WRITE]}/{PARTITION}={own[PARTITION]}": own for own in partitions}
