@@ -9,12 +9,13 @@ read, it starts over from the new version, so that neither undoes the other's wo
 
 import datetime
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.sql_text import is_one_of
@@ -30,7 +31,7 @@ from orderlens.operators.validation import check_rows
 from orderlens.plans.breakdowns import monthly_summary
 from orderlens.schema import CLEAN_NAMES
 from orderlens.scratch import Scratch
-from orderlens.sources import tables
+from orderlens.sources import catalog, lineage, tables
 from orderlens.sources.catalog import Claim, Role
 from orderlens.sources.locks import Lock, Overtaken, starting_over
 from orderlens.sources.tables import UNDATED, month_partition
@@ -134,12 +135,21 @@ def _publish_months(
     The summary is published first. After a stop between the two, a rerun still finds the same
     months touched; the other way round, the deleted lines would no longer show which they were.
     """
-    totals = [_stage_summary(staged.read(), summary, refreshed=True)] if summary else []
-    with Lock(staged.spark, staged.table):
-        if tables.version_of(staged.spark, staged.table, months_read).writes != version.writes:
-            raise Overtaken(f"Another job changed {staged.table} while this one worked on it.")
-        for written in (*totals, staged):
-            tables.publish_partitions(written, replacing=months)
+    totals = _stage_summary(staged.read(), summary, refreshed=True) if summary else None
+    with _unchanged(version, months_read):
+        if totals:
+            tables.publish_partitions(totals, replacing=months)
+            lineage.note(totals, dict.fromkeys(months, catalog.write_of(staged.folder)))
+        tables.publish_partitions(staged, replacing=months)
+
+
+@contextmanager
+def _unchanged(version: tables.Version, months_read: list[str] | None) -> Iterator[None]:
+    """Hold the table's lock, provided that those months, or else all, are as in ``version``."""
+    with Lock(version.spark, version.table):
+        if tables.version_of(version.spark, version.table, months_read).writes != version.writes:
+            raise Overtaken(f"Another job changed {version.table} while this one worked on it.")
+        yield
 
 
 def correct_months(lines: DataFrame, winners: DataFrame) -> tuple[list[str], DataFrame]:
@@ -181,6 +191,40 @@ def build_summary(lines: DataFrame, summary: str, take_over: bool = False) -> No
     tables.publish_partitions(staged)
 
 
+def sync_summary(
+    spark: SparkSession, table: str, summary: str, take_over: bool = False
+) -> list[str]:
+    """Bring ``summary`` up to date with ``table``, whatever changed that; gives the months redone.
+
+    The catalog says which months have been written since they were summed, and only those are read.
+    If that is all of them, or there is no summary yet, it is built anew. Loads and merges may go on
+    meanwhile: the summary never takes totals of a month that has been replaced since.
+    """
+    if catalog.root(spark, summary) == catalog.root(spark, table):
+        raise ValueError(f"{table} cannot be its own summary.")
+    claim = Claim(spark, tables.partitioned_roles(summary), take_over)
+
+    def sync() -> list[str]:
+        with Lock(spark, table):
+            version = tables.version_of(spark, table)
+            is_fresh = lineage.freshness(summary, version)
+        months = [month for month in is_fresh if not is_fresh[month]]
+        is_build = not any(is_fresh.values())
+        if months or is_build:
+            stale = {month: own for month, own in version.writes.items() if month in months}
+            version, replacing = replace(version, writes=stale), None if is_build else months
+            staged = _stage_summary(version.read(), summary, refreshed=not is_build)
+            with _unchanged(version, replacing):
+                claim.make_room()
+                tables.publish_partitions(staged, replacing)
+                lineage.note(staged, stale)
+        return months
+
+    months = starting_over(sync)
+    log.info("Summed %d month(s) of %s into %s.", len(months), table, summary)
+    return months
+
+
 def refresh_summary(lines: DataFrame, changes: DataFrame, summary: str) -> list[str]:
     """Update a ``summary`` of the clean ``lines`` for ``changes``, and leave the lines alone.
 

@@ -151,6 +151,12 @@ def set_view(spark: SparkSession, view: str, role: Role, query: str) -> None:
         spark.sql(f"CREATE VIEW {identifier(view)} {_mark(role)} AS {query}")
 
 
+def set_view_properties(spark: SparkSession, view: str, values: Mapping[str, str]) -> None:
+    pairs = (f"{string_literal(name)} = {string_literal(value)}" for name, value in values.items())
+    if values:
+        spark.sql(f"ALTER VIEW {identifier(view)} SET TBLPROPERTIES ({', '.join(pairs)})")
+
+
 def view_text(spark: SparkSession, view: str) -> str:
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {identifier(view)}").collect()
     return [row.data_type for row in described if row.col_name == "View Text"][-1]
