@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 # Rows whose pair sums are squared at once; they stay in the processor's cache.
 BLOCK_ROWS = 1024
 
+# A task reads about so many entries for each sum that it sends, however wide the vectors are.
+ENTRIES_PER_PAIR = 128
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -266,8 +269,8 @@ def _totals(
 
 
 def _in_full_tasks(vectors: DataFrame, centre: Centre) -> DataFrame:
-    """A task sends a figure for every pair of dimensions, so give it more rows than pairs."""
-    rows_per_task = max(len(centre.nearest) ** 2, BLOCK_ROWS)
+    """A task sends a figure for every pair of dimensions, so have it read many entries for each."""
+    rows_per_task = max(ENTRIES_PER_PAIR * len(centre.nearest) // 2, BLOCK_ROWS)
     return vectors.coalesce(max(1, math.ceil(centre.n / rows_per_task)))
 
 

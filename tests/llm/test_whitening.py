@@ -52,6 +52,15 @@ def test_the_covariance_is_that_of_exact_products_to_the_last_bit(spark, spread,
     assert sorted(found.collect()) == list(enumerate((centred * centred).sum(axis=1)))
 
 
+@pytest.mark.parametrize(
+    ("n", "width", "tasks"), [(8000, 64, 2), (10**6, 1024, 16), (10**9, 8, 50)]
+)
+def test_wide_vectors_are_still_summed_by_many_tasks(spark, n, width, tasks):
+    centre = whitening.Centre(GRID, n, *np.zeros((2, width), np.int64))
+    rows = whitening._in_full_tasks(spark.range(0, 50, 1, 50), centre)
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == tasks
+
+
 def test_every_column_of_the_query_is_that_of_a_singular_value_decomposition(spark, tmp_path):
     vectors = correlated(200, 40).tolist()
     vectors += vectors[:1] * 100
