@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 << 20
 
+# While they are sorted, lines take some twenty times their stored size: so many about 100 MB.
+ROWS_PER_SORT = 250_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -63,10 +66,11 @@ def compact_orders(
 ) -> Compaction:
     """Compact the order ``table`` and its record of files.
 
-    No export is read again. Lines are sorted by date, so Parquet can skip by it. Readers see the
-    new files only once they hold as many rows as the old ones, and a compaction that stops before
-    that changes nothing. Replaced folders that this run wrote are released to ``own``, which
-    removes them; ``tables.unused_folders`` lists the others for a retention job.
+    No export is read again. Each file holds a range of dates in sorted stretches, so Parquet can
+    skip files and pages by date. Readers see the new files only once they hold as many rows as the
+    old ones, and a compaction that stops before that changes nothing. Replaced folders that this
+    run wrote are released to ``own``, which removes them; ``tables.unused_folders`` lists the
+    others for a retention job.
     """
     own = own or OwnFolders(spark)
     record, lines = [
@@ -117,8 +121,9 @@ def _rewrite(
     Tiny files are mostly footers, so their size can overstate the rows many times over. If that
     gives twice the files that are needed, the rows are written again.
     """
-    in_files = _in_files(rows, order, math.ceil(size / target))
-    staged = tables.stage(in_files, table, expected_rows=rows.count())
+    row_count = rows.count()
+    in_files = _in_files(rows, order, max(math.ceil(size / target), 1), row_count)
+    staged = tables.stage(in_files, table, expected_rows=row_count)
     own.add(staged.folder)
     (written,) = _layouts(rows.sparkSession, [staged.folder]).values()
     if written.files < 2 * math.ceil(written.size / target):
@@ -127,11 +132,20 @@ def _rewrite(
     return _rewrite(rows, table, order, written.size, target, own)
 
 
-def _in_files(rows: DataFrame, order: str, files: int) -> DataFrame:
-    """Even ranges of ``order``. Rows tie by where they are stored, so a hot value is split too."""
+def _in_files(rows: DataFrame, order: str, files: int, row_count: int) -> DataFrame:
+    """Even ranges of ``order``. Rows tie by where they are stored, so a hot value is split too.
+
+    A large file's rows are too many for one task to sort. Its range is cut into stretches that are
+    sorted side by side, and its writer only streams them through, in the order they arrive.
+    """
+    stretches = max(math.ceil(row_count / files / ROWS_PER_SORT), 1)
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    ranges = rows.withColumn("place", place).repartitionByRange(max(files, 1), order, "place")
-    return ranges.drop("place").sortWithinPartitions(order)
+    ranges = rows.withColumn("place", place).repartitionByRange(files * stretches, order, "place")
+    ordered = ranges.drop("place").sortWithinPartitions(order)
+    if stretches == 1:
+        return ordered
+    file_no = (F.spark_partition_id() / stretches).cast("int")
+    return ordered.withColumn("file_no", file_no).repartitionById(files, "file_no").drop("file_no")
 
 
 def _layouts(spark: SparkSession, folders: Sequence[str]) -> dict[str, Layout]:

@@ -2,9 +2,11 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor, wait
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,31 @@ def test_the_layout_follows_the_rows_and_not_the_batches(spark, database):
     assert layouts == [(1, 4, 3000)] * 2
 
 
+@pytest.mark.parametrize(
+    ("target", "files", "days"), [(1 << 20, 1, 700), (150_000, 2, 700), (1 << 20, 1, 1)]
+)
+def test_a_large_file_is_sorted_in_small_stretches(spark, loader, monkeypatch, target, files, days):
+    day = F.expr(f"date_add(order_date, int(id * 37 % {days}))")
+    lines, loader.rows = loader.lines(3000).withColumn("order_date", day), 3000
+    tables.append_once(lines, loaded_parts.backing(loader.table), batch_id=0)
+    sort, sorted_at_once = type(lines).sortWithinPartitions, []
+
+    def counting_sort(rows, *order):
+        sorted_at_once.extend(n for _, n in tuples(rows.groupBy(F.spark_partition_id()).count()))
+        return sort(rows, *order)
+
+    monkeypatch.setattr(type(lines), "sortWithinPartitions", counting_sort)
+    monkeypatch.setattr(compaction, "ROWS_PER_SORT", 500, raising=False)
+    assert compact_orders(spark, loader.table, target).after.files == files
+    assert sum(sorted_at_once) == 3000 and max(sorted_at_once) < 750
+    assert_rows(tables.read_table(spark, loader.table), lines)
+    uris = sorted(tables.read_table(spark, loader.table).inputFiles())
+    stored = [pq.read_table(uri.removeprefix("file:"))["order_date"].to_pylist() for uri in uris]
+    assert all(max(earlier) <= min(later) for earlier, later in pairwise(stored))
+    for dates in stored:
+        assert sum(one > other for one, other in pairwise(dates)) < len(sorted_at_once) / files
+
+
 def test_large_old_parts_are_not_written_again(spark, loader):
     rewritten = []
     for count in (2000, 200, 200, 0, 700):
