@@ -1,10 +1,17 @@
 """Data quality of landed rows and of the order table."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.cells import is_missing, null_if_any
+from orderlens.functions.digests import row_digest
 from orderlens.schema import COLUMN_NAMES, PLACEHOLDERS
+from orderlens.scratch import Scratch
+
+# Counting so many takes about 100 MB.
+DIGESTS_PER_TASK = 500_000
 
 
 def placeholder_census(raw: DataFrame) -> DataFrame:
@@ -50,5 +57,34 @@ def load_profile(raw: DataFrame, delivery: str = "batch_id") -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are stored more than once, equal in all sixteen columns, with their ``copies``."""
-    return lines.groupBy(*COLUMN_NAMES).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    """Lines that are stored more than once, equal in all sixteen columns, with their ``copies``.
+
+    Grouping the lines at once would hold every line of a split in memory. So a first pass, which
+    runs right away, counts their digests. Only lines that share one are grouped, by their values,
+    so two that merely hash alike stay apart. If such digests are too many to broadcast, the join
+    spreads the lines over tasks before they are grouped.
+    """
+    hashed = lines.select(*COLUMN_NAMES, row_digest(COLUMN_NAMES).alias("digest"))
+    shared = Scratch(lines.sparkSession).keep(_shared_digests(hashed))
+    alike = hashed.join(shared, "digest", "left_semi")
+    return alike.groupBy(*COLUMN_NAMES).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+
+
+def _shared_digests(hashed: DataFrame) -> DataFrame:
+    """Each ``digest`` that several rows have.
+
+    They are counted split by split first, so the copies of one line do not gather in one task.
+    """
+    cores = hashed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(hashed.count() / DIGESTS_PER_TASK), cores)
+    return (
+        hashed.select("digest", F.spark_partition_id().alias("split"))
+        .repartition(tasks, "digest", "split")
+        .groupBy("digest", "split")
+        .agg(F.count("*").alias("copies"))
+        .repartition(tasks, "digest")
+        .groupBy("digest")
+        .agg(F.sum("copies").alias("copies"))
+        .where(F.col("copies") > 1)
+        .select("digest")
+    )
