@@ -207,3 +207,17 @@ def test_only_the_start_of_a_file_is_read_for_its_header(spark, tmp_path):
     cut_off = gzip.compress(f'"A\nB",c\n{rest}'.encode(), 1)[:-1000]
     folder = write_files(tmp_path, {"long.csv.gz": cut_off})
     assert tuples(read_headers(spark, folder)) == [("long.csv.gz", ["A\nB", "c"])]
+
+
+def test_cells_are_counted_whatever_the_case_of_the_header(spark, tmp_path):
+    records = [",", "é,,", '"",""', '"a",b,', '"a,b",c', 'a,",",b', 'a"b,c', 'a,"""",b,"c"']
+    files = {
+        f"{number}_{variant}.csv": f"{header}\n{record}\n"
+        for number, record in enumerate(records)
+        for variant, header in enumerate(["Order Id", "ORDER_ID", "oRdEr iD"])
+    }
+    exports = read_exports(spark, write_files(tmp_path / "é 漢", files))
+    assert_rows(
+        exports.files.select("file_name", "data_records", "most_cells"),
+        [(name, 1, len(by_hand.records(content)[1])) for name, content in files.items()],
+    )
