@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.differences import line_differences
@@ -35,11 +35,13 @@ def reconcile_tables(
     """
     claim = Claim(spark, {output: Role.WHOLE}, take_over)
     before, after = tables.read_table(spark, old), tables.read_table(spark, new)
+    sizes = Observation()
     with Scratch(spark) as scratch:
-        staged = tables.stage(line_differences(before, after, scratch), output)
+        staged = tables.stage(line_differences(before, after, scratch, sizes), output)
     left_over = staged.read().agg(F.sum("lines_removed"), F.sum("lines_added")).first()
     removed, added = (lines or 0 for lines in left_over)
-    result = Reconciliation(before.count(), after.count(), staged.row_count, removed, added)
+    old_rows, new_rows = sizes.get["old_rows"], sizes.get["new_rows"]
+    result = Reconciliation(old_rows, new_rows, staged.row_count, removed, added)
     tables.require_count(f"rows in {new}", result.new_rows, result.old_rows - removed + added)
     claim.make_room()
     tables.publish(staged)

@@ -4,7 +4,7 @@ Lines have no key of their own, so the versions are compared as multisets: equal
 for one, null equals null and text compares exactly. What is left is reported by order and product.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlens.functions.digests import digest_total, row_digest
@@ -16,7 +16,9 @@ from orderlens.scratch import Scratch
 _COMPARED = [name for name in CLEAN_NAMES if name not in CHANGE_KEY]
 
 
-def line_differences(old: DataFrame, new: DataFrame, scratch: Scratch) -> DataFrame:
+def line_differences(
+    old: DataFrame, new: DataFrame, scratch: Scratch, sizes: Observation | None = None
+) -> DataFrame:
     """One row per ``order_id`` and ``product_id``, null included, whose lines are not the same.
 
     ``difference`` is ``added``, ``removed`` or ``changed``. ``old_lines`` and ``new_lines`` count
@@ -24,16 +26,15 @@ def line_differences(old: DataFrame, new: DataFrame, scratch: Scratch) -> DataFr
     key, ``changed_columns`` names the columns whose sets of values differ; it is empty if lines
     were only repeated or recombined. ``sales_change`` and ``profit_change`` are new minus old.
 
-    Of most lines only the key and a 64-bit digest are shuffled. Every step sums before it
-    shuffles, so no key's lines ever meet in one task.
+    Keys are compared by a 64-bit digest of their lines, and only the span of months and order ids
+    in which some differ is looked at again. Every step sums before it shuffles, so no key's lines
+    ever meet in one task. ``sizes`` is told the ``old_rows`` and ``new_rows`` that were read.
     """
     both = old.select(*CLEAN_NAMES, F.lit(False).alias("is_new"))
     both, is_new = both.union(new.select(*CLEAN_NAMES, F.lit(True))), F.col("is_new")
-    before, after = (digest_total(F.when(on, row_digest(CLEAN_NAMES))) for on in (~is_new, is_new))
-    keys = both.groupBy(*CHANGE_KEY).agg(before.eqNullSafe(after).alias("is_same"))
-    differing = scratch.keep(keys.where("NOT is_same").drop("is_same"))
+    differing, in_span = _differing_keys(both, scratch, sizes or Observation())
     lines = scratch.keep(
-        join_null_safe(both, differing, CHANGE_KEY, "left_semi")
+        join_null_safe(both.where(in_span), differing, CHANGE_KEY, "left_semi")
         .groupBy(*CLEAN_NAMES)
         .agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))
     )
@@ -67,6 +68,44 @@ def line_differences(old: DataFrame, new: DataFrame, scratch: Scratch) -> DataFr
     )
 
 
+def _differing_keys(
+    both: DataFrame, scratch: Scratch, sizes: Observation
+) -> tuple[DataFrame, Column]:
+    """The keys whose lines differ, and a filter that all their lines pass and Parquet can skip by.
+
+    Figures are observed after the shuffle, where a task that runs again is counted only once.
+    """
+    is_new, digest = F.col("is_new"), row_digest(CLEAN_NAMES).cast("decimal(19)")
+    day, order_id = F.col("order_date").try_cast("date"), F.col("order_id").try_cast("bigint")
+    keys = both.groupBy(*CHANGE_KEY).agg(
+        digest_total(F.when(is_new, digest).otherwise(-digest)).alias("balance"),
+        F.count_if(~is_new).alias("old_rows"),
+        F.count_if(is_new).alias("new_rows"),
+        F.min(F.unix_date(day)).alias("first_day"),
+        F.max(F.unix_date(day)).alias("last_day"),
+    )
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("old_rows", "new_rows"))
+    span = Observation()
+    differing = scratch.keep(
+        keys.observe(sizes, *totals)
+        .where("balance <> 0 OR old_rows <> new_rows")
+        .observe(
+            span,
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.min(order_id).alias("lowest_id"),
+            F.max(order_id).alias("highest_id"),
+        )
+        .select(*CHANGE_KEY)
+    )
+    bounds = {name: F.lit(value) for name, value in span.get.items()}
+    first, last = (F.date_from_unix_date(bounds[name]) for name in ("first_day", "last_day"))
+    # Whole months, since a filter passed to Parquet shifts the days skipped in October 1582.
+    in_months = day.between(F.trunc(first, "month"), F.last_day(last))
+    in_ids = order_id.between(bounds["lowest_id"], bounds["highest_id"])
+    return differing, (day.isNull() | in_months) & (order_id.isNull() | in_ids)
+
+
 def _changed_columns(lines: DataFrame) -> DataFrame:
     """For each key, one of its ``bits`` for every column with a value that only one version has."""
     cells = F.posexplode(F.array(*(F.col(name).cast("string") for name in _COMPARED)))

@@ -1,7 +1,8 @@
 """Small builders and comparisons that the tests share. All rows are made up."""
 
 import datetime
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from orderlens.operators.cleaning import clean_lines
 from orderlens.queries.inputs_sql import WITH_LINES
 from orderlens.schema import COLUMN_NAMES, EXTRACT_SCHEMA, HEADER_MAP, LINE_SCHEMA
+from orderlens.scratch import Scratch
 
 HEADER = ",".join(HEADER_MAP)
 
@@ -156,6 +158,23 @@ def watching_statements(spark, after_each):
         yield
 
 
+@contextmanager
+def kept_plans(spark):
+    """Gives a list that gets the physical plan of every intermediate result that is stored."""
+    keep, plans = Scratch.keep, []
+
+    def noted(scratch, rows, **options):
+        in_full = settings(spark, {"spark.sql.maxMetadataStringLength": 1000})
+        with in_full, redirect_stdout(io.StringIO()) as text:
+            rows.explain()
+        plans.append(text.getvalue())
+        return keep(scratch, rows, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Scratch, "keep", noted)
+        yield plans
+
+
 def _close_to(value):
     return pytest.approx(value, rel=1e-7, abs=1e-9) if isinstance(value, float) else value
 
