@@ -84,3 +84,10 @@ def discount_band() -> Column:
     percent = F.col("discount_percent")
     labels = [F.when(percent.between(low, high), label) for label, low, high in DISCOUNT_BANDS]
     return F.coalesce(*labels, F.lit(OPEN_BAND)).alias("discount_band")
+
+
+def band_start() -> Column:
+    """``discount_percent`` cut to the lowest of its band, and to null in the open band."""
+    percent = F.col("discount_percent")
+    starts = [F.when(percent.between(low, high), low) for _, low, high in DISCOUNT_BANDS]
+    return F.coalesce(*starts).alias("discount_percent")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.concurrency import side_by_side
 from orderlens.functions import dates
 from orderlens.functions.dates import REPORT_YEARS, Years, sales_column
-from orderlens.functions.money import total
+from orderlens.functions.money import band_start, total
 from orderlens.operators.cleaning import clean_as_dashboard, with_calendar
 from orderlens.operators.ranking import contenders
 from orderlens.plans import dashboard, measures, overview, reports
@@ -144,7 +144,7 @@ def refresh_dashboard(
     publication = Publication(spark, output, [MODEL, *DATASETS], take_over, progress)
     model = publication.write(MODEL, with_calendar(source))
     with Scratch(spark) as scratch:
-        totals = SharedTotals(model, scratch)
+        totals = SharedTotals(model, scratch, by_place=True)
         publication.publish(dashboard_tables(model, totals, selections, years))
     return dashboard_totals(spark, output, years)
 
@@ -182,15 +182,22 @@ class SharedTotals:
     Both keep the lines' column names, with ``order_date`` cut to the month, so any analysis that
     only sums sales and profit by these keys takes them in place of the lines. ``regional_leaders``
     is the part of ``by_product`` that can be in a region's top list, so no list sorts all products.
+
+    Many results read ``by_month``, so it is no finer than they need. For the reports it is split by
+    discount band and counts its lines; ``by_place`` splits it by region and state instead, for the
+    dashboard's slicers and map.
     """
 
-    def __init__(self, lines: DataFrame, scratch: Scratch) -> None:
+    def __init__(self, lines: DataFrame, scratch: Scratch, by_place: bool = False) -> None:
         sales, profit = (total(name).alias(name) for name in ("sale_price", "profit"))
-        keys = ["region", "state", "category", "sub_category", "segment", "ship_mode"]
+        counts = F.count("*").alias("line_count"), F.count("profit").alias("profit_count")
         month = dates.month_start().alias("order_date")
+        keys = [month, "category", "sub_category", "segment", "ship_mode"]
 
         def by_month() -> DataFrame:
-            return scratch.keep(lines.groupBy(month, *keys).agg(sales, profit))
+            if by_place:
+                return scratch.keep(lines.groupBy(*keys, "region", "state").agg(sales, profit))
+            return scratch.keep(lines.groupBy(*keys, band_start()).agg(sales, profit, *counts))
 
         def by_product() -> tuple[DataFrame, DataFrame]:
             rows = scratch.keep(lines.groupBy("region", "product_id").agg(sales))
@@ -201,7 +208,7 @@ class SharedTotals:
 
 
 def report_tables(lines: DataFrame, totals: SharedTotals, years: Years) -> dict[str, DataFrame]:
-    """The nine reports. Only two need more of the lines than the shared totals hold."""
+    """The nine reports. Only one needs more of the lines than the shared totals hold."""
     return {
         "top_products": reports.top_products(totals.by_product),
         "top_products_per_region": reports.top_products_per_region(
@@ -211,7 +218,7 @@ def report_tables(lines: DataFrame, totals: SharedTotals, years: Years) -> dict[
         "best_month_per_category": reports.best_month_per_category(totals.by_month),
         "subcategory_growth": reports.subcategory_growth(totals.by_month, years),
         "profit_margin": reports.profit_margin(totals.by_month),
-        "discount_band_profit": reports.discount_band_profit(lines),
+        "discount_band_profit": reports.discount_band_profit(totals.by_month, summed=True),
         "top_states": reports.top_states(lines),
         "segment_ship_mode": reports.segment_ship_mode(totals.by_month),
     }

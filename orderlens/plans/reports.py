@@ -78,16 +78,19 @@ def profit_margin(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def discount_band_profit(lines: DataFrame) -> DataFrame:
+def discount_band_profit(lines: DataFrame, summed: bool = False) -> DataFrame:
     """Lines, mean profit and total profit per discount band.
 
-    A line without a profit is counted, but does not lower the mean.
+    A line without a profit is counted, but does not lower the mean. If the lines are ``summed``
+    already, a row stands for ``line_count`` of them, of which ``profit_count`` have a profit.
     """
+    line_count = F.sum("line_count") if summed else F.count("*")
+    profit_count = F.sum("profit_count") if summed else F.count("profit")
     return (
         lines.groupBy(discount_band())
         .agg(
-            F.count("*").alias("order_lines"),
-            rounded_quotient(total("profit"), F.count("profit")).alias("avg_profit"),
+            line_count.alias("order_lines"),
+            rounded_quotient(total("profit"), profit_count).alias("avg_profit"),
             total_profit(),
         )
         .orderBy("discount_band")
