@@ -9,6 +9,7 @@ import pytest
 
 from orderlens.plans import export_checks
 from orderlens.scratch import Scratch
+from orderlens.sources import exports as export_reader
 from orderlens.sources import order_exports
 from orderlens.sources.binding import bind_by_map, bind_by_name, broken_files
 from orderlens.sources.datasets import small_table
@@ -16,7 +17,7 @@ from orderlens.sources.exports import read_exports
 from orderlens.sources.headers import read_headers
 from orderlens.sources.wrapped_lines import join_wrapped_lines
 from tests import awkward_files, by_hand
-from tests.support import HEADER, assert_rows, csv_line, settings, tuples, write_files
+from tests.support import HEADER, assert_rows, csv_line, kept_plans, settings, tuples, write_files
 
 FILES = awkward_files.order_exports()
 
@@ -127,6 +128,44 @@ def test_comparison_of_the_two_cleanings(by_record, by_line):
     assert_rows(export_checks.compare_cleanings(by_record, by_line), expected)
 
 
+def test_both_cleanings_can_be_compared_from_one_first_pass(by_record):
+    expected = per_file(lambda content: [by_hand.both_cleanings(content)])
+    assert_rows(export_checks.compare_cleanings(by_record, by_record.by_line()), expected)
+
+
+def test_the_second_dialect_does_not_outline_the_files_again(spark, tmp_path):
+    files = {"plain.csv": "Order Id\n1\n", "wrapped.csv": 'Order Id\n"2\n3"\n'}
+    exports = read_exports(spark, write_files(tmp_path, files))
+    with kept_plans(spark) as plans:
+        records = exports.by_line().records
+    assert plans == []
+    assert_rows(records, [("plain.csv", ["1"]), ("wrapped.csv", ["2"]), ("wrapped.csv", ['3"'])])
+
+
+# Made up for the test, and some deliberately damaged.
+DAMAGED_FILES = {
+    "empty.csv": "",
+    "_hidden.csv": "Order Id\n1\n",
+    "no header.csv": '1,\n1,\n"2\n3"\n',
+    "header twice.csv": "Order Id\n1\nOrder Id\n",
+    "unclosed.csv": 'Order Id\n"1\n2\n2\n',
+    "latin.csv": "Order Id\né\n".encode("latin-1"),
+    "wrapped.csv.gz": gzip.compress(b'Order Id\n"1\n2"\n'),
+    "no header.csv.gz": gzip.compress(b"1\n1\n,\n"),
+}
+
+
+@pytest.mark.parametrize("files", [{}, DAMAGED_FILES], ids=["none", "damaged"])
+def test_the_second_dialect_equals_a_read_of_its_own(spark, tmp_path, monkeypatch, files):
+    monkeypatch.setattr(export_reader, "LARGE_PACKED_BYTES", 1)
+    folder = write_files(tmp_path, files)
+    shared = read_exports(spark, folder).by_line()
+    own = read_exports(spark, folder, multiline=False)
+    assert_rows(shared.files.drop("outline"), own.files.drop("outline"))
+    as_bytes = "file_name", "CAST(cells AS ARRAY<BINARY>)"
+    assert_rows(shared.records.selectExpr(*as_bytes), own.records.selectExpr(*as_bytes))
+
+
 def test_dashboard_cleaning_reports_the_files_it_skips(spark, folder, caplog):
     with caplog.at_level(logging.WARNING):
         lines = order_exports.read_as_dashboard(spark, folder)
