@@ -90,23 +90,25 @@ class Publication:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result, as yet unseen, and give it back from where it is stored."""
         tables.create_database(self._spark, self._output)
-        self._stage(name, rows)
+        self._stage(name, rows, read_back=True)
         return self._written[name].read()
 
     def publish(self, results: Mapping[str, DataFrame]) -> generations.Generation:
         """Write the remaining ``results``, and show them with the others if all could be written.
 
-        The writes run side by side, since most are too small to fill a cluster alone.
+        They are written side by side and read back together, since most are too small to fill a
+        cluster alone.
         """
         tables.create_database(self._spark, self._output)
-        writes = (partial(self._stage, name, rows) for name, rows in results.items())
+        writes = (partial(self._stage, *result, read_back=False) for result in results.items())
         side_by_side(self._spark, writes, _CONCURRENT_WRITES)
+        tables.read_back_together(self._spark, [self._written[name] for name in results])
         self._claim.make_room()
         written = {name: (own.schema, own.folder) for name, own in self._written.items()}
         return generations.publish(self._spark, self._output, written)
 
-    def _stage(self, name: str, rows: DataFrame) -> None:
-        self._written[name] = tables.stage(rows, f"{self._output}.{name}")
+    def _stage(self, name: str, rows: DataFrame, read_back: bool) -> None:
+        self._written[name] = tables.stage(rows, f"{self._output}.{name}", read_back=read_back)
         self._progress(self._written[name])
 
 
@@ -170,8 +172,8 @@ def dashboard_from_exports(
     with Scratch(spark) as scratch:
         exports = read_exports(spark, folder, multiline=False, scratch=scratch)
         lines = clean_as_dashboard(bind_by_map(exports)).drop("file_name")
-        results = {MODEL: with_calendar(lines), "skipped_files": skipped_files(exports)}
-        model = publication.publish(results).read(MODEL)
+        publication.write(MODEL, with_calendar(lines))
+        model = publication.publish({"skipped_files": skipped_files(exports)}).read(MODEL)
     model = model.withColumn("quantity", F.col("quantity").cast("decimal(38,0)"))
     return measures.evaluate(model, years=years, money=WIDE_AMOUNT)
 

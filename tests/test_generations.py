@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +89,35 @@ def test_reading_a_result_is_a_plain_scan_of_one_write(spark, database, capsys):
     spark.table(f"{database}.a").explain()
     assert not re.search("Subquery|Join|Exchange", capsys.readouterr().out)
     assert all(write in file for file in spark.table(f"{database}.a").inputFiles())
+
+
+def test_results_are_read_back_in_one_scan(spark, database, monkeypatch):
+    odd = {
+        "repeats": spark.sql("SELECT explode(array(1, 1, NULL)) AS id"),
+        "blank": spark.sql("SELECT CAST(NULL AS STRING) AS id"),
+        "empty": spark.sql("SELECT DATE '2023-01-02' AS day").limit(0),
+    }
+    reader, scans = type(spark.read), []
+    parquet = reader.parquet
+    monkeypatch.setattr(reader, "parquet", lambda own, *at: scans.append(at) or parquet(own, *at))
+    published = publish.write_all(spark, odd, database)
+    assert list(map(len, scans)) == [3]
+    for name, rows in odd.items():
+        assert_rows(published.read(name), rows)
+    assert publish.write_all(spark, {}, database).writes == published.writes
+
+
+def test_a_result_that_lost_rows_is_not_published_though_another_gained_them(spark, database):
+    publish.write_all(spark, results(spark, 1), database)
+
+    # The files are deliberately damaged after they are written.
+    def damage(written):
+        for file in list(Path(written.folder.removeprefix("file:")).glob("part-*")):
+            if written.table.endswith(".a"):
+                file.unlink()
+            else:
+                shutil.copy(file, file.with_name(f"copy-{file.name}"))
+
+    with pytest.raises(tables.RowCountMismatch, match=rf"{database}\.a, found 0"):
+        publish.Publication(spark, database, "ab", progress=damage).publish(results(spark, 2))
+    assert seen(spark, database) == [[1], [1]]
