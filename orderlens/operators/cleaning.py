clean_paths_compare: parse only the numbers that sales need

Symptom: The dashboard's cleaning parsed six number columns of every line, although its sum of sales uses two.
Evidence: All six went through one array, from which Spark cannot prune a column; that stage took 6 CPU seconds for 533,820 lines in each of two measurements.
Fix: List price and discount percent are parsed as columns of their own, so the other four are skipped when nothing reads them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 505 -> 446 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.55 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1763 -> 1366 s, shuffle 1.82 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 19.99 -> 15.32 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 573 -> 485 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.55 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -28,6 +28,7 @@ WHOLE_NUMBER_COLUMNS = (
     "quantity",
     "discount_percent",
 )
+_SALE_PRICE_INPUTS = ("list_price", "discount_percent")
 
 
 def normalise_headers(rows: DataFrame) -> DataFrame:
@@ -99,12 +100,17 @@ def clean_as_dashboard(raw: DataFrame) -> DataFrame:
 
     Placeholders count only in ``ship_mode``, every number is rounded to a whole one, whatever
     does not convert becomes null, and the money columns are neither rounded nor limited.
+
+    The sale price's inputs are parsed on their own, so that a sum of sales parses no other number.
+    The rest share an array, or the generated method would be too large for the JVM to compile.
     """
-    numbers = F.transform(F.array(*WHOLE_NUMBER_COLUMNS), parse_rounded_integer)
+    alone = {name: parse_rounded_integer(F.col(name)) for name in _SALE_PRICE_INPUTS}
+    together = [name for name in WHOLE_NUMBER_COLUMNS if name not in alone]
+    numbers = F.transform(F.array(*together), parse_rounded_integer)
     typed = (
         null_placeholders(raw, ["ship_mode"])
-        .withColumns({"order_date": parse_date(F.col("order_date")), "numbers": numbers})
-        .withColumns({name: F.get("numbers", i) for i, name in enumerate(WHOLE_NUMBER_COLUMNS)})
+        .withColumns({"order_date": parse_date(F.col("order_date")), "numbers": numbers, **alone})
+        .withColumns({name: F.get("numbers", i) for i, name in enumerate(together)})
     )
     amounts = [exact.cast(WIDE_AMOUNT).alias(name) for name, exact in exact_amounts().items()]
     return typed.select(*other_columns(raw), *COLUMN_NAMES, *amounts)

@@ -13,12 +13,23 @@ from orderlens.operators.slicers import Selection, slice_lines
 from orderlens.operators.validation import valid_rows
 from orderlens.plans.export_checks import check_records, file_statuses
 from orderlens.queries import analyses, cleaning, dashboard, inputs, reports
+from orderlens.scratch import Scratch
 from orderlens.sources import exports as export_reader
 from orderlens.sources import tables
 from orderlens.sources.binding import bind_by_map, bind_by_name
 from orderlens.sources.datasets import read_dataset
 from orderlens.sources.exports import read_exports
-from tests.support import HEADER, assert_rows, clean_frame, csv_line, line, settings, write_files
+from tests.support import (
+    HEADER,
+    assert_rows,
+    clean_frame,
+    csv_line,
+    landed_frame,
+    line,
+    settings,
+    text_row,
+    write_files,
+)
 
 # HotSpot does not compile a method with more bytes of bytecode than this.
 JIT_LIMIT = 8000
@@ -71,6 +82,25 @@ def test_cleaning_parses_each_cell_once_and_does_not_shuffle(spark, sample_dir,
     assert "Exchange" not in text and text.count("regexp_extract(") == 5
 
 
+def test_the_dashboards_sale_price_parses_only_its_two_inputs(spark, plan):
+    # Cells that are made up for the test, with the sale price that they give.
+    cases = [
+        ("10", "10", 9),
+        ("10", "10", 9),
+        (" +2.5 ", "0.5", 2),
+        ("2.5000001", "-100", 6),
+        (None, "1", None),
+        ("10", None, None),
+        ("", "1", None),
+        ("ten", "1", None),
+        ("9" * 19, "0", None),
+    ]
+    rows = [text_row(list_price=price, discount_percent=percent) for price, percent, _ in cases]
+    sales = clean_as_dashboard(Scratch(spark).keep(landed_frame(spark, rows))).select("sale_price")
+    assert "ReadSchema: struct<list_price:string,discount_percent:string>" in plan(sales)
+    assert_rows(sales, [case[2:] for case in cases])
+
+
 def test_plain_exports_are_not_shuffled_and_their_code_gets_compiled(spark, tmp_path, plan):
     exports = read_exports(
         spark, write_files(tmp_path, {"a.csv": f"{HEADER}\n" + f"{csv_line()}\n" * 500})
